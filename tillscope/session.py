@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates far more than the default 100 classes, and ships no jars that sessions must keep apart.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
