@@ -77,7 +77,8 @@ def test_the_summary_holds_each_clusters_means(assignments):
 
 def test_new_stores_get_the_nearest_centre_once_per_version_of_their_details(spark, odd_folder):
     placed = queries.assign_new_stores(spark, odd_folder).collect()
-    assert_rows([row[:3] for row in placed], [(501, "A", 120_000), (502, "B ", None), (502, "Z", 80_000), (503, None, None)])
+    listed, unlisted = [(501, "A", 120_000), (502, "B ", None), (502, "Z", 80_000)], [-7, 503]
+    assert_rows([row[:3] for row in placed], listed + [(store, None, None) for store in unlisted])
     distances = pair_distances([row.features for row in placed], [row.centre for row in placed])
     assert [row.squared_distance for row in placed] == pytest.approx(distances.diagonal())
     assert distances.diagonal() == pytest.approx(distances.min(axis=1))
@@ -127,12 +128,30 @@ def test_fixed_starts_on_few_and_odd_stores(table, large_input, odd_folder, coun
     assert_rows(stores.cluster_from_fixed_starts(table(PREPARED, rows)), lloyd(rows))
 
 
-def test_the_sweep_finds_planted_clusters_and_skips_impossible_counts(table):
-    spots = [[0.0, 0.0], [0.0, 1.0], [50.0, 0.0], [50.0, 1.0], [0.0, 90.0]]
-    sweep = sweep_cluster_counts(table(PREPARED, [(store, "A", 0.0, spots[store % 5]) for store in range(20)])).collect()
-    assert [(row.cluster_count, row.total_stores, row.is_best) for row in sweep] == [(2, 20, False), (3, 20, True), (4, 20, False)]
+def silhouette_from_all_pairs(points, labels) -> float:
+    labels, scores = np.asarray(labels), []
+    for distances, label in zip(pair_distances(points, points), labels, strict=True):
+        own = distances[labels == label].sum() / ((labels == label).sum() - 1)
+        other = min(distances[labels == rival].mean() for rival in set(labels) - {label})
+        scores.append((other - own) / max(own, other))
+    return np.mean(scores)
+
+
+def test_the_sweep_scores_like_all_pairs_and_skips_impossible_counts(table):
+    points = [[0.0, 0.0], [0.0, 1.0], [50.0, 0.0], [50.0, 1.0], [0.0, 90.0]] * 4
+    sweep = sweep_cluster_counts(table("store bigint, features array<double>", enumerate(points))).collect()
+    assert [(row.cluster_count, row.is_best) for row in sweep] == [(2, False), (3, False), (4, True)]
+    assert {row.total_stores for row in sweep} == {20}
+    assert sweep[1].silhouette == pytest.approx(silhouette_from_all_pairs(points, [0, 0, 1, 1, 2] * 4))
+    assert sweep[2].silhouette == pytest.approx(silhouette_from_all_pairs(points, [0, 3, 1, 1, 2] * 4))
     assert sweep[1].within_squares == pytest.approx(16 * 0.25)
-    assert sweep[0].total_squares == pytest.approx(20 * np.var(spots, axis=0).sum())
+    assert sweep[0].total_squares == pytest.approx(20 * np.var(points, axis=0).sum())
+
+
+def test_the_sweep_finds_three_planted_clusters(table):
+    points = np.array([[0, 0], [50, 0], [0, 90]] * 20) + np.random.default_rng(4).normal(size=(60, 2))
+    sweep = sweep_cluster_counts(table("store bigint, features array<double>", enumerate(points.tolist())))
+    assert [(row.cluster_count, row.is_best) for row in sweep.collect()] == [(k, k == 3) for k in range(2, 9)]
 
 
 def test_shapes_need_all_twelve_months_and_some_sales(odd):
