@@ -34,7 +34,7 @@ def enrich(sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unk
 
 def enriched_sales(tables: Tables) -> DataFrame:
     """The enriched sales history, computed when it is read."""
-    return enrich(tables.sales, tables.features, tables.stores)
+    return enrich(on_all_cores(tables.sales), tables.features, tables.stores)
 
 
 def build_enriched_table(
@@ -47,15 +47,11 @@ def build_enriched_table(
     tables = Tables(spark, input_folder)
     for dataset in (SALES, FEATURES, STORES):
         report_shape(dataset.name, tables.raw(dataset))
-    return store_and_report("enriched", _ready_to_write(tables), output_folder, partition_by)
+    return store_and_report("enriched", enriched_sales(tables), output_folder, partition_by)
 
 
 def scratch_enriched_table(spark: SparkSession, input_folder: str) -> str:
     """Store the enriched table in working space, for a job that reads it next, and return its folder."""
     folder = scratch_folder(spark, "enriched")
-    store_table(_ready_to_write(Tables(spark, input_folder)), folder)
+    store_table(enriched_sales(Tables(spark, input_folder)), folder)
     return folder
-
-
-def _ready_to_write(tables: Tables) -> DataFrame:
-    return enrich(on_all_cores(tables.sales, "week_date"), tables.features, tables.stores)

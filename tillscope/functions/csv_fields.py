@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The format: three kinds of line end, commas without quoting or trimming, two spellings of null.
-LINE_END = r"\r\n|\r|\n"
+LINE_END = r"\r\n?|\n"
+FIRST_LINE = r"\A[^\r\n]*"
 SEPARATOR = ","
 NULL_TEXTS = ("NA", "")
 

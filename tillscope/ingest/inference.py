@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.csv_fields import FORMS, has_form, is_null_text, split_fields, split_lines
-from tillscope.ingest.lines import uploads_of, with_fields
+from tillscope.functions.csv_fields import FIRST_LINE, FORMS, has_form, is_null_text, split_fields
+from tillscope.ingest.lines import numbered_lines, uploads_of, with_fields
 from tillscope.sources.tables import RAW_DATASETS
 
 # One bit per type, in order of preference. A column has the first type that fits all its values.
@@ -16,22 +16,22 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
 
     Every line with as many fields as the header is read. Uploads without a header give no rows.
     """
-    text = F.col("file_text")
-    headed = uploads_of(uploads, *RAW_DATASETS).withColumn("header", F.regexp_extract(text, r"\A[^\r\n]*", 0))
-    named = headed.where(F.col("header") != "").withColumn("names", split_fields(F.col("header")))
-    lines = named.select("upload_id", "file_name", "names", F.posexplode(split_lines(text)).alias("index", "line_text"))
+    header = F.regexp_extract("file_text", FIRST_LINE, 0)
+    named = uploads_of(uploads, *RAW_DATASETS).where(header != "").withColumn("names", split_fields(header))
     # The header stays among the lines, without counting as a value, so that empty columns keep their row.
-    complete = with_fields(lines.where(F.col("line_text") != "")).where(F.size("fields") == F.size("names"))
-    cells = complete.select("upload_id", "file_name", "names", "index", F.posexplode("fields").alias("column", "field"))
-    fitting = F.when((F.col("index") > 0) & ~is_null_text(F.col("field")), _fitting_types(F.col("field")))
-    columns = cells.groupBy(
+    complete = with_fields(numbered_lines(named, keep=["names"])).where(F.size("fields") == F.size("names"))
+    cells = complete.select("*", F.posexplode("fields").alias("column", "field"))
+    fitting = F.when((F.col("line_number") > 1) & ~is_null_text(F.col("field")), _fitting_types(F.col("field")))
+    columns = cells.withColumn("fitting", fitting).groupBy(
         "upload_id",
         (F.col("column") + 1).alias("column_position"),
         "file_name",
         F.get("names", F.col("column")).alias("header_name"),
     )
-    fits_all = (F.when(F.bit_and(fitting).bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
-    return columns.agg(F.coalesce(*fits_all, F.lit("string")).alias("inferred_type"), F.count(fitting).alias("value_count"))
+    fits_all = (F.when(F.bit_and("fitting").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
+    return columns.agg(
+        F.coalesce(*fits_all, F.lit("string")).alias("inferred_type"), F.count("fitting").alias("value_count")
+    )
 
 
 def _fitting_types(field: Column) -> Column:

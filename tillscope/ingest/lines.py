@@ -1,17 +1,44 @@
-"""Splitting uploads into lines and sorting these into typed rows and rejects. Nothing here shuffles."""
+"""Splitting uploads into lines and sorting these into typed rows and rejects."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_fields import rejection_reason, split_fields, split_lines, typed_values
+from tillscope.plans.sizing import on_all_cores
 from tillscope.sources.tables import RAW_DATASETS, Dataset
 
+# An upload above this size is shared out among tasks, in blocks of this many lines.
+LONG_TEXT_BYTES = 1_000_000
+LINES_PER_BLOCK = 10_000
+
 
 def uploads_of(uploads: DataFrame, *datasets: Dataset) -> DataFrame:
     """The uploads named like a file of one of the datasets."""
     return uploads.where(F.col("file_name").isin([dataset.file_name for dataset in datasets]))
 
 
+def numbered_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every non-empty line as line_text, with upload_id, file_name and a line_number that counts all lines from 1.
+
+    Ordinary uploads are split where they are read. Only long ones are shuffled, so that a file that
+    holds a large share of all lines isn't parsed by a single task.
+    """
+    kept, text = ["upload_id", "file_name", *keep], F.col("file_text")
+    is_long, lines = F.octet_length(text) > LONG_TEXT_BYTES, split_lines(text).alias("lines")
+    whole = on_all_cores(uploads.where(~is_long)).select(*kept, F.lit(1).alias("first_line"), lines)
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK)),
+        lambda first: F.struct(first.alias("first_line"), F.slice("lines", first, LINES_PER_BLOCK).alias("lines")),
+    )
+    cut = uploads.where(is_long).select(*kept, lines).select(*kept, F.inline(blocks))
+    pieces = whole.union(cut.repartition("upload_id", "first_line"))
+    placed = pieces.select(*kept, "first_line", F.posexplode("lines").alias("offset", "line_text"))
+    line_number = (F.col("first_line") + F.col("offset")).alias("line_number")
+    return placed.where(F.col("line_text") != "").select(*kept, line_number, "line_text")
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the split line_text."""
     # As the output of a generator the split is done once, not again inside every filter on a field.
@@ -28,21 +55,15 @@ def check_lines(lines: DataFrame, *datasets: Dataset) -> DataFrame:
     return with_fields(lines).withColumn("reason", F.coalesce(*reasons))
 
 
-def check_uploads(uploads: DataFrame, datasets: tuple[Dataset, ...] = RAW_DATASETS) -> DataFrame:
+def check_uploads(uploads: DataFrame, datasets: Sequence[Dataset] = RAW_DATASETS) -> DataFrame:
     """The checked lines of the uploads, with upload_id and line_number. First lines and empty lines are skipped."""
-    numbered = uploads_of(uploads, *datasets).select(
-        "upload_id", "file_name", F.posexplode(split_lines(F.col("file_text"))).alias("index", "line_text")
-    )
-    lines = numbered.where((F.col("index") > 0) & (F.col("line_text") != "")).select(
-        "upload_id", (F.col("index") + 1).alias("line_number"), "file_name", "line_text"
-    )
-    return check_lines(lines, *datasets)
+    return check_lines(numbered_lines(uploads_of(uploads, *datasets)).where(F.col("line_number") > 1), *datasets)
 
 
-def good_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
-    """The good lines of one dataset as typed rows. Repeats stay and nulls aren't filled."""
+def good_rows(checked: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+    """The good lines of one dataset as typed rows, after the columns to ``keep``. Repeats and nulls stay."""
     good = checked.where((F.col("file_name") == dataset.file_name) & F.col("reason").isNull())
-    return good.select(*typed_values(F.col("fields"), dataset.schema))
+    return good.select(*keep, *typed_values(F.col("fields"), dataset.schema))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -51,6 +72,6 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return bad.select("upload_id", "line_number", "file_name", "reason", "line_text")
 
 
-def uploaded_rows(uploads: DataFrame, dataset: Dataset) -> DataFrame:
+def uploaded_rows(uploads: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows that all uploads of one dataset hold."""
-    return good_rows(check_uploads(uploads, (dataset,)), dataset)
+    return good_rows(check_uploads(uploads, [dataset]), dataset, keep)

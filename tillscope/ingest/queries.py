@@ -6,7 +6,6 @@ from tillscope.ingest.inference import infer_column_types
 from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder, store_dataset
 from tillscope.ingest.lines import check_uploads, rejected_lines
 from tillscope.ingest.raw_folder import land_uploads
-from tillscope.plans.sizing import on_all_cores
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.sinks import store_table
 from tillscope.sources.tables import FEATURES, SALES, Dataset, Tables
@@ -37,18 +36,15 @@ def ingest_features_csv(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_folder: str) -> DataFrame:
     """The type that the values suggest for each column of each upload."""
-    return infer_column_types(_uploads(spark, data_folder))
+    return infer_column_types(Tables(spark, data_folder).uploads)
 
 
 def csv_rejected_lines(spark: SparkSession, data_folder: str) -> DataFrame:
     """Put every unreadable line in a quarantine table, with its place and the reason."""
-    return store_table(rejected_lines(check_uploads(_uploads(spark, data_folder))), scratch_folder(spark, "quarantine"))
+    rejected = rejected_lines(check_uploads(Tables(spark, data_folder).uploads))
+    return store_table(rejected, scratch_folder(spark, "quarantine"))
 
 
 def _ingest(spark: SparkSession, data_folder: str, dataset: Dataset) -> DataFrame:
-    checked = check_uploads(_uploads(spark, data_folder), (dataset,))
+    checked = check_uploads(Tables(spark, data_folder).uploads, [dataset])
     return store_dataset(checked, dataset, scratch_folder(spark, dataset.name))
-
-
-def _uploads(spark: SparkSession, data_folder: str) -> DataFrame:
-    return on_all_cores(Tables(spark, data_folder).uploads, "upload_id")

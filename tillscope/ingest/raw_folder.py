@@ -7,6 +7,7 @@ starts with a header, or as landed from uploads, in ``file_name=train.csv``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.csv_fields import FIRST_LINE
 from tillscope.ingest.lines import check_lines, uploads_of
 from tillscope.sources.files import Folder
 from tillscope.sources.tables import RAW_DATASETS, Dataset, local_table
@@ -22,7 +23,7 @@ def land_uploads(uploads: DataFrame, raw_folder: str) -> None:
     Many small uploads are packed into few large files that can be read in splits. Each upload's
     header is blanked; all its other lines stay as they came, bad ones too.
     """
-    body = F.regexp_replace("file_text", r"\A[^\r\n]*", "")
+    body = F.regexp_replace("file_text", FIRST_LINE, "")
     known = uploads_of(uploads, *RAW_DATASETS).select("file_name", body.alias("body"))
     known.write.mode("overwrite").partitionBy("file_name").text(raw_folder)
 

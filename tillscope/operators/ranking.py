@@ -3,6 +3,7 @@
 A window sends each group to a single task. Here the rows are cut into ordered slices of even size
 instead, ranked within their slice, and shifted by what the slices before them hold. The cut takes
 the tie-break columns into account, so even a value shared by most rows is spread over many tasks.
+Only rows that pass the size check get a plain window.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.plans.sizing import is_small
+from tillscope.plans.sizing import computed_once, is_small
 from tillscope.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -71,12 +72,13 @@ class Ranking:
         return F.desc_nulls_last(self.value) if self.descending else F.asc_nulls_last(self.value)
 
     def _standings(self, rows: DataFrame, weight: str | None = None) -> DataFrame:
+        rows = computed_once(rows)
         if is_small(rows):
             return self._window_standings(rows, self.within, weight)
         ordered = rows.repartitionByRange(*self.within, self._by_value(), *self.tie_break)
-        slice_key = [*self.within, _SLICE]
+        sliced, slice_key = ordered.withColumn(_SLICE, F.spark_partition_id()), [*self.within, _SLICE]
         # Range bounds come from a sample, so the slices are stored before they are read twice.
-        local = materialize(self._window_standings(ordered.withColumn(_SLICE, F.spark_partition_id()), slice_key, weight))
+        local = materialize(self._window_standings(sliced, slice_key, weight))
         shift = F.col("_shift")
         joins_earlier_tie = shift.continues_tie & (F.col(_RANK) == 1)
         # Structs compare their null fields as equal, so a null group finds its shift too.

@@ -21,6 +21,6 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread small input, which is read by only a task or two, before heavy work per row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread small input, which is read by only a task or two, evenly before heavy work per row."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows

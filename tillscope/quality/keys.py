@@ -1,14 +1,16 @@
-"""Audits of keys: repeated ones, unmatched ones, missing weeks and heavy ones."""
+"""Audits of keys: repeated ones, unmatched ones and missing weeks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import friday_of_week, week_number
 from tillscope.operators.totals import record_count, roll_up
 from tillscope.sources.schemas import CONDITIONS_KEY, INDICATORS, SERIES_KEY
 
+_WEEKS_PER_WORD = 64
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with several rows. distinct_rows is 1 for exact repeats and more for conflicting versions."""
@@ -40,14 +42,11 @@ def join_coverage(sales: DataFrame, features: DataFrame, stores: DataFrame) -> D
 
 def missing_weeks(sales: DataFrame) -> DataFrame:
     """The runs of weeks without an amount that lie between two reported weeks of a store department."""
-    reported = sales.where(F.col("weekly_sales").isNotNull()).groupBy(*SERIES_KEY)
-    # A set of week numbers is never longer than the calendar, and is built before the shuffle.
-    series = reported.agg(F.sort_array(F.collect_set(week_number(F.col("week_date")))).alias("weeks"))
-    between = F.transform(
-        "weeks", lambda week, index: F.struct((week + 1).alias("first"), (F.get("weeks", index + 1) - 1).alias("last"))
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("first_week")
+    between = _reported_runs(sales).select(
+        *SERIES_KEY, (F.lag("last_week").over(in_order) + 1).alias("first"), (F.col("first_week") - 1).alias("last")
     )
-    gaps = series.select(*SERIES_KEY, F.inline(F.filter(between, lambda run: run["first"] <= run["last"])))
-    return gaps.select(
+    return between.where(F.col("first") <= F.col("last")).select(
         *SERIES_KEY,
         friday_of_week(F.col("first")).alias("first_missing"),
         friday_of_week(F.col("last")).alias("last_missing"),
@@ -55,16 +54,24 @@ def missing_weeks(sales: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(rows: DataFrame, columns: Sequence[str], *, share: float = 0.01) -> DataFrame:
-    """The values of ``columns`` (all of one type) that hold at least ``share`` of the rows.
+def _reported_runs(sales: DataFrame) -> DataFrame:
+    """Stretches of consecutive reported weeks, as first_week and last_week. Two stretches may touch.
 
-    A first pass finds at most 1/``share`` candidates per column with a Misra-Gries summary, which
-    misses no heavy value. A second counts only these, so no shuffle grows with the number of keys.
+    Each reported week sets one bit, so a series shrinks to a few 64-bit words before it is shuffled.
     """
-    candidates = rows.freqItems(list(columns), share).first()
-    narrowed = (F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates, strict=True))
-    combinations = rows.groupBy(*narrowed).agg(F.count("*").alias("rows"))
-    values = combinations.unpivot("rows", list(columns), "key_column", "key_value")
-    counted = values.groupBy("key_column", "key_value").agg(F.sum("rows").alias("approx_rows"))
-    with_total = counted.withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("key_column")))
-    return with_total.where(F.col("key_value").isNotNull() & (F.col("approx_rows") / F.col("total_rows") >= share))
+    week = week_number(F.col("week_date"))
+    offset = F.pmod(week, F.lit(_WEEKS_PER_WORD))
+    reported = sales.where(F.col("weekly_sales").isNotNull()).groupBy(*SERIES_KEY, (week - offset).alias("base"))
+    words = reported.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("bits"))
+
+    def weeks_without(neighbours: Column) -> Column:
+        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        offsets = F.filter(F.sequence(F.lit(0), F.lit(_WEEKS_PER_WORD - 1)), lambda bit: F.bit_get(edges, bit) == 1)
+        return F.transform(offsets, lambda bit: F.col("base") + bit)
+
+    edges = words.select(
+        *SERIES_KEY,
+        weeks_without(F.shiftleft("bits", 1)).alias("first_week"),
+        weeks_without(F.shiftrightunsigned("bits", 1)).alias("last_week"),
+    )
+    return edges.select(*SERIES_KEY, F.inline(F.arrays_zip("first_week", "last_week")))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.enrich import scratch_enriched_table
+from tillscope.operators.frequent import heavy_keys
 from tillscope.quality.completeness import count_nulls, summarize_datasets, verify_stored_table
-from tillscope.quality.keys import heavy_keys, join_coverage, missing_weeks, repeated_keys
+from tillscope.quality.keys import join_coverage, missing_weeks, repeated_keys
 from tillscope.sources.schemas import SALES_KEY, SERIES_KEY
 from tillscope.sources.tables import FEATURES, RAW_DATASETS, SALES, SCORING, Tables
 

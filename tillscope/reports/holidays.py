@@ -1,6 +1,6 @@
 """Reports that compare holiday weeks with normal ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
@@ -20,15 +20,9 @@ def holiday_lift(sales: DataFrame, stores: DataFrame | None = None, *, size_band
     groups = _holiday_and_normal(per_store, "store_type", size_bands.label().alias("size_group"))
     comparable = _comparable(groups.withColumns({name: F.round(name, 2) for name in _MEANS}))
     lift = F.col("avg_sales_holiday") - F.col("avg_sales_normal")
-    lift_percent = percent(lift, F.col("avg_sales_normal"))
-    # There are three rows per store type, few enough for a window over all of them.
-    ranked = comparable.withColumns(
-        {
-            "holiday_sales_lift": lift,
-            "holiday_lift_percent": F.round(lift_percent, 2),
-            "holiday_impact_rank": F.dense_rank().over(Window.orderBy(lift_percent.desc())),
-        }
-    )
+    lifted = comparable.withColumns({"holiday_sales_lift": lift, "impact": percent(lift, F.col("avg_sales_normal"))})
+    rounded = lifted.withColumn("holiday_lift_percent", F.round("impact", 2))
+    ranked = Ranking("impact", tie_break=["store_type"]).dense_rank(rounded, "holiday_impact_rank").drop("impact")
     return decimals_to_doubles(ranked).orderBy("holiday_impact_rank", "store_type", "size_group")
 
 

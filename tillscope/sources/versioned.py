@@ -6,6 +6,7 @@ holds each partition. Readers follow the newest manifest; files are never change
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -35,11 +36,17 @@ class VersionedTable:
         self._manifests = Folder(spark, f"{path}/_versions")
 
     def version(self) -> int:
-        """The number of the newest complete change, or -1 if there is none."""
-        return max((int(name.removesuffix(".json")) for name in self._manifests.names("*.json")), default=-1)
+        """The number of the newest complete change, or -1 if there is none.
+
+        Changes are numbered without gaps, so a few probes find it however long a stream has run.
+        """
+        limit = 1
+        while self._has_version(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda number: not self._has_version(number)) - 1
 
     def exists(self) -> bool:
-        return self.version() >= 0
+        return self._has_version(0)
 
     def partition_name(self) -> Column:
         """The name of a row's partition, such as ``sales_year=2022/sales_month=3``."""
@@ -66,34 +73,36 @@ class VersionedTable:
         ]
         return reduce(DataFrame.union, parts) if parts else local_table(self._spark, [], schema)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: int | None = None) -> None:
         """Make ``rows`` the content of the named partitions, or of the whole table.
 
-        A change whose ``version`` the table has already reached is skipped, so a stream that passes
-        its batch number applies each batch exactly once.
+        A stream passes its ``batch`` number. A batch that the table has already taken is skipped.
         """
-        current = self.version()
-        version = current + 1 if version is None else version
-        if version <= current:
+        version = self.version()
+        before = self._manifest(version) if version >= 0 else {"partitions": {}, "batch": -1}
+        if batch is not None and batch <= before["batch"]:
             return
-        kept = {}
-        if partitions is not None and current >= 0:
-            kept = self._manifest(current)["partitions"]
-            for name in partitions:
-                kept.pop(name, None)
-        folder = f"change-{version}-{uuid.uuid4().hex}"
-        written = dict.fromkeys(self._write(rows, f"{self._path}/{folder}"), folder)
-        self._manifests.create_json(f"{version}.json", {"schema": rows.schema.jsonValue(), "partitions": kept | written})
+        replaced = before["partitions"].keys() if partitions is None else set(partitions)
+        kept = {name: folder for name, folder in before["partitions"].items() if name not in replaced}
+        new_folder = f"change-{version + 1}-{uuid.uuid4().hex}"
+        manifest = {
+            "schema": rows.schema.jsonValue(),
+            "partitions": kept | dict.fromkeys(self._write(rows, f"{self._path}/{new_folder}"), new_folder),
+            "batch": before["batch"] if batch is None else batch,
+        }
+        self._manifests.create_json(f"{version + 1}.json", manifest)
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         """Write ``rows`` to a new folder and return the names of the partitions they filled."""
+        # Every task writes its own share of each partition: a shuffle would gather a heavy month in one task.
+        rows.write.parquet(path, partitionBy=self._partition_by)
         if not self._partition_by:
-            rows.write.parquet(path)
             return [_WHOLE_TABLE]
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        rows.hint("rebalance", *self._partition_by).write.parquet(path, partitionBy=self._partition_by)
         return Folder(self._spark, path).names("/".join(f"{column}=*" for column in self._partition_by))
 
+    def _has_version(self, version: int) -> bool:
+        return self._manifests.has(f"{version}.json")
+
     def _manifest(self, version: int) -> dict:
         if version < 0:
             raise FileNotFoundError(f"No table has been stored at {self._path}")

@@ -42,7 +42,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
             rows.count()
             handle(rows, number)
 
-    return stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", f"{output_folder}/checkpoint")
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached)
+    return writer.option("checkpointLocation", f"{output_folder}/checkpoint")
 
 
 def drain(writer: DataStreamWriter) -> None:

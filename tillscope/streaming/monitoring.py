@@ -23,16 +23,17 @@ _COUNTS = (
 def watch_feed(feed: DataFrame, stores: DataFrame, output_folder: str, *, late_after_days: int = 7) -> DataStreamWriter:
     """Keep in ``days``, per UTC day of sending, the number of deliveries and of distinct reports with each fault."""
     # Every row passes once to count as a delivery, and a report's first delivery passes again to count as a report.
-    marked = feed.withColumn("is_report", F.lit(False)).union(first_deliveries(feed).withColumn("is_report", F.lit(True)))
+    deliveries = feed.withColumn("is_report", F.lit(False))
+    reports = first_deliveries(feed).withColumn("is_report", F.lit(True))
 
     def handle(batch: DataFrame, number: int) -> None:
         table = VersionedTable(batch.sparkSession, f"{output_folder}/days")
         counts = _counts_per_store(batch, stores, late_after_days)
         if table.exists():
             counts = counts.unionByName(table.read())
-        table.replace(counts.groupBy("report_day").agg(*(F.sum(name).alias(name) for name in _COUNTS)), version=number)
+        table.replace(counts.groupBy("report_day").agg(*(F.sum(name).alias(name) for name in _COUNTS)), batch=number)
 
-    return for_each_batch(marked, handle, output_folder)
+    return for_each_batch(deliveries.union(reports), handle, output_folder)
 
 
 def _counts_per_store(marked: DataFrame, stores: DataFrame, late_after_days: int) -> DataFrame:

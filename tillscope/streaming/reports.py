@@ -19,8 +19,15 @@ _REPORT = ("report_id", *SALES_KEY, "weekly_sales")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The feed without repeated deliveries. The state store keeps one id per report."""
-    return feed.dropDuplicates(["report_id"])
+    """The feed without repeated deliveries, for a query in update mode.
+
+    On a stream, ``dropDuplicates`` sends all copies of a report to one task; an aggregation combines
+    them before the shuffle. The current timestamp is that of the batch, also when the batch is run
+    again, so a report is new exactly if its first and its latest delivery have the same one.
+    """
+    deliveries = feed.withColumn("batch_time", F.current_timestamp()).groupBy(*feed.columns)
+    reports = deliveries.agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    return reports.where(F.col("first_seen") == F.col("last_seen")).select(*feed.columns)
 
 
 def enrich_feed(feed: DataFrame, features: DataFrame, stores: DataFrame, output_folder: str) -> DataStreamWriter:
@@ -37,7 +44,9 @@ def raise_alerts(
     """
     amount = F.col("weekly_sales")
     usual = history.groupBy(*SERIES_KEY).agg(
-        F.count(amount).alias("amounts"), F.avg(amount).alias("history_mean"), sample_stddev(amount).alias("history_stddev")
+        F.count(amount).alias("amounts"),
+        F.avg(amount).alias("history_mean"),
+        sample_stddev(amount).alias("history_stddev"),
     )
     usable = usual.where((F.col("amounts") >= min_history) & (F.col("history_stddev") > 0))
     baselines = store_table(usable, f"{output_folder}/baselines")

@@ -49,7 +49,7 @@ def track_top_departments(feed: DataFrame, stores: DataFrame, output_folder: str
         totals, months = _update_totals(reports, number, output_folder, key, measures)
         selling = totals.where(F.col("total_stores") > 0).select(*key, "dept_sales", "total_stores", *MONTH)
         leaders = decimals_to_doubles(ranking.top_values(selling, "dept_rank", top))
-        monthly_table(batch.sparkSession, f"{output_folder}/leaders").replace(leaders, months, version=number)
+        monthly_table(batch.sparkSession, f"{output_folder}/leaders").replace(leaders, months, batch=number)
 
     return for_each_batch(feed, handle, output_folder)
 
@@ -64,7 +64,7 @@ def _update_totals(
     parts = _differences(logged, number, f"{output_folder}/log")
     if table.exists():
         parts = parts.unionByName(table.read(months), allowMissingColumns=True)
-    table.replace(parts.groupBy(*key, *MONTH).agg(*measures, *rollup_sums()), months, version=number)
+    table.replace(parts.groupBy(*key, *MONTH).agg(*measures, *rollup_sums()), months, batch=number)
     return table.read(months), months
 
 

@@ -1,33 +1,43 @@
 """Loading CSV uploads into typed tables as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.ingest.lines import check_uploads, good_rows, rejected_lines, uploads_of
-from tillscope.plans.execution import cached, side_by_side
+from tillscope.ingest.lines import check_uploads, rejected_lines, uploaded_rows, uploads_of
+from tillscope.plans.execution import side_by_side
 from tillscope.sources.tables import RAW_DATASETS
 from tillscope.streaming.batches import append_batch, for_each_batch
 
 
 def ingest_uploads(uploads: DataFrame, output_folder: str) -> DataStreamWriter:
-    """Append good lines to one table per dataset, bad lines to ``quarantine`` and each upload's counts to ``ledger``."""
+    """Append good lines to one table per dataset and bad lines to ``quarantine``, all with their upload_id.
+
+    ``ledger`` lists how many of each kind every upload gave.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(check_uploads(batch)) as checked:
-            tables = {dataset.name: good_rows(checked, dataset) for dataset in RAW_DATASETS}
-            tables["quarantine"] = rejected_lines(checked)
-            side_by_side(batch.sparkSession, lambda name: append_batch(tables[name], f"{output_folder}/{name}", number), tables)
-            # The ledger comes last, so it never lists rows that aren't stored.
-            append_batch(_ledger(batch, checked), f"{output_folder}/ledger", number)
+        tables = {dataset.name: uploaded_rows(batch, dataset, keep=["upload_id"]) for dataset in RAW_DATASETS}
+        tables["quarantine"] = rejected_lines(check_uploads(batch))
+
+        def append(name: str) -> DataFrame:
+            return append_batch(tables[name], f"{output_folder}/{name}", number)
+
+        *typed, quarantined = side_by_side(batch.sparkSession, append, tables)
+        append_batch(_ledger(batch, typed, quarantined), f"{output_folder}/ledger", number)
 
     return for_each_batch(uploads, handle, output_folder)
 
 
-def _ledger(uploads: DataFrame, checked: DataFrame) -> DataFrame:
-    lines = checked.select("upload_id", "file_name", F.col("reason").isNull().alias("good"))
-    # An entry without a line for every upload gives the empty ones their zeros.
-    entries = uploads_of(uploads, *RAW_DATASETS).select("upload_id", "file_name").unionByName(lines, True)
-    return entries.groupBy("upload_id", "file_name").agg(
+def _ledger(uploads: DataFrame, typed: Sequence[DataFrame], quarantined: DataFrame) -> DataFrame:
+    """Each upload's counts, taken from the stored tables so that it never lists a row that isn't there."""
+    lines = quarantined.select("upload_id", F.lit(False).alias("good"))
+    for table in typed:
+        lines = lines.union(table.select("upload_id", F.lit(True)))
+    counts = lines.groupBy("upload_id").agg(
         F.count_if("good").alias("good_lines"), F.count_if(~F.col("good")).alias("bad_lines")
     )
+    listed = uploads_of(uploads, *RAW_DATASETS).select("upload_id", "file_name")
+    return listed.join(counts, "upload_id", "left").fillna(0, ["good_lines", "bad_lines"])
