@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, run_sql, tuples
 from tests.odd_tables import friday
+from tillscope.operators.frequent import heavy_keys
 from tillscope.operators.profile import Profile, profile
 from tillscope.quality.completeness import count_nulls, verify_stored_table
-from tillscope.quality.keys import heavy_keys, missing_weeks, repeated_keys
+from tillscope.quality.keys import missing_weeks, repeated_keys
 from tillscope.quality.queries import dataset_requirement_check
 from tillscope.sources import schemas
 from tillscope.sql_text import load_sql

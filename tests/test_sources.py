@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tillscope.session import temporary_settings
 from tillscope.sources.files import Folder
 from tillscope.sources.schemas import require_columns
 from tillscope.sources.scratch import materialize, scratch_folder
@@ -25,6 +26,21 @@ def test_a_stored_table_replaces_the_older_one_and_keeps_its_column_order(table,
     assert store_table(table(SCHEMA, [(2021, "new")]), str(tmp_path), ["year"]).collect() == [(2021, "new")]
 
 
+def test_older_partitions_go_even_if_the_session_overwrites_dynamically(spark, table, tmp_path):
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        store_table(table(SCHEMA, [(2020, "old")]), str(tmp_path), ["year"])
+        assert store_table(table(SCHEMA, [(2021, "new")]), str(tmp_path), ["year"]).collect() == [(2021, "new")]
+
+
+@pytest.mark.parametrize("write", [store_table, write_summary_csv])
+@pytest.mark.parametrize("target", ["", "stores.parquet"])
+def test_nothing_but_earlier_output_is_replaced(table, tmp_path, write, target):
+    (tmp_path / "stores.parquet").write_text("an input table")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        write(table(SCHEMA, []), str(tmp_path / target))
+    assert (tmp_path / "stores.parquet").read_text() == "an input table"
+
+
 def test_summary_csv_is_one_file_that_reads_back_unchanged(spark, table, tmp_path):
     texts = [None, "", " ", "B ", " a", "NA", "null", 'x,"y"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#1", '""']
     rows = table("number double, text string, flag boolean", [(0.1 + n, text, None) for n, text in enumerate(texts)])
@@ -91,10 +107,12 @@ def test_a_failed_change_leaves_the_old_table(versioned):
     assert_rows(versioned.read(), [(2020, "a"), (2021, "b"), (2022, "c"), (None, "d")])
 
 
-def test_a_numbered_change_is_applied_once(table, versioned):
-    versioned.replace(table(SCHEMA, [(2020, "first")]), version=5)
-    versioned.replace(table(SCHEMA, [(2020, "again")]), version=5)
-    assert (versioned.version(), versioned.read().collect()) == (5, [(2020, "first")])
+def test_a_numbered_batch_is_applied_once(table, versioned):
+    versioned.replace(table(SCHEMA, [(2020, "first")]), batch=5)
+    versioned.replace(table(SCHEMA, [(2020, "again")]), batch=5)
+    assert (versioned.version(), versioned.read().collect()) == (1, [(2020, "first")])
+    versioned.replace(table(SCHEMA, [(2020, "next")]), batch=6)
+    assert (versioned.version(), versioned.read().collect()) == (2, [(2020, "next")])
 
 
 def test_an_emptied_table_keeps_its_schema(table, versioned):

@@ -52,13 +52,13 @@ def test_a_replay_delivers_the_table_unchanged_in_several_batches(odd, tmp_path)
 
 def test_uploads_are_loaded_once(spark, odd_folder, run_with_a_stop):
     output = run_with_a_stop(uploads, uploads.ingest_uploads, schemas.UPLOADS, upload_rows())
-    for table, statement in [
-        ("ledger", "stream_csv_ingest"),
-        ("quarantine", "csv_rejected_lines"),
-        ("dept_week_sales", "ingest_sales_csv"),
-        ("store_week_features", "ingest_features_csv"),
-    ]:
+    for table, statement in [("ledger", "stream_csv_ingest"), ("quarantine", "csv_rejected_lines")]:
         assert_matches_sql(read_appended(spark, f"{output}/{table}"), load_sql(statement), odd_folder)
+    listed = dict(read_appended(spark, f"{output}/ledger").select("upload_id", "good_lines").collect())
+    for table, statement in [("dept_week_sales", "ingest_sales_csv"), ("store_week_features", "ingest_features_csv")]:
+        rows = read_appended(spark, f"{output}/{table}")
+        assert_matches_sql(rows.drop("upload_id"), load_sql(statement), odd_folder)
+        assert dict(rows.groupBy("upload_id").count().collect()).items() <= listed.items()
 
 
 def test_reports_are_enriched_once(spark, odd, run_with_a_stop):

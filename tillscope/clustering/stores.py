@@ -11,11 +11,12 @@ from tillscope.clustering.kmeans import centres_of, fit_kmeans, refine_centres,
 from tillscope.clustering.store_features import CLUSTER_INPUTS, fit_store_preparation, operational_features
 from tillscope.functions.money import decimals_to_doubles, exact_sum, ratio
 from tillscope.functions.vectors import literal_points
+from tillscope.learning.layout import NothingToTrainOn
 from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, Preparation
 from tillscope.operators.profile import store_and_report
 from tillscope.operators.ranking import Ranking
+from tillscope.sources.enriched import read_enriched
 from tillscope.sources.sinks import save_model, store_table
-from tillscope.sources.versioned import read_stored
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,8 @@ _SUMMARY_MEANS = {
 
 def build_store_features(spark: SparkSession, enriched_folder: str, output_folder: str) -> DataFrame:
     """Store the operating features of every store in the stored enriched table, and report their nulls."""
-    return store_and_report("store features", operational_features(read_stored(spark, enriched_folder)), output_folder)
+    described = operational_features(read_enriched(spark, enriched_folder))
+    return store_and_report("store features", described, output_folder)
 
 
 def prepare_stores(store_features: DataFrame, output_folder: str) -> DataFrame:
@@ -44,11 +46,17 @@ def prepare_stores(store_features: DataFrame, output_folder: str) -> DataFrame:
 
 
 def cluster_stores(store_features: DataFrame, output_folder: str, *, k: int = 4, seed: int = 42) -> DataFrame:
-    """Prepare and cluster the stores, saving ``model`` and, with cluster_id and the mean silhouette, ``assignments``."""
+    """Prepare and cluster the stores. Saves ``model`` and, with cluster_id and mean silhouette, ``assignments``."""
     prepared = prepare_stores(store_features, output_folder)
-    model = fit_kmeans(prepared, ["store"], k=k, seed=seed)
-    save_model(model, f"{output_folder}/model")
-    assigned = with_nearest_centre(prepared, centres_of(model)).drop("squared_distance")
+    try:
+        model = fit_kmeans(prepared, ["store"], k=k, seed=seed)
+    except NothingToTrainOn:
+        log.warning("No store has valid sales, so no clusters are fitted")
+        centres = []
+    else:
+        save_model(model, f"{output_folder}/model")
+        centres = centres_of(model)
+    assigned = with_nearest_centre(prepared, centres).drop("squared_distance")
     silhouette = mean_silhouette(assigned, "cluster_id", describe_groups(assigned, "cluster_id"))
     log.info("Mean silhouette with k = %d: %s", k, silhouette)
     results = assigned.drop(FEATURES).withColumn("silhouette", F.lit(silhouette).cast("double"))

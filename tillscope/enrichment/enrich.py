@@ -10,8 +10,8 @@ from tillscope.functions.promotions import markdown_total
 from tillscope.operators.profile import report_shape, store_and_report
 from tillscope.operators.skew import join_lookup
 from tillscope.plans.sizing import on_all_cores
-from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES
-from tillscope.sources.scratch import scratch_folder
+from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES, SERIES_KEY
+from tillscope.sources.scratch import materialize, scratch_folder
 from tillscope.sources.sinks import store_table
 from tillscope.sources.tables import FEATURES, SALES, STORES, Tables
 
@@ -34,7 +34,7 @@ def enrich(sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unk
 
 def enriched_sales(tables: Tables) -> DataFrame:
     """The enriched sales history, computed when it is read."""
-    return enrich(on_all_cores(tables.sales), tables.features, tables.stores)
+    return enrich(on_all_cores(tables.sales, *SERIES_KEY), tables.features, tables.stores)
 
 
 def build_enriched_table(
@@ -55,3 +55,8 @@ def scratch_enriched_table(spark: SparkSession, input_folder: str) -> str:
     folder = scratch_folder(spark, "enriched")
     store_table(enriched_sales(Tables(spark, input_folder)), folder)
     return folder
+
+
+def enriched_once(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The enriched sales history, joined once and stored, for a job that passes over it several times."""
+    return materialize(enriched_sales(Tables(spark, input_folder)))

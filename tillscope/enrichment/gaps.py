@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.skew import per_key
 from tillscope.sources.schemas import INDICATORS, MEASURES
 
 _FEATURE_KEY = ["store", "week_date"]
@@ -25,7 +26,11 @@ def carry_indicators_forward(features: DataFrame) -> DataFrame:
     """Replace each unknown indicator by the store's last known value, and count the replacements in carried_count."""
     so_far = Window.partitionBy("store").orderBy("week_date").rowsBetween(Window.unboundedPreceding, 0)
     last_known = {name: F.last(name, ignorenulls=True).over(so_far) for name in INDICATORS}
-    return _fill(features.dropDuplicates(_FEATURE_KEY), last_known, "carried_count")
+
+    def carry(rows: DataFrame) -> DataFrame:
+        return _fill(rows.dropDuplicates(_FEATURE_KEY), last_known, "carried_count")
+
+    return per_key(features, ["store"], carry)
 
 
 def _fill(weeks: DataFrame, stand_ins: dict[str, Column], count_name: str) -> DataFrame:

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.learning.layout import repeatable_layout
 from tillscope.learning.preparation import FEATURE_VECTOR, Preparation, fit_preparation
-from tillscope.plans.execution import cached, side_by_side
-from tillscope.sources.schemas import CALENDAR, MEASURES, SALES_KEY
+from tillscope.operators.copies import COPY, number_mass_copies
+from tillscope.plans.execution import side_by_side
+from tillscope.sources.schemas import CALENDAR, MEASURES, SALES_FIGURE
 
 MODEL_INPUTS = ("store", "dept", "store_size", "is_holiday", *CALENDAR, *MEASURES)
 
@@ -30,18 +33,26 @@ def boosted_trees(**settings) -> GBTRegressor:
     return GBTRegressor(featuresCol=FEATURE_VECTOR, labelCol="weekly_sales", **BOOSTING_SETTINGS | settings)
 
 
-def fit_inputs(enriched: DataFrame) -> Preparation:
-    """Fit the input preparation. Of the numeric inputs, enrichment leaves only store_size unknown."""
-    return fit_preparation(enriched, MODEL_INPUTS, median_inputs=["store_size"])
+def fit_inputs(sales: DataFrame, stores: DataFrame | None = None) -> Preparation:
+    """Fit the input preparation to enriched rows, or to raw sales and their ``stores``.
+
+    Of the numeric inputs enrichment leaves only store_size unknown, so one count per store is all it takes.
+    """
+    per_store = with_store_details(sales.groupBy(*store_key(sales)).agg(F.count("*").alias("sales_rows")), stores)
+    return fit_preparation(per_store, MODEL_INPUTS, median_inputs=["store_size"], weight="sales_rows")
 
 
 def train_models(training: DataFrame, regressors: Sequence[Estimator]) -> list[PipelineModel]:
-    """Fit several regressors on all of the same enriched rows, which are prepared and cached once."""
-    rows = repeatable_layout(training.select(*MODEL_INPUTS, "store_type", "week_date", "weekly_sales"), SALES_KEY)
+    """Fit several regressors on all of the same enriched rows, with one preparation for them all.
+
+    MLlib caches its own binned copy of the rows, so a cache of the input would only double the memory.
+    """
+    numbered = number_mass_copies(training, SALES_FIGURE)
+    needed = numbered.select(*MODEL_INPUTS, "store_type", "week_date", "weekly_sales", COPY)
+    rows = repeatable_layout(needed, [*SALES_FIGURE, COPY])
     preparation = fit_inputs(training)
-    with cached(rows):
-        vectors = preparation.transform(rows)
-        fitted = side_by_side(training.sparkSession, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
+    vectors = preparation.transform(rows)
+    fitted = side_by_side(training.sparkSession, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
     return [PipelineModel([preparation, trees]) for trees in fitted]
 
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.enrichment.enrich import enriched_sales, scratch_enriched_table
-from tillscope.forecasting.evaluation import chart_sample, residual_histogram, seasonal_baseline
+from tillscope.enrichment.enrich import enriched_once, enriched_sales, scratch_enriched_table
+from tillscope.forecasting.evaluation import chart_sample, error_breakdown, residual_histogram
 from tillscope.forecasting.jobs import Holdout, backtest, forecast_weeks, search_forest_sizes, train_sales_forest
 from tillscope.forecasting.models import boosted_trees, fit_inputs, input_importances, random_forest, train_model
-from tillscope.forecasting.splits import valid_sales, with_random_split
+from tillscope.forecasting.seasonal import forecast_by_season, seasonal_baseline
+from tillscope.forecasting.splits import split_by_time, valid_sales, with_random_split
 from tillscope.learning.preparation import FEATURES
-from tillscope.plans.sizing import computed_once
-from tillscope.sources.schemas import SALES_KEY
+from tillscope.sources.schemas import SALES_FIGURE
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.sinks import save_model
 from tillscope.sources.tables import Tables, local_table
@@ -22,8 +22,9 @@ def train_test_split(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def forecast_feature_vectors(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every valid sales row as the numbers that the sales models see."""
-    rows = valid_sales(_enriched(spark, data_folder))
-    return fit_inputs(rows).transform(rows).select(*SALES_KEY, "weekly_sales", FEATURES)
+    tables = Tables(spark, data_folder)
+    preparation = fit_inputs(valid_sales(tables.sales), tables.stores)
+    return preparation.transform(valid_sales(enriched_sales(tables))).select(*SALES_FIGURE, FEATURES)
 
 
 def weekly_sales_forest(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -33,17 +34,22 @@ def weekly_sales_forest(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def prediction_chart_sample(spark: SparkSession, data_folder: str) -> DataFrame:
     """Up to 5000 random test rows with the forest's predictions, for scatter charts."""
-    return chart_sample(computed_once(Holdout.train(_enriched(spark, data_folder)).test_predictions()))
+    return chart_sample(Holdout.train(enriched_once(spark, data_folder)).scored_test_rows())
 
 
 def forest_residual_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
     """The forest's errors on all test rows, in fifty bins."""
-    return residual_histogram(Holdout.train(_enriched(spark, data_folder)).test_predictions())
+    return residual_histogram(Holdout.train(enriched_once(spark, data_folder)).test_predictions())
+
+
+def forest_error_breakdown(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The forest's errors on its test rows by store type, year and holiday group."""
+    return error_breakdown(Holdout.train(enriched_once(spark, data_folder)).scored_test_rows())
 
 
 def forest_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
     """The forest's seventeen inputs, ranked by how much they drive its predictions."""
-    importances = input_importances(Holdout.train(_enriched(spark, data_folder)).model)
+    importances = input_importances(Holdout.train(enriched_once(spark, data_folder)).model)
     lines = [(name, share, rank) for rank, (name, share) in enumerate(importances, start=1)]
     return local_table(spark, lines, "feature_name string, importance double, importance_rank int")
 
@@ -51,23 +57,23 @@ def forest_feature_importance(spark: SparkSession, data_folder: str) -> DataFram
 def score_future_weeks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train the forest on the whole history, save it, and let the saved model forecast the scoring weeks."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "scoring")
-    save_model(train_model(valid_sales(_enriched(spark, data_folder))), f"{work}/model")
+    save_model(train_model(valid_sales(enriched_once(spark, data_folder))), f"{work}/model")
     return forecast_weeks(tables.scoring, tables.features, tables.stores, f"{work}/model", f"{work}/forecasts")
 
 
 def forest_time_split_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
     """The last half year as predicted by a forest that saw only the time before."""
-    return backtest(_enriched(spark, data_folder), random_forest())
+    return backtest(enriched_once(spark, data_folder), random_forest())
 
 
 def boosted_trees_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
     """The last half year as predicted by gradient-boosted trees that saw only the time before."""
-    return backtest(_enriched(spark, data_folder), boosted_trees())
+    return backtest(enriched_once(spark, data_folder), boosted_trees())
 
 
 def forest_parameter_search(spark: SparkSession, data_folder: str) -> DataFrame:
     """The errors of six forest sizes on the last half year. The best model is saved."""
-    return search_forest_sizes(_enriched(spark, data_folder), scratch_folder(spark, "best-forest"))
+    return search_forest_sizes(enriched_once(spark, data_folder), scratch_folder(spark, "best-forest"))
 
 
 def seasonal_baseline_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -75,5 +81,6 @@ def seasonal_baseline_metrics(spark: SparkSession, data_folder: str) -> DataFram
     return seasonal_baseline(Tables(spark, data_folder).sales)
 
 
-def _enriched(spark: SparkSession, data_folder: str) -> DataFrame:
-    return computed_once(enriched_sales(Tables(spark, data_folder)))
+def seasonal_level_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The last half year as predicted from each store department's earlier level and its department's seasons."""
+    return forecast_by_season(*split_by_time(valid_sales(Tables(spark, data_folder).sales).select(*SALES_FIGURE)))

@@ -2,12 +2,14 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.sources.schemas import SALES_KEY
+from tillscope.operators.copies import COPY, number_mass_copies
+from tillscope.sources.schemas import SALES_FIGURE
 
-_BUCKETS = 1_000_000
+# As many different draws as a double can tell apart.
+_DRAWS = 2**53
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:
@@ -15,14 +17,22 @@ def valid_sales(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("weekly_sales") >= 0)
 
 
+def draw(purpose: str, seed: int) -> Column:
+    """A random number from 0 up to 1 for each row of :func:`number_mass_copies`, independent for each ``purpose``.
+
+    It is a hash of the row, so it survives retries and changes of layout.
+    """
+    return F.pmod(F.xxhash64(F.lit(purpose), F.lit(seed), *SALES_FIGURE, COPY), F.lit(_DRAWS)) / _DRAWS
+
+
 def with_random_split(sales: DataFrame, *, train_share: float = 0.8, seed: int = 42) -> DataFrame:
     """Add data_split, 'train' or 'test'.
 
-    A seeded hash of the row decides, so the split survives retries and changes of layout, and
-    exact repeats fall together instead of leaking from training into the test.
+    Exact repeats fall together instead of leaking from training into the test. Only masses of copies,
+    which would tilt the shares, are drawn one by one.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *SALES_KEY, "weekly_sales"), F.lit(_BUCKETS))
-    return sales.withColumn("data_split", F.when(bucket < train_share * _BUCKETS, "train").otherwise("test"))
+    data_split = F.when(draw("split", seed) < train_share, "train").otherwise("test")
+    return number_mass_copies(sales, SALES_FIGURE).select(*sales.columns, data_split.alias("data_split"))
 
 
 def part(split: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.csv_fields import FIRST_LINE
 from tillscope.ingest.lines import check_lines, uploads_of
 from tillscope.sources.files import Folder
+from tillscope.sources.sinks import require_replaceable
 from tillscope.sources.tables import RAW_DATASETS, Dataset, local_table
 
 _LINES = "line_text string"
@@ -18,14 +19,15 @@ _NO_SEPARATOR = "\x1f\x1e\x1f"
 
 
 def land_uploads(uploads: DataFrame, raw_folder: str) -> None:
-    """Write the uploads of the four datasets as CSV files, replacing what the folder held.
+    """Write the uploads of the four datasets as CSV files, replacing those landed before.
 
     Many small uploads are packed into few large files that can be read in splits. Each upload's
     header is blanked; all its other lines stay as they came, bad ones too.
     """
     body = F.regexp_replace("file_text", FIRST_LINE, "")
     known = uploads_of(uploads, *RAW_DATASETS).select("file_name", body.alias("body"))
-    known.write.mode("overwrite").partitionBy("file_name").text(raw_folder)
+    require_replaceable(uploads.sparkSession, raw_folder)
+    known.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(raw_folder)
 
 
 def check_raw_files(spark: SparkSession, raw_folder: str, dataset: Dataset) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillscope.operators.skew import SALT, HotKeys
-
-_ROWS_PER_PARTITION = 1_000_000
-_MIN_PARTITIONS = 8
+# Bounds on the rows in a partition. Partitions come in multiples of eight, as cores tend to.
+_FEWEST_ROWS = 10_000
+_MOST_ROWS = 1_000_000
+_PARTITION_STEP = 8
 
 
 class NothingToTrainOn(ValueError):
@@ -16,16 +16,16 @@ class NothingToTrainOn(ValueError):
 
 
 def repeatable_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition and sort ``rows`` by their content.
+    """Partition and sort ``rows`` by their content. ``key`` must not be shared by a large part of them.
 
     MLlib draws its samples by partition and position. With this layout the same rows give the same
-    model however they were stored, and a partition lost with its executor comes back the same.
+    model however they were stored and whatever the cluster, and a partition lost with its executor
+    comes back the same.
     """
     count = rows.count()
     if count == 0:
         raise NothingToTrainOn("There are no rows to train on")
+    enough = _PARTITION_STEP * math.ceil(count / (_MOST_ROWS * _PARTITION_STEP))
+    partitions = min(enough, math.ceil(count / _FEWEST_ROWS))
     order = [*key, *(name for name in rows.columns if name not in key)]
-    partitions = math.ceil(count / _ROWS_PER_PARTITION)
-    if partitions <= _MIN_PARTITIONS:
-        return rows.repartition(_MIN_PARTITIONS, *key).sortWithinPartitions(*order)
-    return HotKeys(rows, key).scatter(rows).repartition(partitions, *key, SALT).drop(SALT).sortWithinPartitions(*order)
+    return rows.repartition(partitions, *key).sortWithinPartitions(*order)

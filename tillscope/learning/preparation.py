@@ -51,12 +51,18 @@ class Preparation(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
         return dataset.withColumn(FEATURES, F.array(*values)).withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURES)))
 
 
-def fit_preparation(rows: DataFrame, inputs: Sequence[str], median_inputs: Sequence[str]) -> Preparation:
-    """Learn the store types and the exact lower medians of ``median_inputs``. Other nulls will become 0."""
-    with cached(rows.groupBy("store_type", *median_inputs).agg(F.count("*").alias("copies"))) as tally:
-        types = ordered_types(tally, weight="copies")
-        medians = lower_medians(tally, median_inputs, weight="copies")
-    return Preparation(inputCols=list(inputs), fillValues=[medians.get(name, 0.0) for name in inputs], storeTypes=types)
+def fit_preparation(
+    rows: DataFrame, inputs: Sequence[str], median_inputs: Sequence[str], weight: str | None = None
+) -> Preparation:
+    """Learn the store types and the exact lower medians of ``median_inputs``. Other nulls will become 0.
+
+    A row stands for ``weight`` rows.
+    """
+    with cached(rows):
+        types = ordered_types(rows, weight)
+        medians = lower_medians(rows, median_inputs, weight)
+    fills = [medians.get(name, 0.0) for name in inputs]
+    return Preparation(inputCols=list(inputs), fillValues=fills, storeTypes=types)
 
 
 def fit_scaling(preparation: Preparation, rows: DataFrame) -> Preparation:

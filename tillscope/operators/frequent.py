@@ -1,48 +1,21 @@
-"""Values and rows that make up a large share of a table, found exactly and without shuffling it."""
+"""Values that make up a large share of a table, found exactly and without shuffling it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-COPY = "_copy"
-_COPIES_PER_BLOCK = 100_000
-
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], *, share: float = 0.01) -> DataFrame:
     """The values of ``columns`` (all of one type) that hold at least ``share`` of the rows.
 
     A first pass finds candidates with a Misra-Gries summary, which misses no heavy value and holds
-    at most 1/``share`` per column. These few are broadcast, and a second pass counts only them.
+    at most 1/``share`` per column. A second pass counts these few, and all other values as one.
     """
-    summaries = rows.freqItems(list(columns), share).toDF(*columns).unpivot([], list(columns), "key_column", "found")
-    candidates = summaries.select("key_column", F.explode("found").alias("value"), F.lit(True).alias("is_candidate"))
-    values = rows.unpivot([], list(columns), "key_column", "value")
-    marked = values.join(F.broadcast(candidates), ["key_column", "value"], "left")
-    key_value = F.when(F.col("is_candidate"), F.col("value")).alias("key_value")
-    counted = marked.groupBy("key_column", key_value).agg(F.count("*").alias("approx_rows"))
+    candidates = dict(zip(columns, rows.freqItems(list(columns), share).first(), strict=True))
+    masked = (F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in candidates.items())
+    combinations = rows.groupBy(*masked).agg(F.count("*").alias("_rows"))
+    values = combinations.unpivot("_rows", list(columns), "key_column", "key_value")
+    counted = values.groupBy("key_column", "key_value").agg(F.sum("_rows").alias("approx_rows"))
     with_total = counted.withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("key_column")))
     return with_total.where(F.col("key_value").isNotNull() & (F.col("approx_rows") / F.col("total_rows") >= share))
-
-
-def number_mass_copies(rows: DataFrame, identity: Sequence[str], *, share: float = 0.001) -> DataFrame:
-    """Add ``_copy``, which numbers the copies of a row that fill ``share`` of the table, and is 0 in all other rows.
-
-    A hash of ``identity`` and ``_copy`` then spreads any table evenly, and still depends on nothing
-    but its content. Rows that are numbered already stay as they are.
-    """
-    if COPY in rows.columns:
-        return rows
-    digest = F.xxhash64(*identity)
-    heavy = heavy_keys(rows.select(digest.alias("digest")), ["digest"], share=share).collect()
-    massed = [group.key_value for group in heavy if group.approx_rows > 1]
-    ordinary = rows.where(~digest.isin(massed)).withColumn(COPY, F.lit(0).cast("long"))
-    if not massed:
-        return ordinary
-
-    # The copies are counted and then written out again block by block, so that no task holds them all.
-    groups = rows.where(digest.isin(massed)).groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
-    blocks = groups.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(_COPIES_PER_BLOCK))))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, "_last"))
-    return ordinary.union(blocks.repartition(partitions).select(*rows.columns, F.explode(numbers)))

@@ -1,7 +1,7 @@
 """The size and the missing values of a table, found in one pass and reported through ``logging``."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,10 +20,10 @@ class Profile:
     nulls: dict[str, int]
 
     @classmethod
-    def from_counts(cls, columns: Sequence[str], counts: Sequence[int]) -> "Profile":
+    def from_counts(cls, columns: Sequence[str], counts: Mapping[str, int]) -> "Profile":
         """Build a profile from the values of :func:`profile_counts`."""
-        rows, *filled = counts
-        return cls(rows, {name: rows - count for name, count in zip(columns, filled, strict=True)})
+        rows = counts["rows"]
+        return cls(rows, {name: rows - counts.get(f"filled_{index}", rows) for index, name in enumerate(columns)})
 
     @property
     def columns(self) -> int:
@@ -33,22 +33,26 @@ class Profile:
         log.info("%s: %d rows, %d columns, nulls per column %s", name, self.rows, self.columns, self.nulls)
 
 
-def profile_counts(columns: Sequence[str]) -> list[Column]:
-    """Aggregates: the number of rows, then the number of values in each column."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in columns)
-    return [F.count("*").alias("rows"), *(F.count(name).alias(f"filled_{i}") for i, name in enumerate(quoted))]
+def profile_counts(rows: DataFrame) -> list[Column]:
+    """Aggregates: the number of rows, and the number of values in each column whose type allows nulls."""
+    filled = (
+        F.count("`" + field.name.replace("`", "``") + "`").alias(f"filled_{index}")
+        for index, field in enumerate(rows.schema)
+        if field.nullable
+    )
+    return [F.count("*").alias("rows"), *filled]
 
 
 def profile(rows: DataFrame) -> Profile:
     """Count the rows and the nulls of every column."""
-    return Profile.from_counts(rows.columns, rows.agg(*profile_counts(rows.columns)).first())
+    return Profile.from_counts(rows.columns, rows.agg(*profile_counts(rows)).first().asDict())
 
 
 def store_and_report(name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table and report its profile, counted while it is written. Returns the rows read back."""
     counts = Observation()
-    stored = store_table(rows.observe(counts, *profile_counts(rows.columns)), path, partition_by)
-    Profile.from_counts(rows.columns, list(counts.get.values())).report(name)
+    stored = store_table(rows.observe(counts, *profile_counts(rows)), path, partition_by)
+    Profile.from_counts(rows.columns, counts.get).report(name)
     return stored
 
 

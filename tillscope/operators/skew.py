@@ -1,11 +1,11 @@
-"""Joins and layouts that split hot keys over several tasks."""
+"""Joins and groupings that keep a hot key from ending up in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.plans.sizing import is_small
+from tillscope.plans.sizing import is_small, shuffle_partitions
 from tillscope.sources.tables import local_table
 
 SALT = "_salt"
@@ -22,13 +22,17 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in rows.select(*keys).schema))
         counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self._key_hash.alias(_KEY_HASH)).count()
-        shares = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
-        hot = counts.select(_KEY_HASH, shares.alias(_SALTS)).where(F.col(_SALTS) > 1).collect()
-        self._salts = local_table(spark, hot, f"{_KEY_HASH} bigint, {_SALTS} int")
+        shares = F.ceil(F.col("count") * shuffle_partitions(rows.sparkSession) / counts.agg(F.sum("count")).scalar())
+        self._salts = dict(counts.select(_KEY_HASH, shares.alias(_SALTS)).where(F.col(_SALTS) > 1).collect())
+
+    def __len__(self) -> int:
+        return len(self._salts)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return self._key_hash.isin(list(self._salts))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
@@ -45,7 +49,8 @@ class HotKeys:
         return self._with_salt_count(rows).select(*rows.columns, F.explode(salts).alias(SALT))
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_KEY_HASH, self._key_hash).join(F.broadcast(self._salts), _KEY_HASH, "left")
+        salts = local_table(rows.sparkSession, self._salts.items(), f"{_KEY_HASH} bigint, {_SALTS} int")
+        return rows.withColumn(_KEY_HASH, self._key_hash).join(F.broadcast(salts), _KEY_HASH, "left")
 
 
 def join_lookup(
@@ -54,10 +59,27 @@ def join_lookup(
     """Join ``facts``, in which a key may be hot, with a ``lookup`` that has few rows per key.
 
     A lookup that passes the size check is broadcast. A larger one is joined by shuffle with the hot
-    keys salted. ``how`` is left, inner, left_semi or left_anti. ``keys_from`` may name a table with
-    the same keys as ``facts`` that is cheaper to sample.
+    keys salted, and by hashing instead of sorting while each of its partitions passes the check.
+    ``how`` is left, inner, left_semi or left_anti. ``keys_from`` may name a table with the same keys
+    as ``facts`` that is cheaper to sample.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys(facts if keys_from is None else keys_from, keys)
-    return hot.scatter(facts).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+    method = "shuffle_hash" if is_small(lookup, parts=shuffle_partitions(facts.sparkSession)) else "merge"
+    if hot := HotKeys(facts if keys_from is None else keys_from, keys):
+        facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [*keys, SALT]
+    return facts.join(lookup.hint(method), list(keys), how).drop(SALT)
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, all of whose groupings and windows lie within ``keys``, at the cost of a single shuffle.
+
+    Left to itself, ``work`` shuffles once per step. That shrinks a hot key before it is gathered, but
+    moves all rows twice if the first grouping is nearly as fine as the rows. So only hot keys and
+    small input go that way; all other rows are brought together by ``keys`` at once.
+    """
+    if is_small(rows):
+        return work(rows)
+    if hot := HotKeys(rows, keys):
+        return work(rows.where(~hot.is_hot()).repartition(*keys)).union(work(rows.where(hot.is_hot())))
+    return work(rows.repartition(*keys))

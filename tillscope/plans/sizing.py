@@ -1,19 +1,25 @@
-"""The one size check behind every broadcast and every shortcut for small input."""
+"""The one size check behind every broadcast, hash join and shortcut for small input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.scratch import materialize
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from fits within ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether all that ``rows`` is computed from, cut into ``parts``, fits ``spark.sql.autoBroadcastJoinThreshold``.
 
     It adds up the whole sources and trusts no estimate of what filters or groupings leave. Sources
     of unknown size count as large, as does everything when the setting is -1. No job is run.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size())) <= limit
+    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return sum(sizes) <= limit * parts
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -21,6 +27,9 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread small input, which is read by only a task or two, evenly before heavy work per row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread small input, which only a task or two read, before heavy work per row. Large input stays as it is.
+
+    Rows with equal ``keys`` stay together, which keeps the runs that make Parquet files small.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import friday_of_week, week_number
+from tillscope.operators.skew import per_key
 from tillscope.operators.totals import record_count, roll_up
 from tillscope.sources.schemas import CONDITIONS_KEY, INDICATORS, SERIES_KEY
 
@@ -14,9 +15,12 @@ _WEEKS_PER_WORD = 64
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with several rows. distinct_rows is 1 for exact repeats and more for conflicting versions."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    per_key = versions.groupBy(*key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return per_key.where(F.col("row_count") > 1)
+
+    def count_versions(part: DataFrame) -> DataFrame:
+        versions = part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+        return versions.groupBy(*key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+    return per_key(rows, key, count_versions).where(F.col("row_count") > 1)
 
 
 def join_coverage(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:

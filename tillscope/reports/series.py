@@ -4,51 +4,68 @@ Rows are first added up per date or month, so a series is never longer than the
 often its rows repeat.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import with_calendar
 from tillscope.functions.money import stable_sum
 from tillscope.functions.statistics import steady_mean, varies
-from tillscope.sources.schemas import MONTH, SALES_KEY, SERIES_KEY
+from tillscope.operators.skew import per_key
+from tillscope.sources.schemas import MONTH, SALES_FIGURE, SALES_KEY, SERIES_KEY
 
 
-def weekly_totals(sales: DataFrame) -> DataFrame:
-    """week_sales: the summed amounts per store, department and date, for the dates that have one."""
+def per_series(sales: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, which treats each store department on its own, to week_sales: the known amounts per date."""
     amount = F.col("weekly_sales")
-    return sales.where(amount.isNotNull()).groupBy(*SALES_KEY).agg(stable_sum(amount).alias("week_sales"))
+
+    def on_weekly_totals(rows: DataFrame) -> DataFrame:
+        return work(rows.groupBy(*SALES_KEY).agg(stable_sum(amount).alias("week_sales")))
+
+    return per_key(sales.where(amount.isNotNull()).select(*SALES_FIGURE), SERIES_KEY, on_weekly_totals)
 
 
 def store_department_moving_average(sales: DataFrame, *, months: int = 3) -> DataFrame:
     """Monthly sales of each store department with their trailing mean. Months without rows are passed over."""
-    totals = with_calendar(sales).groupBy(*SERIES_KEY, *MONTH).agg(stable_sum(F.col("weekly_sales")).alias("monthly_sales"))
+    monthly_sales = stable_sum(F.col("weekly_sales")).alias("monthly_sales")
+    totals = with_calendar(sales).groupBy(*SERIES_KEY, *MONTH).agg(monthly_sales)
     recent = Window.partitionBy(*SERIES_KEY).orderBy(*MONTH).rowsBetween(1 - months, 0)
     return totals.withColumn(f"moving_avg_{months}_months", F.avg("monthly_sales").over(recent))
 
 
 def weekly_sales_anomalies(sales: DataFrame, *, min_weeks: int = 30, z_limit: float = 3.0) -> DataFrame:
     """The weeks in which a store department lay more than ``z_limit`` standard deviations from its own mean."""
+    weeks = per_series(sales, _with_series_moments)
+    scored = weeks.withColumn("z_score", F.try_divide(F.col("week_sales") - F.col("series_mean"), "series_stddev"))
+    unusual = F.col("varies") & (F.col("total_weeks") >= min_weeks) & (F.abs("z_score") > z_limit)
+    return scored.where(unusual).drop("varies", "total_weeks")
+
+
+def store_department_trend(sales: DataFrame, *, min_weeks: int = 30) -> DataFrame:
+    """The least-squares line through each store department's weekly totals, with its level at the first week."""
+    return per_series(sales, _trend_lines).where(F.col("total_weeks") >= min_weeks)
+
+
+def _with_series_moments(totals: DataFrame) -> DataFrame:
     total, series = F.col("week_sales"), Window.partitionBy(*SERIES_KEY)
-    judged = weekly_totals(sales).withColumns(
+    return totals.withColumns(
         {
             "series_mean": F.avg(total).over(series),
             "series_stddev": F.stddev_samp(total).over(series),
-            "usable": (F.count(total).over(series) >= min_weeks) & (F.min(total).over(series) < F.max(total).over(series)),
+            "total_weeks": F.count(total).over(series),
+            "varies": F.min(total).over(series) < F.max(total).over(series),
         }
     )
-    scored = judged.withColumn("z_score", F.try_divide(total - F.col("series_mean"), "series_stddev"))
-    return scored.where(F.col("usable") & (F.abs("z_score") > z_limit)).drop("usable")
 
 
-def store_department_trend(sales: DataFrame, *, min_weeks: int = 30) -> DataFrame:
-    """The least-squares line through each store department's weekly totals, with its level at the first week."""
+def _trend_lines(totals: DataFrame) -> DataFrame:
     total, week = F.col("week_sales"), F.unix_date("week_date") / 7
     slope = F.when(varies(total), F.regr_slope(total, week)).otherwise(0.0)
-    lines = weekly_totals(sales).groupBy(*SERIES_KEY).agg(
+    return totals.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("total_weeks"),
         F.min("week_date").alias("first_week"),
         slope.alias("slope_per_week"),
         (steady_mean(total) - slope * (F.avg(week) - F.min(week))).alias("start_level"),
         F.when(varies(total), F.regr_r2(total, week)).alias("r2"),
     )
-    return lines.where(F.col("total_weeks") >= min_weeks)

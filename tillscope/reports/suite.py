@@ -12,9 +12,8 @@ from tillscope.functions.money import exact_sum
 from tillscope.operators.totals import roll_up
 from tillscope.plans.execution import cached, side_by_side
 from tillscope.reports import conditions, cubes, departments, holidays, periods, promotions, stores
-from tillscope.sources.schemas import ENRICHED_COLUMNS, require_columns
+from tillscope.sources.enriched import read_enriched
 from tillscope.sources.sinks import store_table
-from tillscope.sources.versioned import read_stored
 
 
 @dataclass(frozen=True)
@@ -60,8 +59,7 @@ def run_report_suite(spark: SparkSession, enriched_folder: str, output_folder: s
 
     The enriched table is scanned twice, into two cached rollups that serve all twelve reports.
     """
-    enriched = read_stored(spark, enriched_folder)
-    require_columns(enriched, ENRICHED_COLUMNS)
+    enriched = read_enriched(spark, enriched_folder)
     with (
         cached(store_weeks(enriched, None, ["markdown_total", "fuel_price", "cpi", "unemployment"])) as by_week,
         cached(roll_up(enriched, *store_key(enriched), "dept")) as by_department,

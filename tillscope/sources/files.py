@@ -24,10 +24,16 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._system.globStatus(self._child(pattern)) or [])
 
+    def is_file(self) -> bool:
+        """Whether a file stands where the folder should be."""
+        return self._system.isFile(self._path)
+
     def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
         return self._system.exists(self._child(name))
 
     def read_json(self, name: str) -> dict:
+        """The content of a file from :meth:`create_json`."""
         stream = self._system.open(self._child(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -1,4 +1,4 @@
-"""Writers for tables, small CSV results and models. Each replaces what an earlier run wrote."""
+"""Writers for tables, small CSV results and models. Each replaces what an earlier run wrote, and nothing else."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,31 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillscope.sources.files import Folder
+
 # Keeps blanks around text, and doubles quotes as spreadsheets expect.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The entries that Spark puts in the folder of a table and in that of a model.
+_TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
+_MODEL_ENTRIES = "{metadata,data,stages,treesMetadata}"
+
+
+def require_replaceable(spark: SparkSession, path: str, entries: str = _TABLE_ENTRIES) -> None:
+    """Raise a FileExistsError unless ``path`` is new, empty or earlier output.
+
+    Spark empties a folder before it writes there, so a slip of the argument could cost the input tables.
+    """
+    folder = Folder(spark, path)
+    if folder.is_file() or folder.count("*") != folder.count(entries):
+        raise FileExistsError(f"{path} holds something other than earlier output, so it is not replaced")
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet and return them as read back, in the same order of columns."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    require_replaceable(rows.sparkSession, path)
+    # Whatever the session says, partitions of the older table must not outlive it.
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -21,6 +39,7 @@ def write_summary_csv(summary: DataFrame, path: str, order_by: Sequence[str] = (
 
     The shuffle to one partition leaves the stages before it parallel, which ``coalesce`` would not.
     """
+    require_replaceable(summary.sparkSession, path)
     single = summary.repartition(1)
     ordered = single.sortWithinPartitions(*order_by) if order_by else single
     ordered.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
@@ -34,4 +53,6 @@ def read_summary_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def save_model(model: MLWritable, path: str) -> None:
     """Save a fitted model."""
-    model.write().overwrite().save(path)
+    writer = model.write()
+    require_replaceable(writer.sparkSession, path, _MODEL_ENTRIES)
+    writer.overwrite().save(path)

@@ -1,6 +1,6 @@
 """The comparisons. Each returns its measurements and writes their gist as one CSV file."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +9,10 @@ from tillscope.forecasting.jobs import Holdout
 from tillscope.forecasting.splits import part
 from tillscope.reports import cubes, holidays, periods, stores
 from tillscope.reports.suite import Report
-from tillscope.sources.schemas import require_columns
+from tillscope.session import temporary_settings
+from tillscope.sources.enriched import read_enriched
 from tillscope.sources.sinks import write_summary_csv
 from tillscope.sources.tables import local_table
-from tillscope.sources.versioned import read_stored
 from tillscope.tuning.timing import TimedReport, filled_cache, time_reports, timed, total_seconds
 
 CACHE_REPORTS = (
@@ -26,13 +26,17 @@ LAYOUT_REPORTS = (
     Report(holidays.type_holiday_statistics, "avg_weekly_sales"),
 )
 LAYOUT_COLUMNS = ("store", "weekly_sales", "sales_year", "sales_month", "store_type", "is_holiday")
+ADAPTIVE_EXECUTION = {
+    "ADAPTIVE_OFF": {"spark.sql.adaptive.enabled": "false"},
+    "ADAPTIVE_ON": {"spark.sql.adaptive.enabled": "true"},
+}
 
 _RUN_COLUMNS = "run_label string, report string, result_rows bigint, control_total double"
 
 
 def compare_caching(spark: SparkSession, enriched_folder: str, csv_folder: str, *, repeats: int = 1) -> DataFrame:
     """Time three reports from storage and again with the whole enriched table cached."""
-    enriched = read_stored(spark, enriched_folder)
+    enriched = read_enriched(spark, enriched_folder)
     # Spark finds caches by plan, so the uncached runs must be over before the table is cached.
     plain = time_reports(enriched, CACHE_REPORTS, repeats)
     with filled_cache("enriched", enriched):
@@ -54,11 +58,10 @@ def compare_layouts(
 
     The second layout saves shuffles but puts a heavy store in one task; the verdict says which weighs more.
     """
-    enriched = read_stored(spark, enriched_folder)
-    require_columns(enriched, LAYOUT_COLUMNS)
-    rows = enriched.select(*LAYOUT_COLUMNS)
+    rows = read_enriched(spark, enriched_folder, required=LAYOUT_COLUMNS).select(*LAYOUT_COLUMNS)
+    layouts = {"DEFAULT": rows, f"REPARTITION_{partitions}_STORE": rows.repartition(partitions, "store")}
     measured = []
-    for label, layout in [("DEFAULT", rows), (f"REPARTITION_{partitions}_STORE", rows.repartition(partitions, "store"))]:
+    for label, layout in layouts.items():
         with filled_cache(label, layout):
             measured.append((label, layout.rdd.getNumPartitions(), time_reports(layout, LAYOUT_REPORTS, repeats)))
 
@@ -74,6 +77,25 @@ def compare_layouts(
     return local_table(spark, lines, f"{_RUN_COLUMNS}, num_partitions int, elapsed_seconds double, verdict string")
 
 
+def compare_settings(
+    spark: SparkSession,
+    enriched_folder: str,
+    csv_folder: str,
+    *,
+    variants: Mapping[str, Mapping[str, str]] = ADAPTIVE_EXECUTION,
+    repeats: int = 1,
+) -> DataFrame:
+    """Time three reports under each labelled set of SQL settings. The session gets its own settings back."""
+    enriched = read_enriched(spark, enriched_folder)
+    lines = []
+    for label, settings in variants.items():
+        with temporary_settings(spark, settings):
+            lines += [(label, *run) for run in time_reports(enriched, CACHE_REPORTS, repeats)]
+    measurements = local_table(spark, lines, f"{_RUN_COLUMNS}, elapsed_seconds double")
+    write_summary_csv(measurements, csv_folder, order_by=["run_label", "report"])
+    return measurements
+
+
 def compare_evaluation_caching(holdout: Holdout, csv_folder: str, *, repeats: int = 1) -> DataFrame:
     """Measure the forest's error on its test rows twice, predicting on the fly and from cached predictions."""
     predictions = holdout.test_predictions()

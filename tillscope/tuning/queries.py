@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.enrichment.enrich import enriched_sales, scratch_enriched_table
+from tillscope.enrichment.enrich import enriched_once, scratch_enriched_table
 from tillscope.forecasting.jobs import Holdout
-from tillscope.plans.sizing import computed_once
 from tillscope.sources.scratch import scratch_folder
-from tillscope.sources.tables import Tables
-from tillscope.tuning.comparisons import compare_caching, compare_evaluation_caching, compare_layouts
+from tillscope.tuning.comparisons import compare_caching, compare_evaluation_caching, compare_layouts, compare_settings
 
 
 def cached_report_comparison(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -20,7 +18,12 @@ def store_layout_comparison(spark: SparkSession, data_folder: str) -> DataFrame:
     return compare_layouts(spark, scratch_enriched_table(spark, data_folder), scratch_folder(spark, "layout-times"))
 
 
+def adaptive_execution_comparison(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How long three reports take with adaptive query execution off and on."""
+    return compare_settings(spark, scratch_enriched_table(spark, data_folder), scratch_folder(spark, "setting-times"))
+
+
 def forest_holdout_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The sales forest's error on held-out rows, and the time to measure it with and without cached predictions."""
-    holdout = Holdout.train(computed_once(enriched_sales(Tables(spark, data_folder))))
+    holdout = Holdout.train(enriched_once(spark, data_folder))
     return compare_evaluation_caching(holdout, scratch_folder(spark, "evaluation-times"))
