@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,7 +92,8 @@ def sales_rows() -> list[tuple]:
         rows = []
         for week in range(WEEKS):
             amount = round(level * chance.uniform(0.7, 1.3) * (1.4 if is_holiday(week) else 1), 2)
-            amount = chance.choices([amount, None, 0.0, -round(amount / 9, 2), round(amount * 6, 2)], [93, 2, 1, 2, 2])[0]
+            variants = [amount, None, 0.0, -round(amount / 9, 2), round(amount * 6, 2)]
+            amount = chance.choices(variants, [93, 2, 1, 2, 2])[0]
             flag = chance.choices([is_holiday(week), None, not is_holiday(week)], [96, 2, 2])[0]
             rows += [(store, dept, friday(week), amount, flag)] * chance.choices([1, 0, 2], [92, 5, 3])[0]
         return rows
@@ -116,6 +118,7 @@ def sales_rows() -> list[tuple]:
 
 def feature_rows() -> list[tuple]:
     chance = random.Random(2)
+    around_the_cuts = [[2.99, 3.0, 3.7, 3.71, None], [150.0, 220.0, 220.1, None], [6.0, 9.0, 9.1, None]]
     rows = []
     for store in (1, 2, 3, 4, 5, 6, 8, 9, 10, 12, 13, 14, 16, -3, 99, UNLISTED_STORE):
         for week in range(WEEKS + 6):
@@ -124,11 +127,7 @@ def feature_rows() -> list[tuple]:
                 [promoted, [None] * 5, [0.1, 0.2, -0.3, None, 0.0], [-5.0, 1.0, None, None, None]], [45, 45, 5, 5]
             )[0]
             temperature = chance.choices([round(chance.uniform(-5, 95), 2), None, 0.0], [90, 7, 3])[0]
-            fuel, cpi, unemployment = (
-                (2.5, 140.0, 5.0)
-                if store == 1
-                else map(chance.choice, [[2.99, 3.0, 3.7, 3.71, None], [150.0, 220.0, 220.1, None], [6.0, 9.0, 9.1, None]])
-            )
+            fuel, cpi, unemployment = (2.5, 140.0, 5.0) if store == 1 else map(chance.choice, around_the_cuts)
             row = (store, friday(week), temperature, fuel, *markdowns, cpi, unemployment, is_holiday(week))
             rows += [row] * chance.choices([1, 0, 3], [90, 6, 4])[0]
     rows += [(7, *row[1:]) for row in rows if row[0] == 6]
@@ -137,21 +136,25 @@ def feature_rows() -> list[tuple]:
 
 
 def scoring_rows() -> list[tuple]:
-    known = [(store, dept, friday(WEEKS + week), False) for store in (2, 3, 12) for dept in (1, 2, 3) for week in (2, 9)]
+    keys = product((2, 3, 12), (1, 2, 3), (2, 9))
+    known = [(store, dept, friday(WEEKS + week), False) for store, dept, week in keys]
     return [*known, *known[:3], (500, 1, friday(WEEKS), None), (2, 500, friday(WEEKS), True)]
 
 
 def feed_rows() -> list[tuple]:
     chance = random.Random(3)
     reports = []
-    for store, dept in [(1, 1001), (1, 1002), (2, 1), (2, 4), (3, 2), (4, 3), (10, 1), (12, 1), (UNLISTED_STORE, 2), (500, 9)]:
+    listed = [(1, 1001), (1, 1002), (2, 1), (2, 4), (3, 2), (4, 3), (10, 1), (12, 1)]
+    for store, dept in [*listed, (UNLISTED_STORE, 2), (500, 9)]:
         for week in range(WEEKS - 4, WEEKS + 3):
             for _ in range(chance.choices([1, 2, 3], [5, 3, 2])[0]):
                 amount = chance.choices([round(chance.uniform(500, 2500), 2), None, -40.0, 90_000.0], [70, 12, 9, 9])[0]
                 # A report turns late at midnight UTC after the seventh day.
                 sent = moment(friday(week), chance.choice([90_000, 90_000, 8 * 86_400 - 1, 8 * 86_400, 30 * 86_400]))
-                reports.append((store, dept, friday(week), amount, chance.choice([is_holiday(week)] * 9 + [None]), sent))
-    reports += [(16, 8, friday(5), 7.0, False, moment(friday(WEEKS))), (16, 8, friday(5), None, False, moment(friday(WEEKS), 1))]
+                flag = chance.choice([is_holiday(week)] * 9 + [None])
+                reports.append((store, dept, friday(week), amount, flag, sent))
+    reports.append((16, 8, friday(5), 7.0, False, moment(friday(WEEKS))))
+    reports.append((16, 8, friday(5), None, False, moment(friday(WEEKS), 1)))
     chance.shuffle(reports)
     rows = [(number, *report) for number, report in enumerate(reports)]
     rows += chance.sample(rows, 20) + rows[:1] * 60
@@ -161,7 +164,8 @@ def feed_rows() -> list[tuple]:
 
 def upload_rows() -> list[tuple]:
     sales_header = "Store,Dept,Date,Weekly_Sales,IsHoliday"
-    good_sales = [f"{store},{dept},{friday(week)},{100 * dept + week}.25,FALSE" for store in (501, 502) for dept in (1, 2) for week in range(3)]
+    keys = product((501, 502), (1, 2), range(3))
+    good_sales = [f"{store},{dept},{friday(week)},{100 * dept + week}.25,FALSE" for store, dept, week in keys]
     odd_sales = [
         "503,NA,,5,tRuE",
         "NA,1,2021-01-01,-0.5,NA",
@@ -192,8 +196,11 @@ def upload_rows() -> list[tuple]:
         f"1,1,2021-01-01,{'9' * 400},FALSE",
         "1," * 30_000,
     ]
+    features_header = (
+        "Store,Date,Temperature,Fuel_Price,MarkDown1,MarkDown2,MarkDown3,MarkDown4,MarkDown5,CPI,Unemployment,IsHoliday"
+    )
     features = [
-        "Store,Date,Temperature,Fuel_Price,MarkDown1,MarkDown2,MarkDown3,MarkDown4,MarkDown5,CPI,Unemployment,IsHoliday",
+        features_header,
         f"501,{friday(0)},40.5,3,10,NA,-2.5,0,,150,NA,FALSE",
         f"501,{friday(1)},40.5,3,NA,NA,NA,NA,NA,150,NA,FALSE",
         f"501,{friday(1)},40.5,3,0,NA,NA,NA,NA,150,NA,FALSE",

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.odd_tables import feed_rows, sales_rows, write_rows
+from tests.odd_tables import feed_rows, sales_rows, scoring_rows, write_rows
 from tillscope.catalog import named_queries
 from tillscope.cli import main
 from tillscope.sources import schemas
@@ -40,3 +40,23 @@ def test_a_stream_drains_its_inbox(spark, odd_folder, tmp_path):
     write_rows(tmp_path / "inbox" / "all.parquet", schemas.FEED, feed_rows())
     main(["stream", "quality", str(tmp_path / "inbox"), odd_folder, str(tmp_path / "output")])
     assert_matches_sql(read_stored(spark, f"{tmp_path}/output/days"), load_sql("stream_feed_quality"), odd_folder)
+
+
+def test_merging_twice_gives_the_history_with_the_feed_applied(spark, odd_folder, tmp_path):
+    for _ in range(2):
+        main(["merge", odd_folder, str(tmp_path)])
+    merged = read_stored(spark, str(tmp_path)).select(*schemas.SALES.names, "report_id", "change_kind")
+    assert_matches_sql(merged, load_sql("sales_feed_upsert"), odd_folder)
+
+
+def test_models_are_trained_on_a_refreshed_table_and_then_applied(spark, odd_folder, tmp_path):
+    enriched, forest, clusters = (str(tmp_path / name) for name in ("enriched", "forest", "clusters"))
+    main(["refresh", odd_folder, enriched])
+    for _ in range(2):
+        main(["train", enriched, forest])
+        main(["cluster", enriched, clusters, "--k", "3"])
+    main(["forecast", odd_folder, f"{forest}/model", f"{tmp_path}/forecasts"])
+    main(["assign", enriched, clusters, f"{tmp_path}/placed"])
+    assert read_stored(spark, f"{tmp_path}/forecasts").count() == len(set(scoring_rows()))
+    assert spark.read.csv(f"{forest}/charts/histogram", header=True).count() == 50
+    assert {row.cluster_id for row in read_stored(spark, f"{tmp_path}/placed").collect()} == {0, 1, 2}

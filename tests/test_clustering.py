@@ -50,13 +50,15 @@ def assignments(spark, medium_folder, clusters_folder):
 
 
 def test_stores_keep_their_features_and_form_four_tight_clusters(spark, assignments, clusters_folder, medium_folder):
-    assert_matches_sql(assignments.drop("cluster_id", "silhouette"), load_sql("store_operational_features"), medium_folder)
+    described = assignments.drop("cluster_id", "silhouette")
+    assert_matches_sql(described, load_sql("store_operational_features"), medium_folder)
     points = assignments.join(spark.read.parquet(f"{clusters_folder}/vectors").select("store", "features"), "store")
     rows = points.collect()
     assert {row.cluster_id for row in rows} == {0, 1, 2, 3}
     nearest, within = fit_quality([row.features for row in rows], [row.cluster_id for row in rows])
     assert nearest >= 0.95 and within <= 0.9
-    expected = ClusteringEvaluator(predictionCol="cluster_id").evaluate(points.withColumn("features", array_to_vector("features")))
+    vectors = points.withColumn("features", array_to_vector("features"))
+    expected = ClusteringEvaluator(predictionCol="cluster_id").evaluate(vectors)
     assert all(row.silhouette == pytest.approx(expected) for row in rows)
 
 

@@ -10,6 +10,7 @@ from tillscope.enrichment.feed import current_reports, merge_feed, monthly_table
 from tillscope.enrichment.gaps import carry_indicators_forward, fill_with_medians
 from tillscope.plans.execution import plan_text
 from tillscope.sources import schemas
+from tillscope.sources.enriched import read_enriched, register_enriched
 from tillscope.sources.files import Folder
 from tillscope.sql_text import load_sql
 
@@ -25,7 +26,8 @@ def test_every_sales_row_stays_once_and_only_equal_flags_match(table):
     columns = ("dept", "cpi", "fuel_price", "markdown_total", "store_type")
     filled, honest = enrich(sales, features, stores), enrich(sales, features, stores, keep_unknown=True)
     assert filled.columns == list(schemas.ENRICHED_COLUMNS)
-    assert_rows(filled.select(*columns), [(1, 200.0, 0.0, 4.0, None), (2, 0.0, 0.0, 0.0, None), (3, 0.0, 0.0, 0.0, None)])
+    unmatched = (0.0, 0.0, 0.0, None)
+    assert_rows(filled.select(*columns), [(1, 200.0, 0.0, 4.0, None), (2, *unmatched), (3, *unmatched)])
     assert_rows(honest.select(*columns[:4]), [(1, 200.0, None, 4.0), (2, None, None, 0.0), (3, None, None, 0.0)])
 
 
@@ -33,7 +35,8 @@ def test_a_second_run_leaves_the_same_table_and_one_year_is_read_alone(spark, od
     for _ in range(2):
         stored = build_enriched_table(spark, odd.folder, str(tmp_path), ["sales_year"])
     assert_rows(stored, enriched_sales(odd))
-    assert sorted(path.name for path in tmp_path.glob("sales_year=*")) == [f"sales_year={year}" for year in (2020, 2021, 2022)]
+    folders = sorted(path.name for path in tmp_path.glob("sales_year=*"))
+    assert folders == [f"sales_year={year}" for year in (2020, 2021, 2022)]
     assert "PartitionFilters: [isnotnull(sales_year" in plan_text(stored.where("sales_year = 2021"))
     rows = sales_rows()
     assert f"dept_week_sales: {len(rows)} rows, 5 columns" in reported.text
@@ -58,7 +61,8 @@ def test_a_column_without_values_stays_null(table):
 
 
 def test_only_earlier_values_of_the_same_store_are_carried(table):
-    features = table(schemas.FEATURES, [week(1, 0), week(1, 1, cpi=0.0), week(1, 50), week(1, 51, cpi=7.0), week(2, 52)])
+    weeks = [week(1, 0), week(1, 1, cpi=0.0), week(1, 50), week(1, 51, cpi=7.0), week(2, 52)]
+    features = table(schemas.FEATURES, weeks)
     carried = carry_indicators_forward(features).orderBy("week_date").select("cpi", "carried_count")
     assert carried.collect() == [(None, 0), (0.0, 0), (0.0, 1), (7.0, 0), (None, 0)]
 
@@ -96,3 +100,13 @@ def test_a_refresh_equals_full_enrichment_and_leaves_other_months_alone(spark, o
     reports = current_reports(odd.feed).select(*schemas.SALES.names)
     merged = odd.sales.join(reports, list(schemas.SALES_KEY), "left_anti").unionByName(reports)
     assert_rows(table.read(), enrich(merged, odd.features, odd.stores))
+
+
+def test_a_table_named_like_the_csv_headers_reads_the_same(spark, odd, tmp_path):
+    stored = build_enriched_table(spark, odd.folder, f"{tmp_path}/own")
+    register_enriched(spark, f"{tmp_path}/own", "sales", header_names=True)
+    spark.table("sales").withColumnRenamed("weekly_sales", "Weekly_Sales").write.parquet(f"{tmp_path}/headers")
+    assert spark.sql("SELECT max(Year), count(Date) FROM sales").collect() == [(2022, len(sales_rows()))]
+    again = read_enriched(spark, f"{tmp_path}/headers")
+    assert again.columns == stored.columns
+    assert_rows(again, stored)

@@ -13,9 +13,10 @@ from tests.compare import assert_rows
 from tests.odd_tables import WEEKS, friday, sales_rows, scoring_rows
 from tillscope.enrichment.enrich import build_enriched_table
 from tillscope.forecasting import queries
-from tillscope.forecasting.evaluation import chart_sample, evaluate, residual_histogram
+from tillscope.forecasting.evaluation import chart_sample, error_breakdown, evaluate, residual_histogram
 from tillscope.forecasting.jobs import Holdout, backtest, search_forest_sizes, train_sales_forest
 from tillscope.forecasting.models import input_importances, random_forest
+from tillscope.forecasting.seasonal import forecast_by_season
 from tillscope.forecasting.splits import split_by_time, valid_sales, with_random_split
 from tillscope.learning.preparation import Preparation, fit_preparation, fit_scaling
 from tillscope.sources import schemas
@@ -45,7 +46,8 @@ def r_squared(predictions) -> float:
 
 
 def test_preparation_agrees_with_the_mllib_stages_it_stands_for(table):
-    rows = table("id int, size double, store_type string", [(1, 4.0, "B"), (2, None, "A"), (3, 1.0, "C"), (4, 9.0, "C"), (5, 2.0, None)])
+    stores = [(1, 4.0, "B"), (2, None, "A"), (3, 1.0, "C"), (4, 9.0, "C"), (5, 2.0, None)]
+    rows = table("id int, size double, store_type string", stores)
     stages = [
         Imputer(inputCol="size", outputCol="filled", strategy="median"),
         StringIndexer(inputCol="store_type", outputCol="index", handleInvalid="keep"),
@@ -81,7 +83,9 @@ def test_exactly_182_days_back_is_still_training(table):
     assert (past.count(), recent.count()) == (1, 2)
 
 
-def test_the_forest_job_predicts_every_valid_row_and_saves_that_model(spark, enriched_folder, holdout, tmp_path, reported):
+def test_the_forest_job_predicts_every_valid_row_and_saves_that_model(
+    spark, enriched_folder, holdout, tmp_path, reported
+):
     predictions = train_sales_forest(spark, enriched_folder, str(tmp_path))
     assert_rows(predictions.select(*schemas.SALES_KEY, "weekly_sales"), [row[:4] for row in VALID])
     frame = predictions.toPandas()
@@ -101,7 +105,32 @@ def test_one_pass_metrics_agree_with_mllib(holdout):
     predictions = holdout.test_predictions()
     metrics = evaluate(predictions)
     for name in ("rmse", "mae", "r2"):
-        assert metrics[name] == pytest.approx(RegressionEvaluator(labelCol="weekly_sales", metricName=name).evaluate(predictions))
+        evaluator = RegressionEvaluator(labelCol="weekly_sales", metricName=name)
+        assert metrics[name] == pytest.approx(evaluator.evaluate(predictions))
+
+
+def test_the_error_breakdown_agrees_with_pandas(holdout):
+    scored = holdout.scored_test_rows()
+    frame = scored.select("store_type", "weekly_sales", "prediction").toPandas()
+    by_type = error_breakdown(scored).where("sales_year = 'ALL_YEARS' AND holiday_group = 'ALL_HOLIDAY_GROUPS'")
+    groups = [("ALL_TYPES", frame), (None, frame[frame.store_type.isna()]), *frame.groupby("store_type")]
+    expected = []
+    for name, rows in groups:
+        errors, sold = rows.prediction - rows.weekly_sales, rows.weekly_sales.sum()
+        share = 100 * errors.abs().sum() / sold if sold else None
+        expected.append((name, len(rows), errors.mean(), errors.abs().mean(), math.sqrt((errors**2).mean()), share))
+    assert_rows(by_type.drop("sales_year", "holiday_group"), expected)
+
+
+def test_the_seasonal_forecast_borrows_the_season_of_other_stores(table):
+    history = [(1, 1, friday(0), 10.0), (1, 1, friday(1), 30.0), (2, 1, friday(5), 100.0)]
+    weeks = [(2, 1, friday(1), None), (2, 1, friday(9), None), (3, 1, friday(1), None)]
+    forecast = forecast_by_season(*(table(schemas.SALES[:4], rows) for rows in (history, weeks)))
+    assert_rows(forecast, [(*week, value) for week, value in zip(weeks, [150.0, 100.0, None], strict=True)])
+
+
+def test_the_seasonal_forecast_is_accurate_on_the_last_half_year(spark, medium_folder):
+    assert r_squared(queries.seasonal_level_forecast(spark, medium_folder).dropna()) >= 0.8
 
 
 def test_importances_add_up_and_find_the_department(holdout):
@@ -110,7 +139,9 @@ def test_importances_add_up_and_find_the_department(holdout):
     assert sum(share for _, share in importances) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("query", "least"), [(queries.forest_time_split_forecast, 0.2), (queries.boosted_trees_forecast, 0.4)])
+@pytest.mark.parametrize(
+    ("query", "least"), [(queries.forest_time_split_forecast, 0.2), (queries.boosted_trees_forecast, 0.4)]
+)
 def test_forecasts_of_the_last_half_year_are_accurate(spark, small_folder, query, least):
     assert r_squared(query(spark, small_folder)) >= least
 
@@ -121,7 +152,8 @@ def test_the_forest_is_accurate_on_held_out_rows(spark, medium_folder):
 
 def test_a_backtest_never_sees_the_amounts_it_predicts(enriched):
     amount = F.col("weekly_sales")
-    altered = enriched.withColumn("weekly_sales", F.when(F.col("week_date") > friday(WEEKS - 27), amount * 9).otherwise(amount))
+    is_recent = F.col("week_date") > friday(WEEKS - 27)
+    altered = enriched.withColumn("weekly_sales", F.when(is_recent, amount * 9).otherwise(amount))
     forecasts = [backtest(rows, random_forest(numTrees=3)).drop("weekly_sales") for rows in (enriched, altered)]
     assert forecasts[0].count() == sum(row[2] > friday(WEEKS - 27) for row in VALID)
     assert_rows(*forecasts)
@@ -139,7 +171,8 @@ def test_the_search_saves_the_forest_with_the_lowest_error(enriched, tmp_path):
     (best,) = [row for row in results if row.is_best]
     assert best.rmse == min(row.rmse for row in results)
     _, recent = split_by_time(valid_sales(enriched))
-    assert r_squared(PipelineModel.load(str(tmp_path)).transform(recent).select("weekly_sales", "prediction")) == pytest.approx(best.r2)
+    scored = PipelineModel.load(str(tmp_path)).transform(recent)
+    assert r_squared(scored.select("weekly_sales", "prediction")) == pytest.approx(best.r2)
 
 
 def test_every_distinct_future_week_is_scored(spark, odd_folder):

@@ -17,7 +17,8 @@ def test_a_restart_skips_finished_stages_and_redoes_a_half_written_one(spark, sm
 
     assert_matches_sql(run_all(spark, small_folder, str(tmp_path)), load_sql("restartable_full_run"), small_folder)
     assert sorted(tmp_path.glob("enrich/*")) + sorted(tmp_path.glob("reports/*/*")) == early_files
-    assert all((tmp_path / model / "metadata").is_dir() for model in ("forecast/model", "clusters/model", "clusters/preparation"))
+    for model in ("forecast/model", "clusters/model", "clusters/preparation"):
+        assert (tmp_path / model / "metadata").is_dir()
     with pytest.raises(ValueError, match="other input"):
         run_all(spark, str(tmp_path / "elsewhere"), str(tmp_path))
 

@@ -31,7 +31,8 @@ def test_sums_cancel_to_zero_and_are_null_without_amounts(table):
 
 
 def test_halves_round_away_from_zero_and_zero_divisors_give_null(table):
-    rows = table("amount double, divisor bigint", [(2.01, 2), (-2.01, 2), (10049999.99, 10_000_000), (1.0, 0), (1.0, None)])
+    quotients = [(2.01, 2), (-2.01, 2), (10049999.99, 10_000_000), (1.0, 0), (1.0, None)]
+    rows = table("amount double, divisor bigint", quotients)
     quotients = rows.select(F.round(money.ratio(F.col("amount"), F.col("divisor")), 2).alias("quotient"))
     assert [row.quotient for row in money.decimals_to_doubles(quotients).collect()] == [1.01, -1.01, 1.0, None, None]
 
@@ -62,7 +63,8 @@ def test_calendar_pairs_the_calendar_year_with_the_iso_week(table):
 
 def test_every_day_maps_to_the_friday_of_its_week(table):
     days = [start + timedelta(offset) for start in (date(1969, 12, 20), date(2021, 12, 20)) for offset in range(21)]
-    fridays = table("day date", [(day,) for day in days]).select("day", dates.friday_of_week(dates.week_number(F.col("day"))))
+    friday = dates.friday_of_week(dates.week_number(F.col("day")))
+    fridays = table("day date", [(day,) for day in days]).select("day", friday)
     assert_rows(fridays, [(day, day + timedelta(4 - day.weekday())) for day in days])
 
 

@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillscope.ingest.inference import infer_column_types
 from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder, store_dataset
-from tillscope.ingest.lines import check_uploads, good_rows, rejected_lines, uploaded_rows
+from tillscope.ingest.lines import LONG_TEXT_BYTES, check_uploads, good_rows, rejected_lines, uploaded_rows
 from tillscope.ingest.raw_folder import check_raw_files, land_uploads
 from tillscope.sources import schemas
 from tillscope.sources.tables import SALES, STORES
@@ -41,7 +42,8 @@ def test_bad_lines_keep_their_place_text_and_reason(uploads):
 
 
 def test_left_out_lines_are_reported(uploads, tmp_path, reported):
-    checked = check_uploads(uploads(("train.csv", "header\n1,2,2024-02-29,-3.5,TRUE\n1,2,2023-02-29,3,TRUE\n1,2")), (SALES,))
+    text = "header\n1,2,2024-02-29,-3.5,TRUE\n1,2,2023-02-29,3,TRUE\n1,2"
+    checked = check_uploads(uploads(("train.csv", text)), [SALES])
     assert store_dataset(checked, SALES, str(tmp_path)).collect() == [(1, 2, date(2024, 2, 29), -3.5, True)]
     assert "train.csv: 1 rows, 5 columns, 2 lines left out" in reported.text
 
@@ -84,3 +86,22 @@ def test_inference_takes_the_first_type_that_fits_every_value(uploads):
         ("f", "string", 2),
         ("g", "string", 1),
     ]
+
+
+def test_a_long_upload_is_shared_among_tasks_and_keeps_its_line_numbers(uploads, large_input):
+    lines = ["Store,Type,Size", *(f"{number},A,{'x' if number % 9999 == 0 else 5}" for number in range(2, 150_001))]
+    text = "\r\n".join(lines)
+    assert len(text) > LONG_TEXT_BYTES
+    checked = check_uploads(uploads(("stores.csv", text)))
+    expected = [(1, number, "stores.csv", "bad_value", f"{number},A,x") for number in range(9999, 150_001, 9999)]
+    assert_rows(rejected_lines(checked), expected)
+    shares = [row["count"] for row in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(lines) - 1
+    assert max(shares) < len(lines) / 3
+
+
+def test_landing_never_replaces_delivered_files(uploads, tmp_path):
+    (tmp_path / "stores.csv").write_text("Store,Type,Size\n1,A,100")
+    with pytest.raises(FileExistsError):
+        land_uploads(uploads(("stores.csv", "header")), str(tmp_path))
+    assert (tmp_path / "stores.csv").exists()

@@ -11,6 +11,7 @@ from tillscope.enrichment.enrich import build_enriched_table
 from tillscope.plans.execution import plan_text
 from tillscope.reports import conditions, cubes, departments, holidays, periods, promotions, queries, series, stores
 from tillscope.reports.suite import BUSINESS_REPORTS, run_report_suite
+from tillscope.sources import schemas
 from tillscope.sql_text import load_sql
 
 _DEFAULTS = {
@@ -47,7 +48,8 @@ def test_stores_without_floor_area_rank_last_in_efficiency(enriched):
 
 
 def test_new_years_day_joins_week_52_of_its_own_calendar_year(enriched):
-    rows = enriched("week_date weekly_sales", (date(2022, 1, 1), 1.0), (date(2022, 12, 30), 2.0), (date(2022, 6, 3), 1.0))
+    weeks = [(date(2022, 1, 1), 1.0), (date(2022, 12, 30), 2.0), (date(2022, 6, 3), 1.0)]
+    rows = enriched("week_date weekly_sales", *weeks)
     assert stores.volatile_stores(rows, min_weeks=2).collect() == [(1, "A", 2.0, 1.41, 0.7071, 2, 1)]
     assert stores.volatile_stores(rows, min_weeks=3).collect() == []
 
@@ -108,12 +110,39 @@ def test_trend_lines_respect_gaps_and_constant_series(enriched):
     assert_rows(series.store_department_trend(rows, min_weeks=3), expected)
 
 
+def test_like_for_like_growth_leaves_out_stores_that_opened_or_closed(enriched):
+    weeks = [(1, friday(0), 10.0), (1, friday(52), 11.0), (2, friday(52), 500.0), (3, friday(0), 70.0)]
+    growth = periods.comparable_store_growth(enriched("store week_date weekly_sales", *weeks, (3, friday(52), None)))
+    assert growth.collect() == [(2021, 11, "A", 1, 1, 11.0, 10.0, 10.0)]
+
+
+def test_the_department_that_reaches_a_class_limit_is_the_last_of_its_class(enriched):
+    rows = enriched("dept weekly_sales", (1, 70.0), (2, 10.0), (3, 10.0), (4, 6.0), (5, 4.0), (6, -9.0))
+    classes = departments.department_abc_classes(rows).select("dept", "cumulative_percent", "abc_class")
+    assert_rows(classes, [(1, 70.0, "A"), (2, 80.0, "A"), (3, 90.0, "B"), (4, 96.0, "B"), (5, 100.0, "C")])
+
+
+def test_extra_sales_are_shared_among_the_markdowns_of_their_week(table):
+    sales = table(schemas.SALES, [(1, 1, friday(0), 100.0, False), (1, 1, friday(1), 180.0, False)])
+    features = table(schemas.FEATURES, [(1, friday(1), None, None, 30.0, 10.0, -5.0, 0.0, None, None, None, False)])
+    returns = promotions.markdown_return_by_kind(sales, features, table(schemas.STORES, []))
+    assert returns.collect() == [(None, "markdown1", 1, 30.0, 60.0, 2.0), (None, "markdown2", 1, 10.0, 20.0, 2.0)]
+
+
+def test_a_week_between_two_holidays_counts_for_the_coming_one(table):
+    sales = table(schemas.SALES, [(1, 1, friday(week), 10.0 * (week + 1), None) for week in range(5)])
+    features = table(schemas.FEATURES, [(1, friday(week), *[None] * 9, week in (0, 2)) for week in range(5)])
+    profile = holidays.holiday_window_profile(sales, features, reach=1)
+    assert_rows(profile, [(1, -1, 1, 20.0, 0.4), (1, 0, 2, 20.0, 0.4), (1, 1, 1, 40.0, 0.8)])
+
+
 def test_the_suite_delivers_every_report_in_full(spark, medium_folder, tmp_path):
     build_enriched_table(spark, medium_folder, f"{tmp_path}/enriched")
     summary = run_report_suite(spark, f"{tmp_path}/enriched", f"{tmp_path}/reports")
     assert_matches_sql(summary, load_sql("sales_report_suite"), medium_folder)
     for report in BUSINESS_REPORTS:
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/reports/{report.name}"), load_sql(report.name), medium_folder)
+        delivered = spark.read.parquet(f"{tmp_path}/reports/{report.name}")
+        assert_matches_sql(delivered, load_sql(report.name), medium_folder)
 
 
 @pytest.mark.parametrize("name", [report.name for report in BUSINESS_REPORTS])
@@ -124,7 +153,8 @@ def test_large_input_is_never_broadcast_or_paired(spark, large_input, odd_folder
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, odd_folder):
-    assert "ReadSchema: struct<week_date:date,weekly_sales:double>" in plan_text(queries.monthly_revenue_share(spark, odd_folder))
+    monthly = queries.monthly_revenue_share(spark, odd_folder)
+    assert "ReadSchema: struct<week_date:date,weekly_sales:double>" in plan_text(monthly)
     assert "PushedFilters: [IsNotNull(weekly_sales)]" in plan_text(queries.store_department_trend(spark, odd_folder))
 
 

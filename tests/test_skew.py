@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tillscope.operators.skew import SALT, HotKeys, join_lookup
+from tillscope.operators.skew import SALT, HotKeys, join_lookup, per_key
 from tillscope.plans.execution import plan_text
+from tillscope.session import temporary_settings
 
 
 @pytest.fixture
@@ -41,3 +42,39 @@ def test_a_lookup_is_broadcast_only_while_it_passes_the_size_check(request, fact
 
 def test_empty_facts(large_input, facts, lookup):
     assert join_lookup(facts.where("key < 0"), lookup, ["key"]).count() == 0
+
+
+def test_a_lookup_is_hashed_while_its_partitions_pass_the_size_check(spark, facts):
+    lookup = spark.range(1000).toDF("key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        joined = join_lookup(facts, lookup, ["key"], "inner")
+        assert "ShuffledHashJoin" in plan_text(joined)
+        assert joined.count() == 50_000
+
+
+def _count_versions(rows):
+    return rows.distinct().groupBy("key").count()
+
+
+def test_work_per_key_gives_the_same_rows_with_hot_keys(large_input, facts):
+    assert_rows(per_key(facts, ["key"], _count_versions), _count_versions(facts))
+
+
+def test_work_per_key_shuffles_ordinary_keys_once(large_input, facts):
+    plan = plan_text(per_key(facts.where("key > 0"), ["key"], _count_versions), "simple")
+    assert plan.count("Exchange") == 1
+
+
+def test_work_per_key_never_gathers_a_hot_key(large_input, facts):
+    tasks = per_key(facts, ["key"], lambda rows: rows).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 60_000 / 8
+
+
+def test_copies_that_one_task_reads_from_a_file_are_spread_too(spark, large_input, facts, lookup, tmp_path):
+    facts.coalesce(1).sortWithinPartitions("key").write.parquet(str(tmp_path / "facts"))
+    stored = spark.read.parquet(str(tmp_path / "facts")).where("key IS NOT NULL").select("key", "value")
+    joined = join_lookup(stored, lookup.where("label != 'twin'"), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == ["key", "value", "label"]
+    assert sum(sizes) == 50_000
+    assert max(sizes) < 50_000 / 5

@@ -10,6 +10,7 @@ from tillscope.forecasting.evaluation import residual
 from tillscope.forecasting.models import random_forest, train_model
 from tillscope.forecasting.splits import valid_sales
 from tillscope.sources import schemas
+from tillscope.sources.tables import FEED, Tables
 from tillscope.sources.versioned import read_stored
 from tillscope.sql_text import load_sql
 from tillscope.streaming import monitoring, reports, totals, uploads
@@ -44,12 +45,22 @@ def run_with_a_stop(spark, tmp_path, monkeypatch):
 
 def test_a_replay_delivers_the_table_unchanged_in_several_batches(odd, tmp_path):
     batches = []
-    stream = replay(odd.feed, str(tmp_path / "inbox"))
+    stream = replay(odd, FEED, str(tmp_path / "inbox"))
     drain(for_each_batch(stream, lambda batch, _: batches.append(batch.collect()), str(tmp_path)))
     assert len(batches) == 3
     assert_rows([row for batch in batches for row in batch], odd.feed.collect())
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
+    for part in range(7):
+        write_rows(tmp_path / "sales_feed.parquet" / f"{part}.parquet", schemas.FEED, feed_rows()[part::7])
+    sizes = []
+    stream = replay(Tables(spark, str(tmp_path)), FEED, str(tmp_path / "inbox"))
+    drain(for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path)))
+    assert (len(sizes), sum(sizes)) == (4, len(feed_rows()))
+    assert not (tmp_path / "inbox").exists()
+
+
 def test_uploads_are_loaded_once(spark, odd_folder, run_with_a_stop):
     output = run_with_a_stop(uploads, uploads.ingest_uploads, schemas.UPLOADS, upload_rows())
     for table, statement in [("ledger", "stream_csv_ingest"), ("quarantine", "csv_rejected_lines")]:
@@ -74,7 +85,9 @@ def test_alerts_are_raised_once(spark, odd, run_with_a_stop):
 def test_streamed_scores_equal_batch_scores(spark, odd, run_with_a_stop, tmp_path):
     model, model_folder = train_model(valid_sales(enriched_sales(odd)), random_forest(numTrees=2)), f"{tmp_path}/model"
     model.save(model_folder)
-    output = run_with_a_stop(reports, lambda feed, folder: reports.score_feed(feed, odd.features, odd.stores, model_folder, folder))
+    output = run_with_a_stop(
+        reports, lambda feed, folder: reports.score_feed(feed, odd.features, odd.stores, model_folder, folder)
+    )
     scored = model.transform(enrich(odd.feed.distinct(), odd.features, odd.stores))
     expected = scored.select("report_id", *schemas.SALES_KEY, "weekly_sales", "prediction", residual())
     assert_rows(read_appended(spark, f"{output}/scores"), expected)
@@ -99,7 +112,10 @@ def test_leaders_survive_a_stop(spark, odd, run_with_a_stop):
 
 def test_leaders_follow_corrections_after_every_batch(spark, odd, tmp_path):
     def leaders_after(*arrivals: tuple) -> list[tuple]:
-        rows = [(number, 2, dept, friday(0), amount, False, moment(friday(1), sent)) for number, dept, amount, sent in arrivals]
+        rows = [
+            (number, 2, dept, friday(0), amount, False, moment(friday(1), sent))
+            for number, dept, amount, sent in arrivals
+        ]
         write_rows(tmp_path / "inbox" / f"{arrivals[0][0]}.parquet", schemas.FEED, rows)
         feed = read_inbox(spark, str(tmp_path / "inbox"), schemas.FEED)
         drain(totals.track_top_departments(feed, odd.stores, str(tmp_path), top=1))

@@ -3,33 +3,39 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.catalog import named_queries
-from tillscope.clustering.stores import run_store_clustering
+from tillscope.clustering.store_features import operational_features
+from tillscope.clustering.stores import assign_stores, run_store_clustering, summarize_clusters
 from tillscope.enrichment.enrich import build_enriched_table
-from tillscope.forecasting.jobs import forecast_weeks, train_sales_forest
+from tillscope.enrichment.feed import update_enriched_table, update_history
+from tillscope.forecasting.jobs import forecast_weeks, store_chart_data, train_sales_forest
 from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder
-from tillscope.quality.completeness import verify_stored_table
+from tillscope.quality.completeness import summarize_datasets, verify_stored_table
 from tillscope.reports.suite import run_report_suite
 from tillscope.session import build_session
 from tillscope.sources import schemas
+from tillscope.sources.enriched import read_enriched, register_enriched
 from tillscope.sources.sinks import store_table
 from tillscope.sources.tables import Tables
-from tillscope.sources.versioned import read_stored
 from tillscope.streaming.batches import drain, read_inbox
 from tillscope.streaming.monitoring import watch_feed
 from tillscope.streaming.reports import enrich_feed, raise_alerts, score_feed
 from tillscope.streaming.totals import track_store_weeks, track_top_departments
 from tillscope.streaming.uploads import ingest_uploads
-from tillscope.tuning.comparisons import compare_caching, compare_layouts
+from tillscope.tuning.comparisons import compare_caching, compare_layouts, compare_settings
 from tillscope.workflow.full_run import STAGES, run_all
 
 _STREAM_JOBS = ("uploads", "enrich", "store-weeks", "top-departments", "quality", "alerts", "scores")
 
+AddCommand = Callable[..., argparse.ArgumentParser]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments``, or the process's own, ask for."""
     options = vars(_parser().parse_args(arguments))
     job, master, show, verbose = (options.pop(name) for name in ("job", "master", "show", "verbose"))
     if job is None:
@@ -50,49 +56,74 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to show")
     parser.add_argument("--verbose", action="store_true", help="also show query plans")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
+    _add_query_commands(command)
+    _add_table_commands(command)
+    _add_model_commands(command)
+    _add_comparison_commands(command)
+    _add_long_running_commands(command)
+    return parser
+
 
-    def command(name: str, job: Callable | None, purpose: str, *positional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, argument_default=argparse.SUPPRESS)
-        added.set_defaults(job=job)
-        for argument in positional:
-            added.add_argument(argument)
-        return added
+def _add_command(commands, name: str, job: Callable | None, folders: str, purpose: str) -> argparse.ArgumentParser:
+    """Add a command that calls ``job`` with a session and its arguments. Each word in ``folders`` names one."""
+    added = commands.add_parser(name, help=purpose, description=purpose, argument_default=argparse.SUPPRESS)
+    added.set_defaults(job=job)
+    for folder in folders.split():
+        added.add_argument(f"{folder}_folder")
+    return added
 
-    command("list", None, "list the named queries")
-    query = command("query", _query, "run a named query")
+
+def _add_query_commands(command: AddCommand) -> None:
+    command("list", None, "", "list the named queries")
+    query = command("query", _query, "", "run a named query")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("input_folder")
     query.add_argument("--output-folder", help="store the whole result here as Parquet")
-    command("sql", _sql, "run Spark SQL over a stored table, under the name 'enriched'", "enriched_folder", "statement")
+    sql = command("sql", _sql, "enriched", "run Spark SQL over the enriched table")
+    sql.add_argument("statement")
+    sql.add_argument("--view", help="the table's name in the statement, 'enriched' unless given")
+    sql.add_argument("--header-names", action="store_true", help="name the columns like the CSV headers")
+    command("reports", run_report_suite, "enriched output", "store the twelve business reports")
+
 
-    command("profile-csv", profile_raw_folder, "count lines and nulls in raw CSV files", "raw_folder")
-    command("enrich-csv", enrich_raw_folder, "build the enriched table from raw CSV files", "raw_folder", "output_folder")
-    enrich = command("enrich", build_enriched_table, "build the enriched table", "input_folder", "output_folder")
+def _add_table_commands(command: AddCommand) -> None:
+    command("profile-csv", profile_raw_folder, "raw", "count lines and nulls in raw CSV files")
+    command("enrich-csv", enrich_raw_folder, "raw output", "build the enriched table from raw CSV files")
+    enrich = command("enrich", build_enriched_table, "input output", "build the enriched table")
     enrich.add_argument("--partition-by", nargs="+", choices=schemas.CALENDAR)
-    command("verify", verify_stored_table, "check the size and nulls of a stored table", "folder")
-    command("reports", run_report_suite, "store the twelve business reports", "enriched_folder", "output_folder")
+    command("verify", verify_stored_table, "table", "check the size and nulls of a stored table")
+    command("check", _check, "input enriched", "sum up the raw tables and the enriched table")
+    command("merge", update_history, "input table", "merge the feed into the stored sales history")
+    command("refresh", update_enriched_table, "input table", "apply the feed to the enriched table stored by month")
 
-    command("train", train_sales_forest, "train, test and save the sales forest", "enriched_folder", "output_folder")
-    command("forecast", _forecast, "forecast the scoring weeks", "input_folder", "model_folder", "output_folder")
-    cluster = command("cluster", run_store_clustering, "cluster the stores", "enriched_folder", "output_folder")
+
+def _add_model_commands(command: AddCommand) -> None:
+    command("train", _train, "enriched output", "train, test and save the sales forest, with data for its charts")
+    command("forecast", _forecast, "input model output", "forecast the scoring weeks with a saved forest")
+    cluster = command("cluster", _cluster, "enriched output", "cluster the stores")
     cluster.add_argument("--k", type=int, help="number of clusters")
+    command("assign", _assign, "enriched clusters output", "place the stores of an enriched table in saved clusters")
+
 
-    cache = command("compare-cache", compare_caching, "time reports with and without cache", "enriched_folder", "csv_folder")
-    layout = command("compare-layout", compare_layouts, "time reports on two layouts", "enriched_folder", "csv_folder")
+def _add_comparison_commands(command: AddCommand) -> None:
+    cache = command("compare-cache", compare_caching, "enriched csv", "time reports with and without cache")
+    layout = command("compare-layout", compare_layouts, "enriched csv", "time reports on two layouts")
     layout.add_argument("--partitions", type=int)
-    for comparison in (cache, layout):
+    adaptive = command("compare-adaptive", compare_settings, "enriched csv", "time reports with and without adaptivity")
+    for comparison in (cache, layout, adaptive):
         comparison.add_argument("--repeats", type=int, default=3, help="take the median of this many runs")
 
-    run = command("run", run_all, "run or resume the whole chain", "input_folder", "output_folder")
+
+def _add_long_running_commands(command: AddCommand) -> None:
+    run = command("run", run_all, "input output", "run or resume the whole chain")
     run.add_argument("--stop-after", choices=STAGES)
-    stream = command("stream", _stream, "run or resume a streaming job over the Parquet files that arrive in a folder")
+    stream = command("stream", _stream, "", "run or resume a streaming job over the files that arrive in a folder")
     stream.add_argument("name", choices=_STREAM_JOBS)
     for folder in ("inbox_folder", "input_folder", "output_folder"):
         stream.add_argument(folder)
     stream.add_argument("--model-folder", help="the saved forest, for 'scores'")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, e.g. '1 minute'")
-    return parser
+    stream.add_argument("--every", metavar="INTERVAL", help="keep looking for files this often, e.g. '1 minute'")
 
 
 def _query(spark: SparkSession, name: str, input_folder: str, output_folder: str | None = None) -> DataFrame:
@@ -100,16 +131,35 @@ def _query(spark: SparkSession, name: str, input_folder: str, output_folder: str
     return store_table(result, output_folder) if output_folder else result
 
 
-def _sql(spark: SparkSession, enriched_folder: str, statement: str) -> DataFrame:
-    read_stored(spark, enriched_folder).createOrReplaceTempView("enriched")
+def _sql(spark: SparkSession, enriched_folder: str, statement: str, **naming) -> DataFrame:
+    register_enriched(spark, enriched_folder, **naming)
     return spark.sql(statement)
 
 
+def _check(spark: SparkSession, input_folder: str, enriched_folder: str) -> DataFrame:
+    return summarize_datasets(Tables(spark, input_folder), enriched_folder)
+
+
+def _train(spark: SparkSession, enriched_folder: str, output_folder: str) -> DataFrame:
+    predictions = train_sales_forest(spark, enriched_folder, output_folder)
+    store_chart_data(predictions, f"{output_folder}/charts")
+    return predictions
+
+
 def _forecast(spark: SparkSession, input_folder: str, model_folder: str, output_folder: str) -> DataFrame:
     tables = Tables(spark, input_folder)
     return forecast_weeks(tables.scoring, tables.features, tables.stores, model_folder, output_folder)
 
 
+def _cluster(spark: SparkSession, **arguments) -> DataFrame:
+    return summarize_clusters(run_store_clustering(spark, **arguments))
+
+
+def _assign(spark: SparkSession, enriched_folder: str, clusters_folder: str, output_folder: str) -> DataFrame:
+    described = operational_features(read_enriched(spark, enriched_folder))
+    return store_table(assign_stores(described, clusters_folder), output_folder)
+
+
 def _stream(
     spark: SparkSession,
     name: str,

@@ -22,6 +22,7 @@ def fit_kmeans(points: DataFrame, key: Sequence[str], *, k: int = 4, seed: int =
 
 
 def centres_of(model: KMeansModel) -> list[list[float]]:
+    """The fitted centres, in the order of their cluster_id."""
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
@@ -46,7 +47,8 @@ def sweep_cluster_counts(stores: DataFrame, counts: Iterable[int] = range(2, 9),
 
         scores = dict(zip(possible, side_by_side(spark, score, possible), strict=True))
     best = max(possible, key=lambda k: scores[k][1])
-    return local_table(spark, [(k, chain.size, summed_squares([chain]), *scores[k], k == best) for k in possible], schema)
+    lines = [(k, chain.size, summed_squares([chain]), *scores[k], k == best) for k in possible]
+    return local_table(spark, lines, schema)
 
 
 def spaced_starts(points: DataFrame, order: Ranking, k: int) -> list[list[float]]:

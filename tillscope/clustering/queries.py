@@ -9,6 +9,7 @@ from tillscope.clustering.store_features import fit_store_preparation, operation
 from tillscope.enrichment.enrich import enrich, scratch_enriched_table
 from tillscope.ingest.lines import uploaded_rows
 from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, encode_store_types
+from tillscope.plans.execution import side_by_side
 from tillscope.sources import tables as datasets
 from tillscope.sources.scratch import materialize, scratch_folder
 from tillscope.sources.sinks import store_table
@@ -41,8 +42,8 @@ def store_clustering(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def store_cluster_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     """The size and the mean features of each store cluster."""
-    assignments = stores.cluster_stores(store_operational_features(spark, data_folder), scratch_folder(spark, "clusters"))
-    return stores.summarize_clusters(assignments)
+    described = store_operational_features(spark, data_folder)
+    return stores.summarize_clusters(stores.cluster_stores(described, scratch_folder(spark, "clusters")))
 
 
 def store_type_silhouette(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -64,8 +65,9 @@ def assign_new_stores(spark: SparkSession, data_folder: str) -> DataFrame:
     """Cluster the chain's stores, then place the stores known only from CSV uploads with the saved models."""
     clusters_folder, uploads = scratch_folder(spark, "clusters"), Tables(spark, data_folder).uploads
     stores.cluster_stores(store_operational_features(spark, data_folder), clusters_folder)
-    bought = enrich(*(uploaded_rows(uploads, dataset) for dataset in (datasets.SALES, datasets.FEATURES, datasets.STORES)))
-    return stores.assign_stores(operational_features(materialize(bought)), clusters_folder)
+    raw = (uploaded_rows(uploads, dataset) for dataset in (datasets.SALES, datasets.FEATURES, datasets.STORES))
+    bought = enrich(*side_by_side(spark, materialize, raw))
+    return stores.assign_stores(operational_features(bought), clusters_folder)
 
 
 def seasonal_shape_clusters(spark: SparkSession, data_folder: str) -> DataFrame:

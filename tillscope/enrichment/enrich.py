@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import with_calendar
+from tillscope.functions.money import stable_sum
 from tillscope.functions.promotions import markdown_total
 from tillscope.operators.profile import report_shape, store_and_report
-from tillscope.operators.skew import join_lookup
-from tillscope.plans.sizing import on_all_cores
-from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES, SERIES_KEY
+from tillscope.operators.skew import join_lookup, stretch
+from tillscope.plans.sizing import is_small, on_all_cores
+from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES
 from tillscope.sources.scratch import materialize, scratch_folder
 from tillscope.sources.sinks import store_table
 from tillscope.sources.tables import FEATURES, SALES, STORES, Tables
@@ -23,9 +24,11 @@ def enrich(sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unk
     differing rows under one key each give a row. Unknown measures become 0 unless ``keep_unknown``.
     Further columns of ``sales`` are kept in front, and weekly_sales may be absent.
     """
-    # Stores come first, so that rows are never shuffled again once the measures have made them wide.
-    with_stores = join_lookup(sales, stores.distinct(), ["store"])
-    joined = join_lookup(with_stores, features.distinct(), CONDITIONS_KEY, keys_from=sales)
+    lookups = [(stores.distinct(), ["store"]), (features.distinct(), CONDITIONS_KEY)]
+    joined = sales
+    # Joins that shuffle come before those that broadcast, so rows travel while they are narrow.
+    for lookup, key in sorted(lookups, key=lambda pair: is_small(pair[0])):
+        joined = join_lookup(joined, lookup, key, keys_from=sales)
     filled = {} if keep_unknown else {name: F.coalesce(name, F.lit(0.0)) for name in MEASURES}
     enriched = with_calendar(joined).withColumns({**filled, "markdown_total": markdown_total()})
     further = [name for name in sales.columns if name not in ENRICHED_COLUMNS]
@@ -34,7 +37,19 @@ def enrich(sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unk
 
 def enriched_sales(tables: Tables) -> DataFrame:
     """The enriched sales history, computed when it is read."""
-    return enrich(on_all_cores(tables.sales, *SERIES_KEY), tables.features, tables.stores)
+    sales = tables.sales
+    if is_small(tables.features):
+        # No join will spread the rows. Neighbours stay together, which keeps the runs that make Parquet files small.
+        sales = on_all_cores(sales, stretch(sales))
+    return enrich(sales, tables.features, tables.stores)
+
+
+def control_totals() -> list[Column]:
+    """Aggregates over enriched rows by which two copies of a table can be compared: its sales and its markdowns."""
+    return [
+        stable_sum(F.col("weekly_sales")).alias("total_sales"),
+        stable_sum(F.col("markdown_total")).alias("total_markdown"),
+    ]
 
 
 def build_enriched_table(
@@ -46,7 +61,7 @@ def build_enriched_table(
     """
     tables = Tables(spark, input_folder)
     for dataset in (SALES, FEATURES, STORES):
-        report_shape(dataset.name, tables.raw(dataset))
+        report_shape(dataset.name, tables.read(dataset))
     return store_and_report("enriched", enriched_sales(tables), output_folder, partition_by)
 
 

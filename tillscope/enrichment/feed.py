@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.enrich import enrich
+from tillscope.enrichment.enrich import control_totals, enrich
 from tillscope.functions.dates import with_calendar
 from tillscope.operators.skew import join_lookup
 from tillscope.plans.execution import cached
 from tillscope.sources.schemas import ENRICHED_COLUMNS, MONTH, SALES, SALES_KEY
+from tillscope.sources.tables import Tables
 from tillscope.sources.versioned import VersionedTable
 
 # Of several reports for one key, the one that comes last in this order holds.
@@ -87,3 +88,22 @@ def refresh_enriched(table: VersionedTable, feed: DataFrame, features: DataFrame
         unreported = join_lookup(table.read(months), reports.select(*SALES_KEY), SALES_KEY, "left_anti")
         table.replace(fresh.unionByName(unreported), months)
     return months
+
+
+def update_history(spark: SparkSession, input_folder: str, table_folder: str) -> DataFrame:
+    """Merge the feed into the stored sales history, which the first run creates, and return the merged table."""
+    tables, history = Tables(spark, input_folder), monthly_table(spark, table_folder)
+    if not history.exists():
+        store_history(history, tables.sales)
+    merge_feed(history, tables.feed)
+    return history.read().select(*SALES.names, "report_id", "change_kind")
+
+
+def update_enriched_table(spark: SparkSession, input_folder: str, table_folder: str) -> DataFrame:
+    """Apply the feed to the enriched table stored by month, which the first run creates, and sum up each month."""
+    tables, enriched = Tables(spark, input_folder), monthly_table(spark, table_folder)
+    if not enriched.exists():
+        enriched.replace(enrich(tables.sales, tables.features, tables.stores))
+    rewritten = refresh_enriched(enriched, tables.feed, tables.features, tables.stores)
+    months = enriched.read().groupBy(*MONTH).agg(F.count("*").alias("row_count"), *control_totals())
+    return months.withColumn("rewritten", enriched.partition_name().isin(rewritten))

@@ -1,13 +1,12 @@
 """Building and maintaining the enriched table, as named queries over a folder of input tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.enrich import build_enriched_table, enriched_sales
-from tillscope.enrichment.feed import merge_feed, monthly_table, refresh_enriched, store_history
+from tillscope.enrichment.enrich import build_enriched_table, control_totals
+from tillscope.enrichment.feed import update_enriched_table, update_history
 from tillscope.enrichment.gaps import carry_indicators_forward, fill_with_medians
-from tillscope.functions.money import stable_sum
-from tillscope.sources.schemas import INDICATORS, MONTH, SALES
+from tillscope.sources.schemas import INDICATORS
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import Tables
 
@@ -25,7 +24,7 @@ def enriched_partitioned_by_year(spark: SparkSession, data_folder: str) -> DataF
         F.count_distinct("store").alias("total_stores"),
         F.min("week_date").alias("first_week"),
         F.max("week_date").alias("last_week"),
-        *_control_totals(),
+        *control_totals(),
     )
 
 
@@ -41,23 +40,9 @@ def carried_forward_indicators(spark: SparkSession, data_folder: str) -> DataFra
 
 def sales_feed_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the sales history, merge the feed into it and return the whole merged table."""
-    tables, history = Tables(spark, data_folder), monthly_table(spark, scratch_folder(spark, "history"))
-    store_history(history, tables.sales)
-    merge_feed(history, tables.feed)
-    return history.read().select(*SALES.names, "report_id", "change_kind")
+    return update_history(spark, data_folder, scratch_folder(spark, "history"))
 
 
 def incremental_enriched_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the enriched table by month, refresh it from the feed and sum up each month, marking the rewritten ones."""
-    tables, enriched = Tables(spark, data_folder), monthly_table(spark, scratch_folder(spark, "enriched-by-month"))
-    enriched.replace(enriched_sales(tables))
-    rewritten = refresh_enriched(enriched, tables.feed, tables.features, tables.stores)
-    months = enriched.read().groupBy(*MONTH).agg(F.count("*").alias("row_count"), *_control_totals())
-    return months.withColumn("rewritten", enriched.partition_name().isin(rewritten))
-
-
-def _control_totals() -> list[Column]:
-    return [
-        stable_sum(F.col("weekly_sales")).alias("total_sales"),
-        stable_sum(F.col("markdown_total")).alias("total_markdown"),
-    ]
+    return update_enriched_table(spark, data_folder, scratch_folder(spark, "enriched-by-month"))

@@ -41,6 +41,7 @@ def split_fields(line: Column) -> Column:
 
 
 def is_null_text(field: Column) -> Column:
+    """Whether a field stands for null."""
     return field.isin(*NULL_TEXTS)
 
 
@@ -49,17 +50,13 @@ def has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
-def rejection_reason(line: Column, fields: Column, schema: StructType) -> Column:
-    """Null for a good line, else 'field_count' or 'bad_value'. ``fields`` is the line after :func:`split_fields`."""
+def is_good_line(line: Column, fields: Column, schema: StructType) -> Column:
+    """Whether a line has one field per column, each null or of its type. ``fields`` is from :func:`split_fields`."""
     types = [field.dataType.simpleString() for field in schema]
     line_form = SEPARATOR.join(f"(?:{'|'.join([FORMS[name], *NULL_TEXTS])})" for name in types)
-    casts_succeed = (
-        is_null_text(F.get(fields, index)) | F.get(fields, index).try_cast(name).isNotNull()
-        for index, name in enumerate(types)
-        if name in _CHECKED_BY_CAST
-    )
-    readable = reduce(operator.and_, casts_succeed, has_form(line, line_form))
-    return F.when(F.size(fields) != len(types), "field_count").when(~readable, "bad_value")
+    to_cast = ((F.get(fields, index), name) for index, name in enumerate(types) if name in _CHECKED_BY_CAST)
+    casts_succeed = (is_null_text(text) | text.try_cast(name).isNotNull() for text, name in to_cast)
+    return reduce(operator.and_, casts_succeed, has_form(line, line_form))
 
 
 def typed_values(fields: Column, schema: StructType) -> list[Column]:

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def store_dataset(checked: DataFrame, dataset: Dataset, path: str) -> DataFrame:
     """Store the good lines of one dataset as a typed table, and report how many lines were left out."""
     counts = Observation()
-    counted = checked.observe(counts, F.count("*").alias("lines"), F.count("reason").alias("bad"))
+    counted = checked.observe(counts, F.count("*").alias("lines"), F.count_if(~F.col("is_good")).alias("bad"))
     stored = store_table(good_rows(counted, dataset), path)
     lines, bad = counts.get["lines"], counts.get["bad"]
     log.info("%s: %d rows, %d columns, %d lines left out", dataset.file_name, lines - bad, len(dataset.schema), bad)
@@ -62,10 +62,10 @@ def profile_raw_folder(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def _line_counts(checked: DataFrame, dataset: Dataset) -> DataFrame:
-    good, names = F.col("reason").isNull(), dataset.schema.names
+    good, names = F.col("is_good"), dataset.schema.names
     nulls = (F.count_if(good & is_null_text(F.get("fields", index))) for index in range(len(names)))
     counts = checked.agg(
-        F.count_if(good).alias("row_count"), F.count("reason").alias("bad_lines"), F.array(*nulls).alias("nulls")
+        F.count_if(good).alias("row_count"), F.count_if(~good).alias("bad_lines"), F.array(*nulls).alias("nulls")
     )
     return counts.select("*", F.posexplode("nulls").alias("index", "null_count")).select(
         F.lit(dataset.file_name).alias("file_name"),

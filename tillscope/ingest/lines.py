@@ -1,12 +1,12 @@
 """Splitting uploads into lines and sorting these into typed rows and rejects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.csv_fields import rejection_reason, split_fields, split_lines, typed_values
-from tillscope.plans.sizing import on_all_cores
+from tillscope.functions.csv_fields import is_good_line, split_fields, split_lines, typed_values
+from tillscope.plans.sizing import on_all_cores, shuffle_partitions
 from tillscope.sources.tables import RAW_DATASETS, Dataset
 
 # An upload above this size is shared out among tasks, in blocks of this many lines.
@@ -33,7 +33,7 @@ def numbered_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         lambda first: F.struct(first.alias("first_line"), F.slice("lines", first, LINES_PER_BLOCK).alias("lines")),
     )
     cut = uploads.where(is_long).select(*kept, lines).select(*kept, F.inline(blocks))
-    pieces = whole.union(cut.repartition("upload_id", "first_line"))
+    pieces = whole.union(cut.repartition(shuffle_partitions(uploads.sparkSession)))
     placed = pieces.select(*kept, "first_line", F.posexplode("lines").alias("offset", "line_text"))
     line_number = (F.col("first_line") + F.col("offset")).alias("line_number")
     return placed.where(F.col("line_text") != "").select(*kept, line_number, "line_text")
@@ -46,13 +46,10 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, *datasets: Dataset) -> DataFrame:
-    """Add ``fields`` and ``reason`` (null for a good line) to rows with a file_name and a line_text."""
+    """Add ``fields`` and ``is_good`` to rows with a file_name and a line_text."""
     line, fields = F.col("line_text"), F.col("fields")
-    reasons = (
-        F.when(F.col("file_name") == dataset.file_name, rejection_reason(line, fields, dataset.schema))
-        for dataset in datasets
-    )
-    return with_fields(lines).withColumn("reason", F.coalesce(*reasons))
+    is_good = _by_dataset(datasets, lambda dataset: is_good_line(line, fields, dataset.schema))
+    return with_fields(lines).withColumn("is_good", is_good)
 
 
 def check_uploads(uploads: DataFrame, datasets: Sequence[Dataset] = RAW_DATASETS) -> DataFrame:
@@ -62,16 +59,22 @@ def check_uploads(uploads: DataFrame, datasets: Sequence[Dataset] = RAW_DATASETS
 
 def good_rows(checked: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The good lines of one dataset as typed rows, after the columns to ``keep``. Repeats and nulls stay."""
-    good = checked.where((F.col("file_name") == dataset.file_name) & F.col("reason").isNull())
+    good = checked.where((F.col("file_name") == dataset.file_name) & F.col("is_good"))
     return good.select(*keep, *typed_values(F.col("fields"), dataset.schema))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines from :func:`check_uploads`, whole, each with its place and reason."""
-    bad = checked.where(F.col("reason").isNotNull())
-    return bad.select("upload_id", "line_number", "file_name", "reason", "line_text")
+    expected_fields = _by_dataset(RAW_DATASETS, lambda dataset: F.lit(len(dataset.schema)))
+    reason = F.when(F.size("fields") == expected_fields, "bad_value").otherwise("field_count").alias("reason")
+    return checked.where(~F.col("is_good")).select("upload_id", "line_number", "file_name", reason, "line_text")
 
 
 def uploaded_rows(uploads: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows that all uploads of one dataset hold."""
     return good_rows(check_uploads(uploads, [dataset]), dataset, keep)
+
+
+def _by_dataset(datasets: Sequence[Dataset], value: Callable[[Dataset], Column]) -> Column:
+    """The ``value`` for the dataset that each row's file_name names."""
+    return F.coalesce(*(F.when(F.col("file_name") == dataset.file_name, value(dataset)) for dataset in datasets))

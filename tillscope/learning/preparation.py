@@ -48,7 +48,8 @@ class Preparation(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
         if self.isSet(self.means):
             moments = zip(values, self.getOrDefault(self.means), self.getOrDefault(self.deviations), strict=True)
             values = [(value - mean) / deviation if deviation else F.lit(0.0) for value, mean, deviation in moments]
-        return dataset.withColumn(FEATURES, F.array(*values)).withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURES)))
+        with_array = dataset.withColumn(FEATURES, F.array(*values))
+        return with_array.withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURES)))
 
 
 def fit_preparation(

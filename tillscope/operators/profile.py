@@ -27,9 +27,11 @@ class Profile:
 
     @property
     def columns(self) -> int:
+        """The number of columns."""
         return len(self.nulls)
 
     def report(self, name: str) -> None:
+        """Log the profile under the table's name."""
         log.info("%s: %d rows, %d columns, nulls per column %s", name, self.rows, self.columns, self.nulls)
 
 

@@ -124,7 +124,8 @@ class Ranking:
             return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
         same_as_previous = F.col("_first").eqNullSafe(F.lag("_last").over(in_order))
-        slices = slices.withColumns({"_before": before("_rows"), "_continues": (before("_rows") > 0) & same_as_previous})
+        rows_before = before("_rows")
+        slices = slices.withColumns({"_before": rows_before, "_continues": (rows_before > 0) & same_as_previous})
         continues = F.col("_continues")
         last_value_starts_here = ~continues | (F.col("_values") > 1)
         rank_of_last_value = F.when(last_value_starts_here, F.col("_before") + F.col("_last_rank"))

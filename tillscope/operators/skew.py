@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +13,27 @@ SALT = "_salt"
 _KEY_HASH = "_key_hash"
 _SALTS = "_salts"
 _SAMPLE_FRACTION = 0.01
+# Pieces of a hot key land in partitions by chance, so they must be much smaller than a partition.
+_SALTS_PER_SHARE = 16
+_ROWS_PER_STRETCH = 1024
+
+
+def stretch(rows: DataFrame) -> Column:
+    """A number that only a few rows share, and that is the same when a lost task runs again, unlike a random one.
+
+    Rows read from Parquet take it from their place in the file. That also parts a mass of exact copies,
+    which compresses so well that a single task reads it. Other rows take it from their content.
+    """
+    try:
+        place = rows.metadataColumn("_metadata").getField("row_index")
+        rows.select(place)
+    except AnalysisException:
+        return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.xxhash64(F.spark_partition_id(), F.floor(place / _ROWS_PER_STRETCH))
 
 
 class HotKeys:
-    """The keys that hold more than one shuffle partition's share of ``rows``, with one salt per share.
+    """The keys that hold more than one shuffle partition's share of ``rows``, and the salts that split them.
 
     There are fewer such keys than shuffle partitions, which bounds what is collected and broadcast.
     The sample that finds them only steers the layout; results don't depend on it.
@@ -24,8 +42,9 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in rows.select(*keys).schema))
         counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self._key_hash.alias(_KEY_HASH)).count()
-        shares = F.ceil(F.col("count") * shuffle_partitions(rows.sparkSession) / counts.agg(F.sum("count")).scalar())
-        self._salts = dict(counts.select(_KEY_HASH, shares.alias(_SALTS)).where(F.col(_SALTS) > 1).collect())
+        shares = F.col("count") * shuffle_partitions(rows.sparkSession) / counts.agg(F.sum("count")).scalar()
+        salts = counts.select(_KEY_HASH, F.ceil(shares * _SALTS_PER_SHARE).alias(_SALTS))
+        self._salts = dict(salts.where(F.col(_SALTS) > _SALTS_PER_SHARE).collect())
 
     def __len__(self) -> int:
         return len(self._salts)
@@ -35,13 +54,9 @@ class HotKeys:
         return self._key_hash.isin(list(self._salts))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts.
-
-        The salt follows the input partition: unlike a random one it is the same when a lost task
-        runs again, and unlike a hash of the row it also spreads exact copies.
-        """
-        salt = F.coalesce(F.spark_partition_id() % F.col(_SALTS), F.lit(0))
-        return self._with_salt_count(rows).select(*rows.columns, salt.alias(SALT))
+        """Give each row one of its key's salts."""
+        placed = self._with_salt_count(rows.withColumn(SALT, stretch(rows)))
+        return placed.select(*rows.columns, F.coalesce(F.pmod(SALT, _SALTS).cast("int"), F.lit(0)).alias(SALT))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""

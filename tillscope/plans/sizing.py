@@ -1,6 +1,6 @@
 """The one size check behind every broadcast, hash join and shortcut for small input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillscope.sources.scratch import materialize
 
@@ -27,9 +27,10 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread small input, which only a task or two read, before heavy work per row. Large input stays as it is.
+def on_all_cores(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Spread a table that is read by fewer tasks than there are cores, before heavy work per row.
 
-    Rows with equal ``keys`` stay together, which keeps the runs that make Parquet files small.
+    Rows with equal ``keys`` stay together. A larger table is left as it is.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

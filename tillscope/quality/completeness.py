@@ -30,17 +30,18 @@ def count_nulls(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
 
 
 def verify_stored_table(
-    spark: SparkSession, folder: str, *, min_rows: int = MIN_ROWS, min_columns: int = MIN_COLUMNS
+    spark: SparkSession, table_folder: str, *, min_rows: int = MIN_ROWS, min_columns: int = MIN_COLUMNS
 ) -> DataFrame:
     """Read a stored table back, hold its size against the thresholds and count its nulls, one row per check."""
-    stored = read_stored(spark, folder)
-    report_preview(folder, stored, 10)
+    stored = read_stored(spark, table_folder)
+    report_preview(table_folder, stored, 10)
     found = profile(stored)
+    sizes = [("row_count", found.rows, min_rows), ("column_count", found.columns, min_columns)]
     checks = []
-    for name, observed, threshold in [("row_count", found.rows, min_rows), ("column_count", found.columns, min_columns)]:
+    for name, observed, threshold in sizes:
         checks.append((name, observed, threshold, observed > threshold))
         if observed <= threshold:
-            log.warning("%s: %s is %d, not above %d", folder, name, observed, threshold)
+            log.warning("%s: %s is %d, not above %d", table_folder, name, observed, threshold)
     checks += [(f"nulls_{column}", nulls, None, None) for column, nulls in found.nulls.items()]
     return local_table(spark, checks, "check_name string, observed bigint, threshold bigint, passed boolean")
 
@@ -50,7 +51,7 @@ def summarize_datasets(
 ) -> DataFrame:
     """One line for each raw table and one for the stored enriched table, which alone is held against the thresholds."""
     spark = tables.spark
-    contents = {dataset.name: tables.raw(dataset) for dataset in RAW_DATASETS}
+    contents = {dataset.name: tables.read(dataset) for dataset in RAW_DATASETS}
     contents["enriched"] = read_stored(spark, enriched_folder)
     roles = {dataset.name: dataset.role for dataset in RAW_DATASETS}
     roles["enriched"] = "Sales joined with features and stores, read by all reports and models"

@@ -9,6 +9,7 @@ from tillscope.enrichment.enrich import scratch_enriched_table
 from tillscope.operators.frequent import heavy_keys
 from tillscope.quality.completeness import count_nulls, summarize_datasets, verify_stored_table
 from tillscope.quality.keys import join_coverage, missing_weeks, repeated_keys
+from tillscope.quality.revisions import revision_summary
 from tillscope.sources.schemas import SALES_KEY, SERIES_KEY
 from tillscope.sources.tables import FEATURES, RAW_DATASETS, SALES, SCORING, Tables
 
@@ -16,7 +17,7 @@ from tillscope.sources.tables import FEATURES, RAW_DATASETS, SALES, SCORING, Tab
 def null_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """The missing values in every column of the four raw tables."""
     tables = Tables(spark, data_folder)
-    return count_nulls(spark, {dataset.name: tables.raw(dataset) for dataset in RAW_DATASETS})
+    return count_nulls(spark, {dataset.name: tables.read(dataset) for dataset in RAW_DATASETS})
 
 
 def verify_enriched_table(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -33,7 +34,7 @@ def key_uniqueness_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """The repeated keys of the raw tables, which would double-count sales or multiply rows in a join."""
     tables = Tables(spark, data_folder)
     audits = [
-        repeated_keys(tables.raw(dataset), key).select(F.lit(dataset.name).alias("table_name"), "*")
+        repeated_keys(tables.read(dataset), key).select(F.lit(dataset.name).alias("table_name"), "*")
         for dataset, key in [(SALES, SALES_KEY), (FEATURES, ("store", "week_date")), (SCORING, SALES_KEY)]
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), audits)
@@ -53,3 +54,9 @@ def missing_week_gaps(spark: SparkSession, data_folder: str) -> DataFrame:
 def heavy_sales_keys(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stores and departments that hold at least one percent of all sales rows."""
     return heavy_keys(Tables(spark, data_folder).sales, SERIES_KEY)
+
+
+def feed_revision_summary(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Per month, how much the feed adds to the sales history and how much of it the feed restates."""
+    tables = Tables(spark, data_folder)
+    return revision_summary(tables.sales, tables.feed)

@@ -59,7 +59,8 @@ def external_factor_correlation(sales: DataFrame, features: DataFrame, *, min_pa
 
     Reads raw features, not the enriched table, whose zeros for unknown values would distort it.
     """
-    conditions = weekly_conditions(features, FACTORS).withColumn("markdown_total", without_noise(F.col("markdown_total")))
+    markdown = without_noise(F.col("markdown_total"))
+    conditions = weekly_conditions(features, FACTORS).withColumn("markdown_total", markdown)
     amount = F.col("weekly_sales")
     paired = join_lookup(sales.where(amount.isNotNull()), conditions, CONDITIONS_KEY, "inner")
     per_factor = [

@@ -50,7 +50,8 @@ def store_holiday_cube(sales: DataFrame) -> DataFrame:
         sales_mean().alias("avg_weekly_sales"),
         record_count().alias("record_count"),
     )
-    return decimals_to_doubles(cube).orderBy(F.asc_nulls_last("store"), F.asc_nulls_last("is_holiday"), "grouping_level")
+    totals_last = F.asc_nulls_last("store"), F.asc_nulls_last("is_holiday"), "grouping_level"
+    return decimals_to_doubles(cube).orderBy(*totals_last)
 
 
 def dashboard_sales_cube(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.functions.dates import count_days_within_year
-from tillscope.functions.money import decimals_to_doubles, percent, ratio
+from tillscope.functions.money import MONEY, decimals_to_doubles, percent, ratio
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, group_sales, sales_sum
@@ -33,7 +33,8 @@ def leading_departments(sales: DataFrame) -> DataFrame:
 def department_contribution(sales: DataFrame, stores: DataFrame | None = None, *, top: int = 3) -> DataFrame:
     """Each store's ``top`` departments and their share of its sales."""
     departments = computed_once(_department_sales(sales))
-    store_totals = departments.groupBy(F.col("store").alias("owner")).agg(F.sum("dept_sales").alias("store_total_sales"))
+    per_store = departments.groupBy(F.col("store").alias("owner"))
+    store_totals = per_store.agg(F.sum("dept_sales").alias("store_total_sales"))
     largest = _WITHIN_STORE.top_values(departments, "dept_rank", top)
     with_totals = largest.join(store_totals, F.col("store").eqNullSafe(F.col("owner")))
     shares = with_store_details(with_totals, stores).select(
@@ -48,6 +49,24 @@ def department_contribution(sales: DataFrame, stores: DataFrame | None = None, *
     return decimals_to_doubles(shares).orderBy("store", "dept_rank", "dept")
 
 
+def department_abc_classes(sales: DataFrame, *, a_percent: float = 80, b_percent: float = 95) -> DataFrame:
+    """Each store's departments with positive sales in classes, to show where shelf space and stock matter most.
+
+    From the best seller down, class A runs until ``a_percent`` of the store's sales are reached, B until
+    ``b_percent``, and C is the rest. Of departments with equal sales the lower number comes first.
+    """
+    selling = _department_sales(sales).where(F.col("dept_sales") > 0).select("store", "dept", "dept_sales")
+    running = Ranking("dept_sales", within=["store"], tie_break=["dept"]).positions(selling, weight="dept_sales")
+    reached, total = F.col("position"), F.col("group_size").cast(MONEY)
+    before = percent(reached - F.col("dept_sales"), total)
+    classes = running.select(
+        *selling.columns,
+        F.round(percent(reached, total), 2).alias("cumulative_percent"),
+        F.when(before < a_percent, "A").when(before < b_percent, "B").otherwise("C").alias("abc_class"),
+    )
+    return decimals_to_doubles(classes)
+
+
 def store_department_outliers(sales: DataFrame, stores: DataFrame | None = None, *, top: int = 20) -> DataFrame:
     """The ``top`` store departments whose sales lie furthest, in percent, from that department's mean over stores."""
     pairs = computed_once(_department_sales(sales).withColumnRenamed("dept_sales", "store_dept_sales"))

@@ -13,7 +13,7 @@ from tillscope.sources.schemas import MONTH
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def approx_sales_quantiles(sales: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
+def approx_sales_quantiles(sales: DataFrame, *, accuracy: int = 2000) -> DataFrame:
     """Quartiles and upper tail of weekly sales per department and year, off by at most 1/``accuracy`` of the rows."""
     amount = F.col("weekly_sales")
     groups = with_calendar(sales.where(amount.isNotNull())).groupBy("dept", "sales_year")

@@ -1,6 +1,6 @@
 """Reports that compare holiday weeks with normal ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
@@ -9,7 +9,7 @@ from tillscope.functions.money import decimals_to_doubles, percent, round_double
 from tillscope.functions.statistics import sample_stddev
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
-from tillscope.operators.totals import group_sales, record_count, roll_up, sales_mean
+from tillscope.operators.totals import amount_count, group_sales, record_count, roll_up, sales_mean
 
 _MEANS = ("avg_sales_holiday", "avg_sales_normal")
 
@@ -43,6 +43,35 @@ def type_holiday_statistics(sales: DataFrame, stores: DataFrame | None = None) -
     return decimals_to_doubles(statistics).orderBy("store_type", "is_holiday")
 
 
+def holiday_window_profile(sales: DataFrame, features: DataFrame, *, reach: int = 2) -> DataFrame:
+    """Each department's mean sales from ``reach`` weeks before a holiday to as many after, to time its stock.
+
+    weeks_from_holiday counts from the nearest holiday in the store's calendar, of two equally near the coming
+    one. sales_index is the mean over that in weeks further from any holiday, null unless this is above 0.
+    """
+    calendar = _weeks_from_holiday(features).where(F.abs("weeks_from_holiday") <= reach)
+    placed = join_lookup(sales.select("store", "week_date", "dept", "weekly_sales"), calendar, ["store", "week_date"])
+    means = group_sales(placed, "dept", "weeks_from_holiday").agg(
+        amount_count().alias("total_records"), sales_mean().cast("double").alias("avg_weekly_sales")
+    )
+    is_far = F.col("weeks_from_holiday").isNull()
+    usual = F.max(F.when(is_far, F.col("avg_weekly_sales"))).over(Window.partitionBy("dept"))
+    indexed = means.withColumn("sales_index", F.when(usual > 0, F.try_divide("avg_weekly_sales", usual)))
+    return indexed.where(~is_far & (F.col("total_records") > 0))
+
+
+def _weeks_from_holiday(features: DataFrame) -> DataFrame:
+    """Per store and week, the signed number of weeks since the nearest holiday, null if the store has none."""
+    weeks = features.groupBy("store", "week_date").agg(F.bool_or("is_holiday").alias("is_holiday"))
+    day = F.col("week_date")
+    holiday = F.last(F.when(F.col("is_holiday"), day), ignorenulls=True)
+    since, until = (
+        F.datediff(day, holiday.over(Window.partitionBy("store").orderBy(order))) for order in (day.asc(), day.desc())
+    )
+    nearest = F.when(since < -until, since).otherwise(F.coalesce(until, since))
+    return weeks.select("store", "week_date", F.round(nearest / 7).cast("int").alias("weeks_from_holiday"))
+
+
 def _holiday_and_normal(sales: DataFrame, *keys: str | Column) -> DataFrame:
     """Row counts and mean sales of holiday and normal weeks side by side. Unflagged rows are in neither."""
     holiday = F.col("is_holiday")

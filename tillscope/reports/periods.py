@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import month_number
+from tillscope.enrichment.late_joins import store_key, with_store_details
+from tillscope.functions.dates import month_number, with_calendar
 from tillscope.functions.money import decimals_to_doubles, percent, ratio
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.totals import group_sales, record_count, sales_mean, sales_sum
@@ -54,3 +55,26 @@ def monthly_year_over_year(sales: DataFrame) -> DataFrame:
     prior = F.col("prior_year_sales")
     growth = F.try_divide((F.col("monthly_sales") - prior).cast("double") * 100, prior)
     return decimals_to_doubles(compared.withColumn("growth_percent", F.when(prior > 0, growth)))
+
+
+def comparable_store_growth(sales: DataFrame, stores: DataFrame | None = None, *, lag_days: int = 364) -> DataFrame:
+    """Like-for-like growth per month and store type, over the store weeks that also had sales ``lag_days`` before.
+
+    Unlike a comparison of whole months, it isn't moved by openings, closings or a month's number of Fridays.
+    """
+    weeks = group_sales(sales, *store_key(sales), "week_date").agg(sales_sum().alias("now"))
+    year_before = Window.partitionBy("store").orderBy(F.unix_date("week_date")).rangeBetween(-lag_days, -lag_days)
+    dated = weeks.where(F.col("week_date").isNotNull())
+    pairs = dated.withColumn("before", F.max("now").over(year_before)).dropna(subset=["now", "before"])
+    per_store = with_calendar(pairs).groupBy(*store_key(sales), *MONTH).agg(
+        F.count("*").alias("weeks"), F.sum("now").alias("now"), F.sum("before").alias("before")
+    )
+    now, before = F.sum("now"), F.sum("before")
+    growth = with_store_details(per_store, stores).groupBy(*MONTH, "store_type").agg(
+        F.count("*").alias("comparable_stores"),
+        F.sum("weeks").alias("comparable_weeks"),
+        F.round(now, 2).alias("comparable_sales"),
+        F.round(before, 2).alias("prior_year_sales"),
+        F.when(before > 0, F.round(percent(now - before, before), 2)).alias("growth_percent"),
+    )
+    return decimals_to_doubles(growth).orderBy(*MONTH, "store_type")

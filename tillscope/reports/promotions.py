@@ -1,16 +1,19 @@
 """Reports on what markdowns do for sales."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, store_weeks, weekly_conditions, with_store_details
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import decimals_to_doubles, exact_sum, percent, ratio
+from tillscope.functions.money import MONEY, decimals_to_doubles, exact_sum, percent, ratio
 from tillscope.functions.promotions import has_markdown, has_no_markdown
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import RECORDS, amount_count, group_sales, record_count, sales_mean, sales_sum
-from tillscope.sources.schemas import CONDITIONS_KEY, SERIES_KEY
+from tillscope.sources.schemas import CONDITIONS_KEY, MARKDOWNS, SERIES_KEY
 
 
 def markdown_lift(
@@ -80,3 +83,34 @@ def department_markdown_lift(sales: DataFrame, features: DataFrame | None = None
     )
     lifted, base = F.col("avg_sales_with_markdown"), F.col("avg_sales_without_markdown")
     return decimals_to_doubles(pairs.where(lifted.isNotNull() & (base > 0))).withColumn("lift_ratio", lifted / base)
+
+
+def markdown_return_by_kind(
+    sales: DataFrame, features: DataFrame | None = None, stores: DataFrame | None = None
+) -> DataFrame:
+    """Per store type, the extra sales that go with each unit of money given up in each of the five kinds of markdown.
+
+    A week's extra sales are those above the store's mean in weeks without markdowns that have the same
+    holiday flag. They are shared among the week's positive markdowns by their size.
+    """
+    week_key = [*store_key(sales), "week_date", "is_holiday", *MARKDOWNS]
+    weeks = group_sales(store_weeks(sales, features, MARKDOWNS), *week_key).agg(
+        sales_sum().cast("double").alias("sold"), amount_count().alias("amounts")
+    )
+    spent = reduce(operator.add, (F.greatest(name, F.lit(0.0)) for name in MARKDOWNS))
+    alike = Window.partitionBy("store", "is_holiday")
+    usual = F.try_divide(*(F.sum(F.when(spent == 0, F.col(name))).over(alike) for name in ("sold", "amounts")))
+    judged = weeks.withColumn("return", F.try_divide(F.col("sold") - usual * F.col("amounts"), spent))
+    kinds = judged.dropna(subset="return").unpivot([*store_key(sales), "return"], list(MARKDOWNS), "kind", "markdown")
+    per_store = kinds.where(F.col("markdown") > 0).groupBy(*store_key(sales), "kind").agg(
+        F.count("*").alias("weeks"),
+        exact_sum(F.col("markdown")).alias("spent"),
+        exact_sum(F.col("markdown") * F.col("return")).alias("extra"),
+    )
+    returns = with_store_details(per_store, stores).groupBy("store_type", F.col("kind").alias("markdown_kind")).agg(
+        F.sum("weeks").alias("promotion_weeks"),
+        F.round(F.sum("spent"), 2).alias("total_markdown"),
+        F.round(F.sum("extra"), 0).alias("extra_sales"),
+        F.round(ratio(F.sum("extra"), F.sum("spent").cast(MONEY)), 4).alias("return_per_unit"),
+    )
+    return decimals_to_doubles(returns).orderBy("store_type", "markdown_kind")

@@ -70,6 +70,12 @@ def department_markdown_lift(spark: SparkSession, data_folder: str) -> DataFrame
     return promotions.department_markdown_lift(tables.sales, tables.features)
 
 
+def markdown_return_by_kind(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The extra sales per unit of money given up, for each kind of markdown and store type."""
+    tables = Tables(spark, data_folder)
+    return promotions.markdown_return_by_kind(tables.sales, tables.features, tables.stores)
+
+
 def economic_condition_sales(spark: SparkSession, data_folder: str) -> DataFrame:
     """Sales under each mix of fuel price, price index and unemployment."""
     tables = Tables(spark, data_folder)
@@ -93,6 +99,12 @@ def holiday_department_ranking(spark: SparkSession, data_folder: str) -> DataFra
     return holidays.holiday_department_ranking(Tables(spark, data_folder).sales)
 
 
+def holiday_window_profile(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How each department's sales build up before a holiday and fall off after it."""
+    tables = Tables(spark, data_folder)
+    return holidays.holiday_window_profile(tables.sales, tables.features)
+
+
 def type_holiday_statistics(spark: SparkSession, data_folder: str) -> DataFrame:
     """Mean and spread of sales by store type and holiday flag."""
     tables = Tables(spark, data_folder)
@@ -110,6 +122,11 @@ def department_contribution(spark: SparkSession, data_folder: str) -> DataFrame:
     return departments.department_contribution(tables.sales, tables.stores)
 
 
+def department_abc_classes(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each store's departments in the classes A, B and C, which make 80, 15 and 5 percent of its sales."""
+    return departments.department_abc_classes(Tables(spark, data_folder).sales)
+
+
 def store_department_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The twenty store departments furthest from their department's mean."""
     tables = Tables(spark, data_folder)
@@ -147,6 +164,12 @@ def monthly_year_over_year(spark: SparkSession, data_folder: str) -> DataFrame:
     return periods.monthly_year_over_year(Tables(spark, data_folder).sales)
 
 
+def comparable_store_growth(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Like-for-like growth per month and store type, without the effect of openings and closings."""
+    tables = Tables(spark, data_folder)
+    return periods.comparable_store_growth(tables.sales, tables.stores)
+
+
 def type_year_holiday_cube(spark: SparkSession, data_folder: str) -> DataFrame:
     """Sales by store type, year and holiday group, with all subtotals."""
     tables = Tables(spark, data_folder)

@@ -25,6 +25,7 @@ class Report:
 
     @property
     def name(self) -> str:
+        """The name under which the report is stored and listed."""
         return self.build.__name__
 
     def controls(self) -> list[Column]:

@@ -12,58 +12,74 @@ from tillscope.sources import schemas
 
 
 @dataclass(frozen=True)
-class Dataset:
-    """One of the four raw datasets: its table name, the name of its CSV files and what it holds."""
+class Table:
+    """An input table's name and declared schema."""
 
     name: str
-    file_name: str
     schema: StructType
+
+
+@dataclass(frozen=True)
+class Dataset(Table):
+    """One of the four raw tables that also come as CSV: the name of these files and what they hold."""
+
+    file_name: str
     role: str
 
 
-SALES = Dataset("dept_week_sales", "train.csv", schemas.SALES, "Weekly sales per store and department")
-FEATURES = Dataset("store_week_features", "features.csv", schemas.FEATURES, "Weather, prices and promotions per week")
-STORES = Dataset("stores", "stores.csv", schemas.STORES, "Type and floor area of each store")
-SCORING = Dataset("scoring_weeks", "test.csv", schemas.SCORING, "Future weeks to forecast")
+SALES = Dataset("dept_week_sales", schemas.SALES, "train.csv", "Weekly sales per store and department")
+FEATURES = Dataset("store_week_features", schemas.FEATURES, "features.csv", "Weather, prices and promotions per week")
+STORES = Dataset("stores", schemas.STORES, "stores.csv", "Type and floor area of each store")
+SCORING = Dataset("scoring_weeks", schemas.SCORING, "test.csv", "Future weeks to forecast")
 RAW_DATASETS = (SALES, FEATURES, STORES, SCORING)
+FEED = Table("sales_feed", schemas.FEED)
+UPLOADS = Table("csv_uploads", schemas.UPLOADS)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder, with the table's declared schema."""
+    """The input tables in one folder."""
 
     spark: SparkSession
     folder: str
 
-    def raw(self, dataset: Dataset) -> DataFrame:
-        return self._read(dataset.name, dataset.schema)
+    def path(self, table: Table) -> str:
+        """Where a table lies, as one Parquet file or a folder of them."""
+        return f"{self.folder}/{table.name}.parquet"
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's rows, with its declared schema."""
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     @property
     def sales(self) -> DataFrame:
-        return self.raw(SALES)
+        """The closed history of weekly sales. Keys may repeat, with equal or different amounts."""
+        return self.read(SALES)
 
     @property
     def features(self) -> DataFrame:
-        return self.raw(FEATURES)
+        """Each store's weekly conditions. Rows with the same store and week are copies."""
+        return self.read(FEATURES)
 
     @property
     def stores(self) -> DataFrame:
-        return self.raw(STORES)
+        """One row per listed store."""
+        return self.read(STORES)
 
     @property
     def scoring(self) -> DataFrame:
-        return self.raw(SCORING)
+        """The weeks to forecast. Rows with the same key are copies."""
+        return self.read(SCORING)
 
     @property
     def feed(self) -> DataFrame:
-        return self._read("sales_feed", schemas.FEED)
+        """New weeks and corrections, sent after the history was closed. Rows with the same report_id are copies."""
+        return self.read(FEED)
 
     @property
     def uploads(self) -> DataFrame:
-        return self._read("csv_uploads", schemas.UPLOADS)
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        """One row per uploaded file, with its whole text."""
+        return self.read(UPLOADS)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillscope.plans.sizing import is_small
 from tillscope.sources.files import Folder
 from tillscope.sources.tables import local_table
 
@@ -46,6 +47,7 @@ class VersionedTable:
         return bisect_left(range(limit), True, key=lambda number: not self._has_version(number)) - 1
 
     def exists(self) -> bool:
+        """Whether any change has been completed."""
         return self._has_version(0)
 
     def partition_name(self) -> Column:
@@ -94,10 +96,13 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         """Write ``rows`` to a new folder and return the names of the partitions they filled."""
-        # Every task writes its own share of each partition: a shuffle would gather a heavy month in one task.
-        rows.write.parquet(path, partitionBy=self._partition_by)
         if not self._partition_by:
+            rows.write.parquet(path)
             return [_WHOLE_TABLE]
+        # Only a small change is gathered into one file per partition. Of a large one every task writes its own share.
+        cores = self._spark.sparkContext.defaultParallelism
+        arranged = rows.repartition(cores, *self._partition_by) if is_small(rows) else rows
+        arranged.write.parquet(path, partitionBy=self._partition_by)
         return Folder(self._spark, path).names("/".join(f"{column}=*" for column in self._partition_by))
 
     def _has_version(self, version: int) -> bool:

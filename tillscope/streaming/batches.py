@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 from tillscope.plans.execution import cached
 from tillscope.sources.files import Folder
 from tillscope.sources.sinks import store_table
+from tillscope.sources.tables import Table, Tables
 
 BATCH = "batch"
 MAX_FILES_PER_BATCH = 1000
+_DATA_FILES = "*.parquet"
 
 
 def read_inbox(
@@ -22,12 +24,17 @@ def read_inbox(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, inbox_folder: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table, unchanged, through a new inbox in ``batches`` or more batches, as for a backfill."""
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox_folder)
-    files = Folder(spark, inbox_folder).count("*.parquet")
-    return read_inbox(spark, inbox_folder, rows.schema, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
+def replay(tables: Tables, table: Table, inbox_folder: str, batches: int = 3) -> DataFrame:
+    """Stream a stored table, unchanged, in ``batches`` or more batches, as for a backfill.
+
+    A batch consists of whole files, so a table with too few is first copied into more in ``inbox_folder``.
+    """
+    spark, folder = tables.spark, tables.path(table)
+    if Folder(spark, folder).count(_DATA_FILES) < batches:
+        rows, folder = tables.read(table), inbox_folder
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    files = Folder(spark, folder).count(_DATA_FILES)
+    return read_inbox(spark, folder, table.schema, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_folder: str) -> DataStreamWriter:

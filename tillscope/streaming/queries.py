@@ -7,7 +7,7 @@ from tillscope.forecasting.jobs import Holdout
 from tillscope.sources.schemas import MONTH
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.sinks import save_model
-from tillscope.sources.tables import Tables
+from tillscope.sources.tables import FEED, UPLOADS, Tables
 from tillscope.sources.versioned import read_stored
 from tillscope.streaming.batches import drain, read_appended, replay
 from tillscope.streaming.monitoring import watch_feed
@@ -19,21 +19,21 @@ from tillscope.streaming.uploads import ingest_uploads
 def stream_csv_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load the uploads into typed tables batch by batch, and return the ledger of good and bad lines."""
     work = scratch_folder(spark, "upload-stream")
-    drain(ingest_uploads(replay(Tables(spark, data_folder).uploads, f"{work}/inbox"), work))
+    drain(ingest_uploads(replay(Tables(spark, data_folder), UPLOADS, f"{work}/inbox"), work))
     return read_appended(spark, f"{work}/ledger")
 
 
 def stream_enrich_feed(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every distinct report of the feed, enriched on arrival."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "enriched-feed")
-    drain(enrich_feed(replay(tables.feed, f"{work}/inbox"), tables.features, tables.stores, work))
+    drain(enrich_feed(replay(tables, FEED, f"{work}/inbox"), tables.features, tables.stores, work))
     return read_appended(spark, f"{work}/reports")
 
 
 def stream_store_week_totals(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each store's weekly total after all reports and corrections have arrived."""
     work = scratch_folder(spark, "store-weeks")
-    drain(track_store_weeks(replay(Tables(spark, data_folder).feed, f"{work}/inbox"), work))
+    drain(track_store_weeks(replay(Tables(spark, data_folder), FEED, f"{work}/inbox"), work))
     totals = read_stored(spark, f"{work}/totals")
     return totals.select("store", "week_date", "total_departments", "store_week_sales", "last_reported_at")
 
@@ -41,21 +41,21 @@ def stream_store_week_totals(spark: SparkSession, data_folder: str) -> DataFrame
 def stream_top_departments(spark: SparkSession, data_folder: str) -> DataFrame:
     """The three best-selling departments per week and store type after all reports have arrived."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "top-departments")
-    drain(track_top_departments(replay(tables.feed, f"{work}/inbox"), tables.stores, work))
+    drain(track_top_departments(replay(tables, FEED, f"{work}/inbox"), tables.stores, work))
     return read_stored(spark, f"{work}/leaders").drop(*MONTH)
 
 
 def stream_feed_quality(spark: SparkSession, data_folder: str) -> DataFrame:
     """Per day, the feed's repeated deliveries, missing values, unknown stores and late reports."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "feed-quality")
-    drain(watch_feed(replay(tables.feed, f"{work}/inbox"), tables.stores, work))
+    drain(watch_feed(replay(tables, FEED, f"{work}/inbox"), tables.stores, work))
     return read_stored(spark, f"{work}/days")
 
 
 def stream_sales_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The reports whose amount lies far from their store department's history."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "alerts")
-    drain(raise_alerts(replay(tables.feed, f"{work}/inbox"), tables.sales, work))
+    drain(raise_alerts(replay(tables, FEED, f"{work}/inbox"), tables.sales, work))
     return read_appended(spark, f"{work}/alerts")
 
 
@@ -63,5 +63,5 @@ def stream_forest_scoring(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save the sales forest, then score every distinct report with it on arrival."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "scored-feed")
     save_model(Holdout.train(enriched_once(spark, data_folder)).model, f"{work}/model")
-    drain(score_feed(replay(tables.feed, f"{work}/inbox"), tables.features, tables.stores, f"{work}/model", work))
+    drain(score_feed(replay(tables, FEED, f"{work}/inbox"), tables.features, tables.stores, f"{work}/model", work))
     return read_appended(spark, f"{work}/scores")

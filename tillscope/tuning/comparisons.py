@@ -1,5 +1,6 @@
 """The comparisons. Each returns its measurements and writes their gist as one CSV file."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tillscope.sources.sinks import write_summary_csv
 from tillscope.sources.tables import local_table
 from tillscope.tuning.timing import TimedReport, filled_cache, time_reports, timed, total_seconds
 
+log = logging.getLogger(__name__)
+
 CACHE_REPORTS = (
     Report(stores.yearly_store_ranking, "avg_sales"),
     Report(periods.monthly_revenue_share, "monthly_revenue"),
@@ -68,7 +71,9 @@ def compare_layouts(
     gist = [(label, count, *_times(runs)) for label, count, runs in measured]
     gist_schema = "label string, num_partitions int, agg1 double, agg2 double, agg3 double, total double"
     write_summary_csv(local_table(spark, gist, gist_schema), csv_folder, order_by=["label"])
-    outcome = verdict(*(total_seconds(runs) for _, _, runs in measured))
+    before, after = (total_seconds(runs) for _, _, runs in measured)
+    outcome = verdict(before, after)
+    log.info("The layout by store changed the time by %+.1f%%: %s", 100 * (after - before) / before, outcome)
     lines = [
         (label, run.report, run.result_rows, run.control_total, count, run.seconds, outcome)
         for label, count, runs in measured

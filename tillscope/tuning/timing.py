@@ -58,6 +58,7 @@ def time_reports(enriched: DataFrame, reports: Sequence[Report], repeats: int =
 
 
 def total_seconds(runs: Sequence[TimedReport]) -> float:
+    """The time that the reports took together."""
     return sum(run.seconds for run in runs)
 
 

@@ -82,7 +82,8 @@ def run_all(spark: SparkSession, input_folder: str, output_folder: str, *, stop_
     lines = []
     for order, (stage, job) in enumerate(STAGES.items(), start=1):
         if not finished.has(f"{stage}.json"):
-            finished.create_json(f"{stage}.json", {"run": number, "rows": job(_Run(spark, input_folder, output_folder))})
+            rows = job(_Run(spark, input_folder, output_folder))
+            finished.create_json(f"{stage}.json", {"run": number, "rows": rows})
         record = finished.read_json(f"{stage}.json")
         log.info("Stage %s finished in run %d with %d rows", stage, record["run"], record["rows"])
         lines.append((stage, order, record["run"], record["rows"]))
