@@ -35,7 +35,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 
 def assert_matches_sql(result: DataFrame, statement: str, data_folder: str) -> None:
     """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_folder)
+    assert_same_table(result.toArrow(), run_sql(statement, data_folder))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same column names, types and rows."""
     assert _types(actual) == _types(expected)
     assert_rows(tuples(actual), tuples(expected))
 

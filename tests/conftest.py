@@ -16,11 +16,15 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def large_settings() -> dict[str, str]:
+    """Under these every table counts as large and partitions stay apart, so that jobs run as they do at scale."""
+    return {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 @pytest.fixture
-def large_input(spark):
-    """Makes every table count as large and keeps partitions apart, so that jobs run as they do at scale."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with temporary_settings(spark, settings):
+def large_input(spark, large_settings):
+    with temporary_settings(spark, large_settings):
         yield
 
 

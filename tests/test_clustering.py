@@ -67,6 +67,13 @@ def test_saved_models_put_known_stores_back_in_their_clusters(assignments, clust
     assert_rows(placed.select("store", "cluster_id"), assignments.select("store", "cluster_id"))
 
 
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_fewer_stores_than_clusters_each_get_their_own(assignments, tmp_path, count):
+    few = assignments.drop("cluster_id", "silhouette").orderBy("store").limit(count)
+    clustered = stores.cluster_stores(few, str(tmp_path)).select("cluster_id", "silhouette")
+    assert_rows(clustered, [(number, 0.0 if count > 1 else None) for number in range(count)])
+
+
 def test_the_summary_holds_each_clusters_means(assignments):
     clusters = assignments.toPandas().groupby("cluster_id")
     for row in stores.summarize_clusters(assignments).collect():

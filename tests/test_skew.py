@@ -52,6 +52,16 @@ def test_a_lookup_is_hashed_while_its_partitions_pass_the_size_check(spark, fact
         assert joined.count() == 50_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_few_facts_cut_a_large_lookup_down_before_it_is_shuffled(spark, table, how):
+    few = table("key bigint, value int", [(1, 1), (1, 2), (None, 3), (-5, 4)])
+    lookup = spark.range(100_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        joined = join_lookup(few, lookup, ["key"], how)
+        assert "BroadcastHashJoin LeftSemi" in plan_text(joined)
+        assert_rows(joined, few.join(lookup, "key", how))
+
+
 def _count_versions(rows):
     return rows.distinct().groupBy("key").count()
 

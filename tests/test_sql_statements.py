@@ -1,19 +1,45 @@
 """Every query whose result is stated in SQL gives the same columns and rows as DuckDB does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
+from tests.odd_tables import write_tables
 from tillscope.catalog import named_queries
+from tillscope.session import temporary_settings
 from tillscope.sql_text import has_sql, load_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if has_sql(name)}
+# For each kind of input, the fixture that names its folder and whether its tables count as large.
+INPUTS = {
+    "sample": ("small_folder", False),
+    "odd": ("odd_folder", False),
+    "odd_as_large": ("odd_folder", True),
+    "empty": ("empty_folder", False),
+}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), load_sql(name), odd_folder)
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=INPUTS)
+def results(request, spark, large_settings) -> tuple[str, dict[str, Future]]:
+    """An input folder and the selected queries' results over it. They run side by side, as each leaves cores idle."""
+    fixture, as_large = INPUTS[request.param]
+    folder = request.getfixturevalue(fixture)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with temporary_settings(spark, large_settings if as_large else {}), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_taken_as_large(spark, large_input, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), load_sql(name), odd_folder)
+def test_the_query_matches_its_sql(results, name):
+    folder, found = results
+    assert_same_table(found[name].result(), run_sql(load_sql(name), folder))

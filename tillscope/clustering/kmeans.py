@@ -79,4 +79,5 @@ def refine_centres(points: DataFrame, centres: list[list[float]], max_iterations
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
     vectors = points.select(array_to_vector(F.col(FEATURES)).alias(FEATURE_VECTOR))
-    return KMeans(featuresCol=FEATURE_VECTOR, predictionCol="cluster_id", k=k, seed=seed).fit(vectors)
+    # The default solver fails where there are fewer distinct points than clusters.
+    return KMeans(featuresCol=FEATURE_VECTOR, predictionCol="cluster_id", k=k, seed=seed, solver="row").fit(vectors)

@@ -73,15 +73,20 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, with a ``lookup`` that has few rows per key.
 
-    A lookup that passes the size check is broadcast. A larger one is joined by shuffle with the hot
-    keys salted, and by hashing instead of sorting while each of its partitions passes the check.
+    A lookup that passes the size check is broadcast. A larger one is joined by shuffle, and by hashing
+    instead of sorting while each of its partitions passes the check. Few facts, such as a batch of a
+    stream, first cut it down to their keys; many facts have their hot keys salted.
+
     ``how`` is left, inner, left_semi or left_anti. ``keys_from`` may name a table with the same keys
-    as ``facts`` that is cheaper to sample.
+    as ``facts`` that is cheaper to read.
     """
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     method = "shuffle_hash" if is_small(lookup, parts=shuffle_partitions(facts.sparkSession)) else "merge"
-    if hot := HotKeys(facts if keys_from is None else keys_from, keys):
+    keyed = facts if keys_from is None else keys_from
+    if is_small(keyed):
+        lookup = lookup.join(F.broadcast(keyed.select(*keys).distinct()), list(keys), "left_semi")
+    elif hot := HotKeys(keyed, keys):
         facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [*keys, SALT]
     return facts.join(lookup.hint(method), list(keys), how).drop(SALT)
 

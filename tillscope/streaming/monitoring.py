@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.functions.dates import utc_date
+from tillscope.operators.skew import join_lookup
 from tillscope.sources.versioned import VersionedTable
 from tillscope.streaming.batches import for_each_batch
 from tillscope.streaming.reports import first_deliveries
@@ -46,6 +47,6 @@ def _counts_per_store(marked: DataFrame, stores: DataFrame, late_after_days: int
         F.count_if(is_report & F.col("is_holiday").isNull()).alias("null_flags"),
         F.count_if(is_report & (F.datediff(day, "week_date") > late_after_days)).alias("late_reports"),
     )
-    checked = counts.join(stores.select("store", F.lit(True).alias("is_listed")), "store", "left")
+    checked = join_lookup(counts, stores.select("store", F.lit(True).alias("is_listed")), ["store"])
     unlisted = F.when(F.col("is_listed"), 0).otherwise(F.col("reports"))
     return checked.withColumn("unlisted_store_reports", unlisted).select("report_day", *_COUNTS)
