@@ -1,8 +1,10 @@
 """Clustering against brute-force NumPy."""
 
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +14,7 @@ from tests.odd_tables import sales_rows
 from tillscope.clustering import queries, stores
 from tillscope.clustering.kmeans import sweep_cluster_counts
 from tillscope.clustering.seasons import monthly_shapes
+from tillscope.clustering.store_features import CLUSTER_INPUTS
 from tillscope.enrichment.enrich import scratch_enriched_table
 from tillscope.sql_text import load_sql
 
@@ -95,6 +98,43 @@ def test_new_stores_get_the_nearest_centre_once_per_version_of_their_details(spa
     assert slots["Z"] == slots[None] != slots["A"]
 
 
+def half_up(value: float, places: int) -> float:
+    return float(Decimal(f"{value:.9f}").quantize(Decimal(10) ** -places, ROUND_HALF_UP))
+
+
+def described_by_pandas(rows: pd.DataFrame) -> list[float]:
+    """The seven numeric features of the store that these enriched rows belong to; NaN where one is unknown."""
+    weeks = rows.groupby("week_date", dropna=False).weekly_sales.sum()
+    size, total = rows.store_size.iloc[0], rows.weekly_sales.sum()
+    return [
+        size,
+        rows.dept.nunique(),
+        half_up(weeks.mean(), 2),
+        half_up(total / (size or np.nan), 4),
+        half_up(weeks.std() / (weeks.mean() or np.nan), 4),
+        half_up(rows.markdown_total.mean(), 2),
+        half_up(rows.weekly_sales[rows.is_holiday.eq(True)].sum() / (total or np.nan), 4),
+    ]
+
+
+def test_new_stores_are_scaled_like_the_chain_and_rows_without_a_store_are_left_out(spark, medium_folder):
+    chain = run_sql(load_sql("store_operational_features"), medium_folder).to_pandas()
+    types = sorted(chain.store_type.dropna().unique(), key=lambda name: (-chain.store_type.eq(name).sum(), name))
+    numbers = chain[list(CLUSTER_INPUTS)]
+    medians = numbers.quantile(0.5, interpolation="lower")
+    points = np.column_stack([numbers.fillna(medians), *(chain.store_type.eq(name) for name in types)])
+
+    uploaded = run_sql(load_sql("csv_to_enriched_table"), medium_folder).to_pandas().query("weekly_sales >= 0")
+    assert uploaded.store.isna().any()
+    expected = []
+    versions = uploaded.dropna(subset="store").groupby(["store", "store_type", "store_size"], dropna=False)
+    for (store, kind, _), rows in versions:
+        described = np.array(described_by_pandas(rows))
+        point = [*np.where(np.isnan(described), medians, described), *(kind == name for name in types)]
+        expected.append((int(store), list((point - points.mean(axis=0)) / points.std(axis=0, ddof=1))))
+    assert_rows(queries.assign_new_stores(spark, medium_folder).select("store", "features"), expected)
+
+
 def test_type_silhouettes_equal_those_from_all_pairs(spark, odd_folder):
     rows = prepared_rows(odd_folder)
     distances = pair_distances(*[[row[3][:7] for row in rows]] * 2)

@@ -26,9 +26,10 @@ def operational_features(
 ) -> DataFrame:
     """Describe each store by size, efficiency, stability, promotions and holiday share, from its valid sales.
 
-    Like a report, this takes the enriched table alone or the three raw tables.
+    Like a report, this takes the enriched table alone or the three raw tables. Rows without a store,
+    which CSV files may hold, are left out.
     """
-    valid, key = valid_sales(sales), store_key(sales)
+    valid, key = valid_sales(sales).where(F.col("store").isNotNull()), store_key(sales)
     dates = group_sales(store_weeks(valid, features, ["markdown_total"]), *key, "week_date").agg(
         sales_sum().alias("sales"),
         sales_sum(F.col("is_holiday")).alias("holiday_sales"),

@@ -15,6 +15,7 @@ from tillscope.learning.layout import NothingToTrainOn
 from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, Preparation
 from tillscope.operators.profile import store_and_report
 from tillscope.operators.ranking import Ranking
+from tillscope.plans.execution import together
 from tillscope.sources.enriched import read_enriched
 from tillscope.sources.sinks import save_model, store_table
 
@@ -41,8 +42,13 @@ def build_store_features(spark: SparkSession, enriched_folder: str, output_folde
 def prepare_stores(store_features: DataFrame, output_folder: str) -> DataFrame:
     """Save the fitted preparation as ``preparation`` and the stores with their scaled vectors as ``vectors``."""
     preparation = fit_store_preparation(store_features)
-    save_model(preparation, f"{output_folder}/preparation")
-    return store_table(preparation.transform(store_features).drop(FEATURE_VECTOR), f"{output_folder}/vectors")
+    vectors = preparation.transform(store_features).drop(FEATURE_VECTOR)
+    _, stored = together(
+        store_features.sparkSession,
+        lambda: save_model(preparation, f"{output_folder}/preparation"),
+        lambda: store_table(vectors, f"{output_folder}/vectors"),
+    )
+    return stored
 
 
 def cluster_stores(store_features: DataFrame, output_folder: str, *, k: int = 4, seed: int = 42) -> DataFrame:

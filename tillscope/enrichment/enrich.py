@@ -10,6 +10,7 @@ from tillscope.functions.money import stable_sum
 from tillscope.functions.promotions import markdown_total
 from tillscope.operators.profile import report_shape, store_and_report
 from tillscope.operators.skew import join_lookup, stretch
+from tillscope.plans.execution import side_by_side
 from tillscope.plans.sizing import is_small, on_all_cores
 from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES
 from tillscope.sources.scratch import materialize, scratch_folder
@@ -60,8 +61,7 @@ def build_enriched_table(
     The size of each input and the nulls that remain in each column are reported.
     """
     tables = Tables(spark, input_folder)
-    for dataset in (SALES, FEATURES, STORES):
-        report_shape(dataset.name, tables.read(dataset))
+    side_by_side(spark, lambda table: report_shape(table.name, tables.read(table)), [SALES, FEATURES, STORES])
     return store_and_report("enriched", enriched_sales(tables), output_folder, partition_by)
 
 

@@ -13,7 +13,7 @@ from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.learning.layout import repeatable_layout
 from tillscope.learning.preparation import FEATURE_VECTOR, Preparation, fit_preparation
 from tillscope.operators.copies import COPY, number_mass_copies
-from tillscope.plans.execution import cached, side_by_side
+from tillscope.plans.execution import cached, side_by_side, together
 from tillscope.sources.schemas import CALENDAR, MEASURES, SALES_FIGURE
 
 MODEL_INPUTS = ("store", "dept", "store_size", "is_holiday", *CALENDAR, *MEASURES)
@@ -45,14 +45,15 @@ def fit_inputs(sales: DataFrame, stores: DataFrame | None = None) -> Preparation
 
 def train_models(training: DataFrame, regressors: Sequence[Estimator]) -> list[PipelineModel]:
     """Fit several regressors on all of the same enriched rows, with one preparation for them all."""
-    numbered = number_mass_copies(training, SALES_FIGURE)
+    spark, numbered = training.sparkSession, number_mass_copies(training, SALES_FIGURE)
     needed = numbered.select(*MODEL_INPUTS, "store_type", "week_date", "weekly_sales", COPY)
-    rows = repeatable_layout(needed, [*SALES_FIGURE, COPY])
-    preparation = fit_inputs(training)
+    rows, preparation = together(
+        spark, lambda: repeatable_layout(needed, [*SALES_FIGURE, COPY]), lambda: fit_inputs(training)
+    )
     vectors = preparation.transform(rows).select(FEATURE_VECTOR, "weekly_sales")
     # Each fit caches its own binned copy of the rows, so a cache of the vectors pays only if fits share it.
     with cached(vectors) if len(regressors) > 1 else nullcontext():
-        fitted = side_by_side(training.sparkSession, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
+        fitted = side_by_side(spark, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
     return [PipelineModel([preparation, trees]) for trees in fitted]
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_fields import is_good_line, split_fields, split_lines, typed_values
-from tillscope.plans.sizing import on_all_cores, shuffle_partitions
+from tillscope.plans.sizing import on_all_cores
 from tillscope.sources.tables import RAW_DATASETS, Dataset
 
 # An upload above this size is shared out among tasks, in blocks of this many lines.
 LONG_TEXT_BYTES = 1_000_000
-LINES_PER_BLOCK = 10_000
+LINES_PER_BLOCK = 2000
 
 
 def uploads_of(uploads: DataFrame, *datasets: Dataset) -> DataFrame:
@@ -33,7 +33,7 @@ def numbered_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         lambda first: F.struct(first.alias("first_line"), F.slice("lines", first, LINES_PER_BLOCK).alias("lines")),
     )
     cut = uploads.where(is_long).select(*kept, lines).select(*kept, F.inline(blocks))
-    pieces = whole.union(cut.repartition(shuffle_partitions(uploads.sparkSession)))
+    pieces = whole.union(cut.repartition("upload_id", "first_line"))
     placed = pieces.select(*kept, "first_line", F.posexplode("lines").alias("offset", "line_text"))
     line_number = (F.col("first_line") + F.col("offset")).alias("line_number")
     return placed.where(F.col("line_text") != "").select(*kept, line_number, "line_text")
@@ -70,9 +70,9 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("is_good")).select("upload_id", "line_number", "file_name", reason, "line_text")
 
 
-def uploaded_rows(uploads: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+def uploaded_rows(uploads: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed rows that all uploads of one dataset hold."""
-    return good_rows(check_uploads(uploads, [dataset]), dataset, keep)
+    return good_rows(check_uploads(uploads, [dataset]), dataset)
 
 
 def _by_dataset(datasets: Sequence[Dataset], value: Callable[[Dataset], Column]) -> Column:

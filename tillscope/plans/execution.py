@@ -4,7 +4,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,11 @@ def side_by_side(
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run different jobs side by side, and return their results in order."""
+    return side_by_side(spark, lambda job: job(), jobs, at_once=len(jobs))
+
+
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints, as text. Mode 'extended' gives the logical plans as well."""
     with redirect_stdout(io.StringIO()) as text:

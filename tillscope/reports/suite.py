@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillscope.enrichment.late_joins import store_key, store_weeks
 from tillscope.functions.money import exact_sum
 from tillscope.operators.totals import roll_up
-from tillscope.plans.execution import cached, side_by_side
+from tillscope.plans.execution import side_by_side
 from tillscope.reports import conditions, cubes, departments, holidays, periods, promotions, stores
 from tillscope.sources.enriched import read_enriched
+from tillscope.sources.scratch import materialize
 from tillscope.sources.sinks import store_table
 
 
@@ -58,18 +59,18 @@ BUSINESS_REPORTS = (*WEEKLY_REPORTS, *DEPARTMENT_REPORTS)
 def run_report_suite(spark: SparkSession, enriched_folder: str, output_folder: str) -> DataFrame:
     """Store each business report in full under ``output_folder/<report>``, and return one control line per report.
 
-    The enriched table is scanned twice, into two cached rollups that serve all twelve reports.
+    The enriched table is scanned twice, into two stored rollups that serve all twelve reports.
     """
     enriched = read_enriched(spark, enriched_folder)
-    with (
-        cached(store_weeks(enriched, None, ["markdown_total", "fuel_price", "cpi", "unemployment"])) as by_week,
-        cached(roll_up(enriched, *store_key(enriched), "dept")) as by_department,
-    ):
-        side_by_side(spark, lambda rollup: rollup.count(), [by_week, by_department])
+    rollups = [
+        store_weeks(enriched, None, ["markdown_total", "fuel_price", "cpi", "unemployment"]),
+        roll_up(enriched, *store_key(enriched), "dept"),
+    ]
+    by_week, by_department = side_by_side(spark, materialize, rollups)
 
-        def deliver(report: Report) -> DataFrame:
-            rows = report.build(by_week if report in WEEKLY_REPORTS else by_department)
-            stored = store_table(rows, f"{output_folder}/{report.name}")
-            return stored.agg(F.lit(report.name).alias("report"), *report.controls())
+    def deliver(report: Report) -> DataFrame:
+        rows = report.build(by_week if report in WEEKLY_REPORTS else by_department)
+        stored = store_table(rows, f"{output_folder}/{report.name}")
+        return stored.agg(F.lit(report.name).alias("report"), *report.controls())
 
-        return reduce(DataFrame.union, side_by_side(spark, deliver, BUSINESS_REPORTS))
+    return reduce(DataFrame.union, side_by_side(spark, deliver, BUSINESS_REPORTS, at_once=6))

@@ -11,7 +11,7 @@ from tillscope.sources.files import Folder
 # Keeps blanks around text, and doubles quotes as spreadsheets expect.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # The entries that Spark puts in the folder of a table and in that of a model.
-_TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc}"
 _MODEL_ENTRIES = "{metadata,data,stages,treesMetadata}"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.ingest.lines import check_uploads, rejected_lines, uploaded_rows, uploads_of
+from tillscope.ingest.lines import check_uploads, good_rows, rejected_lines, uploads_of
 from tillscope.plans.execution import side_by_side
 from tillscope.sources.tables import RAW_DATASETS
 from tillscope.streaming.batches import append_batch, for_each_batch
@@ -19,8 +19,9 @@ def ingest_uploads(uploads: DataFrame, output_folder: str) -> DataStreamWriter:
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        tables = {dataset.name: uploaded_rows(batch, dataset, keep=["upload_id"]) for dataset in RAW_DATASETS}
-        tables["quarantine"] = rejected_lines(check_uploads(batch))
+        checked = check_uploads(batch)
+        tables = {dataset.name: good_rows(checked, dataset, keep=["upload_id"]) for dataset in RAW_DATASETS}
+        tables["quarantine"] = rejected_lines(checked)
 
         def append(name: str) -> DataFrame:
             return append_batch(tables[name], f"{output_folder}/{name}", number)
