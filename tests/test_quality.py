@@ -1,4 +1,6 @@
-from datetime import timedelta
+import random
+from datetime import date, timedelta
+from itertools import accumulate, pairwise
 
 from pyspark.sql import functions as F
 
@@ -56,6 +58,15 @@ def test_gaps_lie_between_weeks_with_an_amount(table):
     assert missing_weeks(sales).collect() == [(1, 1, friday(1), friday(2), 2)]
 
 
+def test_gaps_of_any_length_are_found_over_many_years(table):
+    chance, first = random.Random(5), date(1965, 1, 1)
+    steps = [1] * 200 + chance.choices([1, 2, 3, 61, 62, 63, 200], [60, 20, 9, 3, 3, 3, 2], k=400)
+    days = [first + timedelta(weeks=week) for week in accumulate(steps)]
+    week = timedelta(weeks=1)
+    expected = [(1, 1, a + week, b - week, (b - a) // week - 1) for a, b in pairwise(days) if b - a > week]
+    assert_rows(missing_weeks(table(schemas.SALES, [(1, 1, day, 1.0, False) for day in days])), expected)
+
+
 def test_a_key_with_exactly_the_share_is_found_among_many_light_ones(spark):
     number = F.col("id")
     key = F.when(number % 100 == 0, -1).when((number % 100 == 1) & (number > 1), -2).otherwise(number)

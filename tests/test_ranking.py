@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillscope.operators.ranking import Ranking, lower_medians
+from tillscope.session import temporary_settings
 
 SCHEMA = "id int, team string, score int"
 
@@ -67,6 +68,14 @@ def test_positions_and_top_rows(players):
     assert_rows(ranking.top_rows(players, "place", 3), [row[:-1] for row in expected if row[-2] <= 3])
 
 
+@pytest.mark.parametrize("top", [Ranking.top_values, Ranking.top_rows])
+def test_a_top_list_too_long_to_cut_early_is_the_same(spark, players, top):
+    ranking = Ranking("score", ["team"], ["id"])
+    expected = top(ranking, players, "place", 3).collect()
+    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        assert_rows(top(ranking, players, "place", 3), expected)
+
+
 def test_no_rows_give_no_ranks(players):
     assert Ranking("score", tie_break=["id"]).rank(players.where("id < 0"), "place").count() == 0
 

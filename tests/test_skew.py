@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def test_hot_keys_are_cut_to_about_one_partition_each(facts):
     assert pieces.agg(F.max("count")).first()[0] <= 1.2 * 60_000 / 8
 
 
+def test_a_row_keeps_its_salt_when_its_partition_comes_back_in_another_order(facts):
+    hot, reordered = HotKeys(facts, ["key"]), facts.sortWithinPartitions(F.rand(1))
+    assert Counter(hot.scatter(facts).collect()) == Counter(hot.scatter(reordered).collect())
+
+
 def test_only_hot_keys_are_replicated(facts, lookup):
     copies = HotKeys(facts, ["key"]).replicate(lookup).where(F.col(SALT) > 0)
     assert {row.key for row in copies.collect()} == {0, None}

@@ -13,7 +13,8 @@ WITH described AS ({{store_operational_features}}), unscaled AS (
             *,
             (
                 SELECT list(store_type ORDER BY frequency DESC, store_type)
-                FROM (SELECT store_type, count(*) AS frequency FROM described WHERE store_type IS NOT NULL GROUP BY store_type)
+                FROM (SELECT store_type, count(*) AS frequency
+                    FROM described WHERE store_type IS NOT NULL GROUP BY store_type)
             ) AS slot_types
         FROM described
     )

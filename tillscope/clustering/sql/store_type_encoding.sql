@@ -1,6 +1,7 @@
 SELECT
     store, store_type,
-    (CASE WHEN store_type IS NULL THEN len(slot_types) ELSE list_position(slot_types, store_type) - 1 END)::INT AS type_index,
+    (CASE WHEN store_type IS NULL THEN len(slot_types) ELSE list_position(slot_types, store_type) - 1 END)::INT
+        AS type_index,
     [(slot IS NOT DISTINCT FROM store_type)::DOUBLE FOR slot IN slot_types] AS type_slots
 FROM (
     SELECT

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.late_joins import store_key, store_weeks, with_store_details
+from tillscope.enrichment.late_joins import store_key, with_measures, with_store_details
 from tillscope.forecasting.splits import valid_sales
 from tillscope.functions.money import decimals_to_doubles, exact_sum, ratio, round_double
 from tillscope.functions.statistics import sample_stddev
@@ -30,7 +30,7 @@ def operational_features(
     which CSV files may hold, are left out.
     """
     valid, key = valid_sales(sales).where(F.col("store").isNotNull()), store_key(sales)
-    dates = group_sales(store_weeks(valid, features, ["markdown_total"]), *key, "week_date").agg(
+    dates = group_sales(with_measures(valid, features, ["markdown_total"]), *key, "week_date").agg(
         sales_sum().alias("sales"),
         sales_sum(F.col("is_holiday")).alias("holiday_sales"),
         exact_sum(F.col("markdown_total"), times=F.col(RECORDS)).alias("markdowns"),

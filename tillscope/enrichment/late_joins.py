@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillscope.functions.promotions import markdown_total
-from tillscope.operators.totals import roll_up
+from tillscope.operators.totals import as_rollup, roll_up
 from tillscope.sources.schemas import CONDITIONS_KEY, STORE_DETAILS, require_columns
 
 
@@ -30,12 +30,19 @@ def weekly_conditions(features: DataFrame, measures: Sequence[str]) -> DataFrame
     return chosen.dropDuplicates(list(CONDITIONS_KEY))
 
 
-def store_weeks(sales: DataFrame, features: DataFrame | None, measures: Sequence[str]) -> DataFrame:
-    """A rollup per store, week and holiday flag with the named measures, 0 where they are unknown."""
-    week_key = [*store_key(sales), "week_date", "is_holiday"]
+def week_key(sales: DataFrame) -> list[str]:
+    """The columns to group by for one row per store, week and holiday flag, which share their measures."""
+    return [*store_key(sales), "week_date", "is_holiday"]
+
+
+def with_measures(sales: DataFrame, features: DataFrame | None, measures: Sequence[str]) -> DataFrame:
+    """A rollup at least as fine as :func:`week_key`, with the named measures, 0 where they are unknown.
+
+    Without ``features`` the measures are there already, and the rows needn't be grouped yet.
+    """
     if features is None:
         require_columns(sales, measures)
-        return roll_up(sales, *week_key, *measures)
+        return as_rollup(sales)
     # Both sides are grouped by the join key, so the join adds no shuffle of its own.
-    joined = roll_up(sales, *week_key).join(weekly_conditions(features, measures), list(CONDITIONS_KEY), "left")
-    return joined.fillna(0.0, list(measures))
+    weeks = roll_up(sales, *week_key(sales))
+    return weeks.join(weekly_conditions(features, measures), list(CONDITIONS_KEY), "left").fillna(0.0, list(measures))

@@ -9,6 +9,7 @@ FROM (
         last_value(cpi IGNORE NULLS) OVER so_far AS cpi,
         last_value(unemployment IGNORE NULLS) OVER so_far AS unemployment,
         known_before
-    FROM (SELECT DISTINCT *, list_count([temperature, fuel_price, cpi, unemployment]) AS known_before FROM store_week_features)
+    FROM (SELECT DISTINCT *, list_count([temperature, fuel_price, cpi, unemployment]) AS known_before
+        FROM store_week_features)
     WINDOW so_far AS (PARTITION BY store ORDER BY week_date)
 )

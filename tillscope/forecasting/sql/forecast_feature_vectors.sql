@@ -15,7 +15,8 @@ SELECT
     list_concat(
         [
             store, dept, coalesce(store_size, median_size, 0), (is_holiday IS TRUE)::INT, sales_year, sales_month,
-            week_of_year, temperature, fuel_price, markdown1, markdown2, markdown3, markdown4, markdown5, cpi, unemployment
+            week_of_year, temperature, fuel_price, markdown1, markdown2, markdown3, markdown4, markdown5, cpi,
+                unemployment
         ]::DOUBLE[],
         [(slot IS NOT DISTINCT FROM store_type)::DOUBLE FOR slot IN slot_types]
     ) AS features

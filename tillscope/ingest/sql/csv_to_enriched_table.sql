@@ -4,7 +4,10 @@ SELECT
 FROM ({{ingest_sales_csv}}) s
 LEFT JOIN (SELECT DISTINCT * FROM ({{ingest_features_csv}})) f USING (store, week_date, is_holiday)
 LEFT JOIN (
-    SELECT DISTINCT TRY_CAST(cells[1] AS BIGINT) AS store, cells[2] AS store_type, TRY_CAST(cells[3] AS INT) AS store_size
+    SELECT DISTINCT
+        TRY_CAST(cells[1] AS BIGINT) AS store,
+        cells[2] AS store_type,
+        TRY_CAST(cells[3] AS INT) AS store_size
     FROM ({{checked_lines}})
     WHERE file_name = 'stores.csv' AND reason IS NULL
 ) d USING (store)

@@ -60,11 +60,16 @@ class Ranking:
 
         Spark applies the cut in every task before the shuffle, so only contenders travel.
         """
+        if not _cuts_early(rows, count):
+            return self.dense_rank(rows, name).where(F.col(name) <= count)
         window = Window.partitionBy(*self.within).orderBy(self._by_value())
         return rows.withColumn(name, F.dense_rank().over(window)).where(F.col(name) <= count)
 
     def top_rows(self, rows: DataFrame, name: str, count: int) -> DataFrame:
         """Keep and number the first ``count`` rows. Like :meth:`top_values`, this cuts before the shuffle."""
+        if not _cuts_early(rows, count):
+            first = self._standings(rows).where(F.col(_POSITION) <= count)
+            return first.select(*rows.columns, F.col(_POSITION).cast("int").alias(name))
         window = Window.partitionBy(*self.within).orderBy(self._by_value(), *self.tie_break)
         return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= count)
 
@@ -140,6 +145,11 @@ class Ranking:
         return slices.select(F.struct(*self.within, _SLICE).alias("_slice_key"), shift.alias("_shift"))
 
 
+def _cuts_early(rows: DataFrame, count: int) -> bool:
+    """Whether a top list is short enough for Spark to cut it before the shuffle."""
+    return count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def lower_medians(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, float]:
     """The exact lower median of each column that has a value. A row stands for ``weight`` rows."""
     if not columns:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import friday_of_week, week_number
@@ -10,7 +10,8 @@ from tillscope.operators.skew import per_key
 from tillscope.operators.totals import record_count, roll_up
 from tillscope.sources.schemas import CONDITIONS_KEY, INDICATORS, SERIES_KEY
 
-_WEEKS_PER_WORD = 64
+# Two bits short of a long, so that adding 1 can't overflow.
+_WEEKS_PER_WORD = 62
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,21 +62,18 @@ def missing_weeks(sales: DataFrame) -> DataFrame:
 def _reported_runs(sales: DataFrame) -> DataFrame:
     """Stretches of consecutive reported weeks, as first_week and last_week. Two stretches may touch.
 
-    Each reported week sets one bit, so a series shrinks to a few 64-bit words before it is shuffled.
+    Each reported week sets one bit, so a series shrinks to a few words before it is shuffled.
     """
     week = week_number(F.col("week_date"))
     offset = F.pmod(week, F.lit(_WEEKS_PER_WORD))
     reported = sales.where(F.col("weekly_sales").isNotNull()).groupBy(*SERIES_KEY, (week - offset).alias("base"))
     words = reported.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("bits"))
 
-    def weeks_without(neighbours: Column) -> Column:
-        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-        offsets = F.filter(F.sequence(F.lit(0), F.lit(_WEEKS_PER_WORD - 1)), lambda bit: F.bit_get(edges, bit) == 1)
-        return F.transform(offsets, lambda bit: F.col("base") + bit)
-
-    edges = words.select(
-        *SERIES_KEY,
-        weeks_without(F.shiftleft("bits", 1)).alias("first_week"),
-        weeks_without(F.shiftrightunsigned("bits", 1)).alias("last_week"),
+    starts = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    places = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WEEKS_PER_WORD - 1))))
+    onwards, first = F.call_function("shiftright", F.col("bits"), F.col("bit")), F.col("base") + F.col("bit")
+    # Adding 1 flips the stretch of ones at the low end, and the zero after it.
+    length = F.bit_count(onwards.bitwiseXOR(onwards + 1)) - 1
+    return places.where(F.bit_get(starts, "bit") == 1).select(
+        *SERIES_KEY, first.alias("first_week"), (first + length - 1).alias("last_week")
     )
-    return edges.select(*SERIES_KEY, F.inline(F.arrays_zip("first_week", "last_week")))

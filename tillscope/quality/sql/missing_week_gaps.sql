@@ -1,4 +1,9 @@
-SELECT store, dept, earlier + 7 AS first_missing, friday - 7 AS last_missing, ((friday - earlier) // 7 - 1)::INT AS missing_weeks
+SELECT
+    store,
+    dept,
+    earlier + 7 AS first_missing,
+    friday - 7 AS last_missing,
+    ((friday - earlier) // 7 - 1)::INT AS missing_weeks
 FROM (
     SELECT *, lag(friday) OVER (PARTITION BY store, dept ORDER BY friday) AS earlier
     FROM (

@@ -1,4 +1,9 @@
-SELECT table_name, column_name, row_count, row_count - filled AS null_count, 100 * null_count / nullif(row_count, 0) AS null_percent
+SELECT
+    table_name,
+    column_name,
+    row_count,
+    row_count - filled AS null_count,
+    100 * null_count / nullif(row_count, 0) AS null_percent
 FROM (
     UNPIVOT (
         SELECT 'dept_week_sales' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM dept_week_sales

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.late_joins import store_key, store_weeks, weekly_conditions, with_store_details
+from tillscope.enrichment.late_joins import store_key, weekly_conditions, with_measures, with_store_details
 from tillscope.functions.labels import CPI_BANDS, FUEL_BANDS, UNEMPLOYMENT_BANDS, Bands
 from tillscope.functions.money import decimals_to_doubles, percent, ratio, without_noise
 from tillscope.functions.statistics import correlation
@@ -30,7 +30,7 @@ def economic_condition_sales(
     rows count for their type's mean but form no group. Stores without a type are left out.
     """
     bands = {"fuel_group": fuel_bands, "cpi_group": cpi_bands, "unemployment_group": unemployment_bands}
-    weeks = store_weeks(sales, features, [band.column for band in bands.values()])
+    weeks = with_measures(sales, features, [band.column for band in bands.values()])
     levels = [F.when(F.col(band.column).isNotNull(), band.label()).alias(name) for name, band in bands.items()]
     per_store = with_store_details(roll_up(weeks, *store_key(sales), *levels), stores)
     groups = group_sales(per_store.where(F.col("store_type").isNotNull()), "store_type", *bands).agg(

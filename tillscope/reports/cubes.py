@@ -56,8 +56,9 @@ def store_holiday_cube(sales: DataFrame) -> DataFrame:
 
 def dashboard_sales_cube(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     """Sales by year, month, store type and holiday flag; grouping_level adds 8, 4, 2 and 1 for those totalled over."""
-    per_store = with_store_details(roll_up(sales, *store_key(sales), *MONTH, "is_holiday"), stores)
-    cube = per_store.cube(*DASHBOARD_DIMENSIONS).agg(
+    # With a store's months in one task, that task passes the store on once per cell and not once per month.
+    per_store = roll_up(sales, *store_key(sales), *MONTH, "is_holiday").repartition("store")
+    cube = with_store_details(per_store, stores).cube(*DASHBOARD_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
         record_count().alias("total_records"),
         F.count_distinct("store").alias("total_stores"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.late_joins import store_key, store_weeks, weekly_conditions, with_store_details
+from tillscope.enrichment.late_joins import store_key, week_key, weekly_conditions, with_measures, with_store_details
 from tillscope.functions.labels import SIZE_BANDS, Bands
 from tillscope.functions.money import MONEY, decimals_to_doubles, exact_sum, percent, ratio
 from tillscope.functions.promotions import has_markdown, has_no_markdown
@@ -24,7 +24,7 @@ def markdown_lift(
     size_bands: Bands = SIZE_BANDS,
 ) -> DataFrame:
     """Mean sales with and without markdowns per store type and size group. The lift compares the rounded means."""
-    weeks = with_store_details(store_weeks(sales, features, ["markdown_total"]), stores)
+    weeks = with_store_details(with_measures(sales, features, ["markdown_total"]), stores)
     promoted, plain = has_markdown(), has_no_markdown()
     markdown_spent = exact_sum(F.when(promoted, F.col("markdown_total")), times=F.col(RECORDS))
     groups = group_sales(weeks, "store_type", size_bands.label().alias("size_group")).agg(
@@ -48,7 +48,7 @@ def promotion_dependency(
 ) -> DataFrame:
     """The stores of each type that make the largest share of their sales in promotion weeks."""
     promoted = has_markdown()
-    totals = group_sales(store_weeks(sales, features, ["markdown_total"]), *store_key(sales)).agg(
+    totals = group_sales(with_measures(sales, features, ["markdown_total"]), *store_key(sales)).agg(
         F.round(sales_sum(), 2).alias("total_sales"),
         F.coalesce(F.round(sales_sum(promoted), 2), F.lit(0)).alias("promo_sales"),
         F.round(percent(record_count(promoted), record_count()), 2).alias("promo_record_ratio"),
@@ -93,8 +93,7 @@ def markdown_return_by_kind(
     A week's extra sales are those above the store's mean in weeks without markdowns that have the same
     holiday flag. They are shared among the week's positive markdowns by their size.
     """
-    week_key = [*store_key(sales), "week_date", "is_holiday", *MARKDOWNS]
-    weeks = group_sales(store_weeks(sales, features, MARKDOWNS), *week_key).agg(
+    weeks = group_sales(with_measures(sales, features, MARKDOWNS), *week_key(sales), *MARKDOWNS).agg(
         sales_sum().cast("double").alias("sold"), amount_count().alias("amounts")
     )
     spent = reduce(operator.add, (F.greatest(name, F.lit(0.0)) for name in MARKDOWNS))

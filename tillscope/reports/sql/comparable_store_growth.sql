@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT store, store_type, week_date, sum(amount) AS total FROM ({{report_rows}}) WHERE amount IS NOT NULL GROUP BY ALL
+    SELECT store, store_type, week_date, sum(amount) AS total
+    FROM ({{report_rows}}) WHERE amount IS NOT NULL GROUP BY ALL
 )
 SELECT
     year(later.week_date)::INT AS sales_year,

@@ -3,7 +3,8 @@ WITH levels AS (
         store_type,
         ['Low', 'Medium', 'High'][1 + (fuel_price >= 3)::INT + (fuel_price > 3.7)::INT] || ' Fuel Price' AS fuel_group,
         ['Low', 'Medium', 'High'][1 + (cpi >= 150)::INT + (cpi > 220)::INT] || ' CPI' AS cpi_group,
-        ['Low', 'Medium', 'High'][1 + (unemployment >= 6)::INT + (unemployment > 9)::INT] || ' Unemployment' AS unemployment_group,
+        ['Low', 'Medium', 'High'][1 + (unemployment >= 6)::INT + (unemployment > 9)::INT] || ' Unemployment'
+            AS unemployment_group,
         round((avg(amount) OVER (PARTITION BY store_type))::DECIMAL(38, 8), 2) AS type_mean,
         amount
     FROM ({{report_rows}})

@@ -10,7 +10,8 @@ WITH factors AS (
 SELECT
     dept, factor,
     count(*) AS pair_count,
-    CASE WHEN count(DISTINCT weekly_sales) > 1 AND count(DISTINCT level) > 1 THEN corr(weekly_sales, level) END AS correlation
+    CASE WHEN count(DISTINCT weekly_sales) > 1
+        AND count(DISTINCT level) > 1 THEN corr(weekly_sales, level) END AS correlation
 FROM dept_week_sales JOIN factors USING (store, week_date, is_holiday)
 WHERE weekly_sales IS NOT NULL AND level IS NOT NULL
 GROUP BY dept, factor

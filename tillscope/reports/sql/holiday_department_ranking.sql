@@ -8,7 +8,9 @@ WITH means AS (
     FROM ({{report_rows}})
     GROUP BY dept
 ), lifts AS (
-    SELECT *, round((100 * avg_sales_holiday / avg_sales_normal - 100)::DECIMAL(38, 9), 2)::DOUBLE AS holiday_lift_percent
+    SELECT
+        *,
+        round((100 * avg_sales_holiday / avg_sales_normal - 100)::DECIMAL(38, 9), 2)::DOUBLE AS holiday_lift_percent
     FROM means
     WHERE avg_sales_holiday IS NOT NULL AND avg_sales_normal > 0
 )

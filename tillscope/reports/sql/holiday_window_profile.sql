@@ -6,13 +6,21 @@ WITH calendar AS (
     )
     GROUP BY ALL
 ), placed AS (
-    SELECT dept, weekly_sales::DECIMAL(28, 6) AS amount, CASE WHEN abs(distance) <= 2 THEN distance END AS weeks_from_holiday
+    SELECT
+        dept,
+        weekly_sales::DECIMAL(28, 6) AS amount,
+        CASE WHEN abs(distance) <= 2 THEN distance END AS weeks_from_holiday
     FROM dept_week_sales LEFT JOIN calendar USING (store, week_date)
     WHERE weekly_sales IS NOT NULL
 ), far AS (
     SELECT dept, avg(amount) AS usual FROM placed WHERE weeks_from_holiday IS NULL GROUP BY ALL HAVING usual > 0
 )
-SELECT dept, weeks_from_holiday, count(*) AS total_records, avg(amount) AS avg_weekly_sales, avg(amount) / max(usual) AS sales_index
+SELECT
+    dept,
+    weeks_from_holiday,
+    count(*) AS total_records,
+    avg(amount) AS avg_weekly_sales,
+    avg(amount) / max(usual) AS sales_index
 FROM placed LEFT JOIN far USING (dept)
 WHERE weeks_from_holiday IS NOT NULL
 GROUP BY ALL

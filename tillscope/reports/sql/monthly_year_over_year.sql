@@ -8,4 +8,5 @@ SELECT
     CASE WHEN earlier.total > 0 THEN 100 * (this.total - earlier.total) / earlier.total END AS growth_percent
 FROM totals this
 LEFT JOIN totals earlier
-    ON earlier.store = this.store AND earlier.sales_month = this.sales_month AND earlier.sales_year = this.sales_year - 1
+    ON earlier.store = this.store AND earlier.sales_month = this.sales_month
+        AND earlier.sales_year = this.sales_year - 1

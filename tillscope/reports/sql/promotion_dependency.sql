@@ -4,7 +4,8 @@ SELECT
     promoted::DOUBLE AS promo_sales,
     round((100 * promoted / total)::DECIMAL(38, 9), 2)::DOUBLE AS promo_sales_ratio,
     round((100 * promoted_row_share)::DECIMAL(38, 9), 2)::DOUBLE AS promo_record_ratio,
-    (dense_rank() OVER (PARTITION BY store_type ORDER BY (promoted / total)::DECIMAL(38, 14) DESC))::INT AS promo_dependency_rank
+    (dense_rank() OVER (PARTITION BY store_type ORDER BY (promoted / total)::DECIMAL(38, 14) DESC))::INT
+        AS promo_dependency_rank
 FROM (
     SELECT
         store, store_type,

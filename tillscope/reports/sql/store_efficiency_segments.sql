@@ -1,7 +1,9 @@
 SELECT
     *,
-    (ntile(4) OVER (PARTITION BY store_type ORDER BY total_sales DESC NULLS LAST, store))::INT AS sales_quartile_in_type,
-    (dense_rank() OVER (PARTITION BY store_type ORDER BY sales_per_size DESC NULLS LAST))::INT AS efficiency_rank_in_type
+    (ntile(4) OVER (PARTITION BY store_type ORDER BY total_sales DESC NULLS LAST, store))::INT
+        AS sales_quartile_in_type,
+    (dense_rank() OVER (PARTITION BY store_type ORDER BY sales_per_size DESC NULLS LAST))::INT
+        AS efficiency_rank_in_type
 FROM (
     SELECT
         store, store_type, size_group, store_size,

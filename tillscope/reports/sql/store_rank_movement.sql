@@ -11,4 +11,5 @@ SELECT this.*, earlier.store_rank AS previous_rank, earlier.store_rank - this.st
 FROM ranks this
 LEFT JOIN ranks earlier
     ON earlier.store = this.store
-    AND make_date(earlier.sales_year, earlier.sales_month, 1) + INTERVAL 1 MONTH = make_date(this.sales_year, this.sales_month, 1)
+    AND make_date(earlier.sales_year, earlier.sales_month, 1) + INTERVAL 1 MONTH = make_date(this.sales_year,
+        this.sales_month, 1)

@@ -6,6 +6,7 @@ SELECT
     count(DISTINCT store) AS total_stores,
     round(sum(amount), 2)::DOUBLE AS total_sales,
     round(avg(amount)::DECIMAL(38, 8), 2)::DOUBLE AS avg_weekly_sales
-FROM (SELECT store, amount, store_type AS kind, sales_year AS period, is_holiday IS TRUE AS holiday FROM ({{report_rows}}))
+FROM (SELECT store, amount, store_type AS kind, sales_year AS period, is_holiday IS TRUE AS holiday
+    FROM ({{report_rows}}))
 GROUP BY CUBE (kind, period, holiday)
 HAVING count(*) > 0

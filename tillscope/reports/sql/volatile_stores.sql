@@ -12,7 +12,9 @@ WITH weeks AS (
     FROM weeks
     GROUP BY ALL
 )
-SELECT *, (dense_rank() OVER (PARTITION BY store_type ORDER BY coefficient_variation DESC NULLS LAST))::INT AS volatility_rank
+SELECT
+    *,
+    (dense_rank() OVER (PARTITION BY store_type ORDER BY coefficient_variation DESC NULLS LAST))::INT AS volatility_rank
 FROM swings
 WHERE total_weeks >= 30
 QUALIFY volatility_rank <= 5

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.late_joins import store_key, store_weeks, with_store_details
+from tillscope.enrichment.late_joins import store_key, with_measures, with_store_details
 from tillscope.functions.dates import month_number
 from tillscope.functions.labels import SIZE_BANDS, Bands
 from tillscope.functions.money import decimals_to_doubles, ratio, round_double
@@ -98,7 +98,7 @@ def store_scorecard(sales: DataFrame, features: DataFrame | None = None, stores:
     total, holiday = F.round(sales_sum(), 2), F.col("is_holiday")
     promoted = F.coalesce(F.round(sales_sum(has_markdown()), 2), F.lit(0))
     holiday_mean, normal_mean = sales_mean(holiday).cast("double"), sales_mean(~holiday).cast("double")
-    totals = group_sales(store_weeks(sales, features, ["markdown_total"]), *store_key(sales)).agg(
+    totals = group_sales(with_measures(sales, features, ["markdown_total"]), *store_key(sales)).agg(
         total.alias("total_sales"),
         F.when(total > 0, F.try_divide(promoted.cast("double"), total)).alias("promo_share"),
         F.when(normal_mean > 0, F.try_divide(holiday_mean, normal_mean)).alias("holiday_ratio"),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.enrichment.late_joins import store_key, store_weeks
+from tillscope.enrichment.late_joins import store_key, week_key
 from tillscope.functions.money import exact_sum
 from tillscope.operators.totals import roll_up
 from tillscope.plans.execution import side_by_side
@@ -63,7 +63,7 @@ def run_report_suite(spark: SparkSession, enriched_folder: str, output_folder: s
     """
     enriched = read_enriched(spark, enriched_folder)
     rollups = [
-        store_weeks(enriched, None, ["markdown_total", "fuel_price", "cpi", "unemployment"]),
+        roll_up(enriched, *week_key(enriched), "markdown_total", "fuel_price", "cpi", "unemployment"),
         roll_up(enriched, *store_key(enriched), "dept"),
     ]
     by_week, by_department = side_by_side(spark, materialize, rollups)
