@@ -28,12 +28,15 @@ def test_a_query_is_shown_and_stored(spark, small_folder, tmp_path, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-def test_enrich_then_verify_then_sql(odd_folder, tmp_path, capsys):
+def test_enrich_then_verify_then_ask(odd_folder, tmp_path, capsys):
     main(["--show", "1", "enrich", odd_folder, str(tmp_path), "--partition-by", "sales_year"])
     main(["verify", str(tmp_path)])
     assert f"|row_count|{len(sales_rows())}|100000|false|" in capsys.readouterr().out.replace(" ", "")
     main(["sql", str(tmp_path), "SELECT max(sales_year) FROM enriched"])
     assert "2022" in capsys.readouterr().out
+    main(["--verbose", "report", "holiday_lift", str(tmp_path)])
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "|holiday_impact_rank|" in shown
 
 
 def test_a_stream_drains_its_inbox(spark, odd_folder, tmp_path):

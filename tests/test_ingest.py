@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillscope.ingest.inference import infer_column_types
+from tillscope.ingest.input_tables import load_input_tables
 from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder, store_dataset
 from tillscope.ingest.lines import LONG_TEXT_BYTES, check_uploads, good_rows, rejected_lines, uploaded_rows
 from tillscope.ingest.raw_folder import check_raw_files, land_uploads
 from tillscope.sources import schemas
-from tillscope.sources.tables import SALES, STORES
+from tillscope.sources.tables import SALES, STORES, Tables
 
 
 @pytest.fixture
@@ -74,6 +75,21 @@ def test_delivered_files_become_the_enriched_table(spark, tmp_path):
     ]
 
 
+def test_loading_sets_aside_null_and_conflicting_keys_and_keeps_repeated_sales(spark, uploads, tmp_path):
+    sales = "h\n1,1,2022-01-07,5,FALSE\n1,1,2022-01-07,5,FALSE\n1,NA,2022-01-07,5,FALSE"
+    stores = "h\n1,A,10\n1,A,10\n2,A,10\n2,A,NA\nNA,A,10"
+    land_uploads(uploads(("train.csv", sales), ("stores.csv", stores)), f"{tmp_path}/raw")
+    counts = load_input_tables(spark, f"{tmp_path}/raw", str(tmp_path))
+    assert_rows(counts.where("stored_rows > 0"), [("dept_week_sales", 2, 1, 0), ("stores", 1, 1, 2)])
+    loaded = Tables(spark, str(tmp_path))
+    assert loaded.sales.collect() == [(1, 1, date(2022, 1, 7), 5.0, False)] * 2
+    assert loaded.stores.collect() == [(1, "A", 10)]
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/set_aside/stores"),
+        [(2, "A", 10, "conflict"), (2, "A", None, "conflict"), (None, "A", 10, "null_key")],
+    )
+
+
 def test_inference_takes_the_first_type_that_fits_every_value(uploads):
     text = "a,b,c,d,e,f,g\n1,1,2020-02-29,TRUE,NA,1,2021-02-29\n-2,1234567890123456789,,false,,true,NA\nshort,line"
     found = infer_column_types(uploads(("test.csv", text), ("test.csv", "\n1,2"))).orderBy("column_position").collect()

@@ -13,9 +13,10 @@ from tillscope.clustering.stores import assign_stores, run_store_clustering, sum
 from tillscope.enrichment.enrich import build_enriched_table
 from tillscope.enrichment.feed import update_enriched_table, update_history
 from tillscope.forecasting.jobs import forecast_weeks, store_chart_data, train_sales_forest
+from tillscope.ingest.input_tables import load_input_tables
 from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder
 from tillscope.quality.completeness import summarize_datasets, verify_stored_table
-from tillscope.reports.suite import run_report_suite
+from tillscope.reports.suite import BUSINESS_REPORTS, run_report_suite
 from tillscope.session import build_session
 from tillscope.sources import schemas
 from tillscope.sources.enriched import read_enriched, register_enriched
@@ -26,9 +27,16 @@ from tillscope.streaming.monitoring import watch_feed
 from tillscope.streaming.reports import enrich_feed, raise_alerts, score_feed
 from tillscope.streaming.totals import track_store_weeks, track_top_departments
 from tillscope.streaming.uploads import ingest_uploads
-from tillscope.tuning.comparisons import compare_caching, compare_layouts, compare_settings
+from tillscope.tuning.comparisons import (
+    CACHE_REPORTS,
+    LAYOUT_REPORTS,
+    compare_caching,
+    compare_layouts,
+    compare_settings,
+)
 from tillscope.workflow.full_run import STAGES, run_all
 
+_REPORTS = {report.name: report for report in (*BUSINESS_REPORTS, *CACHE_REPORTS, *LAYOUT_REPORTS)}
 _STREAM_JOBS = ("uploads", "enrich", "store-weeks", "top-departments", "quality", "alerts", "scores")
 
 AddCommand = Callable[..., argparse.ArgumentParser]
@@ -84,11 +92,15 @@ def _add_query_commands(command: AddCommand) -> None:
     sql.add_argument("statement")
     sql.add_argument("--view", help="the table's name in the statement, 'enriched' unless given")
     sql.add_argument("--header-names", action="store_true", help="name the columns like the CSV headers")
+    report = command("report", _report, "", "show one report over the enriched table")
+    report.add_argument("name", choices=_REPORTS, metavar="name", help=", ".join(_REPORTS))
+    report.add_argument("enriched_folder")
     command("reports", run_report_suite, "enriched output", "store the twelve business reports")
 
 
 def _add_table_commands(command: AddCommand) -> None:
     command("profile-csv", profile_raw_folder, "raw", "count lines and nulls in raw CSV files")
+    command("load-csv", load_input_tables, "raw output", "load raw CSV files as the four input tables")
     command("enrich-csv", enrich_raw_folder, "raw output", "build the enriched table from raw CSV files")
     enrich = command("enrich", build_enriched_table, "input output", "build the enriched table")
     enrich.add_argument("--partition-by", nargs="+", choices=schemas.CALENDAR)
@@ -131,6 +143,10 @@ def _query(spark: SparkSession, name: str, input_folder: str, output_folder: str
     return store_table(result, output_folder) if output_folder else result
 
 
+def _report(spark: SparkSession, name: str, enriched_folder: str) -> DataFrame:
+    return _REPORTS[name].build(read_enriched(spark, enriched_folder))
+
+
 def _sql(spark: SparkSession, enriched_folder: str, statement: str, **naming) -> DataFrame:
     register_enriched(spark, enriched_folder, **naming)
     return spark.sql(statement)

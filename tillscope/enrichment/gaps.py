@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.skew import per_key
-from tillscope.sources.schemas import INDICATORS, MEASURES
-
-_FEATURE_KEY = ["store", "week_date"]
+from tillscope.sources.schemas import FEATURES_KEY, INDICATORS, MEASURES
 
 
 def fill_with_medians(features: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
@@ -17,7 +15,7 @@ def fill_with_medians(features: DataFrame, *, accuracy: int = 10_000) -> DataFra
 
     The median is one of the column's values, off by at most 1/``accuracy`` of them in rank.
     """
-    weeks = features.dropDuplicates(_FEATURE_KEY)
+    weeks = features.dropDuplicates(list(FEATURES_KEY))
     medians = weeks.agg(*(F.percentile_approx(name, 0.5, accuracy).alias(name) for name in MEASURES)).first()
     return _fill(weeks, {name: F.lit(medians[name]).cast("double") for name in MEASURES}, "imputed_count")
 
@@ -28,7 +26,7 @@ def carry_indicators_forward(features: DataFrame) -> DataFrame:
     last_known = {name: F.last(name, ignorenulls=True).over(so_far) for name in INDICATORS}
 
     def carry(rows: DataFrame) -> DataFrame:
-        return _fill(rows.dropDuplicates(_FEATURE_KEY), last_known, "carried_count")
+        return _fill(rows.dropDuplicates(list(FEATURES_KEY)), last_known, "carried_count")
 
     return per_key(features, ["store"], carry)
 

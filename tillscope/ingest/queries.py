@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.ingest.inference import infer_column_types
+from tillscope.ingest.input_tables import load_input_tables
 from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder, store_dataset
 from tillscope.ingest.lines import check_uploads, rejected_lines
 from tillscope.ingest.raw_folder import land_uploads
@@ -24,6 +25,13 @@ def csv_to_enriched_table(spark: SparkSession, data_folder: str) -> DataFrame:
     return enrich_raw_folder(spark, f"{work}/raw", f"{work}/enriched", Tables(spark, data_folder).uploads)
 
 
+def csv_to_input_tables(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Land the uploads and load them as input tables, counting the rows set aside for null or conflicting keys."""
+    work = scratch_folder(spark, "csv-loading")
+    land_uploads(Tables(spark, data_folder).uploads, f"{work}/raw")
+    return load_input_tables(spark, f"{work}/raw", f"{work}/tables")
+
+
 def ingest_sales_csv(spark: SparkSession, data_folder: str) -> DataFrame:
     """The typed rows of all uploaded sales files."""
     return _ingest(spark, data_folder, SALES)

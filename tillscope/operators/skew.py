@@ -16,6 +16,8 @@ _SAMPLE_FRACTION = 0.01
 # Pieces of a hot key land in partitions by chance, so they must be much smaller than a partition.
 _SALTS_PER_SHARE = 16
 _ROWS_PER_STRETCH = 1024
+# Keys alone compress to almost nothing, so before they are broadcast their rows are counted too.
+_FEW_FACTS = 1_000_000
 
 
 def stretch(rows: DataFrame) -> Column:
@@ -40,7 +42,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in rows.select(*keys).schema))
+        self._key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
         counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self._key_hash.alias(_KEY_HASH)).count()
         shares = F.col("count") * shuffle_partitions(rows.sparkSession) / counts.agg(F.sum("count")).scalar()
         salts = counts.select(_KEY_HASH, F.ceil(shares * _SALTS_PER_SHARE).alias(_SALTS))
@@ -84,7 +86,7 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), list(keys), how)
     method = "shuffle_hash" if is_small(lookup, parts=shuffle_partitions(facts.sparkSession)) else "merge"
     keyed = facts if keys_from is None else keys_from
-    if is_small(keyed):
+    if is_small(keyed) and keyed.count() <= _FEW_FACTS:
         lookup = lookup.join(F.broadcast(keyed.select(*keys).distinct()), list(keys), "left_semi")
     elif hot := HotKeys(keyed, keys):
         facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [*keys, SALT]

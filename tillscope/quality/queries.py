@@ -10,7 +10,7 @@ from tillscope.operators.frequent import heavy_keys
 from tillscope.quality.completeness import count_nulls, summarize_datasets, verify_stored_table
 from tillscope.quality.keys import join_coverage, missing_weeks, repeated_keys
 from tillscope.quality.revisions import revision_summary
-from tillscope.sources.schemas import SALES_KEY, SERIES_KEY
+from tillscope.sources.schemas import SERIES_KEY
 from tillscope.sources.tables import FEATURES, RAW_DATASETS, SALES, SCORING, Tables
 
 
@@ -34,8 +34,8 @@ def key_uniqueness_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """The repeated keys of the raw tables, which would double-count sales or multiply rows in a join."""
     tables = Tables(spark, data_folder)
     audits = [
-        repeated_keys(tables.read(dataset), key).select(F.lit(dataset.name).alias("table_name"), "*")
-        for dataset, key in [(SALES, SALES_KEY), (FEATURES, ("store", "week_date")), (SCORING, SALES_KEY)]
+        repeated_keys(tables.read(dataset), dataset.key).select(F.lit(dataset.name).alias("table_name"), "*")
+        for dataset in (SALES, FEATURES, SCORING)
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), audits)
 

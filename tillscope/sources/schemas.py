@@ -26,7 +26,8 @@ CALENDAR = (*MONTH, "week_of_year")
 SERIES_KEY = ("store", "dept")
 SALES_KEY = (*SERIES_KEY, "week_date")
 SALES_FIGURE = (*SALES_KEY, "weekly_sales")
-CONDITIONS_KEY = ("store", "week_date", "is_holiday")
+FEATURES_KEY = ("store", "week_date")
+CONDITIONS_KEY = (*FEATURES_KEY, "is_holiday")
 
 ENRICHED_COLUMNS = (*CONDITIONS_KEY, "dept", "weekly_sales", *MEASURES, *STORE_DETAILS, *CALENDAR, "markdown_total")
 

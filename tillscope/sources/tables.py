@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillscope.sources import schemas
+from tillscope.sources.schemas import FEATURES_KEY, SALES_KEY
 
 
 @dataclass(frozen=True)
@@ -21,16 +22,17 @@ class Table:
 
 @dataclass(frozen=True)
 class Dataset(Table):
-    """One of the four raw tables that also come as CSV: the name of these files and what they hold."""
+    """One of the four raw tables that also come as CSV: the name of these files, the key and what they hold."""
 
     file_name: str
+    key: tuple[str, ...]
     role: str
 
 
-SALES = Dataset("dept_week_sales", schemas.SALES, "train.csv", "Weekly sales per store and department")
-FEATURES = Dataset("store_week_features", schemas.FEATURES, "features.csv", "Weather, prices and promotions per week")
-STORES = Dataset("stores", schemas.STORES, "stores.csv", "Type and floor area of each store")
-SCORING = Dataset("scoring_weeks", schemas.SCORING, "test.csv", "Future weeks to forecast")
+SALES = Dataset("dept_week_sales", schemas.SALES, "train.csv", SALES_KEY, "Weekly sales per store and department")
+FEATURES = Dataset("store_week_features", schemas.FEATURES, "features.csv", FEATURES_KEY, "Weather, prices, promotions")
+STORES = Dataset("stores", schemas.STORES, "stores.csv", ("store",), "Type and floor area of each store")
+SCORING = Dataset("scoring_weeks", schemas.SCORING, "test.csv", SALES_KEY, "Future weeks to forecast")
 RAW_DATASETS = (SALES, FEATURES, STORES, SCORING)
 FEED = Table("sales_feed", schemas.FEED)
 UPLOADS = Table("csv_uploads", schemas.UPLOADS)

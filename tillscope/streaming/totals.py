@@ -59,7 +59,8 @@ def _update_totals(
 ) -> tuple[DataFrame, list[str]]:
     """Apply one batch's current reports to ``totals``. Returns the totals of the touched months, and these months."""
     table = monthly_table(reports.sparkSession, f"{output_folder}/totals")
-    logged = append_batch(reports, f"{output_folder}/log", number)
+    # Sorted by week, the log lets later batches skip the weeks that they don't mention.
+    logged = append_batch(reports.sortWithinPartitions("week_date"), f"{output_folder}/log", number)
     months = table.partitions_of(with_calendar(logged))
     parts = _differences(logged, number, f"{output_folder}/log")
     if table.exists():
