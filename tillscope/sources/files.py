@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system, self._path = _locate(spark, path)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths of the entries that match a glob pattern."""
@@ -53,3 +54,20 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name below ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/work-{uuid.uuid4().hex}"
+    system, made = _locate(spark, path)
+    system.mkdirs(made)
+    try:
+        yield path
+    finally:
+        system.delete(made, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

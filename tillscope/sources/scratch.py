@@ -3,12 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.session import temporary_settings
+from tillscope.sources.files import temporary_folder
 from tillscope.sources.sinks import store_table
 
+Store = Callable[[DataFrame], DataFrame]
+# A stored step is never computed again, so its shuffle files need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder named in ``spark.checkpoint.dir``.
@@ -16,8 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Results are read from it lazily, so the library leaves it in place. All paths of one Spark
     application lie in one folder, which can be dropped once that application has ended.
     """
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark).rstrip('/')}/tillscope-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,6 +32,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store_table(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`materialize` whose tables are removed when the block ends.
+
+    What is to outlive the block must be stored elsewhere before then.
+    """
+    with temporary_folder(spark, _application_folder(spark)) as folder, temporary_settings(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: store_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/tillscope-{spark.sparkContext.applicationId}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
