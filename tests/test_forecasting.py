@@ -123,14 +123,16 @@ def test_the_error_breakdown_agrees_with_pandas(holdout):
 
 
 def test_the_seasonal_forecast_borrows_the_season_of_other_stores(table):
-    history = [(1, 1, friday(0), 10.0), (1, 1, friday(1), 30.0), (2, 1, friday(5), 100.0)]
-    weeks = [(2, 1, friday(1), None), (2, 1, friday(9), None), (3, 1, friday(1), None)]
+    history = [(1, 1, friday(0), 10.0), (1, 1, friday(1), 30.0), (2, 1, friday(5), 110.0), (2, 2, friday(5), 10.0)]
+    weeks = [(2, 1, friday(1), None), (2, 1, friday(9), None), (3, 1, friday(1), None), (3, 7, friday(1), None)]
     forecast = forecast_by_season(*(table(schemas.SALES[:4], rows) for rows in (history, weeks)))
-    assert_rows(forecast, [(*week, value) for week, value in zip(weeks, [150.0, 100.0, None], strict=True)])
+    assert_rows(forecast, [(*week, value) for week, value in zip(weeks, [165.0, 110.0, 75.0, 40.0], strict=True)])
 
 
-def test_the_seasonal_forecast_is_accurate_on_the_last_half_year(spark, medium_folder):
-    assert r_squared(queries.seasonal_level_forecast(spark, medium_folder).dropna()) >= 0.8
+def test_the_seasonal_forecast_covers_the_last_half_year_and_is_accurate(spark, medium_folder):
+    forecast = queries.seasonal_level_forecast(spark, medium_folder)
+    assert forecast.where("prediction IS NULL").isEmpty()
+    assert r_squared(forecast) >= 0.8
 
 
 def test_importances_add_up_and_find_the_department(holdout):

@@ -1,7 +1,9 @@
+import math
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -16,25 +18,39 @@ def test_exact_sum_equals_the_decimal_sum_in_any_order(table):
     amounts = [Decimal(chance.randrange(-(10**11), 10**11)) / 10 ** chance.choice([2, 6]) for _ in range(5000)]
     rows = table("amount double", [(float(amount),) for amount in amounts] + [(None,)])
     for layout in (rows, rows.repartition(7)):
-        assert layout.agg(money.exact_sum(F.col("amount"))).first()[0] == sum(amounts)
+        assert layout.agg(money.exact_sum(F.col("amount"))).first()[0] == float(sum(amounts))
 
 
-def test_exact_sum_keeps_cents_beyond_the_range_of_cents_in_a_long(table):
+def test_exact_sum_goes_beyond_the_range_of_cents_in_a_long(table):
     rows = table("amount double, times bigint", [(50_000.01, 10**13), (0.01, 1)])
-    assert rows.agg(money.exact_sum(F.col("amount"), F.col("times"))).first()[0] == Decimal("500000100000000000.01")
+    assert rows.agg(money.exact_sum(F.col("amount"), F.col("times"))).first()[0] == 500000100000000000.01
 
 
 def test_sums_cancel_to_zero_and_are_null_without_amounts(table):
     rows = table("part int, amount double", [(1, 0.1), (1, 0.2), (1, -0.3), (2, None)])
-    sums = rows.groupBy("part").agg(money.exact_sum(F.col("amount")), money.stable_sum(F.col("amount")))
-    assert sorted(sums.collect()) == [(1, 0, 0.0), (2, None, None)]
+    assert sorted(rows.groupBy("part").agg(money.exact_sum(F.col("amount"))).collect()) == [(1, 0.0), (2, None)]
+
+
+def test_no_finite_amount_is_too_small_or_too_large_to_sum(table):
+    groups = [[4e-7] * 3, [1e-300, 2e-300], [1e19, 1e19, 5.0], [1e19, 5.25, -1e19], [1e307, 3e307], [0.1234567891, 2.0]]
+    rows = table("part int, amount double", [(part, amount) for part, group in enumerate(groups) for amount in group])
+    total = money.exact_sum(F.col("amount"))
+    found = rows.groupBy("part").agg(total, money.ratio(total, F.count("*"))).orderBy("part").collect()
+    for (_, total, mean), group in zip(found, groups, strict=True):
+        assert (total, mean) == pytest.approx((math.fsum(group), math.fsum(group) / len(group)), rel=1e-14, abs=0)
+
+
+def test_equal_proportions_of_cents_tie_exactly(table):
+    pairs = table("part double, whole double", [(7 * n / 100, 3 * n / 100) for n in range(1, 10**10, 10**7)])
+    part, whole = F.col("part"), F.col("whole")
+    assert pairs.select(money.ratio(part, whole), money.percent(whole, whole)).distinct().collect() == [(7 / 3, 100.0)]
 
 
 def test_halves_round_away_from_zero_and_zero_divisors_give_null(table):
     quotients = [(2.01, 2), (-2.01, 2), (10049999.99, 10_000_000), (1.0, 0), (1.0, None)]
     rows = table("amount double, divisor bigint", quotients)
     quotients = rows.select(F.round(money.ratio(F.col("amount"), F.col("divisor")), 2).alias("quotient"))
-    assert [row.quotient for row in money.decimals_to_doubles(quotients).collect()] == [1.01, -1.01, 1.0, None, None]
+    assert [row.quotient for row in quotients.collect()] == [1.01, -1.01, 1.0, None, None]
 
 
 def test_round_double_forgives_noise_only(table):

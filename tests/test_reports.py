@@ -1,7 +1,7 @@
 """Hand-computed cases for the rules that are easy to get wrong, and the shape of the reports' plans."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -136,6 +136,25 @@ def test_a_week_between_two_holidays_counts_for_the_coming_one(table):
     assert_rows(profile, [(1, -1, 1, 20.0, 0.4), (1, 0, 2, 20.0, 0.4), (1, 1, 1, 40.0, 0.8)])
 
 
+@pytest.mark.parametrize(("weeks_with_features", "days_late"), [((), 0), ((0, 1, 3, 4, 5), 0), (range(6), 1)])
+def test_missing_features_and_saturday_dates_leave_the_holiday_profile_as_it_is(table, weeks_with_features, days_late):
+    days = [(store, week, friday(week) + timedelta(days_late * (store - 1))) for store in (1, 2) for week in range(6)]
+    sales = table(schemas.SALES, [(store, 1, day, 100.0 if week == 2 else 10.0, None) for store, week, day in days])
+    described = [(1, week) for week in range(6)] + [(2, week) for week in weeks_with_features]
+    features = table(schemas.FEATURES, [(store, friday(week), *[None] * 9, week == 2) for store, week in described])
+    profile = holidays.holiday_window_profile(sales, features, reach=1)
+    assert_rows(profile, [(1, -1, 2, 10.0, 1.0), (1, 0, 2, 100.0, 10.0), (1, 1, 2, 10.0, 1.0)])
+
+
+def test_tiny_and_huge_amounts_reach_the_reports_whole(enriched):
+    rows = enriched("store weekly_sales", *[(1, 4e-7)] * 3, (2, 1e19), (2, 3e19))
+    found = [value for row in stores.store_sales_statistics(rows).collect() for value in row[1:]]
+    assert found == pytest.approx([1.2e-6, 4e-7, 4e-7, 4e19, 2e19, 3e19], rel=1e-14, abs=0)
+    assert periods.monthly_revenue_share(rows).first()[2:] == (4e19, 4e19, 100.0)
+    for report in BUSINESS_REPORTS:
+        report.build(rows).collect()
+
+
 def test_the_suite_delivers_every_report_in_full(spark, medium_folder, tmp_path):
     build_enriched_table(spark, medium_folder, f"{tmp_path}/enriched")
     summary = run_report_suite(spark, f"{tmp_path}/enriched", f"{tmp_path}/reports")

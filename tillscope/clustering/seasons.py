@@ -7,7 +7,7 @@ from tillscope.clustering.geometry import with_nearest_centre
 from tillscope.clustering.kmeans import centres_of, fit_kmeans
 from tillscope.forecasting.splits import valid_sales
 from tillscope.functions.dates import with_calendar
-from tillscope.functions.money import stable_sum
+from tillscope.functions.money import exact_sum
 from tillscope.learning.layout import NothingToTrainOn
 from tillscope.learning.preparation import FEATURES
 from tillscope.sources.schemas import SERIES_KEY
@@ -19,7 +19,7 @@ _MONTHS = range(1, 13)
 def monthly_shapes(sales: DataFrame) -> DataFrame:
     """As ``features``, each store department's twelve monthly means over their mean. It needs valid sales in all."""
     months = with_calendar(valid_sales(sales)).groupBy(*SERIES_KEY, "sales_month")
-    means = months.agg((stable_sum(F.col("weekly_sales")) / F.count("*")).alias("mean"))
+    means = months.agg((exact_sum(F.col("weekly_sales")) / F.count("*")).alias("mean"))
     in_order = F.array(*(F.max(F.when(F.col("sales_month") == month, F.col("mean"))) for month in _MONTHS))
     series = means.groupBy(*SERIES_KEY).agg(in_order.alias("means"))
     # A missing month makes the level null.

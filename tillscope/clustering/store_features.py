@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_measures, with_store_details
 from tillscope.forecasting.splits import valid_sales
-from tillscope.functions.money import decimals_to_doubles, exact_sum, ratio, round_double
+from tillscope.functions.money import exact_sum, ratio, round_double, without_noise
 from tillscope.functions.statistics import sample_stddev
 from tillscope.learning.preparation import Preparation, fit_preparation, fit_scaling
 from tillscope.operators.totals import RECORDS, group_sales, record_count, sales_sum
@@ -33,34 +33,32 @@ def operational_features(
     dates = group_sales(with_measures(valid, features, ["markdown_total"]), *key, "week_date").agg(
         sales_sum().alias("sales"),
         sales_sum(F.col("is_holiday")).alias("holiday_sales"),
-        exact_sum(F.col("markdown_total"), times=F.col(RECORDS)).alias("markdowns"),
+        exact_sum(without_noise(F.col("markdown_total")), times=F.col(RECORDS)).alias("markdowns"),
         record_count().alias("records"),
     )
     # Stacking a store's dates and departments lets one aggregation count both, with no join on nullable keys.
     stacked = dates.unionByName(valid.select(*key, "dept").distinct(), allowMissingColumns=True)
-    total = F.sum("sales")
-    weekly_mean = ratio(total, F.count("sales"))
     per_store = stacked.groupBy(*key).agg(
         F.count("dept").alias("total_departments"),
-        total.alias("sum"),
-        F.round(weekly_mean, 2).alias("avg_store_week_sales"),
-        round_double(F.try_divide(sample_stddev(F.col("sales").cast("double")), weekly_mean), 4).alias("variation"),
-        F.round(ratio(F.sum("markdowns"), F.sum("records")), 2).alias("avg_markdown"),
-        F.round(ratio(F.coalesce(F.sum("holiday_sales"), F.lit(0)), total), 4).alias("holiday_sales_ratio"),
+        F.count("sales").alias("dates"),
+        F.sum("records").alias("records"),
+        sample_stddev(F.col("sales")).alias("spread"),
+        *(exact_sum(F.col(name)).alias(name) for name in ("sales", "holiday_sales", "markdowns")),
     )
-    described = with_store_details(per_store, stores).select(
+    total = F.col("sales")
+    weekly_mean = ratio(total, F.col("dates"))
+    return with_store_details(per_store, stores).select(
         "store",
         "store_type",
         "store_size",
         "total_departments",
-        F.round("sum", 2).alias("total_sales"),
-        "avg_store_week_sales",
-        F.round(ratio(F.col("sum"), F.col("store_size")), 4).alias("sales_per_size"),
-        F.col("variation").alias("coefficient_variation"),
-        "avg_markdown",
-        "holiday_sales_ratio",
+        F.round(total, 2).alias("total_sales"),
+        F.round(weekly_mean, 2).alias("avg_store_week_sales"),
+        F.round(ratio(total, F.col("store_size")), 4).alias("sales_per_size"),
+        round_double(F.try_divide("spread", weekly_mean), 4).alias("coefficient_variation"),
+        F.round(ratio(F.col("markdowns"), F.col("records")), 2).alias("avg_markdown"),
+        F.round(ratio(F.coalesce("holiday_sales", F.lit(0.0)), total), 4).alias("holiday_sales_ratio"),
     )
-    return decimals_to_doubles(described)
 
 
 def fit_store_preparation(store_features: DataFrame) -> Preparation:

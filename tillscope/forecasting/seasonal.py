@@ -29,13 +29,19 @@ def seasonal_baseline(sales: DataFrame, *, lag_days: int = 364) -> DataFrame:
 def forecast_by_season(history: DataFrame, weeks: DataFrame) -> DataFrame:
     """Add a prediction to ``weeks``: the store department's level times its department's factor for that ISO week.
 
-    The level is its mean amount in ``history``. The factor is what all stores sold in that department and
-    week, over what their levels would give; it is 1 for an unseen week. Without a level there is no prediction.
+    The level is its mean amount in ``history``; a new series takes its department's, and a new department the
+    chain's. The factor is what all stores sold in that department and week, over what their levels would give; it is
+    1 for an unseen week. Only an empty history leaves the predictions null.
     """
     amount = F.col("weekly_sales")
-    levels = computed_once(history.groupBy(*SERIES_KEY).agg(F.avg(amount).alias("level")))
+    series = computed_once(history.groupBy(*SERIES_KEY).agg(F.sum(amount).alias("sum"), F.count(amount).alias("count")))
+    levels = series.select(*SERIES_KEY, F.try_divide("sum", "count").alias("level"))
+    pooled_level = F.try_divide(F.sum("sum"), F.sum("count"))
+    departments = computed_once(series.groupBy("dept").agg(pooled_level.alias("dept_level")))
+    level = F.coalesce("level", "dept_level", F.lit(series.agg(pooled_level).first()[0]))
     seasons = with_calendar(join_lookup(history, levels, SERIES_KEY, "inner")).groupBy(*_SEASON_KEY)
     factors = computed_once(seasons.agg(F.try_divide(F.sum(amount), F.sum("level")).alias("factor")))
     levelled = join_lookup(with_calendar(weeks), levels, SERIES_KEY)
+    levelled = join_lookup(levelled, departments, ["dept"], keys_from=weeks)
     factored = join_lookup(levelled, factors, _SEASON_KEY, keys_from=with_calendar(weeks))
-    return factored.select(*weeks.columns, (F.col("level") * F.coalesce("factor", F.lit(1.0))).alias("prediction"))
+    return factored.select(*weeks.columns, (level * F.coalesce("factor", F.lit(1.0))).alias("prediction"))

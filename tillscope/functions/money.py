@@ -1,59 +1,63 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its rows, which is enough to move a half cent or break a
-tie. A sum of decimals is exact but several times slower per row. So each amount is split into
-whole units and millionths, the two are summed as integers, and a decimal is built once per group.
-Totals are exact for amounts with up to six decimals and may reach 9e18.
+A sum of doubles depends on the order of its rows, which is enough to move a half cent or break a tie. A sum of whole
+numbers doesn't. So each amount is split into whole units and millionths, and these are summed apart. For amounts of up
+to six decimals, every result here is the double nearest to the true one: equal totals tie, and ``round`` sees a half
+as a half. Any other finite amount is carried along with the precision of a double. Nothing is cut or overflows.
 """
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-MONEY = "decimal(25,6)"
-_HUNDREDFOLD_MONEY = "decimal(27,6)"
 _MILLION = 1e6
+# Amounts from here on are summed on their own, where they can't swallow the cents of the others.
+_HUGE = 1e12
+# The relative error that storing and a few additions leave in a double.
+_NOISE = 2.0**-48
+# What is left of that error where everyday amounts cancel out.
+_CANCELLED_NOISE = 1e-10
 # Digits past the wanted ones at which a computed double is taken to be noise.
 _GUARD_DIGITS = 7
 
 
-def split_amount(amount: Column) -> tuple[Column, Column]:
-    """The nearest whole number of ``amount`` and the signed rest in millionths."""
-    whole = F.rint(amount)
-    return whole.cast("long"), F.rint((amount - whole) * _MILLION).cast("long")
-
-
-def join_amount(whole: Column, millionths: Column) -> Column:
-    """The decimal made of (sums of) the two parts from :func:`split_amount`."""
-    return (whole + millionths * F.lit(Decimal("0.000001"))).cast(MONEY)
+def split_amount(amount: Column) -> tuple[Column, Column, Column]:
+    """The nearest whole number of ``amount``, as a huge or as an ordinary part, and the signed rest in millionths."""
+    size, whole = F.abs(amount), F.rint(amount)
+    rest = (amount - whole) * _MILLION
+    nearest, huge = F.rint(rest), F.when(size < _HUGE, 0.0).otherwise(whole)
+    return huge, whole - huge, F.when(F.abs(rest - nearest) <= size * (_NOISE * _MILLION), nearest).otherwise(rest)
 
 
-def exact_sum(amount: Column, times: Column | None = None) -> Column:
-    """Aggregate: the decimal sum of a double column, each value counted ``times`` times."""
-    return join_amount(*(F.sum(part if times is None else part * times) for part in split_amount(amount)))
+def join_amount(huge: Column, whole: Column, millionths: Column, count: Column | int = 1) -> Column:
+    """The amount made of (sums of) the parts from :func:`split_amount`, divided by ``count``; null if that is 0."""
+    units = huge + whole
+    in_one_step = F.try_divide(units * _MILLION + millionths, F.lit(count * _MILLION))
+    in_two_steps = F.try_divide(units + millionths / _MILLION, F.lit(count))
+    return F.when(F.abs(units) < 2.0**52 / _MILLION, in_one_step).otherwise(in_two_steps)
 
 
-def stable_sum(amount: Column) -> Column:
-    """Aggregate: :func:`exact_sum` as a double, cheap enough for groups of a row or two."""
-    whole, millionths = split_amount(amount)
-    return (F.sum(whole) * _MILLION + F.sum(millionths)) / _MILLION
+def exact_sum(amount: Column, times: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function ``over`` a window: the sum of a column, each value counted ``times`` times."""
+    sums = (F.sum(part if times is None else part * times) for part in split_amount(amount))
+    return join_amount(*(total if over is None else total.over(over) for total in sums))
 
 
 def without_noise(amount: Column) -> Column:
-    """A double amount to the nearest millionth, so that 0.1 + 0.2 - 0.3 compares equal to 0."""
-    return F.rint(amount * _MILLION) / _MILLION
+    """A computed amount as the number of six decimals that it stands for, if any, so that 0.1 + 0.2 - 0.3 is 0."""
+    nearest = _millionths(amount) / _MILLION
+    return F.when(F.abs(amount - nearest) <= F.abs(amount) * _NOISE + _CANCELLED_NOISE, nearest).otherwise(amount)
 
 
 def ratio(amount: Column, divisor: Column) -> Column:
-    """Decimal quotient with at least 13 decimals; null if the divisor is 0 or null."""
-    return F.try_divide(amount.cast(MONEY), divisor)
+    """The quotient, the same for all pairs in the same proportion; null if the divisor is 0 or null."""
+    above, below = _millionths(amount), _millionths(divisor)
+    are_whole = (above / _MILLION == amount) & (below / _MILLION == divisor)
+    return F.when(are_whole, F.try_divide(above, below)).otherwise(F.try_divide(amount, divisor))
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """``part`` as a decimal percentage of ``whole``; null if that is 0 or null."""
-    return F.try_divide((part * 100).cast(_HUNDREDFOLD_MONEY), whole)
+    """``part`` as a percentage of ``whole``; null if that is 0 or null."""
+    return without_noise(ratio(part, whole) * 100)
 
 
 def round_double(value: Column, places: int) -> Column:
@@ -61,7 +65,5 @@ def round_double(value: Column, places: int) -> Column:
     return F.round(F.round(value, places + _GUARD_DIGITS), places)
 
 
-def decimals_to_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, the type in which results are delivered."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+def _millionths(amount: Column) -> Column:
+    return F.rint(amount * _MILLION)

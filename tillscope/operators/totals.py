@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import with_calendar
-from tillscope.functions.money import join_amount, ratio, split_amount
+from tillscope.functions.money import join_amount, split_amount
 
 RECORDS = "_records"
 _AMOUNTS = "_amounts"
-_WHOLE = "_whole"
-_MILLIONTHS = "_millionths"
-ROLLUP_COLUMNS = (RECORDS, _AMOUNTS, _WHOLE, _MILLIONTHS)
+_PARTS = ("_huge", "_whole", "_millionths")
+ROLLUP_COLUMNS = (RECORDS, _AMOUNTS, *_PARTS)
 
 
 def as_rollup(sales: DataFrame) -> DataFrame:
@@ -24,10 +23,8 @@ def as_rollup(sales: DataFrame) -> DataFrame:
     if RECORDS in sales.columns:
         return dated
     amount = F.col("weekly_sales")
-    whole, millionths = split_amount(amount)
-    return dated.withColumns(
-        {RECORDS: F.lit(1), _AMOUNTS: amount.isNotNull().cast("int"), _WHOLE: whole, _MILLIONTHS: millionths}
-    )
+    parts = dict(zip(_PARTS, split_amount(amount), strict=True))
+    return dated.withColumns({RECORDS: F.lit(1), _AMOUNTS: amount.isNotNull().cast("int"), **parts})
 
 
 def weighted(sales: DataFrame, times: Column) -> DataFrame:
@@ -61,13 +58,13 @@ def amount_count(where: Column | None = None) -> Column:
 
 
 def sales_sum(where: Column | None = None) -> Column:
-    """Aggregate: the exact decimal sum of weekly_sales; null without any amount."""
-    return join_amount(_sum(_WHOLE, where), _sum(_MILLIONTHS, where))
+    """Aggregate: the exact sum of weekly_sales; null without any amount."""
+    return join_amount(*(_sum(part, where) for part in _PARTS))
 
 
 def sales_mean(where: Column | None = None) -> Column:
-    """Aggregate: the decimal mean of weekly_sales; null without any amount."""
-    return ratio(sales_sum(where), amount_count(where))
+    """Aggregate: the mean of weekly_sales; null without any amount."""
+    return join_amount(*(_sum(part, where) for part in _PARTS), count=amount_count(where))
 
 
 def _sum(column: str, where: Column | None) -> Column:

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.feed import current_reports, in_weeks_of
 from tillscope.functions.dates import with_calendar
-from tillscope.functions.money import stable_sum, without_noise
+from tillscope.functions.money import exact_sum, without_noise
 from tillscope.sources.schemas import MONTH, SALES_KEY
 
 
 def revision_summary(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """Per reported month, the keys that the feed adds, confirms and changes, and what that does to its sales."""
     amount, earlier = F.col("weekly_sales"), F.col("earlier")
-    history = sales.where(in_weeks_of(feed)).groupBy(*SALES_KEY).agg(stable_sum(amount).alias("earlier"))
+    history = sales.where(in_weeks_of(feed)).groupBy(*SALES_KEY).agg(exact_sum(amount).alias("earlier"))
     # Both sides have one row per key, so the join meets no hot key and needs no further shuffle.
     compared = current_reports(feed).join(history.withColumn("known", F.lit(True)), list(SALES_KEY), "left")
-    is_new, is_same = F.col("known").isNull(), without_noise(amount).eqNullSafe(earlier)
-    change = _or_zero(amount) - _or_zero(earlier)
-    months = with_calendar(compared).groupBy(*MONTH)
+    changes = compared.withColumn("change", without_noise(_or_zero(amount) - _or_zero(earlier)))
+    change, months = F.col("change"), with_calendar(changes).groupBy(*MONTH)
+    is_new, is_same = F.col("known").isNull(), (change == 0) & (amount.isNull() == earlier.isNull())
     return months.agg(
         F.count_if(is_new).alias("new_keys"),
         F.count_if(~is_new & is_same).alias("confirmed_keys"),
         F.count_if(~is_new & ~is_same).alias("changed_keys"),
-        _or_zero(stable_sum(F.when(is_new, change))).alias("added_sales"),
-        _or_zero(stable_sum(F.when(~is_new, change))).alias("net_revision"),
-        _or_zero(stable_sum(F.when(~is_new, F.abs(change)))).alias("gross_revision"),
+        _or_zero(exact_sum(F.when(is_new, change))).alias("added_sales"),
+        _or_zero(exact_sum(F.when(~is_new, change))).alias("net_revision"),
+        _or_zero(exact_sum(F.when(~is_new, F.abs(change)))).alias("gross_revision"),
     )
 
 

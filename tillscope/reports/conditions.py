@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, weekly_conditions, with_measures, with_store_details
 from tillscope.functions.labels import CPI_BANDS, FUEL_BANDS, UNEMPLOYMENT_BANDS, Bands
-from tillscope.functions.money import decimals_to_doubles, percent, ratio, without_noise
+from tillscope.functions.money import exact_sum, percent, ratio, without_noise
 from tillscope.functions.statistics import correlation
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, group_sales, record_count, roll_up, sales_sum
@@ -37,21 +37,21 @@ def economic_condition_sales(
         record_count().alias("total_records"), sales_sum().alias("sum"), amount_count().alias("amounts")
     )
     same_type = Window.partitionBy("store_type")
+    groups = groups.withColumn("type_sum", exact_sum(F.col("sum"), over=same_type))
     means = groups.select(
         "store_type",
         *bands,
         "total_records",
         F.round("sum", 2).alias("total_sales"),
         F.round(ratio(F.col("sum"), F.col("amounts")), 2).alias("avg_weekly_sales"),
-        F.round(ratio(F.sum("sum").over(same_type), F.sum("amounts").over(same_type)), 2).alias("avg_sales_by_type"),
+        F.round(ratio(F.col("type_sum"), F.sum("amounts").over(same_type)), 2).alias("avg_sales_by_type"),
     )
     base = F.col("avg_sales_by_type")
-    difference = F.col("avg_weekly_sales") - base
+    difference = F.round(F.col("avg_weekly_sales") - base, 2)
     supported = means.dropna(subset=list(bands)).where(F.col("total_records") >= min_records)
-    compared = supported.withColumns(
-        {"difference_from_type_avg": difference, "difference_percent": F.round(percent(difference, base), 2)}
-    )
-    return decimals_to_doubles(compared).orderBy(F.desc("difference_percent"), "store_type", *bands)
+    compared = supported.withColumn("difference_from_type_avg", difference)
+    compared = compared.withColumn("difference_percent", F.round(percent(F.col("difference_from_type_avg"), base), 2))
+    return compared.orderBy(F.desc("difference_percent"), "store_type", *bands)
 
 
 def external_factor_correlation(sales: DataFrame, features: DataFrame, *, min_pairs: int = 30) -> DataFrame:

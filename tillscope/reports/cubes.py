@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.functions.labels import holiday_group, subtotal_label
-from tillscope.functions.money import decimals_to_doubles
 from tillscope.operators.totals import record_count, roll_up, sales_mean, sales_sum
 from tillscope.sources.schemas import MONTH
 from tillscope.sources.sinks import read_summary_csv, write_summary_csv
@@ -38,7 +37,7 @@ def type_year_holiday_cube(sales: DataFrame, stores: DataFrame | None = None) ->
         total_sales=F.round(sales_sum(), 2),
         avg_weekly_sales=F.round(sales_mean(), 2),
     )
-    return decimals_to_doubles(cube).orderBy(*SUBTOTAL_LABELS)
+    return cube.orderBy(*SUBTOTAL_LABELS)
 
 
 def store_holiday_cube(sales: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def store_holiday_cube(sales: DataFrame) -> DataFrame:
         record_count().alias("record_count"),
     )
     totals_last = F.asc_nulls_last("store"), F.asc_nulls_last("is_holiday"), "grouping_level"
-    return decimals_to_doubles(cube).orderBy(*totals_last)
+    return cube.orderBy(*totals_last)
 
 
 def dashboard_sales_cube(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
@@ -65,7 +64,7 @@ def dashboard_sales_cube(sales: DataFrame, stores: DataFrame | None = None) -> D
         sales_sum().alias("total_sales"),
         sales_mean().alias("avg_weekly_sales"),
     )
-    return decimals_to_doubles(cube).select(
+    return cube.select(
         "grouping_level", *DASHBOARD_DIMENSIONS, "total_records", "total_stores", "total_sales", "avg_weekly_sales"
     )
 

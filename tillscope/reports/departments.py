@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.functions.dates import count_days_within_year
-from tillscope.functions.money import MONEY, decimals_to_doubles, percent, ratio
+from tillscope.functions.money import exact_sum, percent, ratio
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, group_sales, sales_sum
@@ -21,20 +21,21 @@ _WITHIN_STORE = Ranking("dept_sales", within=["store"])
 def leading_departments(sales: DataFrame) -> DataFrame:
     """In how many stores each department is the best seller; departments that tie all lead."""
     leaders = _WITHIN_STORE.top_values(_department_sales(sales), "place", 1)
+    total = exact_sum(F.col("dept_sales"))
     departments = leaders.groupBy("dept").agg(
         F.count("store").alias("number_of_stores"),
-        F.sum("dept_sales").alias("total_sales_from_top_rank"),
-        F.round(ratio(F.sum("dept_sales"), F.count("dept_sales")), 2).alias("avg_sales_per_store"),
+        total.alias("total_sales_from_top_rank"),
+        F.round(ratio(total, F.count("dept_sales")), 2).alias("avg_sales_per_store"),
     )
     ranked = Ranking("number_of_stores", tie_break=["dept"]).dense_rank(departments, "department_rank")
-    return decimals_to_doubles(ranked).orderBy("department_rank", F.desc("total_sales_from_top_rank"), "dept")
+    return ranked.orderBy("department_rank", F.desc("total_sales_from_top_rank"), "dept")
 
 
 def department_contribution(sales: DataFrame, stores: DataFrame | None = None, *, top: int = 3) -> DataFrame:
     """Each store's ``top`` departments and their share of its sales."""
     departments = computed_once(_department_sales(sales))
     per_store = departments.groupBy(F.col("store").alias("owner"))
-    store_totals = per_store.agg(F.sum("dept_sales").alias("store_total_sales"))
+    store_totals = per_store.agg(exact_sum(F.col("dept_sales")).alias("store_total_sales"))
     largest = _WITHIN_STORE.top_values(departments, "dept_rank", top)
     with_totals = largest.join(store_totals, F.col("store").eqNullSafe(F.col("owner")))
     shares = with_store_details(with_totals, stores).select(
@@ -46,7 +47,7 @@ def department_contribution(sales: DataFrame, stores: DataFrame | None = None, *
         F.round(percent(F.col("dept_sales"), F.col("store_total_sales")), 2).alias("contribution_percent"),
         "dept_rank",
     )
-    return decimals_to_doubles(shares).orderBy("store", "dept_rank", "dept")
+    return shares.orderBy("store", "dept_rank", "dept")
 
 
 def department_abc_classes(sales: DataFrame, *, a_percent: float = 80, b_percent: float = 95) -> DataFrame:
@@ -57,28 +58,29 @@ def department_abc_classes(sales: DataFrame, *, a_percent: float = 80, b_percent
     """
     selling = _department_sales(sales).where(F.col("dept_sales") > 0).select("store", "dept", "dept_sales")
     running = Ranking("dept_sales", within=["store"], tie_break=["dept"]).positions(selling, weight="dept_sales")
-    reached, total = F.col("position"), F.col("group_size").cast(MONEY)
-    before = percent(reached - F.col("dept_sales"), total)
-    classes = running.select(
+    sums = {"reached": F.col("position"), "before": F.col("position") - F.col("dept_sales"), "all": F.col("group_size")}
+    running = running.withColumns({name: F.round(amount, 2) for name, amount in sums.items()})
+    reached, before = (percent(F.col(name), F.col("all")) for name in ("reached", "before"))
+    return running.select(
         *selling.columns,
-        F.round(percent(reached, total), 2).alias("cumulative_percent"),
+        F.round(reached, 2).alias("cumulative_percent"),
         F.when(before < a_percent, "A").when(before < b_percent, "B").otherwise("C").alias("abc_class"),
     )
-    return decimals_to_doubles(classes)
 
 
 def store_department_outliers(sales: DataFrame, stores: DataFrame | None = None, *, top: int = 20) -> DataFrame:
     """The ``top`` store departments whose sales lie furthest, in percent, from that department's mean over stores."""
     pairs = computed_once(_department_sales(sales).withColumnRenamed("dept_sales", "store_dept_sales"))
     own, mean = F.col("store_dept_sales"), F.col("avg_dept_sales_all_stores")
-    means = pairs.groupBy("dept").agg(F.round(ratio(F.sum(own), F.count(own)), 2).alias("avg_dept_sales_all_stores"))
-    gaps = join_lookup(pairs, computed_once(means.where(mean > 0)), ["dept"], "inner").withColumns(
-        {"sales_gap": own - mean, "gap_percent": F.round(percent(own - mean, mean), 2)}
-    )
+    rounded_mean = F.round(ratio(exact_sum(own), F.count(own)), 2)
+    means = pairs.groupBy("dept").agg(rounded_mean.alias("avg_dept_sales_all_stores"))
+    compared = join_lookup(pairs, computed_once(means), ["dept"], "inner").where(mean > 0)
+    gaps = compared.withColumn("sales_gap", F.round(own - mean, 2))
+    gaps = gaps.withColumn("gap_percent", F.round(percent(F.col("sales_gap"), mean), 2))
     furthest_first = F.abs("gap_percent").desc_nulls_last(), "store", "dept"
     outliers = with_store_details(gaps.orderBy(*furthest_first).limit(top), stores)
     listed = outliers.select("store", "store_type", "dept", own, mean, "sales_gap", "gap_percent")
-    return decimals_to_doubles(listed).orderBy(*furthest_first)
+    return listed.orderBy(*furthest_first)
 
 
 def top_store_departments(sales: DataFrame, stores: DataFrame | None = None, *, top: int = 100) -> DataFrame:
@@ -88,7 +90,7 @@ def top_store_departments(sales: DataFrame, stores: DataFrame | None = None, *,
         F.round(sales_sum(), 2).alias("total_sales"), count_days_within_year(F.col("week_date")).alias("weeks_reported")
     )
     best = Ranking("total_sales", within=["sales_year"], tie_break=["store", "dept"]).top_rows(years, "sales_rank", top)
-    return decimals_to_doubles(with_store_details(best, stores)).select(
+    return with_store_details(best, stores).select(
         "sales_year", "sales_rank", "store", "dept", "store_type", "total_sales", "weeks_reported"
     )
 
@@ -99,8 +101,8 @@ def department_seasonal_index(sales: DataFrame) -> DataFrame:
         amount_count().alias("total_records"), sales_sum().alias("sum")
     )
     all_weeks = Window.partitionBy("dept")
-    week_mean = F.col("sum").cast("double") / F.col("total_records")
-    usual = F.sum("sum").over(all_weeks).cast("double") / F.sum("total_records").over(all_weeks)
+    week_mean = F.col("sum") / F.col("total_records")
+    usual = exact_sum(F.col("sum"), over=all_weeks) / F.sum("total_records").over(all_weeks)
     return weeks.where(F.col("total_records") > 0).select(
         "dept",
         "week_of_year",

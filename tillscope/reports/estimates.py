@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.dates import with_calendar
 from tillscope.functions.labels import holiday_group
-from tillscope.functions.money import stable_sum
+from tillscope.functions.money import exact_sum
 from tillscope.operators.skew import join_lookup
 from tillscope.reports.cubes import labelled_cube
 from tillscope.sources.schemas import MONTH
@@ -54,6 +54,6 @@ def sampled_sales_estimate(sales: DataFrame, *, fraction: float = 0.08, seed: in
     sample = with_calendar(sales.where(amount.isNotNull()).sample(fraction, seed))
     return sample.groupBy(*MONTH).agg(
         F.count("*").alias("sample_rows"),
-        (stable_sum(amount) / fraction).alias("estimated_sales"),
+        (exact_sum(amount) / fraction).alias("estimated_sales"),
         F.sqrt(F.sum(amount * amount) * ((1 - fraction) / fraction**2)).alias("standard_error"),
     )

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
+from tillscope.functions.dates import week_number
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import decimals_to_doubles, percent, round_double
+from tillscope.functions.money import percent, round_double
 from tillscope.functions.statistics import sample_stddev
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, group_sales, record_count, roll_up, sales_mean
+from tillscope.plans.sizing import computed_once
 
 _MEANS = ("avg_sales_holiday", "avg_sales_normal")
 
@@ -19,16 +21,17 @@ def holiday_lift(sales: DataFrame, stores: DataFrame | None = None, *, size_band
     per_store = with_store_details(roll_up(sales, *store_key(sales), "is_holiday"), stores)
     groups = _holiday_and_normal(per_store, "store_type", size_bands.label().alias("size_group"))
     comparable = _comparable(groups.withColumns({name: F.round(name, 2) for name in _MEANS}))
-    lift = F.col("avg_sales_holiday") - F.col("avg_sales_normal")
-    lifted = comparable.withColumns({"holiday_sales_lift": lift, "impact": percent(lift, F.col("avg_sales_normal"))})
+    holiday, normal = map(F.col, _MEANS)
+    lifted = comparable.withColumn("holiday_sales_lift", F.round(holiday - normal, 2))
+    lifted = lifted.withColumn("impact", percent(F.col("holiday_sales_lift"), normal))
     rounded = lifted.withColumn("holiday_lift_percent", F.round("impact", 2))
     ranked = Ranking("impact", tie_break=["store_type"]).dense_rank(rounded, "holiday_impact_rank").drop("impact")
-    return decimals_to_doubles(ranked).orderBy("holiday_impact_rank", "store_type", "size_group")
+    return ranked.orderBy("holiday_impact_rank", "store_type", "size_group")
 
 
 def holiday_department_ranking(sales: DataFrame) -> DataFrame:
     """Departments ranked by how much better they sell in holiday weeks, over all stores."""
-    departments = decimals_to_doubles(_comparable(_holiday_and_normal(sales, "dept")))
+    departments = _comparable(_holiday_and_normal(sales, "dept"))
     holiday, normal = map(F.col, _MEANS)
     lifted = departments.withColumn("holiday_lift_percent", round_double((holiday - normal) * 100 / normal, 2))
     return Ranking("holiday_lift_percent", tie_break=["dept"]).dense_rank(lifted, "holiday_rank")
@@ -40,19 +43,29 @@ def type_holiday_statistics(sales: DataFrame, stores: DataFrame | None = None) -
     statistics = group_sales(typed, "store_type", "is_holiday").agg(
         sales_mean().alias("avg_weekly_sales"), sample_stddev(F.col("weekly_sales")).alias("stddev_weekly_sales")
     )
-    return decimals_to_doubles(statistics).orderBy("store_type", "is_holiday")
+    return statistics.orderBy("store_type", "is_holiday")
 
 
 def holiday_window_profile(sales: DataFrame, features: DataFrame, *, reach: int = 2) -> DataFrame:
     """Each department's mean sales from ``reach`` weeks before a holiday to as many after, to time its stock.
 
-    weeks_from_holiday counts from the nearest holiday in the store's calendar, of two equally near the coming
-    one. sales_index is the mean over that in weeks further from any holiday, null unless this is above 0.
+    weeks_from_holiday counts calendar weeks from the store's nearest holiday, of two equally near the coming one.
+    A week for which a store has no features is a holiday if it is one for most stores that have. sales_index is the
+    mean over that in weeks further from any holiday, null unless this is above 0.
     """
-    calendar = _weeks_from_holiday(features).where(F.abs("weeks_from_holiday") <= reach)
-    placed = join_lookup(sales.select("store", "week_date", "dept", "weekly_sales"), calendar, ["store", "week_date"])
-    means = group_sales(placed, "dept", "weeks_from_holiday").agg(
-        amount_count().alias("total_records"), sales_mean().cast("double").alias("avg_weekly_sales")
+    weeks = features.groupBy("store", week_number(F.col("week_date")).alias("week"))
+    weeks = computed_once(weeks.agg(F.bool_or("is_holiday").alias("is_holiday")))
+    by_majority = weeks.groupBy("week").agg((2 * F.count_if("is_holiday") > F.count("*")).alias("is_holiday"))
+    of_chain = F.lit([row.week for row in by_majority.where("is_holiday").collect()]).cast("array<int>")
+    own, known = F.collect_list(F.when(F.col("is_holiday"), F.col("week"))), F.collect_list("week")
+    calendars = weeks.groupBy("store").agg(F.array_union(own, F.array_except(of_chain, known)).alias("holidays"))
+
+    placed = join_lookup(sales.select("store", "week_date", "dept", "weekly_sales"), calendars, ["store"])
+    holidays, week = F.coalesce("holidays", of_chain), week_number(F.col("week_date"))
+    nearest_first = sorted(range(-reach, reach + 1), key=abs)
+    distance = F.coalesce(*(F.when(F.array_contains(holidays, week - offset), offset) for offset in nearest_first))
+    means = group_sales(placed, "dept", distance.alias("weeks_from_holiday")).agg(
+        amount_count().alias("total_records"), sales_mean().alias("avg_weekly_sales")
     )
     is_far = F.col("weeks_from_holiday").isNull()
     usual = F.max(F.when(is_far, F.col("avg_weekly_sales"))).over(Window.partitionBy("dept"))
@@ -60,18 +73,6 @@ def holiday_window_profile(sales: DataFrame, features: DataFrame, *, reach: int
     return indexed.where(~is_far & (F.col("total_records") > 0))
 
 
-def _weeks_from_holiday(features: DataFrame) -> DataFrame:
-    """Per store and week, the signed number of weeks since the nearest holiday, null if the store has none."""
-    weeks = features.groupBy("store", "week_date").agg(F.bool_or("is_holiday").alias("is_holiday"))
-    day = F.col("week_date")
-    holiday = F.last(F.when(F.col("is_holiday"), day), ignorenulls=True)
-    since, until = (
-        F.datediff(day, holiday.over(Window.partitionBy("store").orderBy(order))) for order in (day.asc(), day.desc())
-    )
-    nearest = F.when(since < -until, since).otherwise(F.coalesce(until, since))
-    return weeks.select("store", "week_date", F.round(nearest / 7).cast("int").alias("weeks_from_holiday"))
-
-
 def _holiday_and_normal(sales: DataFrame, *keys: str | Column) -> DataFrame:
     """Row counts and mean sales of holiday and normal weeks side by side. Unflagged rows are in neither."""
     holiday = F.col("is_holiday")

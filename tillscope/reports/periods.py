@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.functions.dates import month_number, with_calendar
-from tillscope.functions.money import decimals_to_doubles, percent, ratio
+from tillscope.functions.money import exact_sum, percent, ratio, round_double
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.totals import group_sales, record_count, sales_mean, sales_sum
 from tillscope.sources.schemas import MONTH
@@ -19,7 +19,7 @@ def peak_weeks(sales: DataFrame, *, top: int = 3) -> DataFrame:
         F.count_distinct("store").alias("total_stores"),
     )
     best = Ranking("total_weekly_sales", within=["sales_year"]).top_values(weeks, "week_rank", top)
-    return decimals_to_doubles(best).orderBy("sales_year", "week_rank", "week_of_year", "is_holiday")
+    return best.orderBy("sales_year", "week_rank", "week_of_year", "is_holiday")
 
 
 def monthly_moving_average(sales: DataFrame, *, months: int = 3) -> DataFrame:
@@ -30,21 +30,22 @@ def monthly_moving_average(sales: DataFrame, *, months: int = 3) -> DataFrame:
         record_count().alias("total_records"),
     )
     recent = Window.orderBy(*MONTH).rowsBetween(1 - months, 0)
-    trailing = ratio(F.sum("monthly_sales").over(recent), F.count("monthly_sales").over(recent))
-    return decimals_to_doubles(totals.withColumn(f"moving_avg_{months}_months", F.round(trailing, 2))).orderBy(*MONTH)
+    summed = totals.withColumn("sum", exact_sum(F.col("monthly_sales"), over=recent))
+    trailing = ratio(F.col("sum"), F.count("monthly_sales").over(recent))
+    return summed.withColumn(f"moving_avg_{months}_months", F.round(trailing, 2)).drop("sum").orderBy(*MONTH)
 
 
 def monthly_revenue_share(sales: DataFrame) -> DataFrame:
     """Each month's revenue as a percentage of its year's."""
-    month = F.col("revenue")
-    year = F.sum(month).over(Window.partitionBy("sales_year"))
-    shares = group_sales(sales, *MONTH).agg(sales_sum().alias("revenue")).select(
+    month, year = F.col("revenue"), F.col("of_year")
+    months = group_sales(sales, *MONTH).agg(sales_sum().alias("revenue"))
+    shares = months.withColumn("of_year", exact_sum(month, over=Window.partitionBy("sales_year"))).select(
         *MONTH,
         F.round(month, 2).alias("monthly_revenue"),
         F.round(year, 2).alias("yearly_revenue"),
         F.round(percent(month, year), 4).alias("monthly_revenue_percent"),
     )
-    return decimals_to_doubles(shares).orderBy(*MONTH)
+    return shares.orderBy(*MONTH)
 
 
 def monthly_year_over_year(sales: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def monthly_year_over_year(sales: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("store").orderBy(month_number()).rangeBetween(-12, -12)
     compared = months.withColumn("prior_year_sales", F.max("monthly_sales").over(year_before))
     prior = F.col("prior_year_sales")
-    growth = F.try_divide((F.col("monthly_sales") - prior).cast("double") * 100, prior)
-    return decimals_to_doubles(compared.withColumn("growth_percent", F.when(prior > 0, growth)))
+    growth = F.try_divide((F.col("monthly_sales") - prior) * 100, prior)
+    return compared.withColumn("growth_percent", F.when(prior > 0, growth))
 
 
 def comparable_store_growth(sales: DataFrame, stores: DataFrame | None = None, *, lag_days: int = 364) -> DataFrame:
@@ -66,15 +67,16 @@ def comparable_store_growth(sales: DataFrame, stores: DataFrame | None = None, *
     year_before = Window.partitionBy("store").orderBy(F.unix_date("week_date")).rangeBetween(-lag_days, -lag_days)
     dated = weeks.where(F.col("week_date").isNotNull())
     pairs = dated.withColumn("before", F.max("now").over(year_before)).dropna(subset=["now", "before"])
-    per_store = with_calendar(pairs).groupBy(*store_key(sales), *MONTH).agg(
-        F.count("*").alias("weeks"), F.sum("now").alias("now"), F.sum("before").alias("before")
+    now, before = F.col("now"), F.col("before")
+    sums = exact_sum(now).alias("now"), exact_sum(before).alias("before")
+    per_store = with_calendar(pairs).groupBy(*store_key(sales), *MONTH).agg(F.count("*").alias("weeks"), *sums)
+    totals = with_store_details(per_store, stores).groupBy(*MONTH, "store_type").agg(
+        F.count("*").alias("comparable_stores"), F.sum("weeks").alias("comparable_weeks"), *sums
     )
-    now, before = F.sum("now"), F.sum("before")
-    growth = with_store_details(per_store, stores).groupBy(*MONTH, "store_type").agg(
-        F.count("*").alias("comparable_stores"),
-        F.sum("weeks").alias("comparable_weeks"),
+    growth = totals.select(
+        *totals.columns[:-2],
         F.round(now, 2).alias("comparable_sales"),
         F.round(before, 2).alias("prior_year_sales"),
-        F.when(before > 0, F.round(percent(now - before, before), 2)).alias("growth_percent"),
+        F.when(before > 0, round_double((now - before) * 100 / before, 2)).alias("growth_percent"),
     )
-    return decimals_to_doubles(growth).orderBy(*MONTH, "store_type")
+    return growth.orderBy(*MONTH, "store_type")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, week_key, weekly_conditions, with_measures, with_store_details
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import MONEY, decimals_to_doubles, exact_sum, percent, ratio
+from tillscope.functions.money import exact_sum, percent, ratio, round_double, without_noise
 from tillscope.functions.promotions import has_markdown, has_no_markdown
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
@@ -26,7 +26,7 @@ def markdown_lift(
     """Mean sales with and without markdowns per store type and size group. The lift compares the rounded means."""
     weeks = with_store_details(with_measures(sales, features, ["markdown_total"]), stores)
     promoted, plain = has_markdown(), has_no_markdown()
-    markdown_spent = exact_sum(F.when(promoted, F.col("markdown_total")), times=F.col(RECORDS))
+    markdown_spent = exact_sum(F.when(promoted, without_noise(F.col("markdown_total"))), times=F.col(RECORDS))
     groups = group_sales(weeks, "store_type", size_bands.label().alias("size_group")).agg(
         record_count().alias("total_records"),
         record_count(promoted).alias("records_with_markdown"),
@@ -36,11 +36,10 @@ def markdown_lift(
         F.round(sales_mean(plain), 2).alias("avg_sales_without_markdown"),
     )
     base = F.col("avg_sales_without_markdown")
-    lift = F.col("avg_sales_with_markdown") - base
-    compared = groups.where(lift.isNotNull() & (base > 0)).withColumns(
-        {"markdown_sales_lift": lift, "markdown_lift_percent": F.round(percent(lift, base), 2)}
-    )
-    return decimals_to_doubles(compared).orderBy(F.desc("markdown_lift_percent"), "store_type", "size_group")
+    lift = F.round(F.col("avg_sales_with_markdown") - base, 2)
+    lifted = groups.where(lift.isNotNull() & (base > 0)).withColumn("markdown_sales_lift", lift)
+    compared = lifted.withColumn("markdown_lift_percent", F.round(percent(F.col("markdown_sales_lift"), base), 2))
+    return compared.orderBy(F.desc("markdown_lift_percent"), "store_type", "size_group")
 
 
 def promotion_dependency(
@@ -66,7 +65,7 @@ def promotion_dependency(
         "promo_record_ratio",
         "promo_dependency_rank",
     )
-    return decimals_to_doubles(leaders).orderBy("store_type", "promo_dependency_rank", "store")
+    return leaders.orderBy("store_type", "promo_dependency_rank", "store")
 
 
 def department_markdown_lift(sales: DataFrame, features: DataFrame | None = None) -> DataFrame:
@@ -82,7 +81,7 @@ def department_markdown_lift(sales: DataFrame, features: DataFrame | None = None
         sales_mean(plain).alias("avg_sales_without_markdown"),
     )
     lifted, base = F.col("avg_sales_with_markdown"), F.col("avg_sales_without_markdown")
-    return decimals_to_doubles(pairs.where(lifted.isNotNull() & (base > 0))).withColumn("lift_ratio", lifted / base)
+    return pairs.where(lifted.isNotNull() & (base > 0)).withColumn("lift_ratio", lifted / base)
 
 
 def markdown_return_by_kind(
@@ -94,7 +93,7 @@ def markdown_return_by_kind(
     holiday flag. They are shared among the week's positive markdowns by their size.
     """
     weeks = group_sales(with_measures(sales, features, MARKDOWNS), *week_key(sales), *MARKDOWNS).agg(
-        sales_sum().cast("double").alias("sold"), amount_count().alias("amounts")
+        sales_sum().alias("sold"), amount_count().alias("amounts")
     )
     spent = reduce(operator.add, (F.greatest(name, F.lit(0.0)) for name in MARKDOWNS))
     alike = Window.partitionBy("store", "is_holiday")
@@ -106,10 +105,11 @@ def markdown_return_by_kind(
         exact_sum(F.col("markdown")).alias("spent"),
         exact_sum(F.col("markdown") * F.col("return")).alias("extra"),
     )
+    spent, extra = exact_sum(F.col("spent")), exact_sum(F.col("extra"))
     returns = with_store_details(per_store, stores).groupBy("store_type", F.col("kind").alias("markdown_kind")).agg(
         F.sum("weeks").alias("promotion_weeks"),
-        F.round(F.sum("spent"), 2).alias("total_markdown"),
-        F.round(F.sum("extra"), 0).alias("extra_sales"),
-        F.round(ratio(F.sum("extra"), F.sum("spent").cast(MONEY)), 4).alias("return_per_unit"),
+        F.round(spent, 2).alias("total_markdown"),
+        round_double(extra, 0).alias("extra_sales"),
+        round_double(F.try_divide(extra, spent), 4).alias("return_per_unit"),
     )
-    return decimals_to_doubles(returns).orderBy("store_type", "markdown_kind")
+    return returns.orderBy("store_type", "markdown_kind")

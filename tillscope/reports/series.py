@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import with_calendar
-from tillscope.functions.money import stable_sum
+from tillscope.functions.money import exact_sum
 from tillscope.functions.statistics import steady_mean, varies
 from tillscope.operators.skew import per_key
 from tillscope.sources.schemas import MONTH, SALES_FIGURE, SALES_KEY, SERIES_KEY
@@ -21,14 +21,14 @@ def per_series(sales: DataFrame, work: Callable[[DataFrame], DataFrame]) -> Data
     amount = F.col("weekly_sales")
 
     def on_weekly_totals(rows: DataFrame) -> DataFrame:
-        return work(rows.groupBy(*SALES_KEY).agg(stable_sum(amount).alias("week_sales")))
+        return work(rows.groupBy(*SALES_KEY).agg(exact_sum(amount).alias("week_sales")))
 
     return per_key(sales.where(amount.isNotNull()).select(*SALES_FIGURE), SERIES_KEY, on_weekly_totals)
 
 
 def store_department_moving_average(sales: DataFrame, *, months: int = 3) -> DataFrame:
     """Monthly sales of each store department with their trailing mean. Months without rows are passed over."""
-    monthly_sales = stable_sum(F.col("weekly_sales")).alias("monthly_sales")
+    monthly_sales = exact_sum(F.col("weekly_sales")).alias("monthly_sales")
     totals = with_calendar(sales).groupBy(*SERIES_KEY, *MONTH).agg(monthly_sales)
     recent = Window.partitionBy(*SERIES_KEY).orderBy(*MONTH).rowsBetween(1 - months, 0)
     return totals.withColumn(f"moving_avg_{months}_months", F.avg("monthly_sales").over(recent))

@@ -1,8 +1,18 @@
-WITH calendar AS (
-    SELECT store, week_date, round(first(days ORDER BY abs(days), days) / 7)::INT AS distance
+WITH flags AS (
+    SELECT store, date_trunc('week', week_date)::DATE AS holiday, bool_or(is_holiday) AS flag
+    FROM store_week_features
+    GROUP BY ALL
+), chain AS (
+    SELECT holiday, avg(flag::INT) > 0.5 AS usual_flag FROM flags GROUP BY ALL
+), holidays AS (
+    SELECT store, holiday
+    FROM (SELECT * FROM (SELECT DISTINCT store FROM dept_week_sales), chain) LEFT JOIN flags USING (store, holiday)
+    WHERE coalesce(flag, usual_flag)
+), calendar AS (
+    SELECT store, week_date, (first(days ORDER BY abs(days), days) / 7)::INT AS distance
     FROM (
-        SELECT store, weeks.week_date, weeks.week_date - holidays.week_date AS days
-        FROM store_week_features weeks JOIN (FROM store_week_features WHERE is_holiday) holidays USING (store)
+        SELECT store, week_date, date_trunc('week', week_date)::DATE - holiday AS days
+        FROM (SELECT DISTINCT store, week_date FROM dept_week_sales) JOIN holidays USING (store)
     )
     GROUP BY ALL
 ), placed AS (

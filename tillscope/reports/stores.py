@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.enrichment.late_joins import store_key, with_measures, with_store_details
 from tillscope.functions.dates import month_number
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import decimals_to_doubles, ratio, round_double
+from tillscope.functions.money import exact_sum, ratio, round_double
 from tillscope.functions.promotions import has_markdown
 from tillscope.functions.statistics import sample_stddev
 from tillscope.operators.ranking import Ranking
@@ -34,7 +34,7 @@ def store_efficiency_segments(
     tiled = _within_type("total_sales").ntile(per_store, "sales_quartile_in_type", 4)
     ranked = _within_type("sales_per_size").dense_rank(tiled, "efficiency_rank_in_type")
     leaders = ranked.where((F.col("sales_quartile_in_type") == 1) | (F.col("efficiency_rank_in_type") <= top))
-    return decimals_to_doubles(leaders).orderBy("store_type", "efficiency_rank_in_type", F.desc("total_sales"), "store")
+    return leaders.orderBy("store_type", "efficiency_rank_in_type", F.desc("total_sales"), "store")
 
 
 def volatile_stores(
@@ -43,19 +43,24 @@ def volatile_stores(
     """The stores of each type whose weekly totals swing most against their mean, to guide stock planning."""
     key = store_key(sales)
     weeks = group_sales(sales, *key, "sales_year", "week_of_year").agg(F.round(sales_sum(), 2).alias("week_sales"))
-    mean = ratio(F.sum("week_sales"), F.count("week_sales"))
-    spread = sample_stddev(F.col("week_sales").cast("double"))
+    week_sales = F.col("week_sales")
     per_store = weeks.groupBy(*key).agg(
-        F.round(mean, 2).alias("avg_store_week_sales"),
-        round_double(spread, 2).alias("std_store_week_sales"),
-        round_double(F.try_divide(spread, mean), 4).alias("coefficient_variation"),
+        exact_sum(week_sales).alias("sum"),
+        F.count(week_sales).alias("amounts"),
+        sample_stddev(week_sales).alias("spread"),
         F.count("*").alias("total_weeks"),
     )
+    mean, spread = ratio(F.col("sum"), F.col("amounts")), F.col("spread")
     established = with_store_details(per_store.where(F.col("total_weeks") >= min_weeks), stores).select(
-        "store", "store_type", "avg_store_week_sales", "std_store_week_sales", "coefficient_variation", "total_weeks"
+        "store",
+        "store_type",
+        F.round(mean, 2).alias("avg_store_week_sales"),
+        round_double(spread, 2).alias("std_store_week_sales"),
+        round_double(F.try_divide(spread, mean), 4).alias("coefficient_variation"),
+        "total_weeks",
     )
     ranked = _within_type("coefficient_variation").top_values(established, "volatility_rank", top)
-    return decimals_to_doubles(ranked).orderBy("store_type", "volatility_rank", "store")
+    return ranked.orderBy("store_type", "volatility_rank", "store")
 
 
 def store_sales_statistics(sales: DataFrame) -> DataFrame:
@@ -65,14 +70,14 @@ def store_sales_statistics(sales: DataFrame) -> DataFrame:
         sales_mean().alias("avg_weekly_sales"),
         F.max("weekly_sales").alias("max_weekly_sales"),
     )
-    return decimals_to_doubles(statistics).orderBy("store")
+    return statistics.orderBy("store")
 
 
 def yearly_store_ranking(sales: DataFrame) -> DataFrame:
     """All stores ranked within each year by mean weekly department sales; equal means share a rank."""
     means = group_sales(sales, "sales_year", "store").agg(sales_mean().alias("avg_sales"))
     ranked = Ranking("avg_sales", within=["sales_year"], tie_break=["store"]).rank(means, "store_rank")
-    return decimals_to_doubles(ranked).orderBy("sales_year", "store_rank", "store")
+    return ranked.orderBy("sales_year", "store_rank", "store")
 
 
 def store_month_ranking(sales: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def store_month_ranking(sales: DataFrame) -> DataFrame:
     months = group_sales(sales, "store", *MONTH).agg(sales_sum().alias("total_weekly_sales"))
     best_first = Window.partitionBy("store").orderBy(F.desc_nulls_last("total_weekly_sales"), *MONTH)
     ranked = months.withColumn("sales_rank", F.row_number().over(best_first))
-    return decimals_to_doubles(ranked).orderBy("store", "sales_rank")
+    return ranked.orderBy("store", "sales_rank")
 
 
 def store_rank_movement(sales: DataFrame) -> DataFrame:
@@ -90,17 +95,17 @@ def store_rank_movement(sales: DataFrame) -> DataFrame:
     ranked = Ranking("monthly_sales", within=MONTH, tie_break=["store"]).rank(known, "store_rank")
     month_before = Window.partitionBy("store").orderBy(month_number()).rangeBetween(-1, -1)
     compared = ranked.withColumn("previous_rank", F.max("store_rank").over(month_before))
-    return decimals_to_doubles(compared.withColumn("places_gained", F.col("previous_rank") - F.col("store_rank")))
+    return compared.withColumn("places_gained", F.col("previous_rank") - F.col("store_rank"))
 
 
 def store_scorecard(sales: DataFrame, features: DataFrame | None = None, stores: DataFrame | None = None) -> DataFrame:
     """One line per store with an amount: rank in its type, best department, promotion share and holiday ratio."""
     total, holiday = F.round(sales_sum(), 2), F.col("is_holiday")
     promoted = F.coalesce(F.round(sales_sum(has_markdown()), 2), F.lit(0))
-    holiday_mean, normal_mean = sales_mean(holiday).cast("double"), sales_mean(~holiday).cast("double")
+    holiday_mean, normal_mean = sales_mean(holiday), sales_mean(~holiday)
     totals = group_sales(with_measures(sales, features, ["markdown_total"]), *store_key(sales)).agg(
         total.alias("total_sales"),
-        F.when(total > 0, F.try_divide(promoted.cast("double"), total)).alias("promo_share"),
+        F.when(total > 0, F.try_divide(promoted, total)).alias("promo_share"),
         F.when(normal_mean > 0, F.try_divide(holiday_mean, normal_mean)).alias("holiday_ratio"),
     )
     departments = group_sales(sales, "store", "dept").agg(total.alias("dept_sales"))
@@ -109,8 +114,8 @@ def store_scorecard(sales: DataFrame, features: DataFrame | None = None, stores:
         best.select("store", F.col("dept").alias("top_dept")), "store"
     )
     ranked = _within_type("total_sales").dense_rank(cards, "rank_in_type")
-    return decimals_to_doubles(
-        ranked.select("store", "store_type", "total_sales", "rank_in_type", "top_dept", "promo_share", "holiday_ratio")
+    return ranked.select(
+        "store", "store_type", "total_sales", "rank_in_type", "top_dept", "promo_share", "holiday_ratio"
     )
 
 

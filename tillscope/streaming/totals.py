@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.enrichment.feed import as_report, current_reports, in_weeks_of, monthly_table
 from tillscope.functions.dates import with_calendar
-from tillscope.functions.money import decimals_to_doubles
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, record_count, rollup_sums, sales_sum, weighted
@@ -48,7 +47,7 @@ def track_top_departments(feed: DataFrame, stores: DataFrame, output_folder: str
         reports = join_lookup(current_reports(batch), stores.select("store", "store_type"), ["store"], keys_from=batch)
         totals, months = _update_totals(reports, number, output_folder, key, measures)
         selling = totals.where(F.col("total_stores") > 0).select(*key, "dept_sales", "total_stores", *MONTH)
-        leaders = decimals_to_doubles(ranking.top_values(selling, "dept_rank", top))
+        leaders = ranking.top_values(selling, "dept_rank", top)
         monthly_table(batch.sparkSession, f"{output_folder}/leaders").replace(leaders, months, batch=number)
 
     return for_each_batch(feed, handle, output_folder)
