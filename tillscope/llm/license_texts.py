@@ -1,4 +1,4 @@
-"""The licences that are known without being given: short public licence texts, standard headers and one-line notices."""
+"""The built-in licences: short public licence texts, standard headers and one-line notices."""
 
 from collections.abc import Iterator
 

@@ -48,7 +48,8 @@ class Similarity:
 
         def measure(texts: pa.Array) -> tuple:
             members, sizes = self._sets(texts)
-            digests = [hashlib.blake2b(one, digest_size=16).digest() for one in np.split(members, np.cumsum(sizes)[:-1])]
+            sets = np.split(members, np.cumsum(sizes)[:-1])
+            digests = [hashlib.blake2b(one_set, digest_size=16).digest() for one_set in sets]
             return sizes, digests, self._signatures(members, sizes)
 
         return measured(lambda: measure, "n_shingles bigint, digest binary, signature array<bigint>")

@@ -50,7 +50,7 @@ class SourceMix:
         return copies.select("doc_id", "cell.size", "source_size", "target", taken, "copies", "cell.origin.source")
 
     def sample(self, targets: DataFrame) -> DataFrame:
-        """Each document as often as :meth:`plan` says, with its columns and ``copy``, from 1, which replaces its own."""
+        """Each document as often as :meth:`plan` says, with its columns and, added or replaced, ``copy`` from 1."""
         taken = self._with_copies(packed(self._docs, *self._placement()), targets).where(F.col("copies") > 0)
         repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
         return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

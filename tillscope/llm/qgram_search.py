@@ -39,7 +39,7 @@ class MatchRule:
     def __post_init__(self):
         lengths = np.arange(self.min_letters, self.window + 1)
         if not len(lengths) or self.shared_grams(lengths).min() < 1 or self.edits(self.window) > _BAND_STEP:
-            raise ValueError("An occurrence must keep a q-gram and fit a band: lower q or the edits, or ask more letters")
+            raise ValueError("An occurrence must keep a q-gram and fit a band: lower q or edit_percent")
 
     def edits(self, length):
         """The edit budget of a window."""
@@ -145,8 +145,8 @@ class PassageIndex:
         n_windows = np.searchsorted(self._start, positions[dense], "right") - first_windows
         regions = np.column_stack([letters.owner(in_text[order[dense]]), first_windows, bands[dense], n_windows])
         texts, first_windows, bands, n_windows = _distinct_rows(regions[n_windows > 0]).T
-        columns = np.repeat(texts, n_windows), ranges(first_windows, n_windows), np.repeat(bands * _BAND_STEP, n_windows)
-        return _distinct_rows(np.column_stack(columns))
+        texts, diagonals = np.repeat([texts, bands * _BAND_STEP], n_windows, axis=1)
+        return _distinct_rows(np.column_stack([texts, ranges(first_windows, n_windows), diagonals]))
 
     def _aligned(self, candidates: np.ndarray, letters: Letters) -> np.ndarray:
         """Align windows within their bands. Rows of text, window, edits and last letter for those in budget."""

@@ -17,7 +17,7 @@ from tillscope.llm.corpus import text_or_empty
 from tillscope.llm.crf import ChainModel, fit_chain_model
 from tillscope.llm.texts import Measure, Pieces, chunks, lines_of, measured, starts_of, words_of
 
-TRAITS = (*CLASSES, "size", "word_length", "short_words", "reused_words", "stutter", "ends_sentence", "repeat", "exists")
+TRAITS = (*CLASSES, "size", "word_length", "short_words", "reused_words", "stutter", "full_stop", "repeat", "exists")
 STRETCH_LINES = 64
 _N_FEATURES = 3 * len(TRAITS)
 _SHORT_WORD = 3
@@ -77,7 +77,7 @@ def _traits(lines: Pieces, counter: ClassCounter) -> np.ndarray:
         "short_words": words.per_text(word_lengths <= _SHORT_WORD) / words.counts,
         "reused_words": words.per_text(words.repeats_earlier()) / words.counts,
         "stutter": words.per_text(stutters) / words.counts,
-        "ends_sentence": ends_sentence.to_numpy(zero_copy_only=False),
+        "full_stop": ends_sentence.to_numpy(zero_copy_only=False),
         "repeat": lines.repeats_earlier(),
         "exists": np.ones(len(texts)),
     }

@@ -170,7 +170,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _counts(lang: pa.Scalar, items: pa.Array, per_mille: Sequence, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"lang": pa.repeat(lang, len(items)), "item": items, "per_mille": per_mille, "count": counts})
+    languages = pa.repeat(lang, len(items))
+    return pa.record_batch({"lang": languages, "item": items, "per_mille": per_mille, "count": counts})
 
 
 class _Gauge:

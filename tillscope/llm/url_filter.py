@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.urls import ALLOW, BLOCK, listed_verdicts, url_host, url_path, url_tokens
 from tillscope.operators.skew import join_lookup
+from tillscope.plans.sizing import shuffle_partitions
 from tillscope.sources.scratch import Store, materialize, workspace
 
 # Words that mark a page as gambling, adult or pharmacy spam.
@@ -87,8 +88,9 @@ def _baskets(kinds: DataFrame, frequent: DataFrame, basket_size: int) -> DataFra
     baskets = tokens.groupBy("tokens", "urls", "bad").agg(chosen)
     # A kind may stand for a large part of all URLs, so it is dealt out in lots before it is written out.
     lot_size, first, last = 10_000, F.col("first"), F.col("urls") - 1
-    lots = baskets.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(lot_size)))).repartition("tokens", first)
-    each = lots.withColumn("number", F.explode(F.sequence(first, F.least(first + lot_size - 1, last))))
+    lots = baskets.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(lot_size))))
+    numbers = F.explode(F.sequence(first, F.least(first + lot_size - 1, last)))
+    each = lots.repartition(shuffle_partitions(kinds.sparkSession), "tokens", first).withColumn("number", numbers)
     marked = F.when(F.col("number") < F.col("bad"), F.array_append("items", _UNWANTED)).otherwise(F.col("items"))
     return each.select(marked.alias("items"))
 

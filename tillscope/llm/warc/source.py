@@ -104,10 +104,13 @@ class WarcReader(ds.DataSourceReader):
         with io.BufferedReader(system.open_input_file(file), _BUFFER_BYTES) as raw:
             stream = gzip.GzipFile(fileobj=raw) if file.endswith(".gz") else raw
             try:
-                yield from read_records(stream, lambda headers: all(test(headers) for test in self._tests), with_content)
+                yield from read_records(stream, self._passes, with_content)
             except (DamagedArchive, EOFError, gzip.BadGzipFile) as damage:
                 raise DamagedArchive(f"{file}: {damage}") from damage
 
+    def _passes(self, headers: dict[str, str]) -> bool:
+        return all(test(headers) for test in self._tests)
+
 
 @dataclass
 class _Drafts(ds.WriterCommitMessage):
