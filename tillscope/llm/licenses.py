@@ -51,8 +51,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     licence. Texts of any length are digested whole. Of licences with one canonical form the first name holds. Rows
     with the same doc_id and canonical form are one document, and other columns are ignored.
     """
-    lines = F.col("lines")
-    texts = docs.select("doc_id", canonical_lines(text_or_empty()).alias("lines")).withColumn("digest", _digest(lines))
+    bare = docs.select("doc_id", _bare_lines(text_or_empty()).alias("bare"))
+    texts = bare.withColumn("digest", _digest(F.col("bare")))
+    lines = F.split(_respelled(F.col("bare")), "\n")
     parts = F.concat(F.array("digest"), F.transform(lines, lambda line: F.sha2(line, 256)))
     probes = texts.select("doc_id", "digest", F.posexplode(parts).alias("part", "key"))
     is_whole = F.col("part") == 0
@@ -64,21 +65,24 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line. Joined without a gap, they are that of the text."""
+def _bare_lines(text: Column) -> Column:
+    """Only the lower-case letters, digits and line feeds outside copyright lines and list marks."""
     text = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})", "")
-    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+    return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+
+
+def _respelled(bare: Column) -> Column:
     for variant, standard in SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.split(text, "\n")
+        bare = F.replace(bare, F.lit(variant), F.lit(standard))
+    return bare
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.array_join(lines, ""), 256)
+def _digest(bare: Column) -> Column:
+    return F.sha2(_respelled(F.replace(bare, F.lit("\n"))), 256)
 
 
 def _digests(known: DataFrame) -> DataFrame:
-    keyed = known.withColumn("key", _digest(canonical_lines(text_or_empty())))
+    keyed = known.withColumn("key", _digest(_bare_lines(text_or_empty())))
     named = keyed.where(F.col("license").isNotNull() & (F.col("key") != F.sha2(F.lit(""), 256)))
     digests = named.groupBy("key").agg(F.min(F.struct("license", "terms")).alias("first")).select("key", "first.*")
     return F.broadcast(digests) if known.count() <= _MOST_DIGESTS_BROADCAST else digests

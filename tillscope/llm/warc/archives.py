@@ -17,7 +17,7 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (), where: Column | None = None) -> DataFrame:
     """The records below ``path`` for which ``where`` holds, with ``columns`` of the source's schema, or all.
 
-    Conditions on the header columns are tested before a block is read. Payloads are as they were sent: no transfer or
+    Its conditions on header columns are tested before a block is read. Payloads are as they were sent: no transfer or
     content coding is undone. A damaged archive raises an error that names its file.
     """
     spark.dataSource.register(WarcSource)
@@ -25,7 +25,9 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (), where
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     schema = StructType([SCHEMA[name] for name in columns or SCHEMA.names])
     records = spark.read.load(path, WarcSource.name(), schema, partitionBytes=partition_bytes)
-    return records if where is None else records.where(where)
+    # Spark keeps one set of pushed filters per load, so of two uses of these records one would get the other's.
+    # A filter that it can't move, though always true, stops all but ``where`` from reaching the source.
+    return records.where(F.lit(True) if where is None else where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
