@@ -46,7 +46,7 @@ class ChainModel:
 
 
 def fit_chain_model(
-    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 100
+    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float = 0.01, steps: int = 100
 ) -> ChainModel:
     """Maximise the log-likelihood less ``penalty`` / 2 times the squared parameters, by resilient propagation."""
     parameters = np.zeros(features.shape[1] + 4)
