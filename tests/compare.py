@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 TABLE_NAMES = ("dept_week_sales", "store_week_features", "stores", "scoring_weeks", "sales_feed", "csv_uploads")
 
 
-def run_sql(statement: str, data_folder: str) -> pa.Table:
+def run_sql(statement: str, data_folder: str, tables: Sequence[str] = TABLE_NAMES) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_NAMES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_folder}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 

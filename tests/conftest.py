@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_tables
 from tillscope.session import build_session, temporary_settings
 from tillscope.sources.tables import Tables, local_table
 
@@ -33,14 +33,25 @@ def large_input(spark, large_settings):
         yield
 
 
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")

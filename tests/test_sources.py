@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from tests.compare import assert_rows
 from tillscope.session import temporary_settings
 from tillscope.sources.files import Folder
 from tillscope.sources.schemas import require_columns
-from tillscope.sources.scratch import materialize, scratch_folder
+from tillscope.sources.scratch import materialize, scratch_folder, workspace
 from tillscope.sources.sinks import read_summary_csv, store_table, write_summary_csv
 from tillscope.sources.versioned import VersionedTable, read_stored
 
@@ -75,6 +77,16 @@ def test_materialized_rows_stay_as_they_were_computed(spark):
     assert_rows(rows, rows.repartition(3))
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others_even_after_a_failure(spark):
+    settings = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), workspace(spark) as store:
+        step = store(spark.range(5).repartition(2))
+        result, files = materialize(step), step.inputFiles()
+        raise ZeroDivisionError
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert (result.count(), spark.conf.getAll) == (5, settings)
+
+
 def test_bookkeeping_files_are_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "new"))
     assert folder.names() == []

@@ -5,7 +5,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from tests.odd_tables import write_tables
 from tillscope.catalog import named_queries
 from tillscope.session import temporary_settings
 from tillscope.sql_text import has_sql, load_sql
@@ -20,11 +19,6 @@ INPUTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture(scope="module", params=INPUTS)
 def results(request, spark, large_settings) -> tuple[str, dict[str, Future]]:
     """An input folder and the selected queries' results over it. They run side by side, as each leaves cores idle."""

@@ -30,11 +30,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore what the session had."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply SQL settings for the length of a block, then restore what the session had.
+
+    Those that already hold are left alone, so blocks in several threads can't restore each other's values.
+    """
+    before = {name: old for name in settings if (old := spark.conf.get(name, None)) != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
