@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tillscope.ingest.inference import infer_column_types
 from tillscope.ingest.input_tables import load_input_tables
-from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder, store_dataset
+from tillscope.ingest.jobs import enrich_raw_folder, load_by_header, profile_raw_folder, store_dataset
 from tillscope.ingest.lines import LONG_TEXT_BYTES, check_uploads, good_rows, rejected_lines, uploaded_rows
 from tillscope.ingest.raw_folder import check_raw_files, land_uploads
+from tillscope.session import temporary_settings
 from tillscope.sources import schemas
 from tillscope.sources.tables import SALES, STORES, Tables
 
+FEATURES_HEADER = ",".join(["Store", "Date", *schemas.MEASURES, "IsHoliday"])
+
 
 @pytest.fixture
 def uploads(table):
@@ -21,12 +24,12 @@ def uploads(table):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
-def test_any_line_end_gives_the_same_rows_from_uploads_and_files(spark, uploads, tmp_path, line_end):
+def test_any_line_end_is_read_and_only_delivered_files_know_quotes(spark, uploads, tmp_path, line_end):
     text = line_end.join(["Store,Type,Size", "1,B ,100", "", '2,"A",NA', "x,A,1", "3,,-0"])
-    expected = [(1, "B ", 100), (2, '"A"', None), (3, None, 0)]
+    unquoted = [(1, "B ", 100), (3, None, 0)]
     (tmp_path / "stores.csv").write_bytes(text.encode())
-    assert_rows(good_rows(check_raw_files(spark, str(tmp_path), STORES), STORES), expected)
-    assert_rows(uploaded_rows(uploads(("stores.csv", text)), STORES), expected)
+    assert_rows(good_rows(check_raw_files(spark, str(tmp_path), STORES), STORES), [*unquoted, (2, "A", None)])
+    assert_rows(uploaded_rows(uploads(("stores.csv", text)), STORES), [*unquoted, (2, '"A"', None)])
 
 
 def test_bad_lines_keep_their_place_text_and_reason(uploads):
@@ -65,7 +68,7 @@ def test_landing_replaces_older_files_and_gives_each_dataset_a_sql_name(spark, u
 
 def test_delivered_files_become_the_enriched_table(spark, tmp_path):
     (tmp_path / "train.csv").write_text("Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2022-01-01,9.5,FALSE\n")
-    (tmp_path / "features.csv").write_text("header\n1,2022-01-01,40,3,1,NA,2,NA,NA,NA,6,FALSE\n")
+    (tmp_path / "features.csv").write_text(f"{FEATURES_HEADER}\n1,2022-01-01,40,3,1,NA,2,NA,NA,NA,6,FALSE\n")
     with pytest.raises(FileNotFoundError, match="stores.csv"):
         enrich_raw_folder(spark, str(tmp_path), str(tmp_path / "out"))
     (tmp_path / "stores.csv").write_bytes(b"Store,Type,Size\r1,A,100")
@@ -116,8 +119,49 @@ def test_a_long_upload_is_shared_among_tasks_and_keeps_its_line_numbers(uploads,
     assert max(shares) < len(lines) / 3
 
 
-def test_landing_never_replaces_delivered_files(uploads, tmp_path):
-    (tmp_path / "stores.csv").write_text("Store,Type,Size\n1,A,100")
-    with pytest.raises(FileExistsError):
-        land_uploads(uploads(("stores.csv", "header")), str(tmp_path))
-    assert (tmp_path / "stores.csv").exists()
+def test_a_folder_with_delivered_and_landed_files_loses_neither(spark, uploads, tmp_path):
+    (tmp_path / "stores.csv").write_text("Size,Store,Type\n100,1,A\n   \n")
+    land_uploads(uploads(("stores.csv", "header\n2,B,200")), str(tmp_path))
+    checked = check_raw_files(spark, str(tmp_path), STORES)
+    assert_rows(good_rows(checked, STORES), [(1, "A", 100), (2, "B", 200)])
+    assert checked.where("NOT is_good").select("line_number", "line_text").collect() == [(3, "   ")]
+
+
+def test_a_delivered_file_without_a_usable_header_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "stores.csv").mkdir()
+    (tmp_path / "stores.csv" / "east.csv").write_text("Store,Type,Size\n1,A,100")
+    (tmp_path / "stores.csv" / "west.csv").write_text("Store,Kind,Size\n2,A,100")
+    with pytest.raises(ValueError, match=r"once in \S+/west.csv$"):
+        check_raw_files(spark, str(tmp_path), STORES)
+
+
+def test_loading_by_header_accounts_for_every_line(spark, uploads, tmp_path, reported):
+    lines = {
+        '5,x,"A, ""big""","1"': ("loaded", 1, 'A, "big"', 5),
+        '"NA","","",2': ("loaded", 2, None, None),
+        '5,x,A"B,3': ("bad_line", None, None, None),
+        '5,x,"A"B,3': ("bad_line", None, None, None),
+        '5,x,"A,3': ("bad_line", None, None, None),
+        "5,x,A,3,": ("bad_line", None, None, None),
+        '" 5",x,A,3': ("bad_line", None, None, None),
+    }
+    text = "\r".join(['\ufeff"SIZE",note,type,Store', "", *lines])
+    refused = ["Store,Type\n1,A", "Store,Type,Size,store\n1,A,5,1", "Store, Type,Size\n1,A,5", "\nStore,Type,Size"]
+    land_uploads(uploads(*(("stores.csv", text) for text in [text, *refused])), f"{tmp_path}/raw")
+    (tmp_path / "raw" / "stores.csv").write_bytes(text.encode())
+    found = load_by_header(spark, f"{tmp_path}/raw", str(tmp_path))
+    expected = [(upload, n, *values) for upload in (1, None) for n, values in enumerate(lines.values(), start=3)]
+    expected += [(upload, 2, "bad_header", None, None, None) for upload in range(2, 6)]
+    assert_rows(found.select("upload_id", "line_number", "status", *schemas.STORES.names), expected)
+    assert_rows(Tables(spark, str(tmp_path)).stores, [(1, 'A, "big"', 5), (2, None, None)] * 2)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_rows(quarantine.where("path IS NOT NULL").select("line_text"), [(line,) for line in list(lines)[2:]])
+    assert "upload 5 (stores.csv) is refused" in reported.text
+
+
+def test_a_delivered_file_that_is_read_in_splits_keeps_its_header_and_line_numbers(spark, large_input, tmp_path):
+    lines = ["Size,Type,Store", *("" if number % 7 == 0 else f"5,A,{number}" for number in range(2, 3000))]
+    (tmp_path / "stores.csv").write_text("\n".join(lines))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = good_rows(check_raw_files(spark, str(tmp_path), STORES), STORES, keep=["line_number"])
+    assert_rows(rows, [(number, number, "A", 5) for number in range(2, 3000) if number % 7])

@@ -18,14 +18,18 @@ from tillscope.sources.sinks import store_table
 from tillscope.sources.tables import FEATURES, SALES, STORES, Tables
 
 
-def enrich(sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unknown: bool = False) -> DataFrame:
+def enrich(
+    sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unknown: bool = False, may_conflict: bool = False
+) -> DataFrame:
     """Add the nine weekly measures, store type and size, the calendar and markdown_total to sales rows.
 
-    Unmatched rows stay and null keys match nothing. Identical feature or store rows count once;
-    differing rows under one key each give a row. Unknown measures become 0 unless ``keep_unknown``.
-    Further columns of ``sales`` are kept in front, and weekly_sales may be absent.
+    Unmatched rows stay and null keys match nothing. Feature or store rows under one key are copies and count once.
+    In raw files they ``may_conflict``; then each differing row gives a row, at the cost of a further shuffle. Unknown
+    measures become 0 unless ``keep_unknown``. Further columns of ``sales`` are kept in front, and weekly_sales may be
+    absent.
     """
-    lookups = [(stores.distinct(), ["store"]), (features.distinct(), CONDITIONS_KEY)]
+    keyed = [(stores, ["store"]), (features, list(CONDITIONS_KEY))]
+    lookups = [(rows.distinct() if may_conflict else rows.dropDuplicates(key), key) for rows, key in keyed]
     joined = sales
     # Joins that shuffle come before those that broadcast, so rows travel while they are narrow.
     for lookup, key in sorted(lookups, key=lambda pair: is_small(pair[0])):

@@ -16,6 +16,8 @@ LINE_END = r"\r\n?|\n"
 FIRST_LINE = r"\A[^\r\n]*"
 SEPARATOR = ","
 NULL_TEXTS = ("NA", "")
+# Files that are read by their header may also put a whole field in quotes, and double the quotes in it.
+_QUOTED_OR_BARE = r'"(?:[^"]|"")*+"|[^",]*+'
 
 # The form of a value of each type. A double holds whole parts of up to 308 digits.
 FORMS = {
@@ -40,6 +42,18 @@ def split_fields(line: Column) -> Column:
     return F.split(line, SEPARATOR)
 
 
+def split_quoted_fields(line: Column) -> Column:
+    """The content of all fields of a line that may quote them; null if it has a quote anywhere else."""
+
+    def content(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    terminated, field = F.concat(line, F.lit(SEPARATOR)), f"({_QUOTED_OR_BARE}){SEPARATOR}"
+    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(field)), content)
+    return F.when(~line.contains('"'), split_fields(line)).when(has_form(terminated, f"(?:{field})*+"), quoted)
+
+
 def is_null_text(field: Column) -> Column:
     """Whether a field stands for null."""
     return field.isin(*NULL_TEXTS)
@@ -59,6 +73,17 @@ def is_good_line(line: Column, fields: Column, schema: StructType) -> Column:
     return reduce(operator.and_, casts_succeed, has_form(line, line_form))
 
 
+def fields_fit(fields: Column, schema: StructType) -> Column:
+    """Whether each of the fields, one per column, is null or of its column's type. Text may be anything."""
+
+    def fits(text: Column, name: str) -> Column:
+        in_range = text.try_cast(name).isNotNull() if name in _CHECKED_BY_CAST else F.lit(True)
+        return is_null_text(text) | (has_form(text, FORMS[name]) & in_range)
+
+    types = enumerate(field.dataType.simpleString() for field in schema)
+    return reduce(operator.and_, (fits(F.get(fields, index), name) for index, name in types if name != "string"))
+
+
 def typed_values(fields: Column, schema: StructType) -> list[Column]:
     """The fields of a good line as the columns of ``schema``."""
     texts = (F.get(fields, index) for index in range(len(schema)))

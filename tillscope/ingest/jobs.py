@@ -1,23 +1,26 @@
 """Jobs over raw CSV data."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.enrich import enrich
-from tillscope.functions.csv_fields import is_null_text
+from tillscope.functions.csv_fields import is_null_text, typed_values
+from tillscope.ingest.headers import BAD_HEADER, LOADED, check_by_header, file_label
 from tillscope.ingest.lines import good_rows
-from tillscope.ingest.raw_folder import check_raw_files, land_uploads
+from tillscope.ingest.raw_folder import FILES_IN_MESSAGES, check_raw_files, land_uploads, raw_lines
 from tillscope.operators.profile import report_preview, store_and_report
 from tillscope.plans.execution import side_by_side
-from tillscope.sources.scratch import scratch_folder
+from tillscope.sources.scratch import materialize, scratch_folder
 from tillscope.sources.sinks import store_table
-from tillscope.sources.tables import FEATURES, RAW_DATASETS, SALES, STORES, Dataset
+from tillscope.sources.tables import FEATURES, RAW_DATASETS, SALES, STORES, Dataset, Tables
 
 log = logging.getLogger(__name__)
 
+_PLACE = ("upload_id", "line_number", "file_name", "path")
+
 
 def store_dataset(checked: DataFrame, dataset: Dataset, path: str) -> DataFrame:
     """Store the good lines of one dataset as a typed table, and report how many lines were left out."""
@@ -41,7 +44,32 @@ def enrich_raw_folder(
         return store_dataset(check_raw_files(spark, raw_folder, dataset), dataset, f"{typed_folder}/{dataset.name}")
 
     sales, features, stores = side_by_side(spark, load, [SALES, FEATURES, STORES])
-    return store_and_report("enriched", enrich(sales, features, stores), output_folder)
+    return store_and_report("enriched", enrich(sales, features, stores, may_conflict=True), output_folder)
+
+
+def load_by_header(spark: SparkSession, raw_folder: str, output_folder: str) -> DataFrame:
+    """Load delivered files and landed uploads by their header names, and account for every line.
+
+    Writes the four typed tables, the other lines with their place and text as ``quarantine``, and the files without
+    a usable header as ``refused_files``. Returns each data line's place, status and values.
+    """
+
+    def judge(dataset: Dataset) -> DataFrame:
+        lines = (check_by_header(part, dataset) for part in raw_lines(spark, raw_folder, dataset).values())
+        is_loaded = F.col("status") == LOADED
+        rejected_text = F.when(~is_loaded, F.col("line_text")).alias("line_text")
+        values = typed_values(F.when(is_loaded, F.col("fields")), dataset.schema)
+        judged = materialize(reduce(DataFrame.union, lines).select(*_PLACE, "status", rejected_text, *values))
+        store_table(judged.where(is_loaded).select(*dataset.schema.names), Tables(spark, output_folder).path(dataset))
+        return judged
+
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), side_by_side(spark, judge, RAW_DATASETS))
+    rejected = lines.where(F.col("status") != LOADED).select(*_PLACE, "status", "line_text")
+    headless = store_table(rejected, f"{output_folder}/quarantine").where(F.col("status") == BAD_HEADER)
+    refused = headless.groupBy(file_label().alias("file")).agg(F.count("*").alias("lines"))
+    for file, count in store_table(refused, f"{output_folder}/refused_files").orderBy("file").take(FILES_IN_MESSAGES):
+        log.warning("%s is refused with its %d lines: its header must name each column once", file, count)
+    return lines.drop("line_text")
 
 
 def profile_raw_folder(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """CSV ingestion as named queries over the csv_uploads table of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.ingest.inference import infer_column_types
 from tillscope.ingest.input_tables import load_input_tables
-from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder, store_dataset
+from tillscope.ingest.jobs import enrich_raw_folder, load_by_header, profile_raw_folder, store_dataset
 from tillscope.ingest.lines import check_uploads, rejected_lines
 from tillscope.ingest.raw_folder import land_uploads
 from tillscope.sources.scratch import scratch_folder
@@ -32,6 +33,14 @@ def csv_to_input_tables(spark: SparkSession, data_folder: str) -> DataFrame:
     return load_input_tables(spark, f"{work}/raw", f"{work}/tables")
 
 
+def csv_load_by_header(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Land the uploads and load them by their header names, giving each line's status and values."""
+    work = scratch_folder(spark, "csv-by-header")
+    land_uploads(Tables(spark, data_folder).uploads, f"{work}/raw")
+    lines = load_by_header(spark, f"{work}/raw", f"{work}/tables")
+    return lines.drop("path").withColumn("line_number", F.col("line_number").cast("int"))
+
+
 def ingest_sales_csv(spark: SparkSession, data_folder: str) -> DataFrame:
     """The typed rows of all uploaded sales files."""
     return _ingest(spark, data_folder, SALES)

@@ -1,44 +1,100 @@
 """The folder of raw CSV files.
 
-A dataset lies there either as delivered, in a file (or folder of files) such as ``train.csv`` that
-starts with a header, or as landed from uploads, in ``file_name=train.csv``.
+A dataset lies there as delivered, in a file (or folder of files) such as ``train.csv`` that starts with a header, or
+as landed from uploads, in ``landed/file_name=train.csv``, or both.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.csv_fields import FIRST_LINE
-from tillscope.ingest.lines import check_lines, uploads_of
+from tillscope.functions.csv_fields import SEPARATOR
+from tillscope.ingest.headers import LOADED, check_by_header, files_with_bad_header
+from tillscope.ingest.lines import check_lines, numbered_lines, uploads_of
+from tillscope.operators.skew import join_lookup
 from tillscope.sources.files import Folder
+from tillscope.sources.scratch import materialize, workspace
 from tillscope.sources.sinks import require_replaceable
 from tillscope.sources.tables import RAW_DATASETS, Dataset, local_table
 
-_LINES = "line_text string"
-# A separator that text doesn't contain makes the CSV reader hand over whole lines, less each file's header.
-_NO_SEPARATOR = "\x1f\x1e\x1f"
+_LANDED = "landed"
+_LINES = "upload_id bigint, path string, file_name string, line_number bigint, line_text string"
+FILES_IN_MESSAGES = 20
 
 
 def land_uploads(uploads: DataFrame, raw_folder: str) -> None:
-    """Write the uploads of the four datasets as CSV files, replacing those landed before.
+    """Write the uploads of the four datasets as CSV files, replacing those landed before but no delivered file.
 
-    Many small uploads are packed into few large files that can be read in splits. Each upload's
-    header is blanked; all its other lines stay as they came, bad ones too.
+    Many small uploads are packed into few large files that can be read in splits. So each non-empty line gets its
+    upload_id and line_number as two leading fields; otherwise it stays as it came, good or bad.
     """
-    body = F.regexp_replace("file_text", FIRST_LINE, "")
-    known = uploads_of(uploads, *RAW_DATASETS).select("file_name", body.alias("body"))
-    require_replaceable(uploads.sparkSession, raw_folder)
-    known.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(raw_folder)
+    lines, folder = numbered_lines(uploads_of(uploads, *RAW_DATASETS)), f"{raw_folder}/{_LANDED}"
+    placed = lines.select("file_name", F.concat_ws(SEPARATOR, "upload_id", "line_number", "line_text"))
+    require_replaceable(uploads.sparkSession, folder)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(folder)
 
 
-def check_raw_files(spark: SparkSession, raw_folder: str, dataset: Dataset) -> DataFrame:
-    """The checked lines of one dataset in a raw folder. Lines may end in LF, CRLF or CR."""
-    folder, landed = Folder(spark, raw_folder), f"file_name={dataset.file_name}"
+def raw_lines(spark: SparkSession, raw_folder: str, dataset: Dataset) -> dict[str, DataFrame]:
+    """The non-empty lines of one dataset, under 'landed' and 'delivered' as far as the folder has these.
+
+    Each has its upload_id or its file's path, and a line_number that counts all lines from 1. Lines may end in LF,
+    CRLF or CR.
+    """
+    folder, landed, found = Folder(spark, raw_folder), f"{_LANDED}/file_name={dataset.file_name}", {}
     if folder.has(landed):
-        lines = spark.read.schema(_LINES).text(f"{raw_folder}/{landed}")
-    elif folder.has(dataset.file_name):
-        lines = spark.read.csv(f"{raw_folder}/{dataset.file_name}", _LINES, sep=_NO_SEPARATOR, quote="", header=True)
-    elif folder.has("_SUCCESS"):
-        lines = local_table(spark, [], _LINES)
-    else:
+        found["landed"] = _landed_lines(spark, f"{raw_folder}/{landed}", dataset)
+    elif folder.has(_LANDED):
+        found["landed"] = local_table(spark, [], _LINES)
+    if folder.has(dataset.file_name):
+        found["delivered"] = _delivered_lines(spark, f"{raw_folder}/{dataset.file_name}", dataset)
+    if not found:
         raise FileNotFoundError(f"{raw_folder} holds no {dataset.file_name}")
-    return check_lines(lines.where(F.col("line_text") != "").withColumn("file_name", F.lit(dataset.file_name)), dataset)
+    return found
+
+
+def check_raw_files(spark: SparkSession, raw_folder: str, dataset: Dataset) -> DataFrame:
+    """The data lines of one dataset in a raw folder, with their ``fields`` and whether each ``is_good``.
+
+    Uploads have the agreed order of columns and no quoting. Delivered files are read by their header, and a
+    ValueError names those that have no usable one.
+    """
+    lines, checked = raw_lines(spark, raw_folder, dataset), []
+    if "landed" in lines:
+        checked.append(check_lines(lines["landed"].where(F.col("line_number") > 1), dataset))
+    if "delivered" in lines:
+        if refused := files_with_bad_header(lines["delivered"], dataset).orderBy("file").take(FILES_IN_MESSAGES):
+            raise ValueError(f"The header must name each column once in {', '.join(row.file for row in refused)}")
+        by_header = check_by_header(lines["delivered"], dataset)
+        checked.append(by_header.withColumn("is_good", F.col("status") == LOADED).drop("status"))
+    return reduce(DataFrame.unionByName, checked)
+
+
+def _landed_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    parts = F.split("value", SEPARATOR, 3)
+    return spark.read.text(path).select(
+        parts[0].cast("bigint").alias("upload_id"),
+        F.lit(None).cast("string").alias("path"),
+        F.lit(dataset.file_name).alias("file_name"),
+        parts[1].cast("bigint").alias("line_number"),
+        parts[2].alias("line_text"),
+    )
+
+
+def _delivered_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """A large file is read in splits. A line's number is its place in its split plus the lines of the earlier ones."""
+    split = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    with workspace(spark) as store:
+        lines = store(spark.read.text(path).select(*split, F.monotonically_increasing_id().alias("id"), "value"))
+        splits = lines.groupBy("path", "start").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+        shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_id")
+        shifts = store(splits.select("path", "start", shift.alias("shift")))
+        numbered = join_lookup(lines.where(F.col("value") != ""), shifts, ["path", "start"]).select(
+            F.lit(None).cast("bigint").alias("upload_id"),
+            "path",
+            F.lit(dataset.file_name).alias("file_name"),
+            (F.col("id") + F.col("shift")).alias("line_number"),
+            F.col("value").alias("line_text"),
+        )
+        return materialize(numbered)

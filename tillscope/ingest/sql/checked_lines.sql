@@ -3,19 +3,7 @@ SELECT
     *,
     CASE
         WHEN len(cells) <> len(column_types) THEN 'field_count'
-        WHEN list_contains([
-            cell IS NULL OR CASE column_types[i]
-                WHEN 'bigint' THEN regexp_full_match(cell, '-?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL
-                WHEN 'int' THEN regexp_full_match(cell, '-?[0-9]+') AND TRY_CAST(cell AS INT) IS NOT NULL
-                WHEN 'double' THEN regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')
-                    AND isfinite(TRY_CAST(cell AS DOUBLE)) IS TRUE
-                WHEN 'date' THEN regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                    AND (year(TRY_CAST(cell AS DATE)) > 0) IS TRUE
-                WHEN 'boolean' THEN lower(cell) IN ('true', 'false')
-                ELSE true
-            END
-            FOR cell, i IN cells
-        ], false) THEN 'bad_value'
+        WHEN {{has_unfitting_cell}} THEN 'bad_value'
     END AS reason
 FROM (SELECT *, [nullif(nullif(field, ''), 'NA') FOR field IN fields] AS cells FROM ({{upload_lines}}))
 JOIN ({{raw_columns}}) USING (file_name)
