@@ -1,4 +1,5 @@
 import bisect
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from tests.odd_tables import WEEKS, feature_rows, friday, moment, sales_rows
 from tillscope.enrichment.enrich import build_enriched_table, enrich, enriched_sales
 from tillscope.enrichment.feed import current_reports, merge_feed, monthly_table, refresh_enriched, store_history
 from tillscope.enrichment.gaps import carry_indicators_forward, fill_with_medians
+from tillscope.enrichment.versions import apply_load, sales_as_of, start_versions
 from tillscope.plans.execution import plan_text
 from tillscope.sources import schemas
 from tillscope.sources.enriched import read_enriched, register_enriched
 from tillscope.sources.files import Folder
+from tillscope.sources.scratch import materialize
 from tillscope.sql_text import load_sql
 
 
@@ -102,6 +105,52 @@ def test_a_refresh_equals_full_enrichment_and_leaves_other_months_alone(spark, o
     assert_rows(table.read(), enrich(merged, odd.features, odd.stores))
 
 
+def test_a_later_refresh_with_an_older_report_changes_nothing(spark, table, odd, tmp_path):
+    stored = monthly_table(spark, str(tmp_path))
+    stored.replace(enrich(table(schemas.SALES, [(1, 1, friday(0), 5.0, False)]), odd.features, odd.stores))
+    for number, amount, sent in [(1, 200.0, 9), (2, 100.0, 3)]:
+        feed = table(schemas.FEED, [(number, 1, 1, friday(0), amount, False, moment(friday(1), sent))])
+        refresh_enriched(stored, feed, odd.features, odd.stores)
+    assert stored.read().select("weekly_sales").collect() == [(200.0,)]
+
+
+def test_a_mass_of_copies_is_still_spread_once_the_months_lie_in_two_folders(spark, table, large_input, tmp_path):
+    def reports(*weeks: int):
+        return table(schemas.FEED, [(n, 2, 2, friday(n), 1.0, False, moment(friday(20), 0)) for n in weeks])
+
+    history = monthly_table(spark, str(tmp_path))
+    copies = spark.range(300_000, numPartitions=1).select(*map(F.lit, (1, 1, friday(0), 5.0, False)))
+    store_history(history, copies.toDF(*schemas.SALES.names).to(schemas.SALES))
+    merge_feed(history, reports(10))
+    merge_feed(history, reports(0, 10))
+    per_file = [row["count"] for row in history.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 300_002
+    assert max(per_file) < 75_000
+
+
+def test_features_are_shuffled_once_for_a_join_without_hot_keys(spark, odd, large_input):
+    sales = spark.range(100_000).select("id", "id", F.lit(friday(0)), F.lit(1.0), F.col("id") < 9)
+    sales = materialize(sales.toDF(*schemas.SALES.names))
+    plan = plan_text(enrich(sales, odd.features, odd.stores), "simple")
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE", plan)
+    assert [keys.count(",") for keys in exchanges if "week_date" in keys] == [2, 2]
+
+
+def test_a_late_report_takes_its_place_among_the_versions(spark, table, tmp_path):
+    def load(number: int, amount: float | None, sent: int):
+        return table(schemas.FEED, [(number, 1, 1, friday(0), amount, False, moment(friday(1), sent))] * 2)
+
+    versions = monthly_table(spark, str(tmp_path))
+    start_versions(versions, table(schemas.SALES, [(1, 1, friday(0), 5.0, False)] * 2))
+    for reports in (load(1, 30.0, 30), load(3, None, 10), load(2, 20.0, 10), load(1, 30.0, 30)):
+        apply_load(versions, reports)
+    expected = [(None, 0, False)] * 2 + [(2, 1, False), (3, 2, False), (1, 3, True)]
+    assert_rows(versions.read().select("report_id", "version_number", "is_current"), expected)
+    for second, amounts in [(9, [5.0, 5.0]), (10, [None]), (29, [None]), (30, [30.0])]:
+        known = sales_as_of(spark, str(tmp_path), moment(friday(1), second))
+        assert [row.weekly_sales for row in known.collect()] == amounts
+
+
 def test_a_table_named_like_the_csv_headers_reads_the_same(spark, odd, tmp_path):
     stored = build_enriched_table(spark, odd.folder, f"{tmp_path}/own")
     register_enriched(spark, f"{tmp_path}/own", "sales", header_names=True)

@@ -13,7 +13,8 @@ from tillscope.enrichment.enrich import control_totals, enrich
 from tillscope.functions.dates import with_calendar
 from tillscope.operators.skew import join_lookup
 from tillscope.plans.execution import cached
-from tillscope.sources.schemas import ENRICHED_COLUMNS, MONTH, SALES, SALES_KEY
+from tillscope.sources.schemas import ENRICHED_COLUMNS, FEED, MONTH, SALES, SALES_KEY
+from tillscope.sources.scratch import workspace
 from tillscope.sources.tables import Tables
 from tillscope.sources.versioned import VersionedTable
 
@@ -32,6 +33,12 @@ def current_reports(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*SALES_KEY).agg(F.max(as_report(feed.columns)).alias("report")).select(*SALES_KEY, "report.*")
 
 
+def with_feed_applied(sales: DataFrame, feed: DataFrame) -> DataFrame:
+    """The sales rows with those of each reported key replaced by its current report."""
+    reports = current_reports(feed).select(*SALES.names)
+    return join_lookup(sales, reports.select(*SALES_KEY), SALES_KEY, "left_anti").unionByName(reports)
+
+
 def in_weeks_of(reports: DataFrame) -> Column:
     """A filter for the dates that ``reports`` speak of, which a Parquet scan can use to skip files."""
     return F.col("week_date").isin([row.week_date for row in reports.select("week_date").distinct().collect()])
@@ -63,30 +70,33 @@ def merge_feed(table: VersionedTable, feed: DataFrame) -> None:
     change_kind says 'updated' if the original history had the key, else 'inserted'. Stored reports
     compete with incoming ones, so the feed may come in parts, in any order and more than once.
     """
-    with cached(with_calendar(current_reports(feed))) as reports:
-        months = table.partitions_of(reports)
-        stored, keys = table.read(months), reports.select(*SALES_KEY)
-        rivals = join_lookup(stored, keys, SALES_KEY, "left_semi").unionByName(reports, allowMissingColumns=True)
-        was_in_history = F.bool_or(F.col("change_kind") != "inserted")
-        winners = rivals.groupBy(*SALES_KEY, *MONTH).agg(
-            F.max(as_report(SALES.names)).alias("report"),
-            F.when(was_in_history, "updated").otherwise("inserted").alias("change_kind"),
-        )
-        changed = winners.select(*SALES_KEY, *MONTH, "change_kind", "report.*")
-        table.replace(join_lookup(stored, keys, SALES_KEY, "left_anti").unionByName(changed), months)
+    with workspace(feed.sparkSession) as store:
+        reports = store(with_calendar(current_reports(feed)))
+        months, keys = table.partitions_of(reports), reports.select(*SALES_KEY, F.lit(True).alias("reported"))
+        with cached(join_lookup(table.read(months), keys, SALES_KEY)) as stored:
+            rivals = stored.where("reported").unionByName(reports, allowMissingColumns=True)
+            was_in_history = F.bool_or(F.col("change_kind") != "inserted")
+            winners = rivals.groupBy(*SALES_KEY, *MONTH).agg(
+                F.max(as_report(SALES.names)).alias("report"),
+                F.when(was_in_history, "updated").otherwise("inserted").alias("change_kind"),
+            )
+            changed = winners.select(*SALES_KEY, *MONTH, "change_kind", "report.*")
+            table.replace(stored.where(F.col("reported").isNull()).drop("reported").unionByName(changed), months)
 
 
 def refresh_enriched(table: VersionedTable, feed: DataFrame, features: DataFrame, stores: DataFrame) -> list[str]:
     """Replace the enriched rows of each reported key by its enriched current report. Returns the rewritten months.
 
-    The enriched table doesn't record when a row was reported, so ``feed`` must include the newest
-    report of every key it mentions. Repeating a refresh gives the same table.
+    The reports applied so far are kept beside the table and compete with incoming ones, so the feed may come in
+    parts, in any order and more than once. They are recorded first, so a stopped refresh can simply be repeated.
     """
-    with cached(with_calendar(current_reports(feed))) as reports:
-        months = table.partitions_of(reports)
-        fresh = enrich_reports(reports, features, stores).select(*ENRICHED_COLUMNS)
-        unreported = join_lookup(table.read(months), reports.select(*SALES_KEY), SALES_KEY, "left_anti")
-        table.replace(fresh.unionByName(unreported), months)
+    applied, rivals = table.beside("applied_reports"), with_calendar(feed).select(*FEED.names, *MONTH)
+    months = table.partitions_of(rivals)
+    applied.replace(current_reports(rivals.unionByName(applied.read(months)) if applied.exists() else rivals), months)
+    reports = applied.read(months)
+    fresh = enrich_reports(reports, features, stores).select(*ENRICHED_COLUMNS)
+    unreported = join_lookup(table.read(months), reports.select(*SALES_KEY), SALES_KEY, "left_anti")
+    table.replace(fresh.unionByName(unreported), months)
     return months
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.enrichment.enrich import build_enriched_table, control_totals
 from tillscope.enrichment.feed import update_enriched_table, update_history
 from tillscope.enrichment.gaps import carry_indicators_forward, fill_with_medians
+from tillscope.enrichment.versions import update_versions
 from tillscope.sources.schemas import INDICATORS
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import Tables
@@ -46,3 +47,8 @@ def sales_feed_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
 def incremental_enriched_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the enriched table by month, refresh it from the feed and sum up each month, marking the rewritten ones."""
     return update_enriched_table(spark, data_folder, scratch_folder(spark, "enriched-by-month"))
+
+
+def sales_version_history(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every version of each weekly amount, with the time in which it held, after the feed came in several loads."""
+    return update_versions(spark, data_folder, scratch_folder(spark, "versions"))

@@ -8,7 +8,6 @@ holds each partition. Readers follow the newest manifest; files are never change
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tillscope.sources.files import Folder
 from tillscope.sources.tables import local_table
 
 _WHOLE_TABLE = ""
+_CHANGES = "changes"
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -26,7 +26,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class VersionedTable:
     """A table with one writer at a time.
 
-    ``partition_by`` names calendar columns (years, months, dates), so the list of
+    ``partition_by`` names calendar columns (years, months, dates) or a few buckets, so the list of
     partitions stays short however many rows there are. Without it each change replaces all rows.
     """
 
@@ -65,15 +65,17 @@ class VersionedTable:
         manifest = self._manifest(self.version())
         schema = StructType.fromJson(manifest["schema"])
         folders = manifest["partitions"]
-        wanted: dict[str, list[str]] = {}
-        for name in folders if partitions is None else sorted(folders.keys() & set(partitions)):
-            base = f"{self._path}/{folders[name]}"
-            wanted.setdefault(base, []).append(f"{base}/{name}")
-        parts = [
-            self._spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
-            for base, paths in wanted.items()
-        ]
-        return reduce(DataFrame.union, parts) if parts else local_table(self._spark, [], schema)
+        names = folders if partitions is None else sorted(folders.keys() & set(partitions))
+        if not names:
+            return local_table(self._spark, [], schema)
+        # The changes pass for partitions of one table. In a single scan, unlike a union, rows know their place in
+        # their file, by which a mass of copies is spread.
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/{_CHANGES}")
+        return reader.parquet(*(f"{self._path}/{folders[name]}/{name}" for name in names)).select(*schema.names)
+
+    def beside(self, name: str) -> "VersionedTable":
+        """A second table in this one's folder, divided in the same way."""
+        return VersionedTable(self._spark, f"{self._path}/{name}", self._partition_by)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: int | None = None) -> None:
         """Make ``rows`` the content of the named partitions, or of the whole table.
@@ -86,7 +88,7 @@ class VersionedTable:
             return
         replaced = before["partitions"].keys() if partitions is None else set(partitions)
         kept = {name: folder for name, folder in before["partitions"].items() if name not in replaced}
-        new_folder = f"change-{version + 1}-{uuid.uuid4().hex}"
+        new_folder = f"{_CHANGES}/change=v{version + 1}-{uuid.uuid4().hex}"
         manifest = {
             "schema": rows.schema.jsonValue(),
             "partitions": kept | dict.fromkeys(self._write(rows, f"{self._path}/{new_folder}"), new_folder),
