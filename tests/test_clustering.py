@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
@@ -13,6 +14,7 @@ from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.odd_tables import sales_rows
 from tillscope.clustering import queries, stores
 from tillscope.clustering.kmeans import sweep_cluster_counts
+from tillscope.clustering.peers import nearest_stores
 from tillscope.clustering.seasons import monthly_shapes
 from tillscope.clustering.store_features import CLUSTER_INPUTS
 from tillscope.enrichment.enrich import scratch_enriched_table
@@ -82,9 +84,25 @@ def test_the_summary_holds_each_clusters_means(assignments):
     for row in stores.summarize_clusters(assignments).collect():
         members = clusters.get_group(row.cluster_id)
         assert row.total_stores == len(members)
-        assert row.avg_size == pytest.approx(members.store_size.mean(), abs=0.00501) or members.store_size.isna().all()
-        assert row.avg_markdown == pytest.approx(members.avg_markdown.mean(), abs=0.00501)
-        assert row.avg_total_departments == pytest.approx(members.total_departments.mean(), abs=0.00501)
+        for mean, feature, places in zip(row[2:], CLUSTER_INPUTS, [2, 2, 2, 4, 4, 2, 4], strict=True):
+            known = members[feature].dropna()
+            assert mean == (pytest.approx(known.mean(), abs=0.501 * 10**-places) if len(known) else None)
+
+
+def test_the_named_queries_give_these_clusters_and_their_summary(spark, medium_folder, assignments):
+    assert_rows(queries.store_clustering(spark, medium_folder), assignments)
+    assert_rows(queries.store_cluster_summary(spark, medium_folder), stores.summarize_clusters(assignments))
+
+
+def test_the_saved_model_takes_the_stored_vectors_as_they_are(spark, assignments, clusters_folder):
+    placed = KMeansModel.load(f"{clusters_folder}/model").transform(spark.read.parquet(f"{clusters_folder}/vectors"))
+    assert_rows(placed.select("store", "cluster_id"), assignments.select("store", "cluster_id"))
+
+
+def test_eight_clusters_explain_much_of_the_chain(spark, medium_folder):
+    sweep = queries.cluster_count_sweep(spark, medium_folder).collect()
+    assert [row.cluster_count for row in sweep] == list(range(2, 9))
+    assert sweep[-1].within_squares < min(sweep[0].within_squares, 0.6 * sweep[0].total_squares)
 
 
 def test_new_stores_get_the_nearest_centre_once_per_version_of_their_details(spark, odd_folder):
@@ -217,3 +235,25 @@ def test_seasonal_clusters_are_tight(spark, medium_folder):
     rows = queries.seasonal_shape_clusters(spark, medium_folder).collect()
     nearest, within = fit_quality([row.monthly_shape for row in rows], [row.cluster_id for row in rows])
     assert nearest >= 0.95 and within <= 0.6
+
+
+def peers_from_all_pairs(numbers: list[int], points) -> list[tuple]:
+    peers = []
+    for store, distances in zip(numbers, pair_distances(points, points) if numbers else [], strict=True):
+        others = sorted(pair for pair in zip(distances, numbers, strict=True) if pair[1] != store)
+        peers += [(store, rank, other, distance) for rank, (distance, other) in enumerate(others[:5], start=1)]
+    return peers
+
+
+@pytest.mark.parametrize("count", [0, 1, 4, 900])
+def test_peers_equal_those_from_all_pairs_despite_twins_and_ties(table, count):
+    points = np.random.default_rng(2).integers(0, 6, (count, 4)).astype(float)
+    points[::3] = 2.0
+    prepared = table("store bigint, features array<double>", enumerate(points.tolist()))
+    assert_rows(nearest_stores(prepared, cell_size=8), peers_from_all_pairs(list(range(count)), points))
+
+
+def test_similar_stores_are_the_nearest_by_their_standardised_features(spark, medium_folder):
+    rows = prepared_rows(medium_folder)
+    expected = peers_from_all_pairs([row[0] for row in rows], [row[3] for row in rows])
+    assert_rows(queries.similar_stores(spark, medium_folder), expected)

@@ -10,7 +10,7 @@ from tests.odd_tables import friday
 from tillscope.forecasting.evaluation import chart_sample
 from tillscope.forecasting.splits import with_random_split
 from tillscope.learning.layout import repeatable_layout
-from tillscope.operators.copies import COPY, number_mass_copies
+from tillscope.operators.copies import COPY, number_copies
 from tillscope.sources.schemas import SALES_FIGURE
 
 ROWS = 90_000
@@ -31,17 +31,24 @@ def sales(spark):
 def test_a_mass_is_numbered_without_losing_or_adding_a_row(request, sales, as_large):
     if as_large:
         request.getfixturevalue("large_input")
-    frame = number_mass_copies(sales, SALES_FIGURE).toPandas()
+    frame = number_copies(sales).toPandas()
     in_mass = frame.weekly_sales == 0
     assert sorted(frame[COPY][in_mass]) == list(range(ROWS // 3))
     assert sorted(frame.weekly_sales[~in_mass]) == [number for number in range(ROWS) if number % 3]
     assert (frame[COPY][~in_mass] == 0).all()
 
 
-def test_a_mass_starts_above_the_square_root_of_the_rows(table):
-    rows = [(1, "mass")] * 11 + [(1, "few")] * 10 + [(number, None) for number in range(79)]
-    expected = [(1, "mass", number) for number in range(11)] + [(*row, 0) for row in rows[11:]]
-    assert_rows(number_mass_copies(table("key int, note string", rows), ["key"]), expected)
+def test_even_two_copies_get_numbers_of_their_own(table):
+    rows = [(1, "thrice")] * 3 + [(1, None)] * 2 + [(2, None)]
+    expected = [(*row, number) for row, number in zip(rows, [0, 1, 2, 0, 1, 0], strict=True)]
+    assert_rows(number_copies(table("key int, note string", rows)), expected)
+
+
+def test_a_store_of_a_thousand_copies_in_a_million_rows_keeps_its_share(spark):
+    number = F.greatest(F.col("id") - 999, F.lit(0))
+    sales = spark.range(1_100_000).select(F.sign(number), F.lit(1), F.lit(friday(0)), number).toDF(*SALES_FIGURE)
+    tested = with_random_split(sales).where("store = 0 AND data_split = 'test'")
+    assert tested.count() / 1000 == pytest.approx(0.2, abs=2.5 / math.sqrt(1000))
 
 
 def test_the_split_keeps_its_shares_whatever_the_layout(sales):
@@ -57,6 +64,6 @@ def test_the_chart_sample_holds_the_mass_in_proportion(sales):
 
 
 def test_the_training_layout_is_even(sales):
-    laid_out = repeatable_layout(number_mass_copies(sales, SALES_FIGURE), [*SALES_FIGURE, COPY])
+    laid_out = repeatable_layout(number_copies(sales), [*SALES_FIGURE, COPY])
     sizes = [row["count"] for row in laid_out.groupBy(F.spark_partition_id()).count().collect()]
     assert sizes == pytest.approx([ROWS / 8] * 8, rel=0.05)

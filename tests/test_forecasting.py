@@ -18,7 +18,8 @@ from tillscope.forecasting.jobs import Holdout, backtest, search_forest_sizes, t
 from tillscope.forecasting.models import input_importances, random_forest
 from tillscope.forecasting.seasonal import forecast_by_season
 from tillscope.forecasting.splits import split_by_time, valid_sales, with_random_split
-from tillscope.learning.preparation import Preparation, fit_preparation, fit_scaling
+from tillscope.learning.preparation import encode_store_types, fit_preparation, fit_scaling, prepare
+from tillscope.plans.execution import plan_text
 from tillscope.sources import schemas
 from tillscope.sources.tables import Tables
 
@@ -57,17 +58,34 @@ def test_preparation_agrees_with_the_mllib_stages_it_stands_for(table):
     ]
     expected = Pipeline(stages=stages).fit(rows).transform(rows).select("id", vector_to_array(F.col("scaled")))
     preparation = fit_scaling(fit_preparation(rows, ["size"], ["size"]), rows)
-    assert_rows(preparation.transform(rows).select("id", "features"), expected)
+    assert_rows(prepare(preparation, rows).select("id", "features"), expected)
 
 
 def test_a_saved_preparation_handles_empty_columns_and_unseen_types(table, tmp_path):
     schema = "size double, empty double, store_type string"
     fitted = fit_preparation(table(schema, [(1.0, None, ""), (5.0, None, None)]), ["size", "empty"], ["size", "empty"])
     fitted.save(str(tmp_path / "model"))
-    prepared = Preparation.load(str(tmp_path / "model")).transform(table(schema, [(None, None, ""), (7.0, 2.0, "new")]))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    prepared = prepare(loaded, table(schema, [(None, None, ""), (7.0, 2.0, "new")]))
     assert [row.features for row in prepared.collect()] == [[1.0, 0.0, 1.0], [7.0, 2.0, 0.0]]
 
 
+def test_any_number_of_types_with_any_names_get_their_slots(table):
+    names = sorted(["it's", "a,b", "${x}", "\\", "é", *(f"type {number}" for number in range(10_001))])
+    stores = table("store int, store_type string", [*enumerate(names), (len(names), None)])
+    few = F.col("store").isin(0, 1, 2, 3, len(names) - 1, len(names))
+    encoded = encode_store_types(stores).where(few).select("store", "type_index", "type_slots")
+    prepared = prepare(fit_preparation(stores, ["store"], []), stores.where(few))
+    expected = [(n, n, [float(slot == n) for slot in range(len(names))]) for n, *_ in encoded.collect()]
+    assert len(expected) == 6
+    assert_rows(encoded, expected)
+    assert_rows(prepared.select("store", "features"), [(n, [float(n), *slots]) for n, _, slots in expected])
+
+
+def test_feature_vectors_filter_the_sales_in_the_scan(spark, large_input, odd_folder):
+    assert "GreaterThanOrEqual(weekly_sales,0.0)" in plan_text(queries.forecast_feature_vectors(spark, odd_folder))
+
+
 def test_the_split_keeps_all_valid_rows_in_even_shares_whatever_the_layout(spark, medium_folder):
     valid = valid_sales(Tables(spark, medium_folder).sales)
     split = queries.train_test_split(spark, medium_folder)

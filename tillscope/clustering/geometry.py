@@ -4,12 +4,14 @@ A point's mean squared distance to a group equals its squared distance to the gr
 the group's variance. So the silhouette is exact without ever pairing points.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillscope.functions.statistics import steady_mean, varies
 from tillscope.functions.vectors import squared_distances
@@ -62,12 +64,14 @@ def with_silhouette(points: DataFrame, label: str, groups: Sequence[Group]) -> D
 
     A distance to no points is null, and the silhouette is then 0.
     """
-    is_own = F.array(*(F.col(label).eqNullSafe(F.lit(group.label)) for group in groups)).cast("array<boolean>")
+    places = {group.label: place for place, group in enumerate(groups)}
+    labels = F.from_json(F.lit(json.dumps(list(places))), ArrayType(points.schema[label].dataType))
+    own_place = F.coalesce(F.array_position(labels, F.col(label)) - 1, F.lit(places.get(None)))
     variances = F.lit([group.variance for group in groups]).cast("array<double>")
     to_centres = squared_distances(F.col(FEATURES), [group.centre for group in groups])
     measured = points.withColumns(
         {
-            "_own": (F.array_position(is_own, True) - 1).cast("int"),
+            "_own": own_place.cast("int"),
             "_means": F.zip_with(to_centres, variances, lambda distance, variance: distance + variance),
         }
     )

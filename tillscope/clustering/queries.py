@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.clustering import stores
 from tillscope.clustering.kmeans import sweep_cluster_counts
+from tillscope.clustering.peers import nearest_stores
 from tillscope.clustering.seasons import cluster_seasonal_shapes
 from tillscope.clustering.store_features import fit_store_preparation, operational_features
 from tillscope.enrichment.enrich import enrich, scratch_enriched_table
 from tillscope.ingest.lines import uploaded_rows
-from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, encode_store_types
+from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, encode_store_types, prepare
 from tillscope.plans.execution import side_by_side
 from tillscope.sources import tables as datasets
 from tillscope.sources.scratch import materialize, scratch_folder
@@ -66,7 +67,7 @@ def assign_new_stores(spark: SparkSession, data_folder: str) -> DataFrame:
     clusters_folder, uploads = scratch_folder(spark, "clusters"), Tables(spark, data_folder).uploads
     stores.cluster_stores(store_operational_features(spark, data_folder), clusters_folder)
     raw = (uploaded_rows(uploads, dataset) for dataset in (datasets.SALES, datasets.FEATURES, datasets.STORES))
-    bought = enrich(*side_by_side(spark, materialize, raw))
+    bought = enrich(*side_by_side(spark, materialize, raw), may_conflict=True)
     return stores.assign_stores(operational_features(bought), clusters_folder)
 
 
@@ -75,6 +76,11 @@ def seasonal_shape_clusters(spark: SparkSession, data_folder: str) -> DataFrame:
     return cluster_seasonal_shapes(Tables(spark, data_folder).sales)
 
 
+def similar_stores(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The five stores most like each store in sales and operation."""
+    return nearest_stores(_prepared_stores(spark, data_folder))
+
+
 def _prepared_stores(spark: SparkSession, data_folder: str) -> DataFrame:
     described = store_operational_features(spark, data_folder)
-    return fit_store_preparation(described).transform(described).drop(FEATURE_VECTOR)
+    return prepare(fit_store_preparation(described), described).drop(FEATURE_VECTOR)

@@ -1,5 +1,6 @@
 """One row of operating figures per store, the input of store clustering."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from tillscope.enrichment.late_joins import store_key, with_measures, with_store
 from tillscope.forecasting.splits import valid_sales
 from tillscope.functions.money import exact_sum, ratio, round_double, without_noise
 from tillscope.functions.statistics import sample_stddev
-from tillscope.learning.preparation import Preparation, fit_preparation, fit_scaling
+from tillscope.learning.preparation import fit_preparation, fit_scaling
 from tillscope.operators.totals import RECORDS, group_sales, record_count, sales_sum
 
 CLUSTER_INPUTS = (
@@ -61,6 +62,6 @@ def operational_features(
     )
 
 
-def fit_store_preparation(store_features: DataFrame) -> Preparation:
+def fit_store_preparation(store_features: DataFrame) -> PipelineModel:
     """Fit the filling, encoding and scaling that give every store feature the same weight in distances."""
     return fit_scaling(fit_preparation(store_features, CLUSTER_INPUTS, median_inputs=CLUSTER_INPUTS), store_features)

@@ -1,7 +1,9 @@
 """Jobs that group stores into operating profiles and place new stores in them."""
 
 import logging
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tillscope.clustering.store_features import CLUSTER_INPUTS, fit_store_prepar
 from tillscope.functions.money import exact_sum, ratio
 from tillscope.functions.vectors import literal_points
 from tillscope.learning.layout import NothingToTrainOn
-from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, Preparation
+from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, prepare
 from tillscope.operators.profile import store_and_report
 from tillscope.operators.ranking import Ranking
 from tillscope.plans.execution import together
@@ -41,32 +43,15 @@ def build_store_features(spark: SparkSession, enriched_folder: str, output_folde
 
 def prepare_stores(store_features: DataFrame, output_folder: str) -> DataFrame:
     """Save the fitted preparation as ``preparation`` and the stores with their scaled vectors as ``vectors``."""
-    preparation = fit_store_preparation(store_features)
-    vectors = preparation.transform(store_features).drop(FEATURE_VECTOR)
-    _, stored = together(
-        store_features.sparkSession,
-        lambda: save_model(preparation, f"{output_folder}/preparation"),
-        lambda: store_table(vectors, f"{output_folder}/vectors"),
-    )
-    return stored
+    return _with_vectors(store_features, output_folder, lambda vectors: vectors)
 
 
 def cluster_stores(store_features: DataFrame, output_folder: str, *, k: int = 4, seed: int = 42) -> DataFrame:
-    """Prepare and cluster the stores. Saves ``model`` and, with cluster_id and mean silhouette, ``assignments``."""
-    prepared = prepare_stores(store_features, output_folder)
-    try:
-        model = fit_kmeans(prepared, ["store"], k=k, seed=seed)
-    except NothingToTrainOn:
-        log.warning("No store has valid sales, so no clusters are fitted")
-        centres = []
-    else:
-        save_model(model, f"{output_folder}/model")
-        centres = centres_of(model)
-    assigned = with_nearest_centre(prepared, centres).drop("squared_distance")
-    silhouette = mean_silhouette(assigned, "cluster_id", describe_groups(assigned, "cluster_id"))
-    log.info("Mean silhouette with k = %d: %s", k, silhouette)
-    results = assigned.drop(FEATURES).withColumn("silhouette", F.lit(silhouette).cast("double"))
-    return store_table(results, f"{output_folder}/assignments")
+    """Prepare and cluster the stores. Saves ``model`` and, with cluster_id and mean silhouette, ``assignments``.
+
+    The saved model takes the stored ``vectors`` as they are.
+    """
+    return _with_vectors(store_features, output_folder, lambda vectors: _cluster(vectors, output_folder, k, seed))
 
 
 def run_store_clustering(spark: SparkSession, enriched_folder: str, output_folder: str, *, k: int = 4) -> DataFrame:
@@ -87,7 +72,7 @@ def summarize_clusters(assignments: DataFrame) -> DataFrame:
 
 def assign_stores(store_features: DataFrame, clusters_folder: str) -> DataFrame:
     """Place stores in the nearest cluster with the models that :func:`cluster_stores` saved, refitting nothing."""
-    prepared = Preparation.load(f"{clusters_folder}/preparation").transform(store_features)
+    prepared = prepare(PipelineModel.load(f"{clusters_folder}/preparation"), store_features)
     centres = centres_of(KMeansModel.load(f"{clusters_folder}/model"))
     centre = F.get(literal_points(centres), F.col("cluster_id")).alias("centre")
     return with_nearest_centre(prepared, centres).select(
@@ -106,3 +91,30 @@ def type_silhouettes(prepared: DataFrame) -> DataFrame:
     """How well each prepared store fits its declared type, judged by its features without the type slots."""
     points = prepared.select("store", "store_type", F.slice(FEATURES, 1, len(CLUSTER_INPUTS)).alias(FEATURES))
     return with_silhouette(points, "store_type", describe_groups(points, "store_type")).drop(FEATURES)
+
+
+def _with_vectors(store_features: DataFrame, output_folder: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the vectors and ``use`` them, while the preparation is being saved stage by stage."""
+    preparation = fit_store_preparation(store_features)
+    _, result = together(
+        store_features.sparkSession,
+        lambda: save_model(preparation, f"{output_folder}/preparation"),
+        lambda: use(store_table(prepare(preparation, store_features), f"{output_folder}/vectors")),
+    )
+    return result
+
+
+def _cluster(vectors: DataFrame, output_folder: str, k: int, seed: int) -> DataFrame:
+    try:
+        model = fit_kmeans(vectors, ["store"], k=k, seed=seed)
+    except NothingToTrainOn:
+        log.warning("No store has valid sales, so no clusters are fitted")
+        centres = []
+    else:
+        save_model(model, f"{output_folder}/model")
+        centres = centres_of(model)
+    assigned = with_nearest_centre(vectors, centres).drop("squared_distance")
+    silhouette = mean_silhouette(assigned, "cluster_id", describe_groups(assigned, "cluster_id"))
+    log.info("Mean silhouette with k = %d: %s", k, silhouette)
+    results = assigned.drop(FEATURES, FEATURE_VECTOR).withColumn("silhouette", F.lit(silhouette).cast("double"))
+    return store_table(results, f"{output_folder}/assignments")

@@ -1,27 +1,31 @@
-"""The sales models. Each is a PipelineModel of preparation and trees that scores enriched rows."""
+"""The sales models. Each is a PipelineModel of Spark's own stages, preparation and trees, that scores enriched rows."""
 
-from collections import Counter
+import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
+from itertools import chain, repeat
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.learning.layout import repeatable_layout
-from tillscope.learning.preparation import FEATURE_VECTOR, Preparation, fit_preparation
-from tillscope.operators.copies import COPY, number_mass_copies
-from tillscope.plans.execution import cached, side_by_side, together
+from tillscope.learning.preparation import FEATURE_VECTOR, fit_preparation
+from tillscope.operators.copies import COPY, number_copies
+from tillscope.plans.execution import cached, side_by_side
 from tillscope.sources.schemas import CALENDAR, MEASURES, SALES_FIGURE
 
+log = logging.getLogger(__name__)
+
 MODEL_INPUTS = ("store", "dept", "store_size", "is_holiday", *CALENDAR, *MEASURES)
 
 # The settings of the standard sales forest.
 FOREST_SETTINGS = {"numTrees": 20, "maxDepth": 6, "maxBins": 32, "subsamplingRate": 0.7, "seed": 42}
 # Boosting reads all rows once per level of every tree, so it takes few trees and large steps.
 BOOSTING_SETTINGS = {"maxIter": 8, "maxDepth": 6, "maxBins": 96, "stepSize": 0.5, "seed": 42}
+_NO_PREDICTIONS = "SELECT *, CAST(NULL AS DOUBLE) AS prediction FROM __THIS__ WHERE false"
 
 
 def random_forest(**settings) -> RandomForestRegressor:
@@ -34,27 +38,35 @@ def boosted_trees(**settings) -> GBTRegressor:
     return GBTRegressor(featuresCol=FEATURE_VECTOR, labelCol="weekly_sales", **BOOSTING_SETTINGS | settings)
 
 
-def fit_inputs(sales: DataFrame, stores: DataFrame | None = None) -> Preparation:
-    """Fit the input preparation to enriched rows, or to raw sales and their ``stores``.
+def fit_inputs(sales: DataFrame, stores: DataFrame | None = None) -> tuple[PipelineModel, int]:
+    """The input preparation for enriched rows, or for raw sales and their ``stores``, and the number of these rows.
 
     Of the numeric inputs enrichment leaves only store_size unknown, so one count per store is all it takes.
     """
     per_store = with_store_details(sales.groupBy(*store_key(sales)).agg(F.count("*").alias("sales_rows")), stores)
-    return fit_preparation(per_store, MODEL_INPUTS, median_inputs=["store_size"], weight="sales_rows")
+    with cached(per_store):
+        count = per_store.agg(F.sum("sales_rows")).first()[0] or 0
+        return fit_preparation(per_store, MODEL_INPUTS, median_inputs=["store_size"], weight="sales_rows"), count
 
 
 def train_models(training: DataFrame, regressors: Sequence[Estimator]) -> list[PipelineModel]:
-    """Fit several regressors on all of the same enriched rows, with one preparation for them all."""
-    spark, numbered = training.sparkSession, number_mass_copies(training, SALES_FIGURE)
+    """Fit several regressors on all of the same enriched rows, with one preparation for them all.
+
+    Without any row the models are untrained: they know no prediction, and so give no rows.
+    """
+    numbered = number_copies(training)
+    preparation, count = fit_inputs(numbered)
+    if count == 0:
+        log.warning("There are no valid sales to train on, so nothing will be predicted")
+        return [PipelineModel([SQLTransformer(statement=_NO_PREDICTIONS)]) for _ in regressors]
     needed = numbered.select(*MODEL_INPUTS, "store_type", "week_date", "weekly_sales", COPY)
-    rows, preparation = together(
-        spark, lambda: repeatable_layout(needed, [*SALES_FIGURE, COPY]), lambda: fit_inputs(training)
-    )
-    vectors = preparation.transform(rows).select(FEATURE_VECTOR, "weekly_sales")
-    # Each fit caches its own binned copy of the rows, so a cache of the vectors pays only if fits share it.
-    with cached(vectors) if len(regressors) > 1 else nullcontext():
-        fitted = side_by_side(spark, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
-    return [PipelineModel([preparation, trees]) for trees in fitted]
+    rows = repeatable_layout(needed, [*SALES_FIGURE, COPY], count)
+    # MLlib passes over the rows three times before it has its own cache, and each pass would sort them again.
+    with cached(rows.drop("week_date", COPY)) as laid_out:
+        laid_out.count()
+        vectors = preparation.transform(laid_out).select(FEATURE_VECTOR, "weekly_sales")
+        fitted = side_by_side(training.sparkSession, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
+    return [PipelineModel([*preparation.stages, trees]) for trees in fitted]
 
 
 def train_model(training: DataFrame, regressor: Estimator | None = None) -> PipelineModel:
@@ -62,10 +74,16 @@ def train_model(training: DataFrame, regressor: Estimator | None = None) -> Pipe
     return train_models(training, [regressor or random_forest()])[0]
 
 
+def is_trained(model: PipelineModel) -> bool:
+    """Whether the model had rows to learn from."""
+    return not isinstance(model.stages[-1], SQLTransformer)
+
+
 def input_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each input's share of the squared error that the splits remove, largest first. The type slots count as one."""
-    preparation, trees = model.stages
-    shares = Counter(store_type=0.0)
-    for name, share in zip(preparation.input_of_each_position(), trees.featureImportances.toArray(), strict=True):
-        shares[name] += float(share)
+    shares = dict.fromkeys([*MODEL_INPUTS, "store_type"], 0.0)
+    if is_trained(model):
+        names = chain(MODEL_INPUTS, repeat("store_type"))
+        for name, share in zip(names, model.stages[-1].featureImportances.toArray(), strict=False):
+            shares[name] += float(share)
     return sorted(shares.items(), key=lambda item: (-item[1], item[0]))

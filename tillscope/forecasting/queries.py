@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.enrichment.enrich import enriched_once, enriched_sales, scratch_enriched_table
+from tillscope.enrichment.enrich import enrich, enriched_once, scratch_enriched_table
+from tillscope.forecasting.drift import input_drift
 from tillscope.forecasting.evaluation import chart_sample, error_breakdown, residual_histogram
 from tillscope.forecasting.jobs import Holdout, backtest, forecast_weeks, search_forest_sizes, train_sales_forest
+from tillscope.forecasting.lags import lagged_features
 from tillscope.forecasting.models import boosted_trees, fit_inputs, input_importances, random_forest, train_model
+from tillscope.forecasting.promotion import retrain
 from tillscope.forecasting.seasonal import forecast_by_season, seasonal_baseline
 from tillscope.forecasting.splits import split_by_time, valid_sales, with_random_split
-from tillscope.learning.preparation import FEATURES
+from tillscope.learning.preparation import FEATURES, prepare
 from tillscope.sources.schemas import SALES_FIGURE
 from tillscope.sources.scratch import scratch_folder
-from tillscope.sources.sinks import save_model
+from tillscope.sources.sinks import save_model, store_table
 from tillscope.sources.tables import Tables, local_table
 
 
@@ -23,8 +26,9 @@ def train_test_split(spark: SparkSession, data_folder: str) -> DataFrame:
 def forecast_feature_vectors(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every valid sales row as the numbers that the sales models see."""
     tables = Tables(spark, data_folder)
-    preparation = fit_inputs(valid_sales(tables.sales), tables.stores)
-    return preparation.transform(valid_sales(enriched_sales(tables))).select(*SALES_FIGURE, FEATURES)
+    valid = valid_sales(tables.sales)
+    preparation, _ = fit_inputs(valid, tables.stores)
+    return prepare(preparation, enrich(valid, tables.features, tables.stores)).select(*SALES_FIGURE, FEATURES)
 
 
 def weekly_sales_forest(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -84,3 +88,20 @@ def seasonal_baseline_metrics(spark: SparkSession, data_folder: str) -> DataFram
 def seasonal_level_forecast(spark: SparkSession, data_folder: str) -> DataFrame:
     """The last half year as predicted from each store department's earlier level and its department's seasons."""
     return forecast_by_season(*split_by_time(valid_sales(Tables(spark, data_folder).sales).select(*SALES_FIGURE)))
+
+
+def lagged_sales_features(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Store each store department's earlier sales as inputs for its past and future weeks, and return them."""
+    tables = Tables(spark, data_folder)
+    return store_table(lagged_features(tables.sales, tables.scoring), scratch_folder(spark, "lagged-features"))
+
+
+def model_input_drift(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How far each input of the sales model has moved between its training rows and the weeks to forecast."""
+    tables = Tables(spark, data_folder)
+    return input_drift(tables.sales, tables.scoring, tables.features, tables.stores)
+
+
+def retrain_and_promote(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The last four weeks as predicted by the old and the retrained forest, and whether the latter now serves."""
+    return retrain(spark, data_folder, scratch_folder(spark, "model-shelf"))

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.copies import COPY, number_mass_copies
+from tillscope.operators.copies import COPY, number_copies
 from tillscope.sources.schemas import SALES_FIGURE
 
 # As many different draws as a double can tell apart.
@@ -18,7 +18,7 @@ def valid_sales(sales: DataFrame) -> DataFrame:
 
 
 def draw(purpose: str, seed: int) -> Column:
-    """A random number from 0 up to 1 for each row of :func:`number_mass_copies`, independent for each ``purpose``.
+    """A random number from 0 up to 1 for each row of :func:`number_copies`, independent for each ``purpose``.
 
     It is a hash of the row, so it survives retries and changes of layout.
     """
@@ -26,13 +26,9 @@ def draw(purpose: str, seed: int) -> Column:
 
 
 def with_random_split(sales: DataFrame, *, train_share: float = 0.8, seed: int = 42) -> DataFrame:
-    """Add data_split, 'train' or 'test'.
-
-    Exact repeats fall together instead of leaking from training into the test. Only masses of copies,
-    which would tilt the shares, are drawn one by one.
-    """
+    """Add data_split, 'train' or 'test'. Every row is drawn on its own, so exact repeats can't tilt the shares."""
     data_split = F.when(draw("split", seed) < train_share, "train").otherwise("test")
-    return number_mass_copies(sales, SALES_FIGURE).select(*sales.columns, data_split.alias("data_split"))
+    return number_copies(sales).select(*sales.columns, data_split.alias("data_split"))
 
 
 def part(split: DataFrame, name: str) -> DataFrame:

@@ -15,14 +15,14 @@ class NothingToTrainOn(ValueError):
     """There is no row to fit a model to."""
 
 
-def repeatable_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def repeatable_layout(rows: DataFrame, key: Sequence[str], count: int | None = None) -> DataFrame:
     """Partition and sort ``rows`` by their content. ``key`` must not be shared by a large part of them.
 
     MLlib draws its samples by partition and position. With this layout the same rows give the same
     model however they were stored and whatever the cluster, and a partition lost with its executor
-    comes back the same.
+    comes back the same. A caller that knows the ``count`` of the rows saves a pass over them.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     if count == 0:
         raise NothingToTrainOn("There are no rows to train on")
     enough = _PARTITION_STEP * math.ceil(count / (_MOST_ROWS * _PARTITION_STEP))

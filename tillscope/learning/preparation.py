@@ -1,103 +1,85 @@
 """Turning columns into model input: fill, encode the store type, assemble and, if wanted, scale.
 
-This is one MLlib stage in place of Imputer, StringIndexer, OneHotEncoder, VectorAssembler and
-StandardScaler. Those take an approximate median, which makes two fits differ, and they fail on a
-column without values, on a table without any type and on an empty type name.
+A preparation consists of Spark's own stages alone, so a saved one loads anywhere. Filling and indexing are a SQL
+stage with the fitted values written in: Imputer takes an approximate median, which makes two fits differ, and it and
+StringIndexer fail on a column without values, on a table without any type and on an empty type name.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.statistics import sample_stddev, steady_mean
 from tillscope.operators.ranking import lower_medians
 from tillscope.plans.execution import cached
 
 FEATURES = "features"
 FEATURE_VECTOR = "feature_vector"
-# Every type widens every vector, so a column with more values than this can't be meant as a type.
-MAX_STORE_TYPES = 10_000
-
-
-class Preparation(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``features`` (an array) and ``feature_vector`` (the same for MLlib): the inputs, then a slot per type."""
-
-    fillValues = Param(Params._dummy(), "fillValues", "what replaces null in each input", TypeConverters.toListFloat)
-    storeTypes = Param(Params._dummy(), "storeTypes", "the type of each slot", TypeConverters.toListString)
-    means = Param(Params._dummy(), "means", "mean of each position, if scaled", TypeConverters.toListFloat)
-    deviations = Param(Params._dummy(), "deviations", "spread of each position, if scaled", TypeConverters.toListFloat)
-
-    def __init__(self, **fitted):
-        super().__init__()
-        self._set(**fitted)
-
-    def input_of_each_position(self) -> list[str]:
-        """The column that each position of the vector comes from."""
-        return self.getInputCols() + ["store_type"] * len(self.getOrDefault(self.storeTypes))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        fills = zip(self.getInputCols(), self.getOrDefault(self.fillValues), strict=True)
-        values = [F.coalesce(F.col(name).cast("double"), F.lit(fill)) for name, fill in fills]
-        values += type_slots(self.getOrDefault(self.storeTypes))
-        if self.isSet(self.means):
-            moments = zip(values, self.getOrDefault(self.means), self.getOrDefault(self.deviations), strict=True)
-            values = [(value - mean) / deviation if deviation else F.lit(0.0) for value, mean, deviation in moments]
-        with_array = dataset.withColumn(FEATURES, F.array(*values))
-        return with_array.withColumn(FEATURE_VECTOR, array_to_vector(F.col(FEATURES)))
+_TYPE_INDEX = "_type_index"
+_TYPE_SLOTS = "_type_slots"
+_UNSCALED = "_unscaled"
 
 
 def fit_preparation(
     rows: DataFrame, inputs: Sequence[str], median_inputs: Sequence[str], weight: str | None = None
-) -> Preparation:
-    """Learn the store types and the exact lower medians of ``median_inputs``. Other nulls will become 0.
+) -> PipelineModel:
+    """The stages that add ``feature_vector``: the inputs, then a slot per store type, all 0 for null and unseen ones.
 
-    A row stands for ``weight`` rows.
+    They learn the types and the exact lower medians of ``median_inputs``; other nulls will become 0. A row stands
+    for ``weight`` rows.
     """
     with cached(rows):
         types = ordered_types(rows, weight)
         medians = lower_medians(rows, median_inputs, weight)
-    fills = [medians.get(name, 0.0) for name in inputs]
-    return Preparation(inputCols=list(inputs), fillValues=fills, storeTypes=types)
-
-
-def fit_scaling(preparation: Preparation, rows: DataFrame) -> Preparation:
-    """A copy of ``preparation`` that gives each position mean 0 and sample deviation 1, or 0 where it is constant."""
-    value = F.col("value")
-    cells = preparation.transform(rows).select(F.posexplode(FEATURES).alias("position", "value"))
-    means = [0.0] * len(preparation.input_of_each_position())
-    deviations = means.copy()
-    for position, mean, deviation in cells.groupBy("position").agg(steady_mean(value), sample_stddev(value)).collect():
-        means[position], deviations[position] = mean, deviation or 0.0
-    return preparation.copy({preparation.means: means, preparation.deviations: deviations})
+    filled = {f"_filled_{name}": f"coalesce(CAST({name} AS DOUBLE), {medians.get(name, 0.0)!r}D)" for name in inputs}
+    added = ", ".join(f"{value} AS {name}" for name, value in {**filled, _TYPE_INDEX: _type_index(types)}.items())
+    stages, parts = [SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")], list(filled)
+    if types:
+        # Told the number of indexes, the encoder fits without reading a row.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(types) + 1}}
+        indexes = rows.select(F.lit(0).alias(_TYPE_INDEX, metadata=nominal))
+        stages.append(OneHotEncoder(inputCol=_TYPE_INDEX, outputCol=_TYPE_SLOTS).fit(indexes))
+        parts.append(_TYPE_SLOTS)
+    return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol=FEATURE_VECTOR)])
+
+
+def fit_scaling(preparation: PipelineModel, rows: DataFrame) -> PipelineModel:
+    """``preparation`` with a stage that gives each position mean 0 and sample deviation 1, or 0 if it is constant."""
+    if rows.isEmpty():
+        return preparation
+    *earlier, assembler = preparation.stages
+    unscaled = [*earlier, assembler.copy().setOutputCol(_UNSCALED)]
+    scaler = StandardScaler(inputCol=_UNSCALED, outputCol=FEATURE_VECTOR, withMean=True)
+    return PipelineModel([*unscaled, scaler.fit(PipelineModel(unscaled).transform(rows))])
+
+
+def prepare(preparation: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``features``, an array, and ``feature_vector``, the same for MLlib, and no working columns."""
+    as_array = vector_to_array(F.col(FEATURE_VECTOR)).alias(FEATURES)
+    return preparation.transform(rows).select(*rows.columns, as_array, FEATURE_VECTOR)
 
 
 def ordered_types(rows: DataFrame, weight: str | None = None) -> list[str]:
-    """The non-null store types, the most frequent first and ties in code point order."""
+    """The non-null store types, the most frequent first and ties in code point order. They are part of the model."""
     counts = rows.dropna(subset="store_type").groupBy("store_type").agg(F.sum(weight or F.lit(1)).alias("frequency"))
-    found = counts.orderBy(F.desc("frequency"), "store_type").take(MAX_STORE_TYPES + 1)
-    if len(found) > MAX_STORE_TYPES:
-        raise ValueError(f"store_type has more than {MAX_STORE_TYPES} values, too many to give each a slot")
-    return [row.store_type for row in found]
-
-
-def type_slots(types: Sequence[str]) -> list[Column]:
-    """One column per type: 1 for the row's own and 0 for the others. Null and unseen types have only zeros."""
-    return [F.col("store_type").eqNullSafe(name).cast("double") for name in types]
+    return [name for _, name in sorted((-frequency, name) for name, frequency in counts.collect())]
 
 
 def encode_store_types(stores: DataFrame) -> DataFrame:
     """Add type_index, the place of the type by frequency (after the last for null), and its type_slots."""
     types = ordered_types(stores)
-    place = F.array_position(F.lit(types).cast("array<string>"), F.col("store_type"))
-    return stores.withColumns(
-        {
-            "type_index": F.coalesce(place - 1, F.lit(len(types))).cast("int"),
-            "type_slots": F.array(*type_slots(types)).cast("array<double>"),
-        }
-    )
+    zeros = F.array_repeat(F.lit(0.0), len(types))
+    slots = F.transform(zeros, lambda _, slot: (slot == F.col("type_index")).cast("double"))
+    return stores.withColumn("type_index", F.expr(_type_index(types))).withColumn("type_slots", slots)
+
+
+def _type_index(types: Sequence[str]) -> str:
+    """SQL for the place of store_type among ``types``, or their number. In hex, a name needs no escaping."""
+    if not types:
+        return "0"
+    listed = ",".join(name.encode().hex().upper() for name in types)
+    place = f"coalesce(array_position(split('{listed}', ','), hex(store_type)), 0)"
+    return f"CAST(pmod({place} - 1, {len(types) + 1}) AS INT)"

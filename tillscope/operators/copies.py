@@ -1,53 +1,29 @@
-"""Telling exact copies of a row apart where there are so many that they would upset a hash."""
-
-import math
-from collections.abc import Sequence
+"""Telling exact copies of a row apart, so that a hash treats each of them as a row of its own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.skew import join_lookup
 from tillscope.plans.sizing import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
 COPY = "_copy"
 COPIES_PER_BLOCK = 10_000
 
-# The sample is sized to meet the smallest mass 100 times. Fewer than 40 has a chance of about 1e-12.
-_EXPECTED_HITS = 100
-_SUSPECT_HITS = 40
-
 
-def number_mass_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Add ``_copy``, which numbers the rows within each mass of exact copies and is 0 in all other rows.
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, which numbers the copies of each row from 0. Rows that are numbered already stay as they are.
 
-    A mass has more copies than the square root of the table's rows: enough to tilt a random split
-    by more than chance does. A hash of ``identity`` and ``_copy`` spreads any table evenly and still
-    depends on nothing but its content. A sample of ``identity`` finds the suspects, whose copies are
-    then counted exactly. Rows that are numbered already stay as they are.
+    A hash of a row and its number spreads any table evenly and still depends on nothing but the table's content.
+    Copies are merged before the shuffle, and a mass of them is written out again block by block, so that no task
+    holds it all. ``rows`` are read once.
     """
     if COPY in rows.columns:
         return rows
-    limit = math.isqrt(rows.count())
-    fraction = min(_EXPECTED_HITS / (limit + 1), 1.0)
-    marked = rows.withColumn("_digest", F.xxhash64(*identity))
-    hits = marked.select("_digest").sample(fraction, seed=0).groupBy("_digest").count()
-    suspects = hits.where(F.col("count") >= min(limit + 1, _SUSPECT_HITS)).select("_digest")
-    unnumbered = F.lit(0).cast("long").alias(COPY)
-    if suspects.isEmpty():
-        return rows.select("*", unnumbered)
-
-    suspects = materialize(suspects)
-    ordinary = join_lookup(marked, suspects, ["_digest"], "left_anti").select(*rows.columns, unnumbered)
-    suspected = join_lookup(marked, suspects, ["_digest"], "left_semi").select(*rows.columns)
-    return ordinary.union(_numbered(suspected, limit))
-
-
-def _numbered(rows: DataFrame, limit: int) -> DataFrame:
-    """Count the copies of each row, then write them out again block by block, so that no task holds them all."""
-    copies, first = F.col("_copies"), F.col("_first")
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_BLOCK))))
-    spread = blocks.repartition(shuffle_partitions(rows.sparkSession))
-    numbered = spread.withColumn(COPY, F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK, copies) - 1)))
-    return numbered.select(*rows.columns, F.when(copies > limit, F.col(COPY)).otherwise(0).alias(COPY))
+    copies, first = F.col("_copies"), F.col("_first")
+    few = counted.where(copies <= COPIES_PER_BLOCK).withColumn("_first", F.lit(0).cast("long"))
+    firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_BLOCK)))
+    masses = counted.where(copies > COPIES_PER_BLOCK).withColumn("_first", firsts)
+    blocks = few.union(masses.repartition(shuffle_partitions(rows.sparkSession)))
+    numbers = F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK, copies) - 1))
+    return blocks.withColumn(COPY, numbers).drop("_copies", "_first")

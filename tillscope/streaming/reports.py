@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscope.enrichment.feed import enrich_reports
 from tillscope.forecasting.evaluation import residual
+from tillscope.forecasting.promotion import load_model
 from tillscope.functions.statistics import sample_stddev
 from tillscope.operators.skew import join_lookup
 from tillscope.sources.schemas import SALES_KEY, SERIES_KEY
@@ -63,7 +63,7 @@ def score_feed(
     feed: DataFrame, features: DataFrame, stores: DataFrame, model_folder: str, output_folder: str
 ) -> DataStreamWriter:
     """Append every report with a saved model's prediction and its residual to ``scores``."""
-    model = PipelineModel.load(model_folder)
+    model = load_model(feed.sparkSession, model_folder)
 
     def scores(batch: DataFrame) -> DataFrame:
         return model.transform(enrich_reports(batch, features, stores)).select(*_REPORT, "prediction", residual())

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.enrichment.enrich import scratch_enriched_table
 from tillscope.sources.scratch import scratch_folder
 from tillscope.workflow.full_run import run_all
+from tillscope.workflow.handover import hand_over_models
 
 
 def restartable_full_run(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -11,3 +13,8 @@ def restartable_full_run(spark: SparkSession, data_folder: str) -> DataFrame:
     output_folder = scratch_folder(spark, "full-run")
     run_all(spark, data_folder, output_folder, stop_after="reports")
     return run_all(spark, data_folder, output_folder)
+
+
+def portable_saved_models(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Save the forest and the store clusters for plain Spark, and return what the loaded models say per store."""
+    return hand_over_models(spark, scratch_enriched_table(spark, data_folder), scratch_folder(spark, "handover"))
