@@ -11,7 +11,7 @@ from tillscope.forecasting.models import random_forest, train_model
 from tillscope.forecasting.splits import valid_sales
 from tillscope.sources import schemas
 from tillscope.sources.tables import FEED, Tables
-from tillscope.sources.versioned import read_stored
+from tillscope.sources.versioned import VersionedTable, read_stored
 from tillscope.sql_text import load_sql
 from tillscope.streaming import monitoring, reports, totals, uploads
 from tillscope.streaming.batches import drain, for_each_batch, read_appended, read_inbox, replay
@@ -106,7 +106,7 @@ def test_feed_quality_counts_each_batch_once(spark, odd, run_with_a_stop):
 
 def test_leaders_survive_a_stop(spark, odd, run_with_a_stop):
     output = run_with_a_stop(totals, lambda feed, folder: totals.track_top_departments(feed, odd.stores, folder))
-    leaders = read_stored(spark, f"{output}/leaders").drop(*schemas.MONTH)
+    leaders = read_stored(spark, f"{output}/leaders")
     assert_matches_sql(leaders, load_sql("stream_top_departments"), odd.folder)
 
 
@@ -124,3 +124,21 @@ def test_leaders_follow_corrections_after_every_batch(spark, odd, tmp_path):
     assert leaders_after((1, 1, 10.0, 5), (2, 2, 7.0, 5)) == [(1, 10.0)]
     assert leaders_after((3, 1, 3.0, 6), (4, 2, 99.0, 4)) == [(2, 7.0)]
     assert leaders_after((5, 1, None, 7), (6, 2, None, 7)) == []
+
+
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    for batch in range(10):
+        sent = moment(friday(9), batch)
+        rows = [(100 * batch + dept, 1, dept, friday(batch % 2), float(batch), False, sent) for dept in range(50)]
+        write_rows(tmp_path / "inbox" / f"{batch}.parquet", schemas.FEED, rows)
+    read, sizes = VersionedTable.read, []
+
+    def counted(table, partitions=None):
+        sizes.append(read(table, partitions).count())
+        return read(table, partitions)
+
+    monkeypatch.setattr(VersionedTable, "read", counted)
+    feed = read_inbox(spark, str(tmp_path / "inbox"), schemas.FEED, files_per_batch=1)
+    drain(totals.track_store_weeks(feed, str(tmp_path)))
+    assert (len(sizes), max(sizes)) == (18, 50)
+    assert_rows(read_stored(spark, f"{tmp_path}/totals").select("store_week_sales"), [(400.0,), (450.0,)])

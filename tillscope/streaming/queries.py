@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.enrichment.enrich import enriched_once
 from tillscope.forecasting.jobs import Holdout
-from tillscope.sources.schemas import MONTH
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.sinks import save_model
 from tillscope.sources.tables import FEED, UPLOADS, Tables
@@ -42,7 +41,7 @@ def stream_top_departments(spark: SparkSession, data_folder: str) -> DataFrame:
     """The three best-selling departments per week and store type after all reports have arrived."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "top-departments")
     drain(track_top_departments(replay(tables, FEED, f"{work}/inbox"), tables.stores, work))
-    return read_stored(spark, f"{work}/leaders").drop(*MONTH)
+    return read_stored(spark, f"{work}/leaders")
 
 
 def stream_feed_quality(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Totals that stay current while reports and corrections arrive.
 
-Spark can't aggregate the output of an unwatermarked streaming aggregation, so "latest report per
-key, then a sum" is maintained by differences. Each batch is appended to a log of reports; for the
-keys it mentions, the report that held before is taken out of the stored totals and the one that
-holds now is put in. The sums are exact, so no error builds up, and only touched months are rewritten.
+Spark can't aggregate the output of an unwatermarked streaming aggregation, so "latest report per key, then a sum" is
+maintained by differences. The table ``current`` holds one report per key, divided by week and key bucket, and a batch
+reads only the parts that it mentions, however many batches came before. Where it brings a newer report, the older is
+taken out of the stored totals and the newer put in. The sums are exact, so no error builds up.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscope.enrichment.feed import as_report, current_reports, in_weeks_of, monthly_table
-from tillscope.functions.dates import with_calendar
+from tillscope.enrichment.feed import as_report, current_reports
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, record_count, rollup_sums, sales_sum, weighted
-from tillscope.sources.schemas import MONTH, SALES_KEY
-from tillscope.streaming.batches import BATCH, append_batch, for_each_batch
+from tillscope.sources.schemas import SALES_KEY, SERIES_KEY
+from tillscope.sources.scratch import workspace
+from tillscope.sources.versioned import VersionedTable
+from tillscope.streaming.batches import for_each_batch
+
+KEY_BUCKETS = 4
 
 
 def track_store_weeks(feed: DataFrame, output_folder: str) -> DataStreamWriter:
@@ -27,10 +30,10 @@ def track_store_weeks(feed: DataFrame, output_folder: str) -> DataStreamWriter:
     def handle(batch: DataFrame, number: int) -> None:
         measures = [
             record_count().alias("total_departments"),
-            F.when(amount_count() > 0, sales_sum().cast("double")).alias("store_week_sales"),
+            F.when(amount_count() > 0, sales_sum()).alias("store_week_sales"),
             F.max("last_reported_at").alias("last_reported_at"),
         ]
-        reports = current_reports(batch).withColumn("last_reported_at", F.col("reported_at"))
+        reports = batch.withColumn("last_reported_at", F.col("reported_at"))
         _update_totals(reports, number, output_folder, ["store", "week_date"], measures)
 
     return for_each_batch(feed, handle, output_folder)
@@ -39,42 +42,48 @@ def track_store_weeks(feed: DataFrame, output_folder: str) -> DataStreamWriter:
 def track_top_departments(feed: DataFrame, stores: DataFrame, output_folder: str, *, top: int = 3) -> DataStreamWriter:
     """Keep in ``leaders`` the ``top`` best-selling departments of each week and store type, ties included."""
     key = ["week_date", "store_type", "dept"]
-    ranking = Ranking("dept_sales", within=["week_date", "store_type"])
+    ranking = Ranking("dept_sales", within=["week_date", "store_type"], tie_break=["dept"])
 
     def handle(batch: DataFrame, number: int) -> None:
         measures = [F.round(sales_sum(), 2).alias("dept_sales"), amount_count().alias("total_stores")]
-        # The type is logged with the report, so a correction is taken out of the total that it went into.
+        # The type is kept with the report, so a correction is taken out of the total that it went into.
         reports = join_lookup(current_reports(batch), stores.select("store", "store_type"), ["store"], keys_from=batch)
-        totals, months = _update_totals(reports, number, output_folder, key, measures)
-        selling = totals.where(F.col("total_stores") > 0).select(*key, "dept_sales", "total_stores", *MONTH)
-        leaders = ranking.top_values(selling, "dept_rank", top)
-        monthly_table(batch.sparkSession, f"{output_folder}/leaders").replace(leaders, months, batch=number)
+        totals, weeks = _update_totals(reports, number, output_folder, key, measures)
+        selling = totals.read(weeks).where(F.col("total_stores") > 0).select(*key, "dept_sales", "total_stores")
+        leaders = VersionedTable(batch.sparkSession, f"{output_folder}/leaders", ["week_date"])
+        leaders.replace(ranking.top_values(selling, "dept_rank", top), weeks, batch=number)
 
     return for_each_batch(feed, handle, output_folder)
 
 
 def _update_totals(
     reports: DataFrame, number: int, output_folder: str, key: Sequence[str], measures: Sequence[Column]
-) -> tuple[DataFrame, list[str]]:
-    """Apply one batch's current reports to ``totals``. Returns the totals of the touched months, and these months."""
-    table = monthly_table(reports.sparkSession, f"{output_folder}/totals")
-    # Sorted by week, the log lets later batches skip the weeks that they don't mention.
-    logged = append_batch(reports.sortWithinPartitions("week_date"), f"{output_folder}/log", number)
-    months = table.partitions_of(with_calendar(logged))
-    parts = _differences(logged, number, f"{output_folder}/log")
-    if table.exists():
-        parts = parts.unionByName(table.read(months), allowMissingColumns=True)
-    table.replace(parts.groupBy(*key, *MONTH).agg(*measures, *rollup_sums()), months, batch=number)
-    return table.read(months), months
-
-
-def _differences(logged: DataFrame, number: int, log_folder: str) -> DataFrame:
-    """For each key of a logged batch, a rollup of plus the report that holds now and minus the one that held before."""
-    log = logged.sparkSession.read.schema(logged.schema).parquet(log_folder).where(in_weeks_of(logged))
-    # The log has a key at most once per batch, so neither side of this join has a hot key.
-    rivals = log.join(logged.select(*SALES_KEY), list(SALES_KEY), "left_semi")
-    report = as_report(logged.columns)
-    now, before = F.max(report), F.max(F.when(F.col(BATCH) < number, report))
+) -> tuple[VersionedTable, list[str]]:
+    """Apply one batch's reports to ``totals``. Returns that table and the weeks touched."""
+    spark = reports.sparkSession
+    totals = VersionedTable(spark, f"{output_folder}/totals", ["week_date"])
+    current = VersionedTable(spark, f"{output_folder}/current", ["week_date", "bucket"])
+    bucket = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(KEY_BUCKETS)).alias("bucket")
+    arrived = reports.select(*SALES_KEY, bucket, as_report(reports.columns).alias("report"))
+    parts = current.partitions_of(arrived)
+    weeks = sorted({part.partition("/")[0] for part in parts})
+    held = current.read(parts) if current.exists() else arrived.limit(0)
+    rivals = held.withColumn("before", F.col("report")).unionByName(arrived, allowMissingColumns=True)
+    with workspace(spark) as store:
+        newest = (F.max(name).alias(name) for name in ("report", "before"))
+        outcome = store(rivals.groupBy(*SALES_KEY, "bucket").agg(*newest))
+        sums = _differences(outcome)
+        if totals.exists():
+            sums = sums.unionByName(totals.read(weeks), allowMissingColumns=True)
+        # The totals go first: a batch that is run again must still find the reports that held before it.
+        totals.replace(sums.groupBy(*key).agg(*measures, *rollup_sums()), weeks, batch=number)
+        current.replace(outcome.drop("before"), parts, batch=number)
+    return totals, weeks
+
+
+def _differences(outcome: DataFrame) -> DataFrame:
+    """For each key whose report changed, a rollup of plus the one that holds now and minus the one that held before."""
+    now, before = F.col("report"), F.col("before")
     signed = (F.struct(F.lit(sign).alias("sign"), held.alias("report")) for sign, held in [(1, now), (-1, before)])
-    changes = rivals.groupBy(*SALES_KEY).agg(F.array(*signed).alias("changes")).select(*SALES_KEY, F.inline("changes"))
-    return weighted(changes.where(F.col("report").isNotNull()).select(*SALES_KEY, "sign", "report.*"), F.col("sign"))
+    changes = outcome.where(~now.eqNullSafe(before)).select(*SALES_KEY, F.inline(F.array(*signed)))
+    return weighted(changes.where(now.isNotNull()).select(*SALES_KEY, "sign", "report.*"), F.col("sign"))
