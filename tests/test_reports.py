@@ -1,5 +1,6 @@
 """Hand-computed cases for the rules that are easy to get wrong, and the shape of the reports' plans."""
 
+import logging
 import re
 from datetime import date, timedelta
 
@@ -155,11 +156,13 @@ def test_tiny_and_huge_amounts_reach_the_reports_whole(enriched):
         report.build(rows).collect()
 
 
-def test_the_suite_delivers_every_report_in_full(spark, medium_folder, tmp_path):
+def test_the_suite_delivers_every_report_in_full(spark, medium_folder, tmp_path, caplog):
+    caplog.set_level(logging.DEBUG, logger="tillscope")
     build_enriched_table(spark, medium_folder, f"{tmp_path}/enriched")
     summary = run_report_suite(spark, f"{tmp_path}/enriched", f"{tmp_path}/reports")
     assert_matches_sql(summary, load_sql("sales_report_suite"), medium_folder)
     for report in BUSINESS_REPORTS:
+        assert f"Plans of {report.name}:" in caplog.text
         delivered = spark.read.parquet(f"{tmp_path}/reports/{report.name}")
         assert_matches_sql(delivered, load_sql(report.name), medium_folder)
 

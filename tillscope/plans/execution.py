@@ -1,6 +1,7 @@
 """Caching for the length of a block, running independent jobs side by side, and reading plans."""
 
 import io
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -9,6 +10,8 @@ from typing import Any, TypeVar
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -50,3 +53,23 @@ def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def report_plan(name: str, rows: DataFrame) -> None:
+    """Log the logical and physical plans of ``rows``, if debug messages are wanted."""
+    if log.isEnabledFor(logging.DEBUG):
+        log.debug("Plans of %s:\n%s", name, plan_text(rows.select("*"), "extended"))
+
+
+def run_for_plans(rows: DataFrame) -> tuple[int, dict[str, str]]:
+    """Compute every row and column. Returns the number of rows and the plan at each stage, the last as it ran."""
+    # A DataFrame keeps the plan that it first made, which may be older than a cache.
+    execution = rows.select("*")._jdf.queryExecution()
+    count = execution.toRdd().count()
+    plans = {
+        "parsed": execution.logical(),
+        "analyzed": execution.analyzed(),
+        "optimized": execution.optimizedPlan(),
+        "physical": execution.executedPlan(),
+    }
+    return count, {stage: plan.toString() for stage, plan in plans.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.enrichment.late_joins import store_key, week_key
 from tillscope.functions.money import exact_sum
 from tillscope.operators.totals import roll_up
-from tillscope.plans.execution import side_by_side
+from tillscope.plans.execution import report_plan, side_by_side
 from tillscope.reports import conditions, cubes, departments, holidays, periods, promotions, stores
 from tillscope.sources.enriched import read_enriched
 from tillscope.sources.scratch import materialize
@@ -70,6 +70,7 @@ def run_report_suite(spark: SparkSession, enriched_folder: str, output_folder: s
 
     def deliver(report: Report) -> DataFrame:
         rows = report.build(by_week if report in WEEKLY_REPORTS else by_department)
+        report_plan(report.name, rows)
         stored = store_table(rows, f"{output_folder}/{report.name}")
         return stored.agg(F.lit(report.name).alias("report"), *report.controls())
 

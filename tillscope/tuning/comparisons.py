@@ -1,20 +1,23 @@
 """The comparisons. Each returns its measurements and writes their gist as one CSV file."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillscope.forecasting.evaluation import evaluate
 from tillscope.forecasting.jobs import Holdout
 from tillscope.forecasting.splits import part
+from tillscope.plans.execution import report_plan
 from tillscope.reports import cubes, holidays, periods, stores
 from tillscope.reports.suite import Report
 from tillscope.session import temporary_settings
 from tillscope.sources.enriched import read_enriched
 from tillscope.sources.sinks import write_summary_csv
 from tillscope.sources.tables import local_table
-from tillscope.tuning.timing import TimedReport, filled_cache, time_reports, timed, total_seconds
+from tillscope.tuning.timing import REPEATS, TimedReport, Variant, filled_cache, race, race_reports, total_seconds
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +40,10 @@ ADAPTIVE_EXECUTION = {
 _RUN_COLUMNS = "run_label string, report string, result_rows bigint, control_total double"
 
 
-def compare_caching(spark: SparkSession, enriched_folder: str, csv_folder: str, *, repeats: int = 1) -> DataFrame:
+def compare_caching(spark: SparkSession, enriched_folder: str, csv_folder: str, *, repeats: int = REPEATS) -> DataFrame:
     """Time three reports from storage and again with the whole enriched table cached."""
     enriched = read_enriched(spark, enriched_folder)
-    # Spark finds caches by plan, so the uncached runs must be over before the table is cached.
-    plain = time_reports(enriched, CACHE_REPORTS, repeats)
-    with filled_cache("enriched", enriched):
-        fast = time_reports(enriched, CACHE_REPORTS, repeats)
+    plain, fast = race_reports(_plain_and_cached("enriched", enriched), CACHE_REPORTS, repeats).values()
 
     gist = [("NO_CACHE", *_times(plain)), ("WITH_CACHE", *_times(fast))]
     gist_schema = "label string, query_A double, query_B double, query_C double, total double"
@@ -55,18 +55,17 @@ def compare_caching(spark: SparkSession, enriched_folder: str, csv_folder: str,
 
 
 def compare_layouts(
-    spark: SparkSession, enriched_folder: str, csv_folder: str, *, partitions: int = 8, repeats: int = 1
+    spark: SparkSession, enriched_folder: str, csv_folder: str, *, partitions: int = 8, repeats: int = REPEATS
 ) -> DataFrame:
-    """Time three reports on their columns cached as stored, and cached with each store in one of ``partitions``.
+    """Time three reports on the whole table cached as stored, and cached with each store in one of ``partitions``.
 
     The second layout saves shuffles but puts a heavy store in one task; the verdict says which weighs more.
     """
-    rows = read_enriched(spark, enriched_folder, required=LAYOUT_COLUMNS).select(*LAYOUT_COLUMNS)
+    rows = read_enriched(spark, enriched_folder, required=LAYOUT_COLUMNS)
     layouts = {"DEFAULT": rows, f"REPARTITION_{partitions}_STORE": rows.repartition(partitions, "store")}
-    measured = []
-    for label, layout in layouts.items():
-        with filled_cache(label, layout):
-            measured.append((label, layout.rdd.getNumPartitions(), time_reports(layout, LAYOUT_REPORTS, repeats)))
+    variants = {label: partial(filled_cache, label, layout) for label, layout in layouts.items()}
+    counts = dict(zip(layouts, (rows.rdd.getNumPartitions(), partitions), strict=True))
+    measured = [(label, counts[label], runs) for label, runs in race_reports(variants, LAYOUT_REPORTS, repeats).items()]
 
     gist = [(label, count, *_times(runs)) for label, count, runs in measured]
     gist_schema = "label string, num_partitions int, agg1 double, agg2 double, agg3 double, total double"
@@ -88,30 +87,31 @@ def compare_settings(
     csv_folder: str,
     *,
     variants: Mapping[str, Mapping[str, str]] = ADAPTIVE_EXECUTION,
-    repeats: int = 1,
+    repeats: int = REPEATS,
 ) -> DataFrame:
     """Time three reports under each labelled set of SQL settings. The session gets its own settings back."""
     enriched = read_enriched(spark, enriched_folder)
-    lines = []
-    for label, settings in variants.items():
+
+    @contextmanager
+    def under(settings: Mapping[str, str]) -> Iterator[DataFrame]:
         with temporary_settings(spark, settings):
-            lines += [(label, *run) for run in time_reports(enriched, CACHE_REPORTS, repeats)]
+            yield enriched
+
+    raced = race_reports({label: partial(under, variants[label]) for label in variants}, CACHE_REPORTS, repeats)
+    lines = [(label, *run) for label, runs in raced.items() for run in runs]
     measurements = local_table(spark, lines, f"{_RUN_COLUMNS}, elapsed_seconds double")
     write_summary_csv(measurements, csv_folder, order_by=["run_label", "report"])
     return measurements
 
 
-def compare_evaluation_caching(holdout: Holdout, csv_folder: str, *, repeats: int = 1) -> DataFrame:
+def compare_evaluation_caching(holdout: Holdout, csv_folder: str, *, repeats: int = REPEATS) -> DataFrame:
     """Measure the forest's error on its test rows twice, predicting on the fly and from cached predictions."""
     predictions = holdout.test_predictions()
-    runs = {"NO_CACHE": timed(lambda: evaluate(predictions), repeats)}
-    with filled_cache("predictions", predictions):
-        runs["WITH_CACHE"] = timed(lambda: evaluate(predictions), repeats)
-
+    runs = race(_plain_and_cached("predictions", predictions), [_evaluate], repeats)
     train_rows = part(holdout.rows, "train").count()
     lines = [
         (label, train_rows, found.test_rows, found.rmse, found.mae, found.r2, found.test_variance, seconds)
-        for label, (found, seconds) in runs.items()
+        for label, [(found, seconds)] in runs.items()
     ]
     schema = (
         "run_label string, train_rows bigint, test_rows bigint, rmse double, mae double, r2 double, "
@@ -130,5 +130,14 @@ def verdict(seconds_before: float, seconds_after: float) -> str:
     return "helped" if seconds_after < seconds_before else "hurt"
 
 
+def _plain_and_cached(name: str, rows: DataFrame) -> dict[str, Variant]:
+    return {"NO_CACHE": partial(nullcontext, rows), "WITH_CACHE": partial(filled_cache, name, rows)}
+
+
+def _evaluate(predictions: DataFrame) -> Row:
+    report_plan("the test predictions", predictions)
+    return evaluate(predictions)
+
+
 def _times(runs: Sequence[TimedReport]) -> list[float]:
     return [*(run.seconds for run in runs), total_seconds(runs)]

@@ -6,6 +6,7 @@ from tillscope.enrichment.enrich import enriched_once, scratch_enriched_table
 from tillscope.forecasting.jobs import Holdout
 from tillscope.sources.scratch import scratch_folder
 from tillscope.tuning.comparisons import compare_caching, compare_evaluation_caching, compare_layouts, compare_settings
+from tillscope.tuning.recorded_plans import record_plans
 
 
 def cached_report_comparison(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -27,3 +28,8 @@ def forest_holdout_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The sales forest's error on held-out rows, and the time to measure it with and without cached predictions."""
     holdout = Holdout.train(enriched_once(spark, data_folder))
     return compare_evaluation_caching(holdout, scratch_folder(spark, "evaluation-times"))
+
+
+def report_run_plans(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The logical and physical plans with which three reports and the cached test predictions ran."""
+    return record_plans(spark, scratch_enriched_table(spark, data_folder), scratch_folder(spark, "plans"))

@@ -1,21 +1,26 @@
-"""Timing whole reports."""
+"""Timing the same work under several variants, fairly."""
 
 import logging
 import statistics
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation
 
-from tillscope.plans.execution import cached, plan_text
+from tillscope.plans.execution import cached, report_plan
 from tillscope.reports.suite import Report
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
+# Sets a variant up for the length of a block, and gives the rows to work on.
+Variant = Callable[[], AbstractContextManager[DataFrame]]
+REPEATS = 3
 
 
 class TimedReport(NamedTuple):
@@ -27,14 +32,40 @@ class TimedReport(NamedTuple):
     seconds: float
 
 
-def timed(action: Callable[[], Result], repeats: int = 1) -> tuple[Result, float]:
-    """The result of ``action`` and its median time in seconds. From three repeats on, a cold first run drops out."""
-    seconds = []
-    for _ in range(repeats):
-        start = time.perf_counter()
-        result = action()
-        seconds.append(time.perf_counter() - start)
-    return result, statistics.median(seconds)
+def timed(action: Callable[[], Result]) -> tuple[Result, float]:
+    """The result of ``action`` and its time in seconds."""
+    start = time.perf_counter()
+    return action(), time.perf_counter() - start
+
+
+def race(
+    variants: Mapping[str, Variant], actions: Sequence[Callable[[DataFrame], Result]], repeats: int = REPEATS
+) -> dict[str, list[tuple[Result, float]]]:
+    """Per variant, each action's result and its median time over ``repeats`` runs.
+
+    Every variant first runs once untimed, which takes code generation and compilation out of the figures. The order
+    of the variants is then reversed from pass to pass, so that none profits from running later. Only one is set up
+    at a time, since Spark finds a cache by its plan and would use it for the others too.
+    """
+    if repeats < 1:
+        raise ValueError("At least one timed run is needed")
+    turns = [label for number in range(repeats + 1) for label in list(variants)[:: -1 if number % 2 else 1]]
+    passes = defaultdict(list)
+    for label, in_a_row in groupby(turns):
+        with variants[label]() as rows:
+            passes[label] += [[timed(partial(action, rows)) for action in actions] for _ in in_a_row]
+    return {
+        label: [(runs[0][0], statistics.median(seconds for _, seconds in runs)) for runs in zip(*warm, strict=True)]
+        for label, (_, *warm) in passes.items()
+    }
+
+
+def race_reports(
+    variants: Mapping[str, Variant], reports: Sequence[Report], repeats: int = REPEATS
+) -> dict[str, list[TimedReport]]:
+    """A :func:`race` that computes every row and column of each report."""
+    raced = race(variants, [partial(_compute, report) for report in reports], repeats)
+    return {label: [TimedReport(**found, seconds=seconds) for found, seconds in runs] for label, runs in raced.items()}
 
 
 @contextmanager
@@ -46,24 +77,14 @@ def filled_cache(name: str, rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
-def time_reports(enriched: DataFrame, reports: Sequence[Report], repeats: int = 1) -> list[TimedReport]:
-    """Compute every row and column of each report, one report after the other."""
-    runs = []
-    for report in reports:
-        if log.isEnabledFor(logging.DEBUG):
-            log.debug("Plan of %s:\n%s", report.name, plan_text(report.build(enriched)))
-        controls, seconds = timed(partial(_compute, report, enriched), repeats)
-        runs.append(TimedReport(report.name, controls["result_rows"], controls["control_total"], seconds))
-    return runs
-
-
 def total_seconds(runs: Sequence[TimedReport]) -> float:
     """The time that the reports took together."""
     return sum(run.seconds for run in runs)
 
 
 def _compute(report: Report, enriched: DataFrame) -> dict:
+    rows, controls = report.build(enriched), Observation()
+    report_plan(report.name, rows)
     # Counting or summing the result would let Spark skip its sorts and unused columns; a sink doesn't.
-    controls = Observation()
-    report.build(enriched).observe(controls, *report.controls()).write.format("noop").mode("append").save()
-    return controls.get
+    rows.observe(controls, *report.controls()).write.format("noop").mode("append").save()
+    return {"report": report.name, **controls.get}
