@@ -12,9 +12,11 @@ from tillscope.clustering.store_features import operational_features
 from tillscope.clustering.stores import assign_stores, run_store_clustering, summarize_clusters
 from tillscope.enrichment.enrich import build_enriched_table
 from tillscope.enrichment.feed import update_enriched_table, update_history
+from tillscope.enrichment.versions import sales_as_of, update_versions
 from tillscope.forecasting.jobs import forecast_weeks, store_chart_data, train_sales_forest
+from tillscope.forecasting.promotion import retrain
 from tillscope.ingest.input_tables import load_input_tables
-from tillscope.ingest.jobs import enrich_raw_folder, profile_raw_folder
+from tillscope.ingest.jobs import enrich_raw_folder, load_by_header, profile_raw_folder
 from tillscope.quality.completeness import summarize_datasets, verify_stored_table
 from tillscope.reports.suite import BUSINESS_REPORTS, run_report_suite
 from tillscope.session import build_session
@@ -34,7 +36,9 @@ from tillscope.tuning.comparisons import (
     compare_layouts,
     compare_settings,
 )
+from tillscope.tuning.recorded_plans import record_plans
 from tillscope.workflow.full_run import STAGES, run_all
+from tillscope.workflow.handover import hand_over_models
 
 _REPORTS = {report.name: report for report in (*BUSINESS_REPORTS, *CACHE_REPORTS, *LAYOUT_REPORTS)}
 _STREAM_JOBS = ("uploads", "enrich", "store-weeks", "top-departments", "quality", "alerts", "scores")
@@ -101,6 +105,7 @@ def _add_query_commands(command: AddCommand) -> None:
 def _add_table_commands(command: AddCommand) -> None:
     command("profile-csv", profile_raw_folder, "raw", "count lines and nulls in raw CSV files")
     command("load-csv", load_input_tables, "raw output", "load raw CSV files as the four input tables")
+    command("load-by-header", load_by_header, "raw output", "load CSV files by their headers, with a quarantine")
     command("enrich-csv", enrich_raw_folder, "raw output", "build the enriched table from raw CSV files")
     enrich = command("enrich", build_enriched_table, "input output", "build the enriched table")
     enrich.add_argument("--partition-by", nargs="+", choices=schemas.CALENDAR)
@@ -108,11 +113,15 @@ def _add_table_commands(command: AddCommand) -> None:
     command("check", _check, "input enriched", "sum up the raw tables and the enriched table")
     command("merge", update_history, "input table", "merge the feed into the stored sales history")
     command("refresh", update_enriched_table, "input table", "apply the feed to the enriched table stored by month")
+    command("versions", update_versions, "input table", "add the feed to the table of all versions of the sales")
+    command("as-of", sales_as_of, "table", "show the sales as they were known at a moment").add_argument("moment")
 
 
 def _add_model_commands(command: AddCommand) -> None:
     command("train", _train, "enriched output", "train, test and save the sales forest, with data for its charts")
     command("forecast", _forecast, "input model output", "forecast the scoring weeks with a saved forest")
+    command("retrain", retrain, "input model", "retrain with the feed, and serve the new forest if it is better")
+    command("hand-over", hand_over_models, "enriched output", "save the forest and the clusters for plain Spark")
     cluster = command("cluster", _cluster, "enriched output", "cluster the stores")
     cluster.add_argument("--k", type=int, help="number of clusters")
     command("assign", _assign, "enriched clusters output", "place the stores of an enriched table in saved clusters")
@@ -124,7 +133,8 @@ def _add_comparison_commands(command: AddCommand) -> None:
     layout.add_argument("--partitions", type=int)
     adaptive = command("compare-adaptive", compare_settings, "enriched csv", "time reports with and without adaptivity")
     for comparison in (cache, layout, adaptive):
-        comparison.add_argument("--repeats", type=int, default=3, help="take the median of this many runs")
+        comparison.add_argument("--repeats", type=int, help="take the median of this many runs after a warm-up")
+    command("plans", record_plans, "enriched output", "run three reports and store their plans")
 
 
 def _add_long_running_commands(command: AddCommand) -> None:
