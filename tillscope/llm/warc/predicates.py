@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import datasource as ds
 
+from tillscope.llm.warc.records import HeaderTest
+
 # Columns and the headers that they hold.
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -27,8 +29,6 @@ _COMPARISONS = {
     ds.StringContains: operator.contains,
 }
 
-Test = Callable[[dict[str, str]], bool | None]
-
 
 def header_value(headers: dict[str, str], column: str) -> str | int | None:
     """The value that a record with these headers has in one of the ``HEADER_COLUMNS``."""
@@ -36,7 +36,7 @@ def header_value(headers: dict[str, str], column: str) -> str | int | None:
     return int(value) if column == "content_length" else value
 
 
-def header_test(condition: ds.Filter) -> Test | None:
+def header_test(condition: ds.Filter) -> HeaderTest | None:
     """The filter as a function of the headers, in which None is SQL's unknown. None if they can't decide it."""
     if isinstance(condition, ds.Not):
         inner = header_test(condition.child)

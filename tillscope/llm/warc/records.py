@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
 
+HeaderTest = Callable[[dict[str, str]], bool | None]
 _LONGEST_LINE = 1 << 26
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
@@ -26,25 +27,43 @@ class Record:
     payload: bytes | None = None
 
 
-def read_records(stream: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_content: bool) -> Iterator[Record]:
+def read_records(stream: BinaryIO, wanted: HeaderTest, with_content: bool) -> Iterator[Record]:
     """The records whose headers are ``wanted``. Other blocks, or all without ``with_content``, are stepped over."""
-    while line := stream.readline(_LONGEST_LINE):
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise DamagedArchive(f"A record starts with {line[:40]!r}")
-        headers = _read_headers(stream)
-        if not headers.get("content-length", "").isdecimal():
-            raise DamagedArchive(f"Record {headers.get('warc-record-id')} has no valid Content-Length")
-        length, is_wanted, block = int(headers["content-length"]), wanted(headers), None
+    while headers := read_headers(stream):
+        is_wanted = wanted(headers)
         if is_wanted and with_content:
-            block = stream.read(length)
-        else:
-            stream.seek(length, io.SEEK_CUR)
-        if stream.readline(2) not in (b"\r\n", b"\n"):
-            raise DamagedArchive(f"Record {headers.get('warc-record-id')} doesn't end after its Content-Length")
+            yield read_record(stream, headers)
+            continue
+        stream.seek(int(headers["content-length"]), io.SEEK_CUR)
+        _require_end(stream, headers)
         if is_wanted:
-            yield Record(headers) if block is None else _with_content(headers, block)
+            yield Record(headers)
+
+
+def read_headers(stream: BinaryIO) -> dict[str, str] | None:
+    """The headers of the next record, which leaves the stream at its block; None at the end."""
+    while (line := stream.readline(_LONGEST_LINE)).isspace():
+        pass
+    if not line:
+        return None
+    if not line.startswith(b"WARC/"):
+        raise DamagedArchive(f"A record starts with {line[:40]!r}")
+    headers = _read_fields(stream)
+    if not headers.get("content-length", "").isdecimal():
+        raise DamagedArchive(f"Record {headers.get('warc-record-id')} has no valid Content-Length")
+    return headers
+
+
+def read_record(stream: BinaryIO, headers: dict[str, str]) -> Record:
+    """The record whose ``headers`` have just been read."""
+    block = stream.read(int(headers["content-length"]))
+    _require_end(stream, headers)
+    is_http = headers.get("content-type", "").lower().startswith("application/http")
+    if not is_http or not (end := _END_OF_HEADERS.search(block)):
+        return Record(headers, payload=block)
+    head = io.BytesIO(block[: end.start()])
+    status = _STATUS_LINE.match(head.readline())
+    return Record(headers, int(status[1]) if status else None, _read_fields(head), block[end.end() :])
 
 
 def encode_record(
@@ -60,7 +79,7 @@ def _encode_headers(first_line: str, headers: Mapping[str, str]) -> bytes:
     return "\r\n".join([first_line, *lines, "", ""]).encode()
 
 
-def _read_headers(stream: BinaryIO) -> dict[str, str]:
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
     """Folded lines are joined by a blank, and the values of a repeated name by a comma."""
     headers, name = {}, None
     while line := stream.readline(_LONGEST_LINE).rstrip(b"\r\n").decode(errors="replace"):
@@ -73,10 +92,6 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _with_content(headers: dict[str, str], block: bytes) -> Record:
-    is_http = headers.get("content-type", "").lower().startswith("application/http")
-    if not is_http or not (end := _END_OF_HEADERS.search(block)):
-        return Record(headers, payload=block)
-    head = io.BytesIO(block[: end.start()])
-    status = _STATUS_LINE.match(head.readline())
-    return Record(headers, int(status[1]) if status else None, _read_headers(head), block[end.end() :])
+def _require_end(stream: BinaryIO, headers: dict[str, str]) -> None:
+    if stream.readline(2) not in (b"\r\n", b"\n"):
+        raise DamagedArchive(f"Record {headers.get('warc-record-id')} doesn't end after its Content-Length")

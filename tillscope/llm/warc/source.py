@@ -8,6 +8,7 @@ import gzip
 import io
 import os
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
+from tillscope.llm.warc.members import compress_member, read_compressed
 from tillscope.llm.warc.predicates import HEADER_COLUMNS, header_test, header_value
 from tillscope.llm.warc.records import DamagedArchive, Record, encode_record, read_records
 
@@ -37,7 +39,6 @@ _DEFAULT_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 4096
 _BUFFER_BYTES = 1 << 16
-_GZIP_LEVEL = 3
 
 
 class WarcSource(ds.DataSource):
@@ -101,11 +102,11 @@ class WarcReader(ds.DataSourceReader):
     def _records(self, file: str) -> Iterator[Record]:
         system, _ = fs.FileSystem.from_uri(self._path)
         with_content = any(name in _CONTENT_COLUMNS for name in self._schema.names)
-        with io.BufferedReader(system.open_input_file(file), _BUFFER_BYTES) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if file.endswith(".gz") else raw
+        read = read_compressed if file.endswith(".gz") else read_records
+        with io.BufferedReader(system.open_input_file(file), _BUFFER_BYTES) as stream:
             try:
-                yield from read_records(stream, self._passes, with_content)
-            except (DamagedArchive, EOFError, gzip.BadGzipFile) as damage:
+                yield from read(stream, self._passes, with_content)
+            except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 raise DamagedArchive(f"{file}: {damage}") from damage
 
     def _passes(self, headers: dict[str, str]) -> bool:
@@ -162,7 +163,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
             given = others.pop(name.lower(), defaults.get(column))
             headers[name] = given if row.get(column) is None else row[column]
         record = encode_record(headers | others, row.get("payload") or b"", status, dict(row.get("http_headers") or ()))
-        return gzip.compress(record, _GZIP_LEVEL, mtime=0) if self._suffix.endswith(".gz") else record
+        return compress_member(record) if self._suffix.endswith(".gz") else record
 
 
 def _file_description(name: str) -> dict:
