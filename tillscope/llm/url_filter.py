@@ -31,7 +31,7 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_urls: int = 3,
     min_confidence: float = 0.9,
-    basket_size: int = 8,
+    basket_size: int = 12,
 ) -> DataFrame:
     """From (url, unwanted), the smallest combinations of ``tokens`` that call for blocking, with their figures.
 
@@ -104,6 +104,10 @@ def _proposals(baskets: DataFrame, least: float, min_confidence: float, store: S
     growth = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence)
     implications = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == _UNWANTED)
     sets = store(implications.select(F.sort_array("antecedent").alias("tokens")))
+    # Nearly all sets that contain another contain one that is a single token shorter, which an equi-join finds.
+    shorter = sets.select("tokens", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    extended = join_lookup(shorter.toDF("tokens", "shorter"), sets.toDF("shorter"), ["shorter"], "left_semi")
+    sets = store(sets.join(extended, "tokens", "left_anti"))
     index = sets.select(F.col("tokens").alias("wanted"), F.col("tokens")[0].alias("key"))
     implied = _matches(sets, index).where(F.col("tokens") != F.col("wanted"))
     return store(sets.join(implied, "tokens", "left_anti").toDF("wanted"))
