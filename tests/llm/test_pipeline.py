@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import ODD_TEXTS, prose
+from tillscope.llm.__main__ import main
 from tillscope.llm.corpus import BENCHMARK, DOCUMENTS, Corpus
 from tillscope.sources.scratch import materialize
 
@@ -34,8 +35,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, table, clutte
     assert mix(spark, docs, folder).count() == pytest.approx(30, abs=2)
 
 
-def test_a_run_gives_a_mix_of_distinct_texts(spark, small_folder):
-    mixed = corpus_pipeline.run(spark, small_folder)
+def test_a_run_gives_a_mix_of_distinct_texts(spark, small_folder, tmp_path):
+    corpus_pipeline.main([small_folder, str(tmp_path)])
+    mixed = spark.read.parquet(str(tmp_path))
     assert mixed.columns == [*Corpus(spark, small_folder).documents.columns, "copy"]
     frame = mixed.toPandas()
     assert set(frame["copy"]) == {1, 2} and not frame.duplicated(["text", "copy"]).any()
@@ -44,3 +46,8 @@ def test_a_run_gives_a_mix_of_distinct_texts(spark, small_folder):
 def test_a_run_over_no_documents(spark, table, folder):
     table(DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, small_folder, tmp_path):
+    main(["token_counts", small_folder, str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == Corpus(spark, small_folder).documents.count()
