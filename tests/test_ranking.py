@@ -87,6 +87,13 @@ def test_a_value_shared_by_all_rows_is_spread_over_slices(spark, large_input):
     assert ranked.groupBy("place").count().collect() == [(1, 8000)]
 
 
+def test_a_mass_tie_in_a_top_list_is_spread_over_tasks(spark, large_input):
+    best = Ranking("score").top_values(spark.range(400_000).withColumn("score", F.col("id") % 2), "place", 1)
+    sizes = [row["count"] for row in best.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 200_000 / 3
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 def test_lower_medians_count_weights_and_skip_nulls(request, table, sliced):
     if sliced:

@@ -9,7 +9,7 @@ from tests.compare import assert_rows
 from tillscope.session import temporary_settings
 from tillscope.sources.files import Folder
 from tillscope.sources.schemas import require_columns
-from tillscope.sources.scratch import materialize, scratch_folder, workspace
+from tillscope.sources.scratch import materialize, scratch_folder, store_step, workspace
 from tillscope.sources.sinks import read_summary_csv, store_table, write_summary_csv
 from tillscope.sources.versioned import VersionedTable, read_stored
 
@@ -80,7 +80,7 @@ def test_materialized_rows_stay_as_they_were_computed(spark):
 def test_a_workspace_removes_its_own_tables_and_no_others_even_after_a_failure(spark):
     settings = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), workspace(spark) as store:
-        step = store(spark.range(5).repartition(2))
+        step = store(spark.range(2).repartition(2)).union(store_step(spark.range(3)))
         result, files = materialize(step), step.inputFiles()
         raise ZeroDivisionError
     assert files and not any(Path(urlparse(file).path).exists() for file in files)

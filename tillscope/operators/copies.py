@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.plans.sizing import shuffle_partitions
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import store_step
 
 COPY = "_copy"
 COPIES_PER_BLOCK = 10_000
@@ -19,7 +19,7 @@ def number_copies(rows: DataFrame) -> DataFrame:
     """
     if COPY in rows.columns:
         return rows
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    counted = store_step(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     copies, first = F.col("_copies"), F.col("_first")
     few = counted.where(copies <= COPIES_PER_BLOCK).withColumn("_first", F.lit(0).cast("long"))
     firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_BLOCK)))

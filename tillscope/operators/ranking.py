@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.skew import join_lookup
 from tillscope.plans.sizing import computed_once, is_small
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import store_step
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -58,12 +59,19 @@ class Ranking:
     def top_values(self, rows: DataFrame, name: str, count: int) -> DataFrame:
         """Keep the rows with the ``count`` best values, ties included, and add their dense rank.
 
-        Spark applies the cut in every task before the shuffle, so only contenders travel.
+        Spark applies the cut in every task before the shuffle, so only contenders travel. Any number of rows may
+        tie, so in large input it is the distinct values that are ranked, and the rows look theirs up.
         """
         if not _cuts_early(rows, count):
             return self.dense_rank(rows, name).where(F.col(name) <= count)
-        window = Window.partitionBy(*self.within).orderBy(self._by_value())
-        return rows.withColumn(name, F.dense_rank().over(window)).where(F.col(name) <= count)
+        rank = F.dense_rank().over(Window.partitionBy(*self.within).orderBy(self._by_value()))
+        if is_small(rows):
+            return rows.withColumn(name, rank).where(F.col(name) <= count)
+        # Structs compare their null fields as equal, so null groups and values find their rank too.
+        rows, standing = store_step(rows), F.struct(*self.within, self.value).alias("_standing")
+        values = rows.select(*self.within, self.value).distinct().select(standing, rank.alias(name))
+        best = store_step(values.where(F.col(name) <= count))
+        return join_lookup(rows.select("*", standing), best, ["_standing"], "inner").select(*rows.columns, name)
 
     def top_rows(self, rows: DataFrame, name: str, count: int) -> DataFrame:
         """Keep and number the first ``count`` rows. Like :meth:`top_values`, this cuts before the shuffle."""
@@ -83,7 +91,7 @@ class Ranking:
         ordered = rows.repartitionByRange(*self.within, self._by_value(), *self.tie_break)
         sliced, slice_key = ordered.withColumn(_SLICE, F.spark_partition_id()), [*self.within, _SLICE]
         # Range bounds come from a sample, so the slices are stored before they are read twice.
-        local = materialize(self._window_standings(sliced, slice_key, weight))
+        local = store_step(self._window_standings(sliced, slice_key, weight))
         shift = F.col("_shift")
         joins_earlier_tie = shift.continues_tie & (F.col(_RANK) == 1)
         # Structs compare their null fields as equal, so a null group finds its shift too.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import store_step
 
 
 def is_small(rows: DataFrame, parts: int = 1) -> bool:
@@ -24,7 +24,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def computed_once(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for several readers: stored if they come from large input, else simply recomputed."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else store_step(rows)
 
 
 def on_all_cores(rows: DataFrame, *keys: str | Column) -> DataFrame:

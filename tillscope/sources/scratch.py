@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillscope.sources.files import temporary_folder
 from tillscope.sources.sinks import store_table
 
 Store = Callable[[DataFrame], DataFrame]
+_STEP_STORE: ContextVar[Store] = ContextVar("step_store")
 # A stored step is never computed again, so its shuffle files need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -36,10 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like :func:`materialize` whose tables are removed when the block ends.
 
-    What is to outlive the block must be stored elsewhere before then.
+    So are the tables that :func:`store_step` makes meanwhile. What is to outlive the block must be materialized.
     """
     with temporary_folder(spark, _application_folder(spark)) as folder, temporary_settings(spark, _RELEASE_SHUFFLES):
-        yield lambda rows: store_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        outer = _STEP_STORE.set(lambda rows: store_table(rows, f"{folder}/{uuid.uuid4().hex}"))
+        try:
+            yield _STEP_STORE.get()
+        finally:
+            _STEP_STORE.reset(outer)
+
+
+def store_step(rows: DataFrame) -> DataFrame:
+    """Store an operator's own step in the innermost open workspace, or like :func:`materialize` if there is none."""
+    return _STEP_STORE.get(materialize)(rows)
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -52,9 +63,10 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _local_mode_root()
+    return _local_mode_root().name
 
 
 @cache
-def _local_mode_root() -> str:
-    return tempfile.mkdtemp(prefix="tillscope-")
+def _local_mode_root() -> tempfile.TemporaryDirectory:
+    """It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillscope-", ignore_cleanup_errors=True)

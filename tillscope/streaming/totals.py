@@ -51,7 +51,8 @@ def track_top_departments(feed: DataFrame, stores: DataFrame, output_folder: str
         totals, weeks = _update_totals(reports, number, output_folder, key, measures)
         selling = totals.read(weeks).where(F.col("total_stores") > 0).select(*key, "dept_sales", "total_stores")
         leaders = VersionedTable(batch.sparkSession, f"{output_folder}/leaders", ["week_date"])
-        leaders.replace(ranking.top_values(selling, "dept_rank", top), weeks, batch=number)
+        with workspace(batch.sparkSession):
+            leaders.replace(ranking.top_values(selling, "dept_rank", top), weeks, batch=number)
 
     return for_each_batch(feed, handle, output_folder)
 
