@@ -115,6 +115,18 @@ def test_the_forest_job_predicts_every_valid_row_and_saves_that_model(
     assert "RMSE" in reported.text and "model inputs" in reported.text
 
 
+def test_training_reads_its_input_once(enriched, spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    Holdout.train(enriched.mapInArrow(counted, enriched.schema))
+    assert reads.value == len(sales_rows())
+
+
 def test_the_model_does_not_depend_on_the_layout_of_its_input(enriched, holdout):
     assert_rows(Holdout.train(enriched.repartition(3)).test_predictions(), holdout.test_predictions())
 

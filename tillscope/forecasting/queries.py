@@ -38,22 +38,22 @@ def weekly_sales_forest(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def prediction_chart_sample(spark: SparkSession, data_folder: str) -> DataFrame:
     """Up to 5000 random test rows with the forest's predictions, for scatter charts."""
-    return chart_sample(Holdout.train(enriched_once(spark, data_folder)).scored_test_rows())
+    return chart_sample(Holdout.from_tables(Tables(spark, data_folder)).scored_test_rows())
 
 
 def forest_residual_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
     """The forest's errors on all test rows, in fifty bins."""
-    return residual_histogram(Holdout.train(enriched_once(spark, data_folder)).test_predictions())
+    return residual_histogram(Holdout.from_tables(Tables(spark, data_folder)).test_predictions())
 
 
 def forest_error_breakdown(spark: SparkSession, data_folder: str) -> DataFrame:
     """The forest's errors on its test rows by store type, year and holiday group."""
-    return error_breakdown(Holdout.train(enriched_once(spark, data_folder)).scored_test_rows())
+    return error_breakdown(Holdout.from_tables(Tables(spark, data_folder)).scored_test_rows())
 
 
 def forest_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
     """The forest's seventeen inputs, ranked by how much they drive its predictions."""
-    importances = input_importances(Holdout.train(enriched_once(spark, data_folder)).model)
+    importances = input_importances(Holdout.from_tables(Tables(spark, data_folder)).model)
     lines = [(name, share, rank) for rank, (name, share) in enumerate(importances, start=1)]
     return local_table(spark, lines, "feature_name string, importance double, importance_rank int")
 
@@ -61,7 +61,7 @@ def forest_feature_importance(spark: SparkSession, data_folder: str) -> DataFram
 def score_future_weeks(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train the forest on the whole history, save it, and let the saved model forecast the scoring weeks."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "scoring")
-    save_model(train_model(valid_sales(enriched_once(spark, data_folder))), f"{work}/model")
+    save_model(train_model(enrich(valid_sales(tables.sales), tables.features, tables.stores)), f"{work}/model")
     return forecast_weeks(tables.scoring, tables.features, tables.stores, f"{work}/model", f"{work}/forecasts")
 
 

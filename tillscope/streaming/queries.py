@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.enrichment.enrich import enriched_once
 from tillscope.forecasting.jobs import Holdout
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.sinks import save_model
@@ -61,6 +60,6 @@ def stream_sales_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_forest_scoring(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train and save the sales forest, then score every distinct report with it on arrival."""
     tables, work = Tables(spark, data_folder), scratch_folder(spark, "scored-feed")
-    save_model(Holdout.train(enriched_once(spark, data_folder)).model, f"{work}/model")
+    save_model(Holdout.from_tables(tables).model, f"{work}/model")
     drain(score_feed(replay(tables, FEED, f"{work}/inbox"), tables.features, tables.stores, f"{work}/model", work))
     return read_appended(spark, f"{work}/scores")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.enrichment.enrich import enriched_once, scratch_enriched_table
+from tillscope.enrichment.enrich import scratch_enriched_table
 from tillscope.forecasting.jobs import Holdout
 from tillscope.sources.scratch import scratch_folder
+from tillscope.sources.tables import Tables
 from tillscope.tuning.comparisons import compare_caching, compare_evaluation_caching, compare_layouts, compare_settings
 from tillscope.tuning.recorded_plans import record_plans
 
@@ -26,7 +27,7 @@ def adaptive_execution_comparison(spark: SparkSession, data_folder: str) -> Data
 
 def forest_holdout_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The sales forest's error on held-out rows, and the time to measure it with and without cached predictions."""
-    holdout = Holdout.train(enriched_once(spark, data_folder))
+    holdout = Holdout.from_tables(Tables(spark, data_folder))
     return compare_evaluation_caching(holdout, scratch_folder(spark, "evaluation-times"))
 
 
