@@ -10,13 +10,15 @@ from tillscope.sources.scratch import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """For every ``node`` that ``links`` (a, b) joins to another, the smallest node that it reaches, as ``component``.
 
-    In each pass a node takes the name of the best connected among itself and its neighbours, with ties drawn anew.
-    Stars collapse at once and chains shrink by a constant factor, so the passes are logarithmic in number.
+    In each pass a node points to the best connected among itself and its neighbours, with ties drawn anew, and takes
+    the name of the node three such steps away. Stars collapse at once and chains shrink by a constant factor, so the
+    passes are logarithmic in number.
     """
     both_ways = links.select("a", "b").union(links.select("b", "a"))
     passes = []
     while not (both_ways := store(both_ways.where(F.col("a") != F.col("b")).distinct())).isEmpty():
-        hubs = store(_hubs(both_ways, seed=len(passes)))
+        nearest = store(_hubs(both_ways, seed=len(passes)))
+        hubs = store(_renamed(_renamed(nearest, "hub", nearest), "hub", nearest))
         both_ways = _renamed(_renamed(both_ways, "a", hubs), "b", hubs)
         passes.append(hubs)
     if not passes:
@@ -31,7 +33,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 def _hubs(links: DataFrame, seed: int) -> DataFrame:
     pull = F.struct(F.count("*").alias("degree"), F.xxhash64(F.lit(seed), "a").alias("draw"), F.col("a").alias("hub"))
     pulls = links.groupBy("a").agg(pull.alias("pull"))
-    offers = join_lookup(links, pulls, ["a"], "inner").select(F.col("b").alias("node"), "pull").union(pulls)
+    offers = join_lookup(links, pulls, ["a"], "inner").select(F.explode(F.array("a", "b")).alias("node"), "pull")
     return offers.groupBy("node").agg(F.max("pull").hub.alias("hub"))
 
 

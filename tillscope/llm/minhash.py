@@ -13,6 +13,8 @@ from pyspark.sql import Column
 
 from tillscope.llm.texts import measured, ranges, starts_of, words_of
 
+_COMMON_ONE_IN = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -97,6 +99,7 @@ def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         wanted = posted & (classes != classes[row])
         if posted[row]:
             wanted[row:] &= ~probes[row:]
+        wanted &= similarity.is_reached(sets.shared_at_most(row), sets.sizes[row], sets.sizes)
         if not wanted.any():
             continue
         others = index.colliding(row, wanted, threshold)
@@ -141,13 +144,32 @@ class _Sets:
         self._marks = np.full(len(distinct), -1, np.int32)
         self.sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
         self._starts = starts_of(self.sizes)
+        owners, holders = np.repeat(np.arange(len(self.sizes)), self.sizes), np.bincount(self._members)
+        is_common = holders > max(len(self.sizes) // _COMMON_ONE_IN, 1)
+        self._n_common = np.bincount(owners[is_common[self._members]], minlength=len(self.sizes))
+        self._list_lengths = np.where(is_common | (holders == 1), 0, holders)
+        self._list_starts = starts_of(self._list_lengths)
+        listed = np.flatnonzero(self._list_lengths[self._members])
+        self._listed_rows = owners[listed[np.argsort(self._members[listed])]]
+
+    def shared_at_most(self, row: int) -> np.ndarray:
+        """A cheap bound for all other rows: the rare members that they share with ``row``, and all common ones.
+
+        Variants of one text hold much the same common members, so this rules out nearly all that aren't similar.
+        """
+        own = self._own(row)
+        sharing = self._listed_rows[ranges(self._list_starts[own], self._list_lengths[own])]
+        return np.bincount(sharing, minlength=len(self.sizes)) + np.minimum(self._n_common, self._n_common[row])
 
     def shared(self, row: int, others: np.ndarray) -> np.ndarray:
         """How many members each of ``others`` has in common with ``row``."""
-        self._marks[self._members[self._starts[row] : self._starts[row] + self.sizes[row]]] = row
+        self._marks[self._own(row)] = row
         found = self._marks[self._members[ranges(self._starts[others], self.sizes[others])]] == row
         return np.add.reduceat(found, starts_of(self.sizes[others]), dtype=np.int64)
 
+    def _own(self, row: int) -> np.ndarray:
+        return self._members[self._starts[row] : self._starts[row] + self.sizes[row]]
+
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values.view(np.int64))

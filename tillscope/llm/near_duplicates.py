@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import connected_components
-from tillscope.llm.corpus import one_row_per_id, packed
+from tillscope.llm.corpus import join_some, one_row_per_id, packed
 from tillscope.llm.minhash import Similarity, spanning_links
 from tillscope.operators.skew import join_lookup
 from tillscope.sources.scratch import Store, materialize, workspace
@@ -62,11 +62,11 @@ def _classes(docs: DataFrame, similarity: Similarity, block_values: int) -> Data
 def _links(docs: DataFrame, originals: DataFrame, similarity: Similarity, block_values: int, store: Store) -> DataFrame:
     """Confirmed links (a, b) that connect the distinct sets just as all similar pairs would."""
     contenders = store(_contenders(originals, similarity, store))
-    led = docs.join(store(_leaders(contenders)), "doc_id")
-    sets = store(led.select("doc_id", "leader", similarity.full_set().alias("set")).select("doc_id", "leader", "set.*"))
+    led = join_some(docs, store(_leaders(contenders))).select("doc_id", "leader", similarity.full_set().alias("set"))
+    sets = store(led.select("doc_id", "leader", "set.*"))
     followers = store(_compared_with_leaders(sets, similarity))
     meetings = store(_meetings(store(_in_groups(followers, block_values).join(contenders, "doc_id"))))
-    tiles = _tiles(sets.drop("leader").join(meetings, "doc_id"))
+    tiles = _tiles(join_some(sets.drop("leader"), meetings))
     searched = tiles.groupBy("tile").applyInArrow(lambda tile: spanning_links(tile, similarity), "a bigint, b bigint")
     return store(searched.union(followers.where("settled").select("doc_id", "leader")))
 
@@ -91,8 +91,9 @@ def _leaders(contenders: DataFrame) -> DataFrame:
 
 
 def _compared_with_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    leading = sets.select(F.col("doc_id").alias("leader"), F.struct("shingles", "signature").alias("lead"))
-    pairs = join_lookup(sets, leading.join(sets.select("leader").distinct(), "leader"), ["leader"], "inner")
+    leading = join_some(sets, sets.select(F.col("leader").alias("doc_id")).distinct())
+    leads = leading.select(F.col("doc_id").alias("leader"), F.struct("shingles", "signature").alias("lead"))
+    pairs = join_lookup(sets, leads, ["leader"], "inner")
     collisions = F.size(F.array_remove(F.zip_with("signature", "lead.signature", lambda a, b: a == b), False))
     sets = F.array_intersect("shingles", "lead.shingles"), F.col("shingles"), F.col("lead.shingles")
     similar = similarity.is_reached(*(F.size(members).cast("bigint") for members in sets))
