@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillscope.sources.schemas import quoted
 from tillscope.sources.sinks import store_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ class Profile:
 def profile_counts(rows: DataFrame) -> list[Column]:
     """Aggregates: the number of rows, and the number of values in each column whose type allows nulls."""
     filled = (
-        F.count("`" + field.name.replace("`", "``") + "`").alias(f"filled_{index}")
+        F.count(quoted(field.name)).alias(f"filled_{index}")
         for index, field in enumerate(rows.schema)
         if field.nullable
     )

@@ -54,3 +54,8 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
     missing = [name for name in required if name.lower() not in present]
     if missing:
         raise ValueError(f"The table lacks required columns: {', '.join(missing)}")
+
+
+def quoted(name: str) -> str:
+    """A column name in the form in which dots and backticks in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillscope.sources.files import Folder
+from tillscope.sources.schemas import quoted
 
 # Keeps blanks around text, and doubles quotes as spreadsheets expect.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,7 +32,7 @@ def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     # Whatever the session says, partitions of the older table must not outlive it.
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_summary_csv(summary: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
