@@ -31,10 +31,11 @@ def operational_features(
     which CSV files may hold, are left out.
     """
     valid, key = valid_sales(sales).where(F.col("store").isNotNull()), store_key(sales)
-    dates = group_sales(with_measures(valid, features, ["markdown_total"]), *key, "week_date").agg(
+    weeks = with_measures(valid, features, ["markdown_total"])
+    dates = group_sales(weeks.withColumn("spent", without_noise(F.col("markdown_total"))), *key, "week_date").agg(
         sales_sum().alias("sales"),
         sales_sum(F.col("is_holiday")).alias("holiday_sales"),
-        exact_sum(without_noise(F.col("markdown_total")), times=F.col(RECORDS)).alias("markdowns"),
+        exact_sum(F.col("spent"), times=F.col(RECORDS)).alias("markdowns"),
         record_count().alias("records"),
     )
     # Stacking a store's dates and departments lets one aggregation count both, with no join on nullable keys.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.clustering.geometry import describe_groups, mean_silhouette, with_nearest_centre, with_silhouette
 from tillscope.clustering.kmeans import centres_of, fit_kmeans, refine_centres, spaced_starts
 from tillscope.clustering.store_features import CLUSTER_INPUTS, fit_store_preparation, operational_features
-from tillscope.functions.money import exact_sum, ratio
+from tillscope.functions.money import exact_mean
 from tillscope.functions.vectors import literal_points
 from tillscope.learning.layout import NothingToTrainOn
 from tillscope.learning.preparation import FEATURE_VECTOR, FEATURES, prepare
@@ -63,7 +63,7 @@ def run_store_clustering(spark: SparkSession, enriched_folder: str, output_folde
 def summarize_clusters(assignments: DataFrame) -> DataFrame:
     """Each cluster's number of stores and its mean unscaled features."""
     means = (
-        F.round(ratio(exact_sum(F.col(feature).cast("double")), F.count(feature)), places).alias(name)
+        F.round(exact_mean(F.col(feature)), places).alias(name)
         for name, (feature, places) in _SUMMARY_MEANS.items()
     )
     summary = assignments.groupBy("cluster_id").agg(F.count("*").alias("total_stores"), *means)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import with_calendar
-from tillscope.functions.money import exact_sum
+from tillscope.functions.money import exact_sum, without_noise
 from tillscope.functions.promotions import markdown_total
 from tillscope.operators.profile import report_shape, store_and_report
 from tillscope.operators.skew import join_lookup, stretch
@@ -53,7 +53,7 @@ def control_totals() -> list[Column]:
     """Aggregates over enriched rows by which two copies of a table can be compared: its sales and its markdowns."""
     return [
         exact_sum(F.col("weekly_sales")).alias("total_sales"),
-        exact_sum(F.col("markdown_total")).alias("total_markdown"),
+        exact_sum(without_noise(F.col("markdown_total"))).alias("total_markdown"),
     ]
 
 

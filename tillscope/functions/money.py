@@ -1,39 +1,42 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 A sum of doubles depends on the order of its rows, which is enough to move a half cent or break a tie. A sum of whole
-numbers doesn't. So each amount is split into whole units and millionths, and these are summed apart. For amounts of up
-to six decimals, every result here is the double nearest to the true one: equal totals tie, and ``round`` sees a half
-as a half. Any other finite amount is carried along with the precision of a double. Nothing is cut or overflows.
+numbers doesn't. So an amount of up to six decimals is split into whole units and millionths, and these are summed
+apart. Results are then the doubles nearest to the true ones: equal totals tie, and ``round`` sees a half as a half.
+Any other finite amount goes into a third, plain sum, so nothing is cut or overflows.
+
+These expressions use their arguments several times. Give them columns, or planning takes longer than the work.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _MILLION = 1e6
-# Amounts from here on are summed on their own, where they can't swallow the cents of the others.
-_HUGE = 1e12
-# The relative error that storing and a few additions leave in a double.
-_NOISE = 2.0**-48
-# What is left of that error where everyday amounts cancel out.
-_CANCELLED_NOISE = 1e-10
+# From here on a double no longer tells millionths apart.
+_HUGE = 2.0**33
+# The error that is left in a sum of a few everyday amounts.
+NOISE = 1e-9
 # Digits past the wanted ones at which a computed double is taken to be noise.
 _GUARD_DIGITS = 7
 
 
 def split_amount(amount: Column) -> tuple[Column, Column, Column]:
-    """The nearest whole number of ``amount``, as a huge or as an ordinary part, and the signed rest in millionths."""
-    size, whole = F.abs(amount), F.rint(amount)
-    rest = (amount - whole) * _MILLION
-    nearest, huge = F.rint(rest), F.when(size < _HUGE, 0.0).otherwise(whole)
-    return huge, whole - huge, F.when(F.abs(rest - nearest) <= size * (_NOISE * _MILLION), nearest).otherwise(rest)
+    """``amount`` as its nearest whole number and the signed rest in millionths or, if these can't hold it, as it is."""
+    whole = F.rint(amount)
+    fits = (_millionths(amount) / _MILLION == amount) & (F.abs(amount) < _HUGE)
+    return (
+        F.when(fits, whole).otherwise(0.0),
+        F.when(fits, _millionths(amount - whole)).otherwise(0.0),
+        F.when(fits, 0.0).otherwise(amount),
+    )
 
 
-def join_amount(huge: Column, whole: Column, millionths: Column, count: Column | int = 1) -> Column:
-    """The amount made of (sums of) the parts from :func:`split_amount`, divided by ``count``; null if that is 0."""
-    units = huge + whole
-    in_one_step = F.try_divide(units * _MILLION + millionths, F.lit(count * _MILLION))
-    in_two_steps = F.try_divide(units + millionths / _MILLION, F.lit(count))
-    return F.when(F.abs(units) < 2.0**52 / _MILLION, in_one_step).otherwise(in_two_steps)
+def join_amount(whole: Column, millionths: Column, other: Column, count: Column | None = None) -> Column:
+    """The amount made of (sums of) the parts from :func:`split_amount`, or its mean over ``count``, null over 0."""
+    in_millionths = whole * _MILLION + millionths
+    if count is None:
+        return F.when(F.abs(whole) < _HUGE, in_millionths / _MILLION).otherwise(whole + millionths / _MILLION) + other
+    return F.try_divide(in_millionths, count * _MILLION) + F.try_divide(other, count)
 
 
 def exact_sum(amount: Column, times: Column | None = None, over: WindowSpec | None = None) -> Column:
@@ -42,10 +45,16 @@ def exact_sum(amount: Column, times: Column | None = None, over: WindowSpec | No
     return join_amount(*(total if over is None else total.over(over) for total in sums))
 
 
+def exact_mean(amount: Column, times: Column | None = None) -> Column:
+    """Aggregate: the mean of a column's values, each counted ``times`` times; null without any."""
+    sums = (F.sum(part if times is None else part * times) for part in split_amount(amount))
+    return join_amount(*sums, count=F.count(amount) if times is None else F.sum(F.when(amount.isNotNull(), times)))
+
+
 def without_noise(amount: Column) -> Column:
     """A computed amount as the number of six decimals that it stands for, if any, so that 0.1 + 0.2 - 0.3 is 0."""
     nearest = _millionths(amount) / _MILLION
-    return F.when(F.abs(amount - nearest) <= F.abs(amount) * _NOISE + _CANCELLED_NOISE, nearest).otherwise(amount)
+    return F.when(F.abs(amount - nearest) <= NOISE, nearest).otherwise(amount)
 
 
 def ratio(amount: Column, divisor: Column) -> Column:
@@ -55,9 +64,14 @@ def ratio(amount: Column, divisor: Column) -> Column:
     return F.when(are_whole, F.try_divide(above, below)).otherwise(F.try_divide(amount, divisor))
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole``; null if that is 0 or null."""
-    return without_noise(ratio(part, whole) * 100)
+def as_percent(quotient: Column, places: int = 2) -> Column:
+    """A :func:`ratio` as a rounded percentage. It is rounded first, as a product with 100 might miss a half."""
+    return F.rint(F.round(quotient, places + 2) * 10.0 ** (places + 2)) / 10.0**places
+
+
+def percent(part: Column, whole: Column, places: int = 2) -> Column:
+    """``part`` as a rounded percentage of ``whole``; null if that is 0 or null."""
+    return as_percent(ratio(part, whole), places)
 
 
 def round_double(value: Column, places: int) -> Column:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import without_noise
+from tillscope.functions.money import NOISE
 from tillscope.sources.schemas import MARKDOWNS
 
 
@@ -17,9 +17,9 @@ def markdown_total() -> Column:
 
 def has_markdown() -> Column:
     """True where markdown_total is above 0."""
-    return without_noise(F.col("markdown_total")) > 0
+    return F.col("markdown_total") > NOISE
 
 
 def has_no_markdown() -> Column:
     """True where markdown_total is 0. A negative total is neither with nor without markdown."""
-    return without_noise(F.col("markdown_total")) == 0
+    return F.abs("markdown_total") <= NOISE

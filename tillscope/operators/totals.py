@@ -13,7 +13,7 @@ from tillscope.functions.money import join_amount, split_amount
 
 RECORDS = "_records"
 _AMOUNTS = "_amounts"
-_PARTS = ("_huge", "_whole", "_millionths")
+_PARTS = ("_whole", "_millionths", "_other")
 ROLLUP_COLUMNS = (RECORDS, _AMOUNTS, *_PARTS)
 
 

@@ -50,7 +50,7 @@ def economic_condition_sales(
     difference = F.round(F.col("avg_weekly_sales") - base, 2)
     supported = means.dropna(subset=list(bands)).where(F.col("total_records") >= min_records)
     compared = supported.withColumn("difference_from_type_avg", difference)
-    compared = compared.withColumn("difference_percent", F.round(percent(F.col("difference_from_type_avg"), base), 2))
+    compared = compared.withColumn("difference_percent", percent(F.col("difference_from_type_avg"), base))
     return compared.orderBy(F.desc("difference_percent"), "store_type", *bands)
 
 

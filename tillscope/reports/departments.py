@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.functions.dates import count_days_within_year
-from tillscope.functions.money import exact_sum, percent, ratio
+from tillscope.functions.money import as_percent, exact_mean, exact_sum, percent, ratio
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
 from tillscope.operators.totals import amount_count, group_sales, sales_sum
@@ -21,11 +21,10 @@ _WITHIN_STORE = Ranking("dept_sales", within=["store"])
 def leading_departments(sales: DataFrame) -> DataFrame:
     """In how many stores each department is the best seller; departments that tie all lead."""
     leaders = _WITHIN_STORE.top_values(_department_sales(sales), "place", 1)
-    total = exact_sum(F.col("dept_sales"))
     departments = leaders.groupBy("dept").agg(
         F.count("store").alias("number_of_stores"),
-        total.alias("total_sales_from_top_rank"),
-        F.round(ratio(total, F.count("dept_sales")), 2).alias("avg_sales_per_store"),
+        exact_sum(F.col("dept_sales")).alias("total_sales_from_top_rank"),
+        F.round(exact_mean(F.col("dept_sales")), 2).alias("avg_sales_per_store"),
     )
     ranked = Ranking("number_of_stores", tie_break=["dept"]).dense_rank(departments, "department_rank")
     return ranked.orderBy("department_rank", F.desc("total_sales_from_top_rank"), "dept")
@@ -44,7 +43,7 @@ def department_contribution(sales: DataFrame, stores: DataFrame | None = None, *
         "dept",
         "dept_sales",
         "store_total_sales",
-        F.round(percent(F.col("dept_sales"), F.col("store_total_sales")), 2).alias("contribution_percent"),
+        percent(F.col("dept_sales"), F.col("store_total_sales")).alias("contribution_percent"),
         "dept_rank",
     )
     return shares.orderBy("store", "dept_rank", "dept")
@@ -60,11 +59,11 @@ def department_abc_classes(sales: DataFrame, *, a_percent: float = 80, b_percent
     running = Ranking("dept_sales", within=["store"], tie_break=["dept"]).positions(selling, weight="dept_sales")
     sums = {"reached": F.col("position"), "before": F.col("position") - F.col("dept_sales"), "all": F.col("group_size")}
     running = running.withColumns({name: F.round(amount, 2) for name, amount in sums.items()})
-    reached, before = (percent(F.col(name), F.col("all")) for name in ("reached", "before"))
+    reached, before = (ratio(F.col(name), F.col("all")) for name in ("reached", "before"))
     return running.select(
         *selling.columns,
-        F.round(reached, 2).alias("cumulative_percent"),
-        F.when(before < a_percent, "A").when(before < b_percent, "B").otherwise("C").alias("abc_class"),
+        as_percent(reached).alias("cumulative_percent"),
+        F.when(before < a_percent / 100, "A").when(before < b_percent / 100, "B").otherwise("C").alias("abc_class"),
     )
 
 
@@ -72,11 +71,10 @@ def store_department_outliers(sales: DataFrame, stores: DataFrame | None = None,
     """The ``top`` store departments whose sales lie furthest, in percent, from that department's mean over stores."""
     pairs = computed_once(_department_sales(sales).withColumnRenamed("dept_sales", "store_dept_sales"))
     own, mean = F.col("store_dept_sales"), F.col("avg_dept_sales_all_stores")
-    rounded_mean = F.round(ratio(exact_sum(own), F.count(own)), 2)
-    means = pairs.groupBy("dept").agg(rounded_mean.alias("avg_dept_sales_all_stores"))
+    means = pairs.groupBy("dept").agg(F.round(exact_mean(own), 2).alias("avg_dept_sales_all_stores"))
     compared = join_lookup(pairs, computed_once(means), ["dept"], "inner").where(mean > 0)
     gaps = compared.withColumn("sales_gap", F.round(own - mean, 2))
-    gaps = gaps.withColumn("gap_percent", F.round(percent(F.col("sales_gap"), mean), 2))
+    gaps = gaps.withColumn("gap_percent", percent(F.col("sales_gap"), mean))
     furthest_first = F.abs("gap_percent").desc_nulls_last(), "store", "dept"
     outliers = with_store_details(gaps.orderBy(*furthest_first).limit(top), stores)
     listed = outliers.select("store", "store_type", "dept", own, mean, "sales_gap", "gap_percent")

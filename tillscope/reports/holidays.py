@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.functions.dates import week_number
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import percent, round_double
+from tillscope.functions.money import as_percent, ratio, round_double
 from tillscope.functions.statistics import sample_stddev
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
@@ -23,8 +23,8 @@ def holiday_lift(sales: DataFrame, stores: DataFrame | None = None, *, size_band
     comparable = _comparable(groups.withColumns({name: F.round(name, 2) for name in _MEANS}))
     holiday, normal = map(F.col, _MEANS)
     lifted = comparable.withColumn("holiday_sales_lift", F.round(holiday - normal, 2))
-    lifted = lifted.withColumn("impact", percent(F.col("holiday_sales_lift"), normal))
-    rounded = lifted.withColumn("holiday_lift_percent", F.round("impact", 2))
+    lifted = lifted.withColumn("impact", ratio(F.col("holiday_sales_lift"), normal))
+    rounded = lifted.withColumn("holiday_lift_percent", as_percent(F.col("impact")))
     ranked = Ranking("impact", tie_break=["store_type"]).dense_rank(rounded, "holiday_impact_rank").drop("impact")
     return ranked.orderBy("holiday_impact_rank", "store_type", "size_group")
 

@@ -43,7 +43,7 @@ def monthly_revenue_share(sales: DataFrame) -> DataFrame:
         *MONTH,
         F.round(month, 2).alias("monthly_revenue"),
         F.round(year, 2).alias("yearly_revenue"),
-        F.round(percent(month, year), 4).alias("monthly_revenue_percent"),
+        percent(month, year, 4).alias("monthly_revenue_percent"),
     )
     return shares.orderBy(*MONTH)
 

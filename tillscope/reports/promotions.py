@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.enrichment.late_joins import store_key, week_key, weekly_conditions, with_measures, with_store_details
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import exact_sum, percent, ratio, round_double, without_noise
+from tillscope.functions.money import as_percent, exact_mean, exact_sum, percent, ratio, round_double, without_noise
 from tillscope.functions.promotions import has_markdown, has_no_markdown
 from tillscope.operators.ranking import Ranking
 from tillscope.operators.skew import join_lookup
@@ -26,19 +26,19 @@ def markdown_lift(
     """Mean sales with and without markdowns per store type and size group. The lift compares the rounded means."""
     weeks = with_store_details(with_measures(sales, features, ["markdown_total"]), stores)
     promoted, plain = has_markdown(), has_no_markdown()
-    markdown_spent = exact_sum(F.when(promoted, without_noise(F.col("markdown_total"))), times=F.col(RECORDS))
+    weeks = weeks.withColumn("spent", F.when(promoted, without_noise(F.col("markdown_total"))))
     groups = group_sales(weeks, "store_type", size_bands.label().alias("size_group")).agg(
         record_count().alias("total_records"),
         record_count(promoted).alias("records_with_markdown"),
         record_count(plain).alias("records_without_markdown"),
-        F.round(ratio(markdown_spent, record_count(promoted)), 2).alias("avg_markdown_when_used"),
+        F.round(exact_mean(F.col("spent"), times=F.col(RECORDS)), 2).alias("avg_markdown_when_used"),
         F.round(sales_mean(promoted), 2).alias("avg_sales_with_markdown"),
         F.round(sales_mean(plain), 2).alias("avg_sales_without_markdown"),
     )
     base = F.col("avg_sales_without_markdown")
     lift = F.round(F.col("avg_sales_with_markdown") - base, 2)
     lifted = groups.where(lift.isNotNull() & (base > 0)).withColumn("markdown_sales_lift", lift)
-    compared = lifted.withColumn("markdown_lift_percent", F.round(percent(F.col("markdown_sales_lift"), base), 2))
+    compared = lifted.withColumn("markdown_lift_percent", percent(F.col("markdown_sales_lift"), base))
     return compared.orderBy(F.desc("markdown_lift_percent"), "store_type", "size_group")
 
 
@@ -50,10 +50,10 @@ def promotion_dependency(
     totals = group_sales(with_measures(sales, features, ["markdown_total"]), *store_key(sales)).agg(
         F.round(sales_sum(), 2).alias("total_sales"),
         F.coalesce(F.round(sales_sum(promoted), 2), F.lit(0)).alias("promo_sales"),
-        F.round(percent(record_count(promoted), record_count()), 2).alias("promo_record_ratio"),
+        percent(record_count(promoted), record_count()).alias("promo_record_ratio"),
     )
     selling = with_store_details(totals.where(F.col("total_sales") > 0), stores)
-    shares = selling.withColumn("share", percent(F.col("promo_sales"), F.col("total_sales")))
+    shares = selling.withColumn("share", ratio(F.col("promo_sales"), F.col("total_sales")))
     # Any number of stores may tie at 100%, so this takes the full ranking, which spreads ties, not a top cut.
     ranked = Ranking("share", within=["store_type"], tie_break=["store"]).dense_rank(shares, "promo_dependency_rank")
     leaders = ranked.where(F.col("promo_dependency_rank") <= top).select(
@@ -61,7 +61,7 @@ def promotion_dependency(
         "store_type",
         "total_sales",
         "promo_sales",
-        F.round("share", 2).alias("promo_sales_ratio"),
+        as_percent(F.col("share")).alias("promo_sales_ratio"),
         "promo_record_ratio",
         "promo_dependency_rank",
     )

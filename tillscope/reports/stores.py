@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.enrichment.late_joins import store_key, with_measures, with_store_details
 from tillscope.functions.dates import month_number
 from tillscope.functions.labels import SIZE_BANDS, Bands
-from tillscope.functions.money import exact_sum, ratio, round_double
+from tillscope.functions.money import exact_mean, ratio, round_double
 from tillscope.functions.promotions import has_markdown
 from tillscope.functions.statistics import sample_stddev
 from tillscope.operators.ranking import Ranking
@@ -45,12 +45,11 @@ def volatile_stores(
     weeks = group_sales(sales, *key, "sales_year", "week_of_year").agg(F.round(sales_sum(), 2).alias("week_sales"))
     week_sales = F.col("week_sales")
     per_store = weeks.groupBy(*key).agg(
-        exact_sum(week_sales).alias("sum"),
-        F.count(week_sales).alias("amounts"),
+        exact_mean(week_sales).alias("mean"),
         sample_stddev(week_sales).alias("spread"),
         F.count("*").alias("total_weeks"),
     )
-    mean, spread = ratio(F.col("sum"), F.col("amounts")), F.col("spread")
+    mean, spread = F.col("mean"), F.col("spread")
     established = with_store_details(per_store.where(F.col("total_weeks") >= min_weeks), stores).select(
         "store",
         "store_type",
