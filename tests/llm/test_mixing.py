@@ -6,6 +6,7 @@ from tests.compare import assert_rows
 from tests.llm.made_up import ODD_TEXTS, words_in
 from tillscope.llm import queries
 from tillscope.llm.mixing import SourceMix, cyclic_weights, source_targets
+from tillscope.plans.execution import plan_text
 from tillscope.session import temporary_settings
 
 WEIGHTED = "source string, source_size bigint, weight double"
@@ -63,6 +64,12 @@ def test_the_sample_holds_odd_and_repeated_rows_as_often_as_planned(documents):
     assert_rows(sample.select("doc_id", "copy"), [(r.doc_id, n + 1) for r in plan.collect() for n in range(r.copies)])
 
 
+def test_the_texts_are_shuffled_once(documents, table, large_input):
+    sample = SourceMix(documents(["a b", "c"])).sample(table(TARGETS, [("web", 3, 3.0)]))
+    above_the_join, *_ = plan_text(sample, "simple").split("SortMergeJoin")
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+
+
 def test_no_documents(documents):
     mix = SourceMix(documents([]))
     assert mix.sample(source_targets(cyclic_weights(mix.sources(), (1,)))).collect() == []

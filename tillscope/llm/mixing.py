@@ -20,6 +20,7 @@ from tillscope.sources.scratch import materialize
 
 # Copies are counted in whole parts of this many bits, so that prefix sums are exact in any order.
 _PART_BITS = 24
+_CELL = "struct<origin: struct<source: string>, size: bigint, slice: bigint>"
 
 
 class SourceMix:
@@ -61,7 +62,8 @@ class SourceMix:
         # Structs compare their null fields as equal, so the null source is joined like any other.
         origin = F.struct("source").alias("origin")
         cell = F.struct(origin, word_count().alias("size"), F.shiftright(draw, 64 - self._slice_bits).alias("slice"))
-        return [cell.alias("cell"), draw.alias("draw")]
+        # With the type that it has once stored, a cell is joined without a cast, and the window reuses that shuffle.
+        return [cell.cast(_CELL).alias("cell"), draw.alias("draw")]
 
     def _with_copies(self, rows: DataFrame, targets: DataFrame) -> DataFrame:
         start = F.col("cell_start") + _sum_before("expected", Window.partitionBy("cell").orderBy("draw"))
