@@ -1,7 +1,6 @@
 """The tables of a corpus, and the conventions that all operators on documents share."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ PAGES = "page_id bigint, url string, html string"
 BENCHMARK = "item_id bigint, text string"
 LABELS = "doc_id bigint, quality int, toxic int"
 WORD = r"[^\x20\x09-\x0D]+"
-_BLOOM_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -73,17 +71,3 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     rows = packed(named, "doc_id").withColumn("content", F.xxhash64(F.to_json("row")))
     first = Ranking("content", within=["doc_id"]).top_rows(rows, "number", 1)
     return first.select("row.*").union(docs.where(F.col("doc_id").isNull()))
-
-
-def join_some(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """Join large rows with a table of some of their doc_ids, without moving most of the others.
-
-    A Bloom filter of fixed size holds those back; the fuller it gets, the more of them it leaves for the join to
-    drop. The rest is always shuffled, which evens out the work that follows, as the wanted rows may lie together.
-    """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(_BLOOM_WORDS))
-    one = F.lit(1).cast("bigint")
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, F.hash("doc_id", F.lit(n))) for n in range(3)))
-    bloom = F.broadcast(some.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    likely = docs.join(bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
-    return likely.join(some.hint("merge"), "doc_id")

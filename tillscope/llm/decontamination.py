@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.corpus import packed, text_or_empty
+from tillscope.llm.bloom import without_some
+from tillscope.llm.corpus import text_or_empty
 from tillscope.llm.qgram_search import MatchRule, PassageIndex
 from tillscope.llm.texts import Measure, measured
 from tillscope.sources.scratch import materialize
@@ -53,9 +54,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows that :func:`contamination_report` finds clean, with all their columns."""
-    leaking = find_leaks(docs, benchmark, rule).select(F.col("doc_id").alias("leaking"))
-    clean = packed(docs, "doc_id").join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
-    return clean.select("row.*")
+    return without_some(docs, find_leaks(docs, benchmark, rule))
 
 
 def _leaks_of(block: DataFrame, docs: DataFrame, rule: MatchRule) -> DataFrame:

@@ -116,7 +116,7 @@ class _CoordinateIndex:
 
     def __init__(self, signatures: np.ndarray, posted: np.ndarray):
         rows, coordinates = signatures.shape
-        self._lists = np.column_stack([pd.factorize(values)[0] + k * rows for k, values in enumerate(signatures.T)])
+        self._lists = pd.factorize((signatures ^ np.arange(coordinates)).ravel())[0].reshape(rows, coordinates)
         postings = self._lists[posted].ravel()
         self._rows = np.flatnonzero(posted)[np.argsort(postings, kind="stable") // coordinates]
         self._lengths = np.bincount(postings, minlength=rows * coordinates)

@@ -13,8 +13,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.bloom import join_some, without_some
 from tillscope.llm.components import connected_components
-from tillscope.llm.corpus import join_some, one_row_per_id, packed
+from tillscope.llm.corpus import one_row_per_id
 from tillscope.llm.minhash import Similarity, spanning_links
 from tillscope.operators.skew import join_lookup
 from tillscope.sources.scratch import Store, materialize, workspace
@@ -41,7 +42,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The documents that :func:`near_duplicate_classes` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     copies = _classes(docs.select("doc_id", "text"), similarity, BLOCK_VALUES).where(~F.col("kept"))
-    return packed(docs, "doc_id").join(copies.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return without_some(docs, copies)
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_values: int) -> DataFrame:
