@@ -14,7 +14,7 @@ from tillscope.enrichment.late_joins import store_key, with_store_details
 from tillscope.learning.layout import repeatable_layout
 from tillscope.learning.preparation import FEATURE_VECTOR, fit_preparation
 from tillscope.operators.copies import COPY, number_copies
-from tillscope.plans.execution import cached, side_by_side
+from tillscope.plans.execution import cached, side_by_side, together
 from tillscope.sources.schemas import CALENDAR, MEASURES, SALES_FIGURE
 
 log = logging.getLogger(__name__)
@@ -38,15 +38,14 @@ def boosted_trees(**settings) -> GBTRegressor:
     return GBTRegressor(featuresCol=FEATURE_VECTOR, labelCol="weekly_sales", **BOOSTING_SETTINGS | settings)
 
 
-def fit_inputs(sales: DataFrame, stores: DataFrame | None = None) -> tuple[PipelineModel, int]:
-    """The input preparation for enriched rows, or for raw sales and their ``stores``, and the number of these rows.
+def rows_per_store(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
+    """Each store's details and its number of sales_rows, from enriched rows or from raw sales and their ``stores``."""
+    return with_store_details(sales.groupBy(*store_key(sales)).agg(F.count("*").alias("sales_rows")), stores)
 
-    Of the numeric inputs enrichment leaves only store_size unknown, so one count per store is all it takes.
-    """
-    per_store = with_store_details(sales.groupBy(*store_key(sales)).agg(F.count("*").alias("sales_rows")), stores)
-    with cached(per_store):
-        count = per_store.agg(F.sum("sales_rows")).first()[0] or 0
-        return fit_preparation(per_store, MODEL_INPUTS, median_inputs=["store_size"], weight="sales_rows"), count
+
+def fit_inputs(per_store: DataFrame) -> PipelineModel:
+    """Fit the input preparation. Enrichment leaves only store_size unknown, so :func:`rows_per_store` is enough."""
+    return fit_preparation(per_store, MODEL_INPUTS, median_inputs=["store_size"], weight="sales_rows")
 
 
 def train_models(training: DataFrame, regressors: Sequence[Estimator]) -> list[PipelineModel]:
@@ -54,18 +53,17 @@ def train_models(training: DataFrame, regressors: Sequence[Estimator]) -> list[P
 
     Without any row the models are untrained: they know no prediction, and so give no rows.
     """
-    numbered = number_copies(training)
-    preparation, count = fit_inputs(numbered)
-    if count == 0:
-        log.warning("There are no valid sales to train on, so nothing will be predicted")
-        return [PipelineModel([SQLTransformer(statement=_NO_PREDICTIONS)]) for _ in regressors]
-    needed = numbered.select(*MODEL_INPUTS, "store_type", "week_date", "weekly_sales", COPY)
-    rows = repeatable_layout(needed, [*SALES_FIGURE, COPY], count)
-    # MLlib passes over the rows three times before it has its own cache, and each pass would sort them again.
-    with cached(rows.drop("week_date", COPY)) as laid_out:
-        laid_out.count()
-        vectors = preparation.transform(laid_out).select(FEATURE_VECTOR, "weekly_sales")
-        fitted = side_by_side(training.sparkSession, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
+    spark, numbered = training.sparkSession, number_copies(training)
+    with cached(rows_per_store(numbered)) as per_store:
+        if not (count := per_store.agg(F.sum("sales_rows")).first()[0]):
+            log.warning("There are no valid sales to train on, so nothing will be predicted")
+            return [PipelineModel([SQLTransformer(statement=_NO_PREDICTIONS)]) for _ in regressors]
+        needed = numbered.select(*MODEL_INPUTS, "store_type", "week_date", "weekly_sales", COPY)
+        # MLlib passes over the rows three times before it has its own cache, and each pass would sort them again.
+        with cached(repeatable_layout(needed, [*SALES_FIGURE, COPY], count).drop("week_date", COPY)) as laid_out:
+            preparation, _ = together(spark, lambda: fit_inputs(per_store), laid_out.count)
+            vectors = preparation.transform(laid_out).select(FEATURE_VECTOR, "weekly_sales")
+            fitted = side_by_side(spark, lambda regressor: regressor.fit(vectors), regressors, at_once=2)
     return [PipelineModel([*preparation.stages, trees]) for trees in fitted]
 
 

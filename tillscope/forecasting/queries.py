@@ -7,7 +7,14 @@ from tillscope.forecasting.drift import input_drift
 from tillscope.forecasting.evaluation import chart_sample, error_breakdown, residual_histogram
 from tillscope.forecasting.jobs import Holdout, backtest, forecast_weeks, search_forest_sizes, train_sales_forest
 from tillscope.forecasting.lags import lagged_features
-from tillscope.forecasting.models import boosted_trees, fit_inputs, input_importances, random_forest, train_model
+from tillscope.forecasting.models import (
+    boosted_trees,
+    fit_inputs,
+    input_importances,
+    random_forest,
+    rows_per_store,
+    train_model,
+)
 from tillscope.forecasting.promotion import retrain
 from tillscope.forecasting.seasonal import forecast_by_season, seasonal_baseline
 from tillscope.forecasting.splits import split_by_time, valid_sales, with_random_split
@@ -27,7 +34,7 @@ def forecast_feature_vectors(spark: SparkSession, data_folder: str) -> DataFrame
     """Every valid sales row as the numbers that the sales models see."""
     tables = Tables(spark, data_folder)
     valid = valid_sales(tables.sales)
-    preparation, _ = fit_inputs(valid, tables.stores)
+    preparation = fit_inputs(rows_per_store(valid, tables.stores))
     return prepare(preparation, enrich(valid, tables.features, tables.stores)).select(*SALES_FIGURE, FEATURES)
 
 
