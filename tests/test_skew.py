@@ -41,6 +41,10 @@ def test_only_hot_keys_are_replicated(facts, lookup):
     assert {row.key for row in copies.collect()} == {0, None}
 
 
+def test_chance_hits_in_a_small_table_make_no_hot_key(spark):
+    assert len(HotKeys(spark.range(500), ["id"])) == 0
+
+
 def test_a_lookup_is_broadcast_only_while_it_passes_the_size_check(request, facts, lookup):
     assert "SortMergeJoin" not in plan_text(join_lookup(facts, lookup, ["key"]))
     request.getfixturevalue("large_input")

@@ -1,5 +1,6 @@
 """Joins and groupings that keep a hot key from ending up in one task."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -7,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.plans.sizing import is_small, shuffle_partitions
-from tillscope.sources.tables import local_table
 
 SALT = "_salt"
 _KEY_HASH = "_key_hash"
 _SALTS = "_salts"
 _SAMPLE_FRACTION = 0.01
+# In a small table, any key that the sample happens to meet would pass for hot.
+_FEWEST_HITS = 8
 # Pieces of a hot key land in partitions by chance, so they must be much smaller than a partition.
 _SALTS_PER_SHARE = 16
 _ROWS_PER_STRETCH = 1024
@@ -37,7 +39,7 @@ def stretch(rows: DataFrame) -> Column:
 class HotKeys:
     """The keys that hold more than one shuffle partition's share of ``rows``, and the salts that split them.
 
-    There are fewer such keys than shuffle partitions, which bounds what is collected and broadcast.
+    There are fewer such keys than shuffle partitions, which bounds what is collected.
     The sample that finds them only steers the layout; results don't depend on it.
     """
 
@@ -45,7 +47,8 @@ class HotKeys:
         self._key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
         counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(self._key_hash.alias(_KEY_HASH)).count()
         shares = F.col("count") * shuffle_partitions(rows.sparkSession) / counts.agg(F.sum("count")).scalar()
-        salts = counts.select(_KEY_HASH, F.ceil(shares * _SALTS_PER_SHARE).alias(_SALTS))
+        sure = counts.where(F.col("count") >= _FEWEST_HITS)
+        salts = sure.select(_KEY_HASH, F.ceil(shares * _SALTS_PER_SHARE).alias(_SALTS))
         self._salts = dict(salts.where(F.col(_SALTS) > _SALTS_PER_SHARE).collect())
 
     def __len__(self) -> int:
@@ -57,17 +60,18 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
-        placed = self._with_salt_count(rows.withColumn(SALT, stretch(rows)))
-        return placed.select(*rows.columns, F.coalesce(F.pmod(SALT, _SALTS).cast("int"), F.lit(0)).alias(SALT))
+        return rows.withColumn(SALT, F.pmod(stretch(rows), self._salt_count()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        salts = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS) - 1, F.lit(0)))
-        return self._with_salt_count(rows).select(*rows.columns, F.explode(salts).alias(SALT))
-
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        salts = local_table(rows.sparkSession, self._salts.items(), f"{_KEY_HASH} bigint, {_SALTS} int")
-        return rows.withColumn(_KEY_HASH, self._key_hash).join(F.broadcast(salts), _KEY_HASH, "left")
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+
+    def _salt_count(self) -> Column:
+        """Rounded up to a power of two, it takes a few tests of set membership and no join."""
+        keys_by_count = defaultdict(list)
+        for key, salts in sorted(self._salts.items()):
+            keys_by_count[1 << (salts - 1).bit_length()].append(key)
+        return F.coalesce(*(F.when(self._key_hash.isin(keys), n) for n, keys in keys_by_count.items()), F.lit(1))
 
 
 def join_lookup(
