@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tillscope.llm.texts import measured, ranges, starts_of, words_of
+from tillscope.llm.texts import CHUNK_BYTES, measured, ranges, release_memory, starts_of, words_of
 
 _COMMON_ONE_IN = 16
 
@@ -91,6 +91,13 @@ def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     ``tile`` has the columns anchor, probes, posted, signature and shingles. Rows with the same anchor are known to be
     connected. Connected rows are not compared, so there are fewer links than rows.
     """
+    ends = np.array(_joins_of_classes(tile, similarity), np.int64).reshape(-1, 2)
+    if tile.nbytes > CHUNK_BYTES:
+        release_memory()
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+
+def _joins_of_classes(tile: pa.Table, similarity: Similarity) -> list[tuple[int, int]]:
     anchors, probes, posted = (tile[name].to_numpy() for name in ("anchor", "probes", "posted"))
     index = _CoordinateIndex(pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1), posted)
     sets = _Sets(tile["shingles"])
@@ -107,8 +114,7 @@ def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         for other_class in np.unique(classes[similar]):
             links.append((classes[row], other_class))
             classes[classes == other_class] = classes[row]
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+    return links
 
 
 class _CoordinateIndex:
@@ -140,11 +146,11 @@ class _Sets:
     """The full sets of a block, with their members numbered so that membership is one lookup."""
 
     def __init__(self, shingles: pa.ChunkedArray):
-        self._members, distinct = pd.factorize(pc.list_flatten(shingles).to_numpy())
-        self._marks = np.full(len(distinct), -1, np.int32)
+        numbered = pc.list_flatten(shingles).dictionary_encode().combine_chunks()
+        self._members, self._marks = numbered.indices.to_numpy(), np.full(len(numbered.dictionary), -1, np.int32)
         self.sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
         self._starts = starts_of(self.sizes)
-        owners, holders = np.repeat(np.arange(len(self.sizes)), self.sizes), np.bincount(self._members)
+        owners, holders = np.arange(len(self.sizes), dtype=np.int32).repeat(self.sizes), np.bincount(self._members)
         is_common = holders > max(len(self.sizes) // _COMMON_ONE_IN, 1)
         self._n_common = np.bincount(owners[is_common[self._members]], minlength=len(self.sizes))
         self._list_lengths = np.where(is_common | (holders == 1), 0, holders)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.character_classes import CLASSES, ClassCounter
 from tillscope.llm.corpus import packed, text_or_empty
-from tillscope.llm.texts import Pieces, chunks, lines_of, measured, ranges, starts_of, tally, words_of
+from tillscope.llm.texts import Pieces, chunks, limit_batches, lines_of, measured, ranges, starts_of, tally, words_of
 from tillscope.operators.ranking import Ranking
 from tillscope.sources.scratch import workspace
 
@@ -80,6 +80,7 @@ def language_references(
 
     A language needs ``min_words`` and ``min_share`` of all words to get one, which also bounds their number.
     """
+    limit_batches(docs.sparkSession)
     counted = docs.select("lang", text_or_empty().alias("text")).mapInArrow(_count_by_language, _COUNTS)
     # Structs compare their null fields as equal, so the null language is joined like any other.
     language = F.struct("lang").alias("language")

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from tillscope.llm.corpus import text_or_empty
 Measure = Callable[[pa.Array], Sequence]
 # Working arrays are some fifty times the size of their texts, and should stay near the processor's cache.
 CHUNK_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,11 +35,28 @@ def measured(prepare: Callable[[], Measure], fields: str) -> Column:
                 columns = zip(measure(batch[rows]), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        release_memory()
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimiser from repeating the call in every filter and projection that uses a field.
     return F.arrow_udf(measure_texts, schema).asNondeterministic()(text_or_empty())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few chunks at a time, unless the session has a limit of its own.
+
+    Results are computed later, so the setting stays.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold its peak while it idles."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(texts: pa.Array) -> list[slice]:
     """Cut a batch into runs of whole texts of about ``CHUNK_BYTES``."""
     return runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
