@@ -55,7 +55,8 @@ def test_mined_rules_judge_what_the_list_leaves_open(judge):
     assert_rows(judge(cases, listed, mined).select("verdict", "confidence"), cases.values())
 
 
-def test_mining_equals_counting_all_combinations(table, cluttered, large_input):
+@pytest.mark.parametrize("basket_size", [4, 12])
+def test_mining_equals_counting_all_combinations(table, cluttered, large_input, basket_size):
     chance, examples = random.Random(6), []
     for _ in range(1500):
         tokens = sorted(chance.sample("abcdefghij", chance.randrange(6)))
@@ -70,11 +71,19 @@ def test_mining_equals_counting_all_combinations(table, cluttered, large_input):
     assert {frozenset("ab"), frozenset("cde")} <= {*smallest}
 
     labelled = [("x:///" + "/".join(tokens), unwanted) for tokens, unwanted in examples] + [("x:///a/b", None)]
-    mined = mine_block_rules(cluttered(table(LABELLED, labelled)))
+    mined = mine_block_rules(cluttered(table(LABELLED, labelled)), basket_size=basket_size)
     expected = [(" ".join(f"path:{t}" for t in sorted(s)), bad[s] / 1500, bad[s] / held[s]) for s in smallest]
     assert_rows(mined.select(F.array_join("tokens", " "), "support", "confidence"), expected)
 
 
+def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(table):
+    filler = "/".join(a + b for a in "abcdef" for b in "abcdef")
+    labelled = [(f"x:///{filler}/free/win", True)] * 8 + [(f"x:///{filler}/{word}", False) for word in ("free", "win")]
+    labelled += [("x:///free", False), ("x:///win", False)] * 20
+    mined = mine_block_rules(table(LABELLED, labelled))
+    assert_rows(mined.select(F.array_join("tokens", " "), "support", "confidence"), [("path:free path:win", 0.16, 1.0)])
+
+
 def test_a_frequent_url_with_very_many_tokens_is_mined_and_blocked(table, judge):
     spam = "http://spam.org/" + "/".join(f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh")
     mined = mine_block_rules(table(LABELLED, [(spam, True)] * 50 + [("http://fine.org/", False), (None, True)] * 50))

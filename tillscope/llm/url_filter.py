@@ -6,18 +6,16 @@ mark become rules, which judge the URLs that an explicit list doesn't cover.
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.association_rules import RuleMiner, matches
 from tillscope.llm.urls import ALLOW, BLOCK, listed_verdicts, url_host, url_path, url_tokens
 from tillscope.operators.skew import join_lookup
-from tillscope.plans.sizing import shuffle_partitions
-from tillscope.sources.scratch import Store, materialize, workspace
+from tillscope.sources.scratch import materialize, workspace
 
 # Words that mark a page as gambling, adult or pharmacy spam.
 SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
-_UNWANTED = "unwanted"
 
 
 def label_by_content(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
@@ -39,8 +37,7 @@ def mine_block_rules(
     must; ``confidence`` is the share of unwanted ones among those that hold them. ``key`` is a rule's rarest token.
     Null labels are ignored, repeated rows count as often as they occur, and no labels give no rules.
 
-    n frequent tokens have 2^n combinations, so a URL proposes those of its ``basket_size`` most telling tokens.
-    Every proposal is then counted over all tokens of all labelled URLs.
+    URLs of any length are mined whole. ``basket_size`` bounds the work of FP-growth and doesn't change results.
     """
     with workspace(labelled.sparkSession) as store:
         known = labelled.select(url_tokens(F.col("url")).alias("tokens"), F.col("unwanted").cast("boolean"))
@@ -48,14 +45,8 @@ def mine_block_rules(
         tally = F.count("*").alias("urls"), F.count_if("unwanted").alias("bad")
         kinds = store(urls.groupBy("tokens").agg(*tally))
         total = max(urls.count(), 1)
-        least = max(min_support * total, min_urls)
-        sums = F.sum("urls").alias("urls"), F.sum("bad").alias("bad")
-        by_token = kinds.select(F.explode("tokens").alias("token"), "urls", "bad").groupBy("token").agg(*sums)
-        frequent = store(by_token.where(F.col("bad") >= least).toDF("token", "token_urls", "token_bad"))
-        proposals = _proposals(store(_baskets(kinds, frequent, basket_size)), least, min_confidence, store)
-        counted = _matches(kinds, store(_keyed(proposals, frequent))).groupBy("wanted", "key").agg(*sums)
+        rules = RuleMiner(kinds, max(min_support * total, min_urls), min_confidence, store).smallest_rules(basket_size)
         confidence = (F.col("bad") / F.col("urls")).alias("confidence")
-        rules = counted.where((F.col("bad") >= least) & (confidence >= min_confidence))
         support = (F.col("bad") / total).alias("support")
         return materialize(rules.select(F.col("wanted").alias("tokens"), "key", support, confidence))
 
@@ -71,54 +62,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     url = F.col("url")
     parts = url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("tokens")
     addresses = materialize(pages.select("page_id", *parts))
-    matches = _matches(addresses.select("tokens").distinct(), mined.withColumnRenamed("tokens", "wanted"))
-    surest = matches.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "wanted")).alias("surest"))
+    matched = matches(addresses.select("tokens").distinct(), mined.withColumnRenamed("tokens", "wanted"))
+    surest = matched.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "wanted")).alias("surest"))
     judged = join_lookup(addresses, surest, ["tokens"])
     judged = join_lookup(judged, listed_verdicts(addresses, listed), ["host", "path"], keys_from=addresses)
     verdict = F.coalesce("verdict", F.when(F.col("surest").isNull(), ALLOW).otherwise(BLOCK)).alias("verdict")
     mined_rule = F.col("surest.wanted").alias("mined_rule")
     return judged.select("page_id", "host", "path", "rule", verdict, mined_rule, "surest.confidence")
-
-
-def _baskets(kinds: DataFrame, frequent: DataFrame, basket_size: int) -> DataFrame:
-    """One basket per labelled URL that has a frequent token: those most often unwanted, and the mark if it is."""
-    tokens = join_lookup(kinds.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
-    telling = F.struct((-F.col("token_bad") / F.col("token_urls")).alias("order"), "token")
-    chosen = F.slice(F.sort_array(F.collect_list(telling)).token, 1, basket_size).alias("items")
-    baskets = tokens.groupBy("tokens", "urls", "bad").agg(chosen)
-    # A kind may stand for a large part of all URLs, so it is dealt out in lots before it is written out.
-    lot_size, first, last = 10_000, F.col("first"), F.col("urls") - 1
-    lots = baskets.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(lot_size))))
-    numbers = F.explode(F.sequence(first, F.least(first + lot_size - 1, last)))
-    each = lots.repartition(shuffle_partitions(kinds.sparkSession), "tokens", first).withColumn("number", numbers)
-    marked = F.when(F.col("number") < F.col("bad"), F.array_append("items", _UNWANTED)).otherwise(F.col("items"))
-    return each.select(marked.alias("items"))
-
-
-def _proposals(baskets: DataFrame, least: float, min_confidence: float, store: Store) -> DataFrame:
-    """The ``wanted`` token sets that imply the mark in ``least`` baskets, less those that contain another such set."""
-    n_baskets = baskets.count()
-    if n_baskets < least:
-        return baskets.select(F.col("items").alias("wanted")).where(F.lit(False))
-    # Just below the bound, so that rounding can't exclude a count that meets it.
-    growth = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence)
-    implications = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == _UNWANTED)
-    sets = store(implications.select(F.sort_array("antecedent").alias("tokens")))
-    # Nearly all sets that contain another contain one that is a single token shorter, which an equi-join finds.
-    shorter = sets.select("tokens", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
-    extended = join_lookup(shorter.toDF("tokens", "shorter"), sets.toDF("shorter"), ["shorter"], "left_semi")
-    sets = store(sets.join(extended, "tokens", "left_anti"))
-    index = sets.select(F.col("tokens").alias("wanted"), F.col("tokens")[0].alias("key"))
-    implied = _matches(sets, index).where(F.col("tokens") != F.col("wanted"))
-    return store(sets.join(implied, "tokens", "left_anti").toDF("wanted"))
-
-
-def _keyed(proposals: DataFrame, frequent: DataFrame) -> DataFrame:
-    tokens = join_lookup(proposals.withColumn("token", F.explode("wanted")), frequent, ["token"], "inner")
-    return tokens.groupBy("wanted").agg(F.min(F.struct("token_urls", "token")).token.alias("key"))
-
-
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair ``rows`` with the rules whose ``wanted`` tokens they hold. The index lists a rule under its ``key`` only."""
-    candidates = join_lookup(rows.withColumn("key", F.explode("tokens")), rules, ["key"], "inner")
-    return candidates.where(F.size(F.array_except("wanted", "tokens")) == 0)
