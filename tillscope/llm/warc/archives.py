@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.llm.warc.source import SCHEMA, WarcSource
+from tillscope.llm.warc.source import FULL_SCHEMA, SCHEMA, WarcSource
 from tillscope.operators.skew import join_lookup
 from tillscope.sources.scratch import materialize
 
@@ -17,13 +17,14 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (), where: Column | None = None) -> DataFrame:
     """The records below ``path`` for which ``where`` holds, with ``columns`` of the source's schema, or all.
 
-    Its conditions on header columns are tested before a block is read. Payloads are as they were sent: no transfer or
-    content coding is undone. A damaged archive raises an error that names its file.
+    Its conditions on header columns are tested before a block is read. The ``payload`` is as it was sent.
+    ``columns`` may also name its ``body``, without transfer and content codings, and that as ``text``; both are null
+    where a coding can't be undone. A damaged archive raises an error that names its file.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    schema = StructType([SCHEMA[name] for name in columns or SCHEMA.names])
+    schema = StructType([FULL_SCHEMA[name] for name in columns or SCHEMA.names])
     records = spark.read.load(path, WarcSource.name(), schema, partitionBytes=partition_bytes)
     # Spark keeps one set of pushed filters per load, so of two uses of these records one would get the other's.
     # A filter that it can't move, though always true, stops all but ``where`` from reaching the source.

@@ -1,7 +1,8 @@
 """WARC files as a Spark data source named ``warc``, on any file system that PyArrow reaches.
 
-Reading takes the options ``path`` (a file or a folder, searched in depth for ``.warc`` and ``.warc.gz``) and
-``partitionBytes``. Writing takes ``path``, ``compression`` (gzip, one member per record, or none) and ``fileBytes``.
+Reading takes the options ``path`` (a file or a folder, searched in depth for ``.warc`` and ``.warc.gz``),
+``partitionBytes`` and ``bodyBytes``, the most that a payload may inflate to in the columns ``body`` and ``text``.
+Writing takes ``path``, ``compression`` (gzip, one member per record, or none) and ``fileBytes``.
 """
 
 import gzip
@@ -10,6 +11,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -20,6 +22,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
+from tillscope.llm.warc.bodies import decoded_body, decoded_text
 from tillscope.llm.warc.members import compress_member, read_compressed
 from tillscope.llm.warc.predicates import HEADER_COLUMNS, header_test, header_value
 from tillscope.llm.warc.records import DamagedArchive, Record, encode_record, read_records
@@ -34,6 +37,9 @@ _COLUMNS = {
     "file": StringType(),
 }
 SCHEMA = StructType([StructField(name, data_type) for name, data_type in _COLUMNS.items()])
+# Payloads are decoded only for a schema that asks for one of these further columns.
+FULL_SCHEMA = StructType([*SCHEMA, StructField("body", BinaryType()), StructField("text", StringType())])
+_DECODERS = {"body": decoded_body, "text": decoded_text}
 _SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 _DEFAULT_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
@@ -52,7 +58,8 @@ class WarcSource(ds.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", _DEFAULT_BYTES)))
+        sizes = (int(self.options.get(name, _DEFAULT_BYTES)) for name in ("partitionBytes", "bodyBytes"))
+        return WarcReader(self.options["path"], schema, *sizes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -64,11 +71,13 @@ class WarcSource(ds.DataSource):
 class WarcReader(ds.DataSourceReader):
     """Packs whole files into partitions, and tests pushed filters on the headers before it reads a block."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
-        if unknown := [field.simpleString() for field in schema if _COLUMNS.get(field.name) != field.dataType]:
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, body_bytes: int = _DEFAULT_BYTES):
+        types = {field.name: field.dataType for field in FULL_SCHEMA}
+        if unknown := [field.simpleString() for field in schema if types.get(field.name) != field.dataType]:
             raise ValueError(f"WARC records have no such columns: {', '.join(unknown)}")
         self._path, self._schema, self._partition_bytes = _absolute(path), schema, partition_bytes
-        self._tests = []
+        self._decoders = {name: decode for name, decode in _DECODERS.items() if name in schema.names}
+        self._body_bytes, self._tests = body_bytes, []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
         tests = [header_test(condition) for condition in filters]
@@ -91,8 +100,9 @@ class WarcReader(ds.DataSourceReader):
         for file in partition.value:
             for record in self._records(file):
                 from_headers = {column: header_value(record.headers, column) for column in HEADER_COLUMNS}
-                rows.append({**from_headers, **vars(record), "file": file})
-                size += len(record.payload or b"")
+                decoded = {name: decode(record, self._body_bytes) for name, decode in self._decoders.items()}
+                rows.append({**from_headers, **vars(record), **decoded, "file": file})
+                size += sum(len(content) for content in (record.payload, *decoded.values()) if content)
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_RECORDS:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -101,7 +111,7 @@ class WarcReader(ds.DataSourceReader):
 
     def _records(self, file: str) -> Iterator[Record]:
         system, _ = fs.FileSystem.from_uri(self._path)
-        with_content = any(name in _CONTENT_COLUMNS for name in self._schema.names)
+        with_content = any(name in _CONTENT_COLUMNS or name in _DECODERS for name in self._schema.names)
         read = read_compressed if file.endswith(".gz") else read_records
         with io.BufferedReader(system.open_input_file(file), _BUFFER_BYTES) as stream:
             try:
@@ -144,8 +154,10 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def commit(self, messages: list[_Drafts]) -> None:
         system, folder = fs.FileSystem.from_uri(self._path)
         system.create_dir(folder)
-        for name in (name for message in messages for name in message.names):
-            system.move(f"{folder}/.{name}", f"{folder}/{name}")
+        names = (name for message in messages for name in message.names)
+        # On an object store every move is a slow request of its own.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: system.move(f"{folder}/.{name}", f"{folder}/{name}"), names))
 
     def abort(self, messages: list[_Drafts | None]) -> None:
         system, folder = fs.FileSystem.from_uri(self._path)
