@@ -12,6 +12,8 @@ from tillscope.llm.corpus import packed
 
 _WORDS = 1 << 20
 _BITS_PER_KEY = 3
+# With this many keys the filter lets half of all other rows through.
+_CAPACITY = 32 * _WORDS
 
 
 def likely_among(rows: DataFrame, some: DataFrame, key: str) -> DataFrame:
@@ -27,11 +29,20 @@ def join_some(docs: DataFrame, some: DataFrame) -> DataFrame:
     return likely_among(docs, some, "doc_id").join(some.hint("merge"), "doc_id")
 
 
-def left_join_some(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """Like :func:`join_some`, but the others are kept, with nulls, where they are. A null doc_id matches null."""
+def left_join_some(docs: DataFrame, some: DataFrame, capacity: int = _CAPACITY) -> DataFrame:
+    """Like :func:`join_some`, but the others are kept, with nulls. A null doc_id matches null.
+
+    Leaving the others where they are takes a second scan, which pays only while ``some`` has up to ``capacity`` rows.
+    """
     named = some.withColumnRenamed("doc_id", "_named").hint("merge")
-    joined = likely_among(docs, some, "doc_id").join(named, F.col("doc_id").eqNullSafe(F.col("_named")), "left")
-    return joined.drop("_named").unionByName(_sifted(docs, some, "doc_id", "left_anti"), allowMissingColumns=True)
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(named, F.col("doc_id").eqNullSafe(F.col("_named")), "left").drop("_named")
+
+    if some.count() > capacity:
+        return joined(docs)
+    others = _sifted(docs, some, "doc_id", "left_anti")
+    return joined(likely_among(docs, some, "doc_id")).unionByName(others, allowMissingColumns=True)
 
 
 def without_some(docs: DataFrame, some: DataFrame) -> DataFrame:
