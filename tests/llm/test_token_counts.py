@@ -3,7 +3,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from tests.compare import assert_rows
 from tests.llm.made_up import ODD_TEXTS
@@ -34,6 +34,22 @@ def test_counts_equal_the_librarys_on_awkward_strings(name):
     assert list(counts) == by_the_library(texts, name)
 
 
+@pytest.mark.parametrize(
+    ("change", "text"),
+    [
+        (lambda tokenizer: tokenizer.add_special_tokens(["end of turn"]), "the end of turn"),
+        (lambda tokenizer: tokenizer.add_tokens(["\u00e91"]), "cafe\u03011"),
+        (lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.BertNormalizer()), "th\x0be"),
+    ],
+    ids=["added token with blanks", "added token that appears once normalised", "white space that joins words"],
+)
+def test_counts_equal_the_librarys_where_words_cannot_be_counted_as_written(change, text):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    change(tokenizer)
+    _, counts = TokenCounter(tokenizer.to_str(), whole_tokens(tokenizer)).measure(pa.array([text]))
+    assert list(counts) == [len(tokenizer.encode(text, add_special_tokens=False))]
+
+
 def test_an_entry_that_the_merges_take_apart_is_not_whole():
     vocabulary = {entry: number for number, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))

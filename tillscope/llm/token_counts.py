@@ -5,6 +5,7 @@ entry is encoded once beforehand, and only those that come out whole are counted
 """
 
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -40,14 +41,15 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     if not isinstance(model, models.BPE) or model.dropout:
         raise ValueError("Token counts need a BPE tokenizer without dropout")
     entries = tokenizer.get_vocab(with_added_tokens=False)
-    strings = {entry.removesuffix(model.end_of_word_suffix or "") for entry in entries}
-    return frozenset(string for string in strings if len(model.tokenize(string)) == 1)
+    pieces = {entry.removesuffix(model.end_of_word_suffix or "") for entry in entries}
+    return frozenset(piece for piece in pieces if len(model.tokenize(piece)) == 1)
 
 
 class TokenCounter:
     """Counts tokens inside a task, with the tokenizer's own normaliser, pre-tokenizer and merges.
 
-    If the tokenizer drops white space, a text's count is the sum of its words', which are remembered.
+    If every kind of white space parts words and is dropped, and no added token holds any, a text's count is the sum
+    of its words', which are remembered.
     """
 
     def __init__(self, definition: str, whole: frozenset[str]):
@@ -56,14 +58,17 @@ class TokenCounter:
         self._merge = tokenizer.model.tokenize
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text, ())]
-        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-        self._added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
+        added = [
+            self._normalize(token.content) if token.normalized else token.content
+            for token in tokenizer.get_added_tokens_decoder().values()
+        ]
+        self._has_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
         self._count_short = lru_cache(_CACHED_WORDS)(self._count)
-        self._drops_space = [piece for piece, _ in self._split(self._normalize(" a \t\n\v\f\rb "))] == ["a", "b"]
+        self._by_words = all(self._parts_words(space) and space not in "".join(added) for space in string.whitespace)
 
     def measure(self, texts: pa.Array) -> tuple:
         """The bytes and the tokens of each text."""
-        if not self._drops_space:
+        if not self._by_words:
             return pc.binary_length(texts), [self._count(text) for text in texts.to_pylist()]
         words = words_of(texts)
         counts = [
@@ -72,8 +77,11 @@ class TokenCounter:
         ]
         return pc.binary_length(texts), words.per_text(np.array(counts)[words.ids])
 
+    def _parts_words(self, space: str) -> bool:
+        return [piece for piece, _ in self._split(self._normalize(f"{space}a{space}b{space}"))] == ["a", "b"]
+
     def _count(self, text: str) -> int:
-        if self._added.search(text):
+        normalized = self._normalize(text)
+        if self._has_added(text) or self._has_added(normalized):
             return len(self._tokenizer.encode(text, add_special_tokens=False))
-        pieces = self._split(self._normalize(text))
-        return sum([1 if piece in self._whole else len(self._merge(piece)) for piece, _ in pieces])
+        return sum([1 if piece in self._whole else len(self._merge(piece)) for piece, _ in self._split(normalized)])
