@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillscope.session import temporary_settings
-from tillscope.sources.files import Folder
+from tillscope.sources.files import Folder, full_uri
 from tillscope.sources.schemas import require_columns
 from tillscope.sources.scratch import materialize, scratch_folder, store_step, workspace
 from tillscope.sources.sinks import read_summary_csv, store_table, write_summary_csv
@@ -130,3 +130,10 @@ def test_a_numbered_batch_is_applied_once(table, versioned):
 def test_an_emptied_table_keeps_its_schema(table, versioned):
     versioned.replace(table(SCHEMA, []))
     assert (versioned.read().count(), versioned.read().dtypes) == (0, [("year", "int"), ("value", "string")])
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    mounted = {"fs.defaultFS": "viewfs://cluster/", "fs.viewfs.mounttable.cluster.link./data": tmp_path.as_uri()}
+    with temporary_settings(spark, mounted):
+        assert full_uri(spark, "/data/week 1") == "viewfs://cluster/data/week%201"
+        assert full_uri(spark, "s3a://bucket/sales") == "s3a://bucket/sales"

@@ -68,6 +68,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(made, True)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a percent-encoded URI for other libraries. Without a scheme it lies on the default file system."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if located.toUri().getScheme() is None:
+        system, _ = _locate(spark, path)
+        located = system.makeQualified(located)
+    return located.toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
