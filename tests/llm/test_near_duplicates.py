@@ -1,3 +1,4 @@
+import itertools
 import random
 import string
 
@@ -61,6 +62,27 @@ def test_a_mass_of_near_copies_is_settled_without_a_search_in_blocks(documents,
     assert near_duplicate_classes(documents(texts)).select("component_id").distinct().collect() == [(0,)]
 
 
+def test_template_pages_and_loose_variants_are_told_apart_without_a_search_in_blocks(documents, monkeypatch):
+    numbers, words = range(1, 150), prose(3, 200).split()
+    pages = [f"{prose(shared, shared)} {prose(1000 * shared + n, 40)}" for shared in (90, 160) for n in numbers]
+    variants = [" ".join(f"v{n}w{at}" if at % 25 == n % 15 + 5 else w for at, w in enumerate(words)) for n in numbers]
+    monkeypatch.setattr(near_duplicates, "spanning_links", lambda *_: 1 / 0)
+    texts = [*pages, *variants]
+    assert_rows(near_duplicate_classes(documents(texts), block_values=100), from_all_pairs(texts))
+
+
+def test_template_pages_around_the_threshold_lose_no_link(documents):
+    def page(template: int, shared: int, own: int) -> str:
+        return " ".join([*(f"t{template}w{at}" for at in range(shared + 4)), *(next(fresh) for _ in range(own))])
+
+    chance, fresh = random.Random(5), (f"own{number}" for number in itertools.count())
+    texts = [page(0, 90, own) for own in (14, 16, 17, 17, 18, 30, 31)] + [page(1, 90, own) for own in (15, 15, 16)]
+    texts += [page(2 + n % 12, chance.randrange(80, 100), chance.randrange(10, 26)) for n in range(200)]
+    expected = from_all_pairs(texts)
+    assert [row[2] for row in expected[:10]] == [0, 0, 2, 3, 4, 5, 6, 7, 7, 9]
+    assert_rows(near_duplicate_classes(documents(texts), block_values=150), expected)
+
+
 def test_dropping_keeps_all_columns_and_takes_repeated_rows_once(documents):
     docs = documents(["a b", "a b", "A  b", "a b", None, None], ids=[1, 1, 2, None, 3, 4])
     left = drop_near_duplicates(docs)

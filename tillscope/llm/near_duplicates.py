@@ -6,11 +6,12 @@
 3. Every contender is compared with one leader, the most central set on its prefix lists. Those that match it are
    settled: connected among themselves, they need no comparison with each other. That takes a mass of near copies
    in linear time.
-4. What is left, the unsettled and the meetings of different leaders' followers, is cut into blocks of bounded size
-   and searched in full, two blocks to a task.
+4. What is left are meetings: of the unsettled with each other, and of different groups of followers. Large ones are
+   first rid of the sets that have too much of their own to match. That takes the pages of a template in linear time.
+5. Each meeting is cut into blocks of bounded size and searched in full, two blocks to a task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.bloom import join_some, without_some
@@ -21,6 +22,8 @@ from tillscope.operators.skew import join_lookup
 from tillscope.sources.scratch import Store, materialize, workspace
 
 BLOCK_VALUES = 1_000_000
+# One side of a meeting: those sets of a group that face the other group.
+_SIDE = ["group", "other"]
 
 
 def near_duplicate_classes(
@@ -66,10 +69,10 @@ def _links(docs: DataFrame, originals: DataFrame, similarity: Similarity, block_
     led = join_some(docs, store(_leaders(contenders))).select("doc_id", "leader", similarity.full_set().alias("set"))
     sets = store(led.select("doc_id", "leader", "set.*"))
     followers = store(_compared_with_leaders(sets, similarity))
-    meetings = store(_meetings(store(_in_groups(followers, block_values).join(contenders, "doc_id"))))
-    tiles = _tiles(join_some(sets.drop("leader"), meetings))
+    meetings = store(_meetings(store(followers.join(contenders, "doc_id"))))
+    tiles = _tiles(join_some(sets.drop("leader"), store(_in_blocks(meetings, sets, similarity, block_values, store))))
     searched = tiles.groupBy("tile").applyInArrow(lambda tile: spanning_links(tile, similarity), "a bigint, b bigint")
-    return store(searched.union(followers.where("settled").select("doc_id", "leader")))
+    return store(searched.union(followers.where("group.settled").select("doc_id", "group.leader")))
 
 
 def _contenders(originals: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -92,6 +95,7 @@ def _leaders(contenders: DataFrame) -> DataFrame:
 
 
 def _compared_with_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``size`` and ``group``. A leader's settled followers are one group and its others another."""
     leading = join_some(sets, sets.select(F.col("leader").alias("doc_id")).distinct())
     leads = leading.select(F.col("doc_id").alias("leader"), F.struct("shingles", "signature").alias("lead"))
     pairs = join_lookup(sets, leads, ["leader"], "inner")
@@ -99,31 +103,60 @@ def _compared_with_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame
     sets = F.array_intersect("shingles", "lead.shingles"), F.col("shingles"), F.col("lead.shingles")
     similar = similarity.is_reached(*(F.size(members).cast("bigint") for members in sets))
     settled = (collisions >= similarity.min_collisions) & similar
-    values = F.size("shingles") + similarity.coordinates
-    return pairs.select("doc_id", "leader", settled.alias("settled"), values.alias("values"))
-
-
-def _in_groups(followers: DataFrame, block_values: int) -> DataFrame:
-    """A leader's settled followers are one ``group`` and its others another. A group knows its number of blocks."""
-    sizes = followers.groupBy("settled", "leader").agg(F.ceil(F.sum("values") / block_values).alias("blocks"))
-    grouped = join_lookup(followers, sizes, ["settled", "leader"], "inner")
-    return grouped.select("doc_id", F.struct("settled", "leader", "blocks").alias("group"))
+    group = F.struct(settled.alias("settled"), "leader")
+    return pairs.select("doc_id", F.size("shingles").cast("bigint").alias("size"), group.alias("group"))
 
 
 def _meetings(grouped: DataFrame) -> DataFrame:
-    """Per set, the ``others``: the groups on its prefix lists that it isn't known to be connected with."""
-    postings = grouped.select("doc_id", "group", F.explode("prefix").alias("key"))
+    """A row for each set and each ``other`` group on its prefix lists that it isn't known to be connected with."""
+    postings = grouped.select("doc_id", "size", "group", F.explode("prefix").alias("key"))
     present = postings.select("key", F.col("group").alias("other")).distinct()
     undecided = (F.col("other") != F.col("group")) | ~F.col("group.settled")
-    met = join_lookup(postings, present, ["key"], "inner").where(undecided)
-    return met.groupBy("doc_id", "group").agg(F.collect_set("other").alias("others"))
+    return join_lookup(postings, present, ["key"], "inner").where(undecided).drop("key").distinct()
+
+
+def _in_blocks(
+    meetings: DataFrame, sets: DataFrame, similarity: Similarity, block_values: int, store: Store
+) -> DataFrame:
+    """Per set, the ``meetings`` in which it must be searched, each with the number of blocks on either side."""
+    blocks = F.ceil(F.sum(F.col("size") + similarity.coordinates) / block_values)
+    sized, is_large = _with_both_sides(meetings, blocks, store), F.least("own", "facing") > 1
+    large, small = (sized.where(condition).select(*meetings.columns) for condition in (is_large, ~is_large))
+    if not large.isEmpty():
+        remaining = store(small.union(_within_reach(large, sets, similarity, store)))
+        sized = _with_both_sides(remaining, blocks, store)
+    return sized.groupBy("doc_id", "group").agg(F.collect_list(F.struct("other", "own", "facing")).alias("meetings"))
+
+
+def _within_reach(meetings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The rows of ``meetings`` whose set could match the best case of the facing side. No similar pair is lost.
+
+    A shingle that only one of these sets holds adds to each of that set's unions, and to none of its intersections.
+    """
+    present = join_some(sets, meetings.select("doc_id").distinct())
+    holders = present.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    held_once = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets")).where(F.col("sets") == 1)
+    unique = held_once.groupBy("doc_id").agg(F.count("*").alias("unique"))
+    counted = store(meetings.join(unique, "doc_id", "left").fillna(0, ["unique"]))
+    common = F.col("size") - F.col("unique")
+    best_case = F.struct(F.min("size").alias("size"), F.min("unique").alias("unique"), F.max(common).alias("common"))
+    shared = F.least(common, "facing.common")
+    other_size = F.greatest("facing.size", shared + F.col("facing.unique"))
+    could_match = similarity.is_reached(shared, F.col("size"), other_size)
+    return _with_both_sides(counted, best_case, store).where(could_match).select(*meetings.columns)
+
+
+def _with_both_sides(meetings: DataFrame, summary: Column, store: Store) -> DataFrame:
+    """Add the aggregate ``summary`` of each row's ``own`` side and of the ``facing`` one. Rows that face nobody go."""
+    sides = meetings.groupBy(*_SIDE).agg(summary.alias("own"))
+    return join_lookup(meetings, store(sides.join(sides.toDF(*reversed(_SIDE), "facing"), _SIDE)), _SIDE, "inner")
 
 
 def _tiles(meeting_sets: DataFrame) -> DataFrame:
-    """Send each set to the tiles that pair its own block with the blocks of the groups it meets."""
-    rows = meeting_sets.withColumn("other", F.explode("others"))
-    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
-    own = F.struct("group", F.pmod(F.xxhash64("doc_id"), F.col("group.blocks")).alias("block"))
+    """Send each set to the tiles that pair its own block of a meeting with the blocks of the facing side."""
+    rows = meeting_sets.select("doc_id", "group", "signature", "shingles", F.inline("meetings"))
+    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("facing") - 1)))
+    own = F.struct("group", F.pmod(F.xxhash64("doc_id"), F.col("own")).alias("block"))
     facing = F.struct(F.col("other").alias("group"), "block")
     return rows.select(
         F.xxhash64(F.least(own, facing), F.greatest(own, facing)).alias("tile"),
