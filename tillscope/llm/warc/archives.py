@@ -1,4 +1,7 @@
-"""Reading and writing web archives, and archiving a crawl so that a repeated payload is stored once."""
+"""Reading and writing web archives, and archiving a crawl so that a repeated payload is stored once.
+
+Paths mean what they mean to Spark's own sources, so one without a scheme lies on the cluster's default file system.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillscope.llm.warc.source import FULL_SCHEMA, SCHEMA, WarcSource
 from tillscope.operators.skew import join_lookup
+from tillscope.sources.files import full_uri
 from tillscope.sources.scratch import materialize
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -25,7 +29,7 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (), where
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     schema = StructType([FULL_SCHEMA[name] for name in columns or SCHEMA.names])
-    records = spark.read.load(path, WarcSource.name(), schema, partitionBytes=partition_bytes)
+    records = spark.read.load(full_uri(spark, path), WarcSource.name(), schema, partitionBytes=partition_bytes)
     # Spark keeps one set of pushed filters per load, so of two uses of these records one would get the other's.
     # A filter that it can't move, though always true, stops all but ``where`` from reaching the source.
     return records.where(F.lit(True) if where is None else where).where(F.spark_partition_id() >= 0)
@@ -34,7 +38,7 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = (), where
 def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
     """Add ``records``, which have some of the source's columns, to the archives below ``path``."""
     records.sparkSession.dataSource.register(WarcSource)
-    records.write.save(path, WarcSource.name(), "append", **options)
+    records.write.save(full_uri(records.sparkSession, path), WarcSource.name(), "append", **options)
 
 
 def page_records(pages: DataFrame, crawl: str, min_revisit_bytes: int = 1000) -> DataFrame:

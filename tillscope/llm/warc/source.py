@@ -8,6 +8,7 @@ Writing takes ``path``, ``compression`` (gzip, one member per record, or none) a
 import gzip
 import io
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -75,7 +76,7 @@ class WarcReader(ds.DataSourceReader):
         types = {field.name: field.dataType for field in FULL_SCHEMA}
         if unknown := [field.simpleString() for field in schema if types.get(field.name) != field.dataType]:
             raise ValueError(f"WARC records have no such columns: {', '.join(unknown)}")
-        self._path, self._schema, self._partition_bytes = _absolute(path), schema, partition_bytes
+        self._path, self._schema, self._partition_bytes = arrow_location(path), schema, partition_bytes
         self._decoders = {name: decode for name, decode in _DECODERS.items() if name in schema.names}
         self._body_bytes, self._tests = body_bytes, []
 
@@ -136,7 +137,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
     """
 
     def __init__(self, path: str, suffix: str, file_bytes: int):
-        self._path, self._suffix, self._file_bytes = _absolute(path), suffix, file_bytes
+        self._path, self._suffix, self._file_bytes = arrow_location(path), suffix, file_bytes
         self._date = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
@@ -188,8 +189,9 @@ def _rows(batch: pa.RecordBatch, at_once: int = 256) -> Iterator[dict]:
         yield from batch.slice(start, at_once).to_pylist()
 
 
-def _absolute(path: str) -> str:
-    return path if ":/" in path else os.path.abspath(path)
+def arrow_location(path: str) -> str:
+    """``path`` as PyArrow spells it: absolute, and with its one scheme for S3 in place of Hadoop's."""
+    return re.sub("^s3[an]:", "s3:", path) if ":/" in path else os.path.abspath(path)
 
 
 def _archives(path: str) -> list[fs.FileInfo]:
