@@ -65,10 +65,25 @@ def test_junk_that_passes_the_base_rules_goes_and_prose_stays_with_its_columns(d
     assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
 
 
-def test_short_texts_and_languages_without_a_reference_are_not_compared(documents, references):
+def test_junk_goes_under_any_tag_and_short_texts_are_not_compared(documents, references):
     docs = documents([JUNK[0]] * 3 + ["SHORT AND LOUD"], ids=[1, None, 3, 4], langs=["xx", None, "rare", "xx"])
     judged = judge_quality(docs, references, QualityRules(min_words=1))
-    assert_rows(judged.select("doc_id", "kept"), [(1, False), (None, False), (3, True), (4, True)])
+    assert_rows(judged.select("doc_id", "kept"), [(1, False), (None, False), (3, False), (4, True)])
+
+
+def test_tail_languages_are_judged_however_large_the_others_are(documents):
+    # Made-up languages: the same prose with its consonants exchanged, and in Cyrillic letters.
+    tail, cyrillic = str.maketrans("thfnd", "kzpml"), {ord("a") + n: ord("а") + n for n in range(26)}
+    good = [(prose(100, 20_000), "xx")] * 150
+    good += [(prose(seed, 200).translate(tail), "tail") for seed in range(9)]
+    good += [(prose(9, 200).translate(tail), "tiny"), (prose(10, 200).lower().translate(cyrillic), "east")]
+    junk = [(text, lang) for text in JUNK for lang in ("xx", "tail")]
+    junk += [(prose(11, 900).upper(), "und"), (prose(12, 200).translate(cyrillic).upper(), "east")]
+    texts, langs = zip(*good, *junk, strict=True)
+    docs = documents(texts, langs=langs)
+    found = language_references(docs)
+    assert [(reference.lang, reference.major) for reference in found] == [("tail", False), ("xx", True)]
+    assert_rows(drop_low_quality(docs, found).select("doc_id"), [(number,) for number in range(len(good))])
 
 
 def test_each_large_enough_language_gets_its_commonest_words(documents):

@@ -11,6 +11,8 @@ from tillscope.llm.texts import CharacterMap, tally
 _LISTED = {"space": " \t\n\v\f\r", "vowel": "aeiou", "pause": ".,;:", "exclamation": "!?", "symbol": "#*$%&|<>"}
 _BY_CATEGORY = {"lower": ("Ll",), "upper": ("Lu", "Lt"), "caseless": ("L", "M"), "digit": ("N",), "sign": ("P", "S")}
 CLASSES = (*_LISTED, *_BY_CATEGORY, "other")
+# Scripts differ in their vowels, their use of spaces and their punctuation marks, but little in these sums.
+_ALIKE = {"space": "lower", "vowel": "lower", "caseless": "lower", "sign": "pause"}
 
 
 class ClassCounter:
@@ -25,6 +27,32 @@ class ClassCounter:
         return tally(np.repeat(np.arange(len(texts)), lengths), classes, len(texts), len(CLASSES))
 
 
+class ScriptFinder:
+    """Names the script that most letters of a text are in, by the first word of their Unicode names."""
+
+    def __init__(self):
+        self._numbers = {"": 0}
+        self._scripts = CharacterMap(self._number_of)
+
+    def scripts(self, texts: pa.Array) -> np.ndarray:
+        """One name per text, which is empty if it has no letter."""
+        scripts, lengths = self._scripts.apply(texts)
+        counts = tally(np.repeat(np.arange(len(texts)), lengths), scripts, len(texts), len(self._numbers))
+        counts[:, 0] = 0
+        names = np.array(list(self._numbers), object)
+        order = names.argsort()
+        return names[order][counts[:, order].argmax(axis=1)]
+
+    def _number_of(self, character: str) -> int:
+        script = unicodedata.name(character, "").partition(" ")[0] if character.isalpha() else ""
+        return self._numbers.setdefault(script, len(self._numbers))
+
+
+def in_any_script(amounts: np.ndarray) -> np.ndarray:
+    """Counts or shares of ``CLASSES``, with those merged that depend on the script."""
+    return amounts @ np.eye(len(CLASSES), dtype=np.int64)[[CLASSES.index(_ALIKE.get(name, name)) for name in CLASSES]]
+
+
 def _class_of(character: str) -> int:
     category = unicodedata.category(character)
     listed = [name for name, members in _LISTED.items() if character in members]

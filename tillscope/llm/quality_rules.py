@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillscope.llm.character_classes import CLASSES, ClassCounter
+from tillscope.llm.character_classes import CLASSES, ClassCounter, ScriptFinder, in_any_script
 from tillscope.llm.corpus import packed, text_or_empty
 from tillscope.llm.texts import Pieces, chunks, limit_batches, lines_of, measured, ranges, starts_of, tally, words_of
 from tillscope.operators.ranking import Ranking
@@ -24,6 +24,8 @@ from tillscope.sources.scratch import workspace
 
 REPEAT_WINDOW = 8
 _COUNTS = "lang string, item string, per_mille bigint, count bigint"
+# The ``per_mille`` of the rows that count scripts.
+_SCRIPT = -1
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "nearest_lang string, char_distance double, word_distance double"
@@ -32,12 +34,17 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """A language's shares of ``CLASSES``, and of its common ``words`` followed by that of all other words."""
+    """A language's shares of ``CLASSES``, and of its common ``words`` followed by that of all other words.
+
+    A ``major`` language's reference serves texts of any ``lang``, another only those of its own.
+    """
 
     lang: str | None
     class_shares: np.ndarray
     words: tuple[str, ...]
     word_shares: np.ndarray
+    script: str
+    major: bool
 
 
 @dataclass(frozen=True)
@@ -63,22 +70,28 @@ class QualityRules:
         words = F.col("n_words")
         return (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
 
-    def diverges(self) -> Column:
+    def diverges(self, words_known: Column) -> Column:
         """Whether a measured text is long enough to be compared, and too far from its nearest reference."""
         chars, words = F.col("word_chars"), F.col("n_words")
         char_limit = F.sqrt(self.max_char_distance**2 + F.try_divide(F.lit(self.char_noise), chars))
         word_limit = F.sqrt(self.max_word_distance**2 + F.try_divide(F.lit(self.word_noise), words))
         by_chars = (chars >= self.min_chars_compared) & (F.col("char_distance") > char_limit)
-        by_words = (words >= self.min_words_compared) & (F.col("word_distance") > word_limit)
+        by_words = words_known & (words >= self.min_words_compared) & (F.col("word_distance") > word_limit)
         return F.coalesce(by_chars | by_words, F.lit(False))
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 24, min_words: int = 500, min_share: float = 0.001
+    docs: DataFrame,
+    common_words: int = 24,
+    min_words: int = 500,
+    major_share: float = 0.001,
+    rules: QualityRules = QualityRules(),
 ) -> list[LanguageReference]:
     """Count all texts by ``lang``, in which null is a language of its own, and return the references.
 
-    A language needs ``min_words`` and ``min_share`` of all words to get one, which also bounds their number.
+    Every language with ``min_words`` gets one, of about a kilobyte. A rare tag may hold little but junk, which must not
+    vouch for other junk. So below ``major_share`` of all words a reference serves only its own language, and is left
+    out if by the ``rules`` its characters are too far, in any script, from those of all major languages.
     """
     limit_batches(docs.sparkSession)
     counted = docs.select("lang", text_or_empty().alias("text")).mapInArrow(_count_by_language, _COUNTS)
@@ -86,17 +99,19 @@ def language_references(
     language = F.struct("lang").alias("language")
     with workspace(docs.sparkSession) as store:
         counts = store(counted.groupBy(language, "item", "per_mille").agg(F.sum("count").alias("count")))
-        words, classes = counts.where(F.col("per_mille").isNull()), counts.where(F.col("per_mille").isNotNull())
+        words, classes = counts.where(F.col("per_mille").isNull()), counts.where(F.col("per_mille") >= 0)
+        scripts = counts.where(F.col("per_mille") == _SCRIPT)
         sizes = words.groupBy("language").agg(F.sum("count").alias("n_words"))
-        least = F.greatest(F.lit(min_words), sizes.agg(F.sum("n_words")).scalar() * min_share)
+        major = F.col("n_words") >= sizes.agg(F.sum("n_words")).scalar() * major_share
         commonest = Ranking("count", within=["language"], tie_break=["item"]).top_rows(words, "place", common_words)
         median = F.percentile("per_mille", 0.5, frequency=F.col("count"))
         medians = classes.groupBy("language", "item").agg(median.alias("count"))
-        languages = sizes.where(F.col("n_words") >= least)
-        for name, items in (("words", commonest), ("classes", medians)):
+        languages = sizes.where(F.col("n_words") >= min_words).withColumn("major", major)
+        for name, items in (("words", commonest), ("classes", medians), ("scripts", scripts)):
             as_map = F.map_from_entries(F.collect_list(F.struct("item", "count"))).alias(name)
             languages = languages.join(items.groupBy("language").agg(as_map), "language")
-        references = [_reference(row.language.lang, row.n_words, row.words, row.classes) for row in languages.collect()]
+        references = [_reference(row) for row in languages.collect()]
+    references = _without_junk(references, rules.max_char_distance)
     return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
 
 
@@ -107,9 +122,11 @@ def judge_quality(
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the
     lines with a word that equal an earlier one, and ``n_repeat_words`` the words in 8-word windows that occur twice.
-    The distances are those to the nearest reference, so a wrong or null ``lang`` does no harm; a text in a language
-    that has no reference is held to the base rules alone. Null and empty texts have no words and fail these. Texts
-    of any length are measured whole, repeated rows are judged alike, and other columns are ignored.
+    The distances are those to the nearest reference among the major ones and the text's own, so a wrong or null
+    ``lang`` does no harm in a major language. A text in a language that has no reference is not judged by its words,
+    and its ``char_distance`` is that to the nearest major language of its script; if there is none, to the nearest of
+    all, in the classes that don't depend on the script. Null and empty texts have no words and fail the base rules.
+    Texts of any length are measured whole, repeated rows are judged alike, and other columns are ignored.
     """
     return _judged(docs, references, rules).drop("row")
 
@@ -133,18 +150,26 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _judged(docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
-    measures = measured(lambda: _Gauge(references).measure, _MEASURES).alias("measures")
+    measures = measured(lambda: _Gauge(references).measure, _MEASURES, F.col("lang")).alias("measures")
     rows = packed(docs, "doc_id", "lang", measures).select("row", "doc_id", "lang", "measures.*")
-    comparable = F.col("lang").isNull() | F.col("lang").isin([r.lang for r in references if r.lang is not None])
-    kept = ~rules.base_failed() & ~(comparable & rules.diverges())
+    words_known = F.col("lang").isNull() | F.col("lang").isin([r.lang for r in references if r.lang is not None])
+    kept = ~rules.base_failed() & ~rules.diverges(words_known)
     return rows.withColumns({"base_failed": rules.base_failed(), "kept": kept}).drop("lang")
 
 
-def _reference(lang: str | None, n_words: int, words: dict[str, int], classes: dict[str, float]) -> LanguageReference:
-    common = tuple(sorted(words))
-    word_counts = np.array([*(words[word] for word in common), n_words - sum(words.values())])
-    medians = np.array([classes[name] for name in CLASSES])
-    return LanguageReference(lang, medians / max(medians.sum(), 1), common, word_counts / n_words)
+def _reference(counts: Row) -> LanguageReference:
+    words, common = counts.words, tuple(sorted(counts.words))
+    word_shares = np.array([*(words[word] for word in common), counts.n_words - sum(words.values())]) / counts.n_words
+    medians = np.array([counts.classes[name] for name in CLASSES])
+    class_shares, script = medians / max(medians.sum(), 1), max(sorted(counts.scripts), key=counts.scripts.get)
+    return LanguageReference(counts.language.lang, class_shares, common, word_shares, script, counts.major)
+
+
+def _without_junk(references: list[LanguageReference], limit: float) -> list[LanguageReference]:
+    major = np.array([in_any_script(r.class_shares) for r in references if r.major])
+    if not len(major):
+        return references
+    return [r for r in references if jensen_shannon_distance(major, in_any_script(r.class_shares)).min() <= limit]
 
 
 def _plain_forms(words: Pieces) -> pa.Array:
@@ -154,8 +179,11 @@ def _plain_forms(words: Pieces) -> pa.Array:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts each word, with a null ``per_mille``, and for each class of characters the texts that have that share."""
-    counter = ClassCounter()
+    """Counts each word, with a null ``per_mille``, and for each class of characters the texts that have that share.
+
+    A script is counted by the words of the texts that are written in it.
+    """
+    counter, finder = ClassCounter(), ScriptFinder()
     for batch in batches:
         languages = batch["lang"].dictionary_encode(null_encoding="encode")
         for number, lang in enumerate(languages.dictionary):
@@ -168,6 +196,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 classes = counter.histograms(texts[rows])[words.counts > 0]
                 shares = (1000 * classes // classes.sum(axis=1, keepdims=True)).ravel()
                 yield _counts(lang, pa.array(CLASSES * len(classes), texts.type), shares, np.ones_like(shares))
+                scripts = pa.array(finder.scripts(texts[rows]), texts.type)
+                yield _counts(lang, scripts, np.full(len(scripts), _SCRIPT), words.counts)
 
 
 def _counts(lang: pa.Scalar, items: pa.Array, per_mille: Sequence, counts: np.ndarray) -> pa.RecordBatch:
@@ -179,10 +209,11 @@ class _Gauge:
     """Measures chunks of texts inside a task."""
 
     def __init__(self, references: Sequence[LanguageReference]):
-        self._references = references
-        self._counter = ClassCounter()
+        self._by_lang = {reference.lang: reference for reference in references}
+        self._major = [reference for reference in references if reference.major]
+        self._counter, self._finder = ClassCounter(), ScriptFinder()
 
-    def measure(self, texts: pa.Array) -> tuple:
+    def measure(self, texts: pa.Array, langs: pa.Array) -> tuple:
         words, lines, classes = words_of(texts), lines_of(texts), self._counter.histograms(texts)
         return (
             words.counts,
@@ -190,20 +221,34 @@ class _Gauge:
             classes[:, CLASSES.index("symbol")],
             lines.per_text(lines.repeats_earlier()),
             words.per_text(_in_repeated_window(words)),
-            *self._nearest(words, classes),
+            *self._nearest(texts, langs.to_pylist(), words, classes),
         )
 
-    def _nearest(self, words: Pieces, classes: np.ndarray) -> list:
+    def _nearest(self, texts: pa.Array, langs: list[str | None], words: Pieces, classes: np.ndarray) -> list:
         """The language with the least sum of both distances, and these. All are null for a text without words."""
-        if not self._references:
-            return [[None] * len(classes)] * 3
-        forms = _plain_forms(words)
-        by_chars = np.array([jensen_shannon_distance(classes, r.class_shares) for r in self._references])
-        by_words = np.array([_word_distance(words, forms, r) for r in self._references])
-        nearest, texts = (by_chars + by_words).argmin(axis=0), np.arange(len(classes))
-        names = np.array([reference.lang for reference in self._references], object)
-        columns = names[nearest], by_chars[nearest, texts], by_words[nearest, texts]
-        return [pa.array(column, mask=words.counts == 0) for column in columns]
+        forms, tags = _plain_forms(words), np.array(langs, object)
+        names, (by_chars, by_words) = np.full(len(texts), None, object), np.full((2, len(texts)), np.inf)
+        minor = [r for lang in dict.fromkeys(langs) if (r := self._by_lang.get(lang)) and not r.major]
+        for reference in [*self._major, *minor]:
+            rows = np.arange(len(texts)) if reference.major else np.flatnonzero(np.equal(tags, reference.lang))
+            in_chars = jensen_shannon_distance(classes[rows], reference.class_shares)
+            own = words if reference.major else words_of(texts.take(rows))
+            in_words = _word_distance(own, forms if reference.major else _plain_forms(own), reference)
+            nearer = in_chars + in_words < by_chars[rows] + by_words[rows]
+            won = rows[nearer]
+            names[won], by_chars[won], by_words[won] = reference.lang, in_chars[nearer], in_words[nearer]
+        unknown = np.flatnonzero([lang is not None and lang not in self._by_lang for lang in langs])
+        if len(unknown) and self._major:
+            by_chars[unknown] = self._script_distance(texts.take(unknown), classes[unknown])
+        unmeasured = (words.counts == 0) | np.isinf(by_chars)
+        return [np.where(unmeasured, None, column) for column in (names, by_chars, by_words)]
+
+    def _script_distance(self, texts: pa.Array, classes: np.ndarray) -> np.ndarray:
+        scripts, merged = self._finder.scripts(texts), in_any_script(classes)
+        alike = np.array([scripts == r.script for r in self._major])
+        fine = np.array([jensen_shannon_distance(classes, r.class_shares) for r in self._major])
+        coarse = np.array([jensen_shannon_distance(merged, in_any_script(r.class_shares)) for r in self._major])
+        return np.where(alike.any(axis=0), np.where(alike, fine, np.inf), coarse).min(axis=0)
 
 
 def _word_distance(words: Pieces, forms: pa.Array, reference: LanguageReference) -> np.ndarray:

@@ -13,33 +13,37 @@ from pyspark.sql.types import StructType
 
 from tillscope.llm.corpus import text_or_empty
 
-Measure = Callable[[pa.Array], Sequence]
+Measure = Callable[..., Sequence]
 # Working arrays are some fifty times the size of their texts, and should stay near the processor's cache.
 CHUNK_BYTES = 1 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def measured(prepare: Callable[[], Measure], fields: str) -> Column:
+def measured(prepare: Callable[[], Measure], fields: str, *others: Column) -> Column:
     """A struct of ``fields`` computed from the column ``text``, in which null counts as empty.
 
     Each task calls ``prepare`` once. The function that it gives turns a chunk of whole texts into one array per field.
+    The chunk's values of any ``others`` are its further arguments.
     """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
-    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def measure_rows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         measure = prepare()
         for batch in batches:
-            for rows in chunks(batch):
-                columns = zip(measure(batch[rows]), arrow_fields, strict=True)
+            for rows in chunks(batch[0]):
+                columns = zip(measure(*(values[rows] for values in batch)), arrow_fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
         release_memory()
 
+    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from measure_rows((batch,) for batch in batches)
+
     limit_batches(SparkSession.active())
     # The mark keeps the optimiser from repeating the call in every filter and projection that uses a field.
-    return F.arrow_udf(measure_texts, schema).asNondeterministic()(text_or_empty())
+    return F.arrow_udf(measure_rows if others else measure_texts, schema).asNondeterministic()(text_or_empty(), *others)
 
 
 def limit_batches(spark: SparkSession) -> None:
