@@ -41,7 +41,7 @@ def test_the_filter_loses_no_window_that_full_alignment_finds(monkeypatch, hits_
     expected = []
     for passage, item in enumerate(map(letters, items)):
         width = min(len(item), rule.window)
-        starts = {*range(0, len(item) - width, rule.stride), len(item) - width} if width >= rule.min_letters else ()
+        starts = range(len(item) - width + 1) if width >= rule.min_letters else ()
         for number, text in enumerate(map(letters, texts)):
             edits = [fewest_edits(item[start : start + width], text) for start in starts]
             if found := [count for count in edits if count <= rule.edits(width)]:
@@ -51,6 +51,15 @@ def test_the_filter_loses_no_window_that_full_alignment_finds(monkeypatch, hits_
     assert_rows(found.drop(columns="end").itertuples(index=False), expected)
 
 
+def test_an_excerpt_with_five_edits_is_found_wherever_it_starts():
+    item = "".join(map(chr, letters(ITEM)))
+    # Made-up excerpts, each with five letters replaced by a digit.
+    excerpts = [item[start : start + 64] for start in range(len(item) - 63)]
+    texts = ["".join("7" if at % 12 == 8 else letter for at, letter in enumerate(excerpt)) for excerpt in excerpts]
+    found = PassageIndex(pa.array([ITEM]), MatchRule()).search(pa.array(texts))
+    assert list(found.text) == list(range(len(texts)))
+
+
 def test_leaks_survive_case_punctuation_typos_and_cuts_in_any_number_of_blocks(documents, table):
     clean, shouted = prose(1, 60_000), "!! ".join(ITEM.upper().split())
     texts = [clean, f"{clean} {ITEM}", shouted, ITEM[40:150], with_typos(ITEM, 6, random.Random(1))]

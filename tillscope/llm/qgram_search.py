@@ -15,6 +15,8 @@ import pyarrow as pa
 from tillscope.llm.texts import CharacterMap, ranges, runs, starts_of
 
 _BAND_STEP = 16
+# So many neighbouring windows are ruled out together. Results don't depend on it.
+_GROUP = 8
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 13
 _SLOTS_PER_LETTER = 16
@@ -25,13 +27,12 @@ _FACTOR = np.uint32(0x9E3779B1)
 class MatchRule:
     """What counts as an occurrence. Only letters and digits are compared, without regard to case.
 
-    A passage is cut into windows of ``window`` letters, about a dozen words, one every ``stride`` letters and one at
-    its end. A shorter passage is one window, and one of fewer than ``min_letters`` could be a coincidence and is not
+    A passage is cut into windows of ``window`` letters, about a dozen words, one from each of its letters on.
+    A shorter passage is one window, and one of fewer than ``min_letters`` could be a coincidence and is not
     looked for. A window may differ from the text by ``edit_percent`` of its letters, rounded down.
     """
 
     window: int = 64
-    stride: int = 8
     min_letters: int = 32
     edit_percent: int = 8
     q: int = 9
@@ -94,12 +95,15 @@ class PassageIndex:
 
         sizes = np.diff(letters.bounds)
         widths = np.minimum(sizes, rule.window)
-        self.n_windows = np.where(sizes < rule.min_letters, 0, -((widths - sizes) // rule.stride) + 1)
+        self.n_windows = np.where(sizes < rule.min_letters, 0, sizes - widths + 1)
         self._passage = np.repeat(np.arange(len(sizes)), self.n_windows)
-        steps = ranges(np.zeros_like(sizes), self.n_windows) * rule.stride
-        self._start = letters.bounds[self._passage] + np.minimum(steps, (sizes - widths)[self._passage])
+        self._start = ranges(letters.bounds[:-1], self.n_windows)
         self._end = self._start + widths[self._passage]
         self._needed = np.repeat(np.maximum(rule.shared_grams(widths), 1), sizes)
+        self._group_first = np.flatnonzero((self._start - letters.bounds[self._passage]) % _GROUP == 0)
+        self._group_size = np.diff(self._group_first, append=len(self._start))
+        self._group_start = self._start[self._group_first]
+        self._group_end = self._end[self._group_first + self._group_size - 1]
 
     def search(self, texts: pa.Array) -> pd.DataFrame:
         """One row per ``text`` and ``passage`` found in it, in that order.
@@ -110,7 +114,7 @@ class PassageIndex:
         letters = Letters(texts, self._folding)
         best = np.empty((0, 4), np.int64)
         for in_text, in_passages in self._hits(letters):
-            candidates = self._candidates(in_text, in_passages, letters)
+            candidates = self._windows(self._candidates(in_text, in_passages, letters), letters)
             for first in range(0, len(candidates), _ALIGNMENTS_AT_ONCE):
                 found = np.vstack([best, self._aligned(candidates[first : first + _ALIGNMENTS_AT_ONCE], letters)])
                 best, _ = _least_per_pair(found)
@@ -130,7 +134,7 @@ class PassageIndex:
             yield np.repeat(places[part], counts[part]), self._positions[ranges(firsts[part], counts[part])]
 
     def _candidates(self, in_text: np.ndarray, in_passages: np.ndarray, letters: Letters) -> np.ndarray:
-        """Rows of a text, a window and the first diagonal of a band in which they share enough q-grams."""
+        """Rows of a text, a group of windows and the first diagonal of a band in which they share enough q-grams."""
         rule, row_size = self._rule, len(self._letters.codes) + self._rule.window
         bands, within = np.divmod(in_text - in_passages, _BAND_STEP)
         cells, in_two_bands = bands * row_size + in_passages, within < rule.edits(rule.window)
@@ -141,28 +145,47 @@ class PassageIndex:
         last_needed = np.arange(len(cells)) + self._needed[positions] - 1
         extents = cells.take(last_needed, mode="clip") - cells + rule.q
         dense = np.flatnonzero((last_needed < len(cells)) & (extents <= rule.window))
-        first_windows = np.searchsorted(self._end, positions[dense] + extents[dense])
-        n_windows = np.searchsorted(self._start, positions[dense], "right") - first_windows
-        regions = np.column_stack([letters.owner(in_text[order[dense]]), first_windows, bands[dense], n_windows])
-        texts, first_windows, bands, n_windows = _distinct_rows(regions[n_windows > 0]).T
-        texts, diagonals = np.repeat([texts, bands * _BAND_STEP], n_windows, axis=1)
-        return _distinct_rows(np.column_stack([texts, ranges(first_windows, n_windows), diagonals]))
+        first_groups = np.searchsorted(self._group_end, positions[dense] + extents[dense])
+        n_groups = np.searchsorted(self._group_start, positions[dense], "right") - first_groups
+        regions = np.column_stack([letters.owner(in_text[order[dense]]), first_groups, bands[dense], n_groups])
+        texts, first_groups, bands, n_groups = _distinct_rows(regions[n_groups > 0]).T
+        texts, diagonals = np.repeat([texts, bands * _BAND_STEP], n_groups, axis=1)
+        return _distinct_rows(np.column_stack([texts, ranges(first_groups, n_groups), diagonals]))
+
+    def _windows(self, candidates: np.ndarray, letters: Letters) -> np.ndarray:
+        """The candidates window by window. A window is in budget only if the letters that its group shares are."""
+        found = [candidates[:0]]
+        for first in range(0, len(candidates), _ALIGNMENTS_AT_ONCE):
+            texts, groups, diagonals = candidates[first : first + _ALIGNMENTS_AT_ONCE].T
+            windows, sizes = self._group_first[groups], self._group_size[groups]
+            starts, widths = self._start[windows], self._end[windows] - self._start[windows]
+            edits, _ = self._fewest_edits(texts, starts + sizes - 1, widths - sizes + 1, diagonals, letters)
+            sizes = np.where(edits <= self._rule.edits(widths), sizes, 0)
+            found.append(np.column_stack([texts.repeat(sizes), ranges(windows, sizes), diagonals.repeat(sizes)]))
+        return np.vstack(found)
 
     def _aligned(self, candidates: np.ndarray, letters: Letters) -> np.ndarray:
         """Align windows within their bands. Rows of text, window, edits and last letter for those in budget."""
         texts, windows, diagonals = candidates.T
         starts, widths = self._start[windows], self._end[windows] - self._start[windows]
+        edits, last = self._fewest_edits(texts, starts, widths, diagonals, letters)
+        return np.column_stack([texts, windows, edits, last])[edits <= self._rule.edits(widths)]
+
+    def _fewest_edits(
+        self, texts: np.ndarray, starts: np.ndarray, widths: np.ndarray, diagonals: np.ndarray, letters: Letters
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The edits that stretches of the passages need within their bands, and the letters at which they end."""
         band = np.arange(_BAND_STEP + self._rule.edits(self._rule.window), dtype=np.int16)[:, None]
         places = starts + diagonals + np.arange(widths.max() + len(band))[:, None]
         low, high = letters.bounds[texts], letters.bounds[texts + 1] - 1
         facing = np.where((low <= places) & (places <= high), letters.codes.take(places, mode="clip"), 0)
-        costs = np.zeros((len(band), len(candidates)), np.int16)
+        costs = np.zeros((len(band), len(texts)), np.int16)
         for row in range(widths.max()):
             step = costs + (facing[row : row + len(band)] != self._letters.codes.take(starts + row, mode="clip"))
             step[:-1] = np.minimum(step[:-1], costs[1:] + 1)
             costs = np.where(row < widths, np.minimum.accumulate(step - band) + band, costs)
         edits, last = costs.min(axis=0), np.clip(starts + widths - 1 + diagonals + costs.argmin(axis=0), low, high)
-        return np.column_stack([texts, windows, edits, last])[edits <= self._rule.edits(widths)]
+        return edits, last
 
 
 def _distinct_rows(rows: np.ndarray) -> np.ndarray:
