@@ -1,6 +1,7 @@
-"""The built-in licences: short public licence texts, standard headers and one-line notices."""
+"""The built-in licences: public licence texts, standard headers and one-line notices."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -75,8 +76,9 @@ _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-# Whole texts by SPDX identifier.
+# Short licences and the headers of long ones, by SPDX identifier. The long texts are in the folder license_files.
 TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
     "AGPL-3.0": _GPL_HEADER.replace("GNU General", "GNU Affero General"),
@@ -116,11 +118,23 @@ _ARTICLES = ("", "a", "the", "the terms of the")
 def built_in_licenses() -> Iterator[tuple[str, str, str]]:
     """Rows of license, terms and text: each whole text with and without a title, and each wording of a notice."""
     for identifier, (terms, names) in _LICENSES.items():
-        if identifier in TEXTS:
+        for text in _texts_of(identifier):
             for title in ("", *names, *(f"The {name}" for name in names)):
-                yield identifier, terms, title + TEXTS[identifier]
+                yield identifier, terms, f"{title}\n{text}"
         for opening in (f"{s} {verb} under {article}" for s in _SUBJECTS for verb in _VERBS for article in _ARTICLES):
             for name in (identifier, *names):
                 yield identifier, terms, f"{opening} {name}"
         yield identifier, terms, f"SPDX-License-Identifier: {identifier}"
     yield "LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."
+
+
+def _texts_of(identifier: str) -> Iterator[str]:
+    """A long text is often copied without the appendix on how to apply it, so it is known both ways."""
+    if identifier in TEXTS:
+        yield TEXTS[identifier]
+    file = files(__package__) / "license_files" / f"{identifier}.txt"
+    if file.is_file():
+        terms, end, appendix = file.read_text(encoding="utf-8").partition(_END_OF_TERMS)
+        yield terms + end + appendix
+        if appendix:
+            yield terms + end
