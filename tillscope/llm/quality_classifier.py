@@ -27,8 +27,8 @@ _SENTENCE_ENDS = [".", "!", "?", "。", '"', "”"]
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 5000, seed: int = 0) -> ChainModel:
     """Fit the model to ``docs`` (doc_id, text) and their ``labels`` (doc_id, quality: 1 for good, 0 for bad).
 
-    It learns from at most ``sample_size`` labelled documents, drawn by ``seed``, and from at most as many stretches
-    of ``STRETCH_LINES`` lines of them, which bounds what is collected. Labels that are null, or have no doc_id, are
+    It learns from at most ``sample_size`` labelled documents, drawn by ``seed``. The features of all their lines are
+    collected, in stretches of ``STRETCH_LINES``, at 228 bytes a line. Labels that are null, or have no doc_id, are
     ignored; of several for one document the lowest holds. Without any, every text with a word scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -38,7 +38,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 5
     stretches = examples.select("draw", F.col("quality").cast("int"), text_or_empty().alias("text")).mapInArrow(
         _stretches, "part bigint, draw bigint, quality int, features array<float>"
     )
-    sample = stretches.orderBy("part", "draw").limit(sample_size).toArrow()
+    sample = stretches.toArrow().sort_by([("part", "ascending"), ("draw", "ascending")])
     lengths = pc.list_value_length(sample["features"]).to_numpy() // _N_FEATURES
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _N_FEATURES).astype(np.float64)
     return fit_chain_model(features, lengths, np.repeat(sample["quality"].to_numpy(), lengths))
