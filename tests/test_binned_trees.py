@@ -74,3 +74,15 @@ def test_a_forest_from_many_rows_is_as_good_as_mllibs_and_loads_anywhere(spark,
     Holdout.train(enriched.repartition(3)).model.save(str(tmp_path / "model"))
     loaded = Holdout(holdout.rows, PipelineModel.load(str(tmp_path / "model")))
     assert_rows(loaded.test_predictions(), holdout.test_predictions())
+
+
+def test_forests_of_several_sizes_are_grown_once_and_equal_those_grown_alone(points, monkeypatch):
+    forests = [RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=1) for trees, depth in ((2, 3), (4, 2))]
+    alone = [fit_binned(points, ROWS, [forest])[0] for forest in forests]
+    grown, calls = binned_trees._grown, []
+    monkeypatch.setattr(binned_trees, "_grown", lambda *arguments: calls.append(1) or grown(*arguments))
+    together = fit_binned(points, ROWS, forests)
+    assert len(calls) == 1
+    assert [(len(model.trees), max(tree.depth for tree in model.trees)) for model in together] == [(2, 3), (4, 2)]
+    for model, expected in zip(together, alone, strict=True):
+        assert_rows(predictions(model, points), predictions(expected, points))
