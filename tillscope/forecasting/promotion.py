@@ -13,7 +13,6 @@ from tillscope.enrichment.feed import with_feed_applied
 from tillscope.forecasting.evaluation import evaluate
 from tillscope.forecasting.models import is_trained, train_model
 from tillscope.forecasting.splits import valid_sales
-from tillscope.plans.execution import side_by_side
 from tillscope.sources.files import Folder
 from tillscope.sources.schemas import SALES_FIGURE
 from tillscope.sources.scratch import materialize, workspace
@@ -67,7 +66,8 @@ def retrain(spark: SparkSession, input_folder: str, model_folder: str, *, test_d
         (latest,) = current.agg(F.max(day)).first()
         is_past = day <= F.lit(latest and latest - datetime.timedelta(test_days))
         training = {"incumbent": old.where(is_past), "challenger": current.where(is_past)}
-        models = dict(zip(training, side_by_side(spark, train_model, training.values()), strict=True))
+        # In turn, so that one model's rows are cached at a time and its stored steps go with this workspace.
+        models = {role: train_model(rows) for role, rows in training.items()}
         if is_trained(models["incumbent"]):
             shelf.serve(models["incumbent"])
             models["incumbent"] = load_model(spark, model_folder)
