@@ -10,6 +10,7 @@ from tests.odd_tables import friday
 from tillscope.forecasting.evaluation import chart_sample
 from tillscope.forecasting.splits import with_random_split
 from tillscope.learning.layout import repeatable_layout
+from tillscope.operators import copies
 from tillscope.operators.copies import COPY, number_copies
 from tillscope.sources.schemas import SALES_FIGURE
 
@@ -67,3 +68,18 @@ def test_the_training_layout_is_even(sales):
     laid_out = repeatable_layout(number_copies(sales), [*SALES_FIGURE, COPY])
     sizes = [row["count"] for row in laid_out.groupBy(F.spark_partition_id()).count().collect()]
     assert sizes == pytest.approx([ROWS / 8] * 8, rel=0.05)
+
+
+def test_of_a_large_stored_table_only_rows_that_repeat_are_written_again(spark, large_input, monkeypatch, tmp_path):
+    spark.range(5000).union(spark.range(10)).write.parquet(str(tmp_path / "rows"))
+    store_step, written = copies.store_step, []
+    monkeypatch.setattr(copies, "store_step", lambda rows: written.append(rows.count()) or store_step(rows))
+    numbered = number_copies(spark.read.parquet(str(tmp_path / "rows")).where("id > 0"))
+    assert_rows(numbered, [(key, 0) for key in range(1, 5000)] + [(key, 1) for key in range(1, 10)])
+    assert max(written) < 20
+
+
+def test_rows_that_share_only_their_key_are_no_copies(table, large_input):
+    rows = [(1, "a"), (1, "a"), (1, None), (None, "a"), (None, "a"), (2, "a")]
+    expected = [(*row, number) for row, number in zip(rows, [0, 1, 0, 0, 1, 0], strict=True)]
+    assert_rows(number_copies(table("key int, note string", rows), ["key"]), expected)
