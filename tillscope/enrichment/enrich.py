@@ -11,7 +11,8 @@ from tillscope.functions.promotions import markdown_total
 from tillscope.operators.profile import report_shape, store_and_report
 from tillscope.operators.skew import join_lookup, stretch
 from tillscope.plans.execution import side_by_side
-from tillscope.plans.sizing import is_small, on_all_cores
+from tillscope.plans.sizing import ROWS_PER_TASK, is_small, on_all_cores
+from tillscope.session import temporary_settings
 from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES
 from tillscope.sources.scratch import materialize, scratch_folder
 from tillscope.sources.sinks import store_table
@@ -72,7 +73,9 @@ def build_enriched_table(
 def scratch_enriched_table(spark: SparkSession, input_folder: str) -> str:
     """Store the enriched table in working space, for a job that reads it next, and return its folder."""
     folder = scratch_folder(spark, "enriched")
-    store_table(enriched_sales(Tables(spark, input_folder)), folder)
+    # A reader can't divide a row group, and one of full size would hold millions of these rows.
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
+        store_table(enriched_sales(Tables(spark, input_folder)), folder)
     return folder
 
 
