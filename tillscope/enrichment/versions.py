@@ -6,15 +6,16 @@ until just before the next one was.
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.enrichment.feed import monthly_table
 from tillscope.functions.dates import with_calendar
 from tillscope.operators.ranking import Ranking
-from tillscope.operators.skew import join_lookup
+from tillscope.operators.skew import HotKeys, join_lookup
+from tillscope.plans.sizing import is_small
 from tillscope.sources.schemas import MONTH, SALES, SALES_KEY
-from tillscope.sources.scratch import scratch_folder, workspace
+from tillscope.sources.scratch import Store, scratch_folder, workspace
 from tillscope.sources.tables import FEED, Tables
 from tillscope.sources.versioned import VersionedTable
 from tillscope.streaming.batches import drain, for_each_batch, replay
@@ -33,23 +34,39 @@ def start_versions(table: VersionedTable, sales: DataFrame) -> None:
 def apply_load(table: VersionedTable, feed: DataFrame) -> None:
     """Give each report its place among the stored versions of its key. Loads may overlap and come in any order.
 
-    The months that the load mentions are numbered anew, in slices, so a key may have any number of versions.
+    The months that the load mentions are numbered anew. A key may have any number of versions.
     """
     arrived = with_calendar(feed.withColumnRenamed("reported_at", "valid_from"))
     arrived = arrived.select(*SALES.names, "report_id", "valid_from", *MONTH)
     months = table.partitions_of(arrived)
     stored, number = table.read(months).drop("valid_to", "is_current"), F.col("version_number")
     with workspace(feed.sparkSession) as store:
-        distinct = stored.where(number > 0).select(*arrived.columns).union(arrived).distinct()
-        placed = _IN_ORDER_SENT.positions(distinct).withColumn("version_number", F.col("position").cast("int"))
-        reports = store(placed.select(*stored.columns))
-        ends = reports.select(*SALES_KEY, (number - 1).alias("version_number"), F.col("valid_from").alias("valid_to"))
-        history, key = stored.where(number == 0), [*SALES_KEY, "version_number"]
-        versions = join_lookup(history, ends, key).union(join_lookup(reports, ends, key))
+        reports = store(_in_order(stored.where(number > 0).select(*arrived.columns).union(arrived), store))
+        first_reports = reports.where(number == 1).select(*SALES_KEY, F.col("valid_from").alias("valid_to"))
+        versions = join_lookup(stored.where(number == 0), first_reports, SALES_KEY).unionByName(reports)
         versions = versions.withColumn("is_current", F.col("valid_to").isNull())
         table.replace(versions.select(*_COLUMNS, *MONTH), months)
 
 
+def _in_order(sent: DataFrame, store: Store) -> DataFrame:
+    """The distinct reports with their version_number and valid_to.
+
+    That takes a single shuffle. Only the keys with too many reports for one task are numbered in slices.
+    """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*SALES_KEY).orderBy(F.asc_nulls_last("valid_from"), "report_id")
+        added = {"version_number": F.row_number().over(order), "valid_to": F.lead("valid_from").over(order)}
+        return rows.repartition(*SALES_KEY).distinct().withColumns(added)
+
+    if is_small(sent) or not (hot := HotKeys(sent, SALES_KEY)):
+        return by_window(sent)
+    number, placed = F.col("version_number"), _IN_ORDER_SENT.positions(sent.where(hot.is_hot()).distinct())
+    many = store(placed.select(*sent.columns, F.col("position").cast("int").alias("version_number")))
+    ends = many.select(*SALES_KEY, (number - 1).alias("version_number"), F.col("valid_from").alias("valid_to"))
+    return by_window(sent.where(~hot.is_hot())).unionByName(join_lookup(many, ends, [*SALES_KEY, "version_number"]))
+
+
 def update_versions(spark: SparkSession, input_folder: str, table_folder: str) -> DataFrame:
     """Apply the feed, load by load, to the version table, which the first run creates, and return that table."""
     tables, table = Tables(spark, input_folder), monthly_table(spark, table_folder)
