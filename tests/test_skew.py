@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillscope.operators.skew import SALT, HotKeys, join_lookup, per_key
+from tillscope.plans import sizing
 from tillscope.plans.execution import plan_text
 from tillscope.session import temporary_settings
 
@@ -99,3 +100,9 @@ def test_copies_that_one_task_reads_from_a_file_are_spread_too(spark, large_inpu
     assert joined.columns == ["key", "value", "label"]
     assert sum(sizes) == 50_000
     assert max(sizes) < 50_000 / 5
+
+
+def test_work_per_key_gets_more_tasks_for_more_rows(spark, large_input, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    tasks = [per_key(spark.range(size), ["id"], lambda rows: rows).rdd.getNumPartitions() for size in (10_000, 40_000)]
+    assert tasks == [10, 40]
