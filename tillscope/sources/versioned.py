@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.plans.sizing import is_small
+from tillscope.session import temporary_settings
 from tillscope.sources.files import Folder
 from tillscope.sources.tables import local_table
 
@@ -21,6 +22,8 @@ _WHOLE_TABLE = ""
 _CHANGES = "changes"
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Each column of each open file has buffers of its own, so this bounds the memory of a writing task.
+_OPEN_COLUMNS = 512
 
 
 class VersionedTable:
@@ -104,7 +107,10 @@ class VersionedTable:
         # Only a small change is gathered into one file per partition. Of a large one every task writes its own share.
         cores = self._spark.sparkContext.defaultParallelism
         arranged = rows.repartition(cores, *self._partition_by) if is_small(rows) else rows
-        arranged.write.parquet(path, partitionBy=self._partition_by)
+        # With a file open per partition a task need not sort its rows. It sorts only those that find no file left.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_COLUMNS // len(rows.columns))}
+        with temporary_settings(rows.sparkSession, open_files):
+            arranged.write.parquet(path, partitionBy=self._partition_by)
         return Folder(self._spark, path).names("/".join(f"{column}=*" for column in self._partition_by))
 
     def _has_version(self, version: int) -> bool:
