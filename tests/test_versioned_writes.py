@@ -7,7 +7,8 @@ def test_a_large_change_is_divided_into_partitions_without_a_sort(spark, large_i
     table = VersionedTable(spark, str(tmp_path / "table"), ["month"])
     table.replace(spark.range(0, 3000, 1, 2).withColumn("month", (F.col("id") % 30).cast("int")))
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
-    assert "WriteFiles" in plan and "Sort" not in plan
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "InsertInto" in write.physicalPlanDescription() and "Sort" not in write.physicalPlanDescription()
+    assert spark.sparkContext._jsc.sc().statusStore().lastStageAttempt(write.stages().head()).peakExecutionMemory() == 0
     assert sorted(table.read().collect()) == [(number, number % 30) for number in range(3000)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -109,7 +109,8 @@ class VersionedTable:
         arranged = rows.repartition(cores, *self._partition_by) if is_small(rows) else rows
         # With a file open per partition a task need not sort its rows. It sorts only those that find no file left.
         open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_COLUMNS // len(rows.columns))}
-        with temporary_settings(rows.sparkSession, open_files):
+        # A planned write decides on the sort and on the kind of writer separately, and the two can disagree.
+        with temporary_settings(rows.sparkSession, open_files | {"spark.sql.optimizer.plannedWrite.enabled": "false"}):
             arranged.write.parquet(path, partitionBy=self._partition_by)
         return Folder(self._spark, path).names("/".join(f"{column}=*" for column in self._partition_by))
 
