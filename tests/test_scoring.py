@@ -4,12 +4,14 @@ import datetime
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillscope.forecasting import jobs
 from tillscope.forecasting.evaluation import evaluate
-from tillscope.forecasting.models import MODEL_INPUTS, predict_all, random_forest, train_models
+from tillscope.forecasting.models import MODEL_INPUTS, predict, predict_all, random_forest, train_models
 from tillscope.forecasting.splits import split_by_time
+from tillscope.tuning.comparisons import compare_evaluation_caching
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +42,26 @@ def test_the_search_does_not_prepare_the_test_rows_per_forest(sales, forests, mo
     monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("A forest prepared the rows for itself"))
     found = jobs.search_forest_sizes(sales, str(tmp_path / "best"), tree_counts=[2], depths=[2, 4])
     assert [row.rmse for row in found.orderBy("max_depth").collect()] == pytest.approx(expected)
+
+
+def test_a_forest_scores_large_input_without_vectors_and_to_the_last_digit(sales, forests, large_input, monkeypatch):
+    rows = sales.union(sales.replace("B", "unseen"))
+    assert any(" in {" in model.stages[-1].toDebugString for model in forests)
+    expected = [model.transform(rows).select(*rows.columns, "prediction").collect() for model in forests]
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("The rows became vectors"))
+    assert [predict(model, rows).collect() for model in forests] == expected
+
+
+def test_timed_evaluations_do_not_read_the_history_again(spark, sales, forests, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    data_split = F.when(F.col("store") == 0, "test").otherwise("train")
+    rows = sales.coalesce(1).mapInArrow(counted, sales.schema).withColumn("data_split", data_split)
+    metrics = compare_evaluation_caching(jobs.Holdout(rows, forests[0]), str(tmp_path))
+    assert_rows(metrics.select("train_rows", "test_rows"), [(96, 24)] * 2)
+    assert read.value == 2 * sales.count()
