@@ -65,3 +65,10 @@ def test_timed_evaluations_do_not_read_the_history_again(spark, sales, forests,
     metrics = compare_evaluation_caching(jobs.Holdout(rows, forests[0]), str(tmp_path))
     assert_rows(metrics.select("train_rows", "test_rows"), [(96, 24)] * 2)
     assert read.value == 2 * sales.count()
+
+
+def test_many_held_out_rows_are_scored_without_vectors(sales, forests, large_input, monkeypatch):
+    rows = sales.withColumn("data_split", F.lit("test"))
+    expected = forests[0].transform(rows).select(*rows.columns, "prediction").collect()
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("The rows became vectors"))
+    assert jobs.Holdout(rows, forests[0]).scored_test_rows().collect() == expected
