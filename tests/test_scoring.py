@@ -72,3 +72,10 @@ def test_many_held_out_rows_are_scored_without_vectors(sales, forests, large_inp
     expected = forests[0].transform(rows).select(*rows.columns, "prediction").collect()
     monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("The rows became vectors"))
     assert jobs.Holdout(rows, forests[0]).scored_test_rows().collect() == expected
+
+
+def test_a_backtest_scores_large_input_without_vectors(sales, forests, large_input, monkeypatch):
+    expected = forests[0].transform(split_by_time(sales)[1]).select("week_date", "prediction").collect()
+    monkeypatch.setattr(jobs, "train_model", lambda *_: forests[0])
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("The rows became vectors"))
+    assert_rows(jobs.backtest(sales, random_forest()).select("week_date", "prediction"), expected)
