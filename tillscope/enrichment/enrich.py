@@ -1,6 +1,7 @@
 """Join sales with the conditions of their week and the details of their store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +10,41 @@ from tillscope.functions.dates import with_calendar
 from tillscope.functions.money import exact_sum, without_noise
 from tillscope.functions.promotions import markdown_total
 from tillscope.operators.profile import report_shape, store_and_report
-from tillscope.operators.skew import join_lookup, stretch
+from tillscope.operators.skew import JOIN_BY_ALL_KEYS, HotKeys, join_lookup, stretch
 from tillscope.plans.execution import side_by_side
-from tillscope.plans.sizing import ROWS_PER_TASK, is_small, on_all_cores
+from tillscope.plans.sizing import ROWS_PER_TASK, is_small, on_all_cores, shuffle_partitions, tasks_for
 from tillscope.session import temporary_settings
 from tillscope.sources.schemas import CONDITIONS_KEY, ENRICHED_COLUMNS, MEASURES
 from tillscope.sources.scratch import materialize, scratch_folder
 from tillscope.sources.sinks import store_table
 from tillscope.sources.tables import FEATURES, SALES, STORES, Tables
 
+# Lets a join by store and week take both sides as they are once they are divided by store.
+_JOIN_WITHIN_STORES = {JOIN_BY_ALL_KEYS: "false"}
+
 
 def enrich(
-    sales: DataFrame, features: DataFrame, stores: DataFrame, *, keep_unknown: bool = False, may_conflict: bool = False
+    sales: DataFrame,
+    features: DataFrame,
+    stores: DataFrame,
+    *,
+    keep_unknown: bool = False,
+    may_conflict: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the nine weekly measures, store type and size, the calendar and markdown_total to sales rows.
 
     Unmatched rows stay and null keys match nothing. Feature or store rows under one key are copies and count once.
     In raw files they ``may_conflict``; then each differing row gives a row, at the cost of a further shuffle. Unknown
     measures become 0 unless ``keep_unknown``. Further columns of ``sales`` are kept in front, and weekly_sales may be
-    absent.
+    absent. ``keys_from`` may name a table that holds all keys of ``sales`` and is cheaper to read.
     """
     keyed = [(stores, ["store"]), (features, list(CONDITIONS_KEY))]
     lookups = [(rows.distinct() if may_conflict else rows.dropDuplicates(key), key) for rows, key in keyed]
     joined = sales
     # Joins that shuffle come before those that broadcast, so rows travel while they are narrow.
     for lookup, key in sorted(lookups, key=lambda pair: is_small(pair[0])):
-        joined = join_lookup(joined, lookup, key, keys_from=sales)
+        joined = join_lookup(joined, lookup, key, keys_from=sales if keys_from is None else keys_from)
     filled = {} if keep_unknown else {name: F.coalesce(name, F.lit(0.0)) for name in MEASURES}
     enriched = with_calendar(joined).withColumns({**filled, "markdown_total": markdown_total()})
     further = [name for name in sales.columns if name not in ENRICHED_COLUMNS]
@@ -50,6 +60,30 @@ def enriched_sales(tables: Tables) -> DataFrame:
     return enrich(sales, tables.features, tables.stores)
 
 
+@contextmanager
+def enriched_by_store(tables: Tables, sales: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The enriched history, or only its rows ``sales``, to be computed within the block.
+
+    A shuffle by store and week scatters each store over all tasks. The more tasks there are, the less a later grouping
+    by store or department shrinks before its own shuffle. So here a task gets whole stores, in order of weeks, and the
+    number of tasks grows with the rows. Only hot stores are scattered.
+    """
+    history, features, stores = tables.sales, tables.features, tables.stores
+    if is_small(features):
+        yield enriched_sales(tables) if sales is None else enrich(sales, features, stores, keys_from=history)
+        return
+    sales = history if sales is None else sales
+    tasks, hot = max(shuffle_partitions(tables.spark), tasks_for(history)), HotKeys(history, ["store"])
+    is_hot = hot.is_hot() if hot else F.lit(False)
+    dealt, conditions = (rows.where(~is_hot).repartition(tasks, "store") for rows in (sales, features))
+    enriched = enrich(dealt.sortWithinPartitions(*CONDITIONS_KEY), conditions, stores, keys_from=history.where(~is_hot))
+    with temporary_settings(tables.spark, _JOIN_WITHIN_STORES):
+        if hot:
+            scattered = enrich(sales.where(is_hot), features.where(is_hot), stores, keys_from=history.where(is_hot))
+            enriched = scattered.union(enriched)
+        yield enriched
+
+
 def control_totals() -> list[Column]:
     """Aggregates over enriched rows by which two copies of a table can be compared: its sales and its markdowns."""
     return [
@@ -67,15 +101,17 @@ def build_enriched_table(
     """
     tables = Tables(spark, input_folder)
     side_by_side(spark, lambda table: report_shape(table.name, tables.read(table)), [SALES, FEATURES, STORES])
-    return store_and_report("enriched", enriched_sales(tables), output_folder, partition_by)
+    with enriched_by_store(tables) as enriched:
+        return store_and_report("enriched", enriched, output_folder, partition_by)
 
 
 def scratch_enriched_table(spark: SparkSession, input_folder: str) -> str:
     """Store the enriched table in working space, for a job that reads it next, and return its folder."""
     folder = scratch_folder(spark, "enriched")
     # A reader can't divide a row group, and one of full size would hold millions of these rows.
-    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
-        store_table(enriched_sales(Tables(spark, input_folder)), folder)
+    short_files = {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}
+    with temporary_settings(spark, short_files), enriched_by_store(Tables(spark, input_folder)) as enriched:
+        store_table(enriched, folder)
     return folder
 
 
