@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.hash_filter import HashFilter
-from tillscope.plans.sizing import is_small, is_stored, shuffle_partitions
+from tillscope.operators.repeats import bucketed_hash, repeated_hashes
+from tillscope.plans.sizing import is_small, is_stored, shuffle_partitions, tasks_for
+from tillscope.session import NARROW_ARROW_ROWS, temporary_settings
 from tillscope.sources.scratch import store_step
 
 COPY = "_copy"
@@ -25,8 +27,12 @@ def number_copies(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         return rows
     if is_small(rows):
         return _numbered_by_counting(rows)
-    hashed = (rows if is_stored(rows) else store_step(rows)).withColumn(_HASH, F.xxhash64(*(key or rows.columns)))
-    repeated = store_step(hashed.groupBy(_HASH).count().where(F.col("count") > 1).select(_HASH))
+    stored = rows if is_stored(rows) else store_step(rows)
+    short = bucketed_hash(key or rows.columns, max(shuffle_partitions(rows.sparkSession), tasks_for(stored)))
+    with temporary_settings(rows.sparkSession, NARROW_ARROW_ROWS):
+        # The filter needs all 64 bits to vary, so the short hashes are hashed again.
+        repeated = store_step(repeated_hashes(stored.select(short)).select(F.xxhash64("hash").alias(_HASH)))
+    hashed = stored.withColumn(_HASH, F.xxhash64(short))
     repeats = HashFilter(repeated, repeated.count())
     single = repeats.absent(hashed, _HASH).drop(_HASH).withColumn(COPY, F.lit(0).cast("long"))
     return single.union(_numbered_by_counting(repeats.likely(hashed, _HASH).drop(_HASH)))
